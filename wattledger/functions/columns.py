@@ -1,4 +1,7 @@
-"""Ways to name columns."""
+"""Ways to name columns and to ask for them to be filled."""
+
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -16,3 +19,8 @@ def column(value: ColumnOrName) -> Column:
 def named(expressions: dict[str, Column]) -> list[Column]:
     """Each expression aliased to its key."""
     return [expression.alias(name) for name, expression in expressions.items()]
+
+
+def all_present(*names: str) -> Column:
+    """Whether none of the columns is null. Unlike `dropna`, this reaches a Parquet scan as a filter."""
+    return reduce(and_, (column(name).isNotNull() for name in names))

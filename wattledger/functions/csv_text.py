@@ -18,6 +18,7 @@ _UNCLOSED_LINE = rf'\A(?:(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+,)*+"{_INSIDE_QUOTES}
 _WHOLE_NUMBER = r"\A[+-]?[0-9]{1,18}\z"
 _NUMBER = r"\A[+-]?[0-9]++(\.[0-9]++)?\z"
 _TIMESTAMP = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+_TYPE_BITS = {"bigint": 1, "double": 2, "timestamp": 4}
 
 
 def split_fields(line: ColumnOrName) -> Column:
@@ -33,9 +34,21 @@ def has_unclosed_quote(line: ColumnOrName) -> Column:
     return line.contains('"') & line.rlike(_UNCLOSED_LINE)
 
 
-def is_whole_number(field: Column) -> Column:
-    """Whether the field is an integer that fits a bigint."""
-    return field.rlike(_WHOLE_NUMBER)
+def fitting_types(field: Column) -> Column:
+    """A bit for each type that the field fits; null if it is empty. Combine a column's with `bit_and`."""
+    return (
+        F.when(field == "", None)
+        .when(field.rlike(_WHOLE_NUMBER), _TYPE_BITS["bigint"] | _TYPE_BITS["double"])
+        .when(field.rlike(_NUMBER), _TYPE_BITS["double"])
+        .when(parse(field, "timestamp_ntz").isNotNull(), _TYPE_BITS["timestamp"])
+        .otherwise(0)
+    )
+
+
+def narrowest_type(bits: Column) -> Column:
+    """The name of the narrowest type among `fitting_types` bits; string if there is none."""
+    fitting = [F.when(bits.bitwiseAND(bit) != 0, name) for name, bit in _TYPE_BITS.items()]
+    return F.coalesce(*fitting, F.lit("string"))
 
 
 def parse(field: Column, data_type: str) -> Column:

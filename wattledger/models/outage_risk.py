@@ -11,7 +11,7 @@ from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattledger.functions.columns import named
+from wattledger.functions.columns import all_present, named
 from wattledger.functions.dates import SLOTS_PER_DAY
 from wattledger.functions.exact import or_zero
 from wattledger.functions.measures import CRITICAL, WARNING
@@ -88,7 +88,7 @@ def _plant_days(readings: DataFrame, alarms: DataFrame) -> DataFrame:
         F.avg("load_factor_pct").alias("load"),
     )
     is_warning = F.col("severity") == WARNING
-    dated = alarms.filter(F.isnotnull("plant_id") & F.isnotnull("alarm_timestamp"))
+    dated = alarms.filter(all_present("plant_id", "alarm_timestamp"))
     raised = dated.groupBy("plant_id", F.col("alarm_date").alias("day")).agg(
         F.count_if(is_warning).alias("warnings"),
         F.count_if(F.col("severity") == CRITICAL).alias("criticals"),

@@ -6,9 +6,11 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattledger.functions.columns import all_present
 from wattledger.functions.dates import month_start
-from wattledger.operators.joins import skew_safe_join
+from wattledger.operators.joins import salted_join, skew_safe_join
 from wattledger.operators.picking import highest_per_key
+from wattledger.operators.salting import SALT, Salting
 
 
 def as_of_join(
@@ -22,9 +24,9 @@ def as_of_join(
 ) -> DataFrame:
     """Add to every row the columns of its key's latest event at or before it, or nulls.
 
-    Both sides are reduced to one row per key and instant and merged within a key and day, so no
-    row is paired with more than one event and no task sees a key's whole series. An event is
-    copied to each day that its tolerance reaches.
+    The rows' distinct times are merged with the events within a key and day, so nothing is paired
+    and no task sees a key's whole series. An event is copied to each day that its tolerance
+    reaches. A day with very many events is salted, and the nearest event of any salt is taken.
 
     Args:
         events: Of simultaneous events, the one that is highest in its other columns is taken.
@@ -32,23 +34,25 @@ def as_of_join(
         forward: Take the earliest event at or after the row instead.
     """
     carried = [name for name in events.columns if name not in keys]
-    instants = highest_per_key(events.dropna(subset=[*keys, event_time]), [*keys, event_time], [])
     reach = F.col(event_time) + F.lit(-tolerance if forward else tolerance)
-    offered = instants.select(
+    offered = events.filter(all_present(*keys, event_time)).select(
         *keys,
         F.explode(F.sequence(F.to_date(event_time), F.to_date(reach))).alias("_day"),
         F.col(event_time).alias(time),
         F.struct(*carried).alias("_event"),
     )
-    asked = rows.select(*keys, time).dropna().distinct().withColumn("_day", F.to_date(time))
+    asked = rows.select(*keys, time).filter(all_present(*keys, time)).distinct().withColumn("_day", F.to_date(time))
+    salting = Salting.measure(offered, [*keys, "_day"])
+    merged = salting.scatter(offered).unionByName(salting.replicate(asked), allowMissingColumns=True)
 
-    is_asked = F.col("_event").isNull()
-    in_day = Window.partitionBy(*keys, "_day").orderBy(F.desc(time) if forward else F.asc(time), is_asked)
-    nearest = F.last("_event", ignorenulls=True).over(in_day.rowsBetween(Window.unboundedPreceding, 0))
-    merged = offered.unionByName(asked, allowMissingColumns=True).withColumn("_nearest", nearest)
-    matches = merged.filter(is_asked).select(*keys, time, "_nearest.*")
-    in_reach = matches.filter(F.abs(F.col(time) - F.col(event_time)) <= F.lit(tolerance))
-    return skew_safe_join(rows, in_reach, [*keys, time]).select(*rows.columns, *carried)
+    is_asked = F.isnull("_event")
+    in_turn = [F.desc(time) if forward else F.asc(time), is_asked, "_event"]
+    so_far = Window.partitionBy("_day", SALT, *keys).orderBy(in_turn).rowsBetween(Window.unboundedPreceding, 0)
+    nearest = merged.withColumn("_nearest", F.last("_event", ignorenulls=True).over(so_far)).filter(is_asked)
+    closeness = -F.abs(F.col(time) - F.col("_nearest")[event_time])
+    in_reach = nearest.select(*keys, time, closeness.alias("_closeness"), "_nearest.*")
+    matches = highest_per_key(in_reach.filter(F.col("_closeness") >= F.lit(-tolerance)), [*keys, time], ["_closeness"])
+    return salted_join(rows, matches, [*keys, time]).select(*rows.columns, *carried)
 
 
 def join_version_in_force(
@@ -93,7 +97,7 @@ def join_version_in_force(
 
     days = contenders.withColumn("_day", F.explode(F.sequence("_from", "_to")))
     calendar = _applying_on(days.drop("_from", "_to", "_known_within"), "_day", [key, "_day"])
-    joined = skew_safe_join(dated, calendar.select(key, "_day", *columns), [key, "_day"])
+    joined = salted_join(dated, calendar.select(key, "_day", *columns), [key, "_day"])
     return joined.select(*rows.columns, *columns)
 
 

@@ -7,10 +7,10 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattledger.functions.columns import named
+from wattledger.functions.columns import all_present, named
 from wattledger.functions.dates import micros_between, midnight, month_start
-from wattledger.operators.joins import skew_safe_join
 from wattledger.operators.running import running_totals
+from wattledger.operators.salting import SALT, Salting
 
 
 def split_at_months(intervals: DataFrame, start: str, end: str) -> DataFrame:
@@ -55,22 +55,31 @@ def join_open_intervals(
 ) -> DataFrame:
     """Keep the rows that fall into an interval of their key, with the open intervals' summed weights.
 
-    Interval edges and row times are reduced to one row per instant and swept by a running total,
-    so a row under a thousand open intervals costs the same as a row under one.
+    Rows and interval edges are swept together within a key and day, so a row under a thousand open
+    intervals costs the same as a row under one, and the rows are shuffled once. Each day begins
+    with an edge for all that earlier days left open. A day with very many rows is salted.
 
     Args:
         bounds: The start and end columns of half-open intervals. A null end never comes.
         weights: Whole-number expressions over the intervals, by result column.
     """
-    edges = _edges(intervals, keys, *bounds, weights).withColumnRenamed("_at", time)
-    probes = rows.select(*keys, time, *(F.lit(0).alias(name) for name in weights))
-    instants = edges.unionByName(probes).dropna(subset=[*keys, time]).groupBy(*keys, time)
-    changes = instants.agg(*(F.sum(name).alias(f"_change_{name}") for name in weights))
-    sums = {name: f"_change_{name}" for name in weights}
-    levels = running_totals(changes, keys, time, F.to_date(time), sums)
-    covered = levels.filter(reduce(or_, (F.col(name) != 0 for name in weights)))
-    joined = skew_safe_join(rows, covered.select(*keys, time, *weights), [*keys, time], "inner")
-    return joined.select(*rows.columns, *weights)
+    day_keys, changes = [*keys, "_day"], [F.sum(name).alias(name) for name in weights]
+    timed = rows.filter(all_present(*keys, time)).withColumn("_day", F.to_date(time))
+    edges = _edges(intervals.filter(all_present(*keys)), keys, *bounds, weights).withColumnRenamed("_at", time)
+    steps = edges.groupBy(*keys, time).agg(*changes).withColumn("_day", F.to_date(time))
+
+    earlier_days = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    left_open = {name: F.sum(F.sum(name)).over(earlier_days) for name in weights}
+    days = steps.unionByName(timed.select(day_keys), allowMissingColumns=True).groupBy(day_keys)
+    any_open = reduce(or_, (F.col(name) != 0 for name in weights))
+    openings = days.agg(midnight("_day").alias(time), *named(left_open)).filter(any_open)
+
+    salting = Salting.measure(timed, day_keys)
+    scattered = salting.scatter(timed).withColumn("_is_row", F.lit(True))
+    merged = scattered.unionByName(salting.replicate(steps.unionByName(openings)), allowMissingColumns=True)
+    so_far = Window.partitionBy("_day", SALT, *keys).orderBy(time)
+    swept = merged.withColumns({name: F.sum(name).over(so_far) for name in weights})
+    return swept.filter(F.col("_is_row") & any_open).select(*rows.columns, *weights)
 
 
 def merge_runs(

@@ -1,22 +1,43 @@
-"""The equi-join that every large join in the library goes through."""
+"""Equi-joins of rows among which one key may be hot to a table with few rows per key.
+
+Neither forces a broadcast. Spark broadcasts the table if it finds it under its size limit, and the
+hot key is split if it does not. `how` is `left`, `inner`, `left_semi` or `left_anti`.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.operators.salting import SALT, Salting
 
-def skew_safe_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join rows among which one key may be hot to a table with few rows per key.
 
-    Nothing is broadcast by force: Spark broadcasts `lookup` if it finds it under its size limit and
-    shuffles otherwise. Adaptive execution then splits a hot key's rows over many tasks, but only
-    if both sides were shuffled for this join alone and no later step builds on its partitioning.
-    Joining on a hash of the keys as well as on the keys makes that true in every plan.
+def skew_safe_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join rows that are distinct, such as aggregates, leaving hot keys to adaptive execution.
 
-    Args:
-        how: `left`, `inner`, `left_semi` or `left_anti`; Spark cannot split the others.
+    That splits a hot key only if both sides were shuffled for this join alone and no later step
+    builds on its partitioning. Joining on a hash of the keys as well makes both true in every plan.
     """
+    for key in keys:
+        if rows.schema[key].dataType != lookup.schema[key].dataType:
+            raise TypeError(f"{key} must have one type on both sides, since types hash differently")
     key_hash = F.xxhash64(*keys)
     left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, lookup))
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
+
+
+def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+    """Join raw rows, which may be copies of each other, salting their hot keys.
+
+    Unless `lookup` is known to be small enough to broadcast, this reads the rows' keys at once.
+    """
+    salting = None if _will_be_broadcast(lookup) else Salting.measure(rows, keys)
+    if not (salting and salting.salts):
+        return skew_safe_join(rows, lookup, keys, how)
+    return skew_safe_join(salting.scatter(rows), salting.replicate(lookup), [*keys, SALT], how).drop(SALT)
+
+
+def _will_be_broadcast(rows: DataFrame) -> bool:
+    """Whether the size that Spark's planner expects is within its broadcast limit."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions import exact
 from wattledger.functions.cleaning import null_if_negative
-from wattledger.functions.columns import named
+from wattledger.functions.columns import all_present, named
 from wattledger.functions.dates import ALL_TIME, MICROS_PER_HOUR, micros_between, month_start, year_month
 from wattledger.functions.measures import is_critical
 from wattledger.operators.as_of import as_of_join
@@ -87,7 +87,7 @@ def alarm_operating_context(
 
 def top_alarm_codes(alarms: DataFrame, codes_per_plant: int = 3) -> DataFrame:
     """The critical alarm codes that cost each plant the most minutes, with their share of its downtime."""
-    critical = alarms.filter(is_critical() & F.isnotnull("plant_id") & F.isnotnull("alarm_code"))
+    critical = alarms.filter(is_critical() & all_present("plant_id", "alarm_code"))
     codes = critical.groupBy("plant_id", "alarm_code").agg(
         F.count("*").alias("alarms"), F.sum(F.greatest("duration_minutes", F.lit(0))).alias("downtime_minutes")
     )
@@ -106,7 +106,7 @@ def top_alarm_codes(alarms: DataFrame, codes_per_plant: int = 3) -> DataFrame:
 
 def approx_alarming_equipment(alarms: DataFrame) -> DataFrame:
     """About how many machines raised alarms per severity, by month and, from merged sketches, in all."""
-    identified = alarms.filter(F.isnotnull("equipment_id") & F.isnotnull("alarm_timestamp"))
+    identified = alarms.filter(all_present("equipment_id", "alarm_timestamp"))
     months = identified.groupBy("severity", month_start("alarm_timestamp").alias("month")).agg(
         F.count("*").alias("alarms"), F.hll_sketch_agg(F.xxhash64("equipment_id"), _SKETCH_BITS).alias("machines")
     )
@@ -123,7 +123,7 @@ def approx_frequent_alarms(alarms: DataFrame, share: float = 0.002) -> DataFrame
     A frequent-items sketch of fixed size stands in for a shuffle of all pairs. Its error is below
     a quarter of `share`, so no frequent pair is missed and none below half of `share` is listed.
     """
-    coded = alarms.filter(F.isnotnull("plant_id") & F.isnotnull("alarm_code"))
+    coded = alarms.filter(all_present("plant_id", "alarm_code"))
     pair = F.to_json(F.array("plant_id", "alarm_code"))
     listed, tracked = math.ceil(2 / share), math.ceil(20 / share)
     sketch = F.call_function("approx_top_k", pair, F.lit(listed), F.lit(tracked))

@@ -1,9 +1,9 @@
 """Gas delivered against gas burnt."""
 
 from pyspark.sql import DataFrame, Window
-from pyspark.sql import functions as F
 
 from wattledger.functions import exact
+from wattledger.functions.columns import all_present
 from wattledger.operators.quarantine import gather
 from wattledger.plans.star import per_plant_month
 
@@ -14,7 +14,7 @@ def fuel_balance(readings: DataFrame, deliveries: DataFrame) -> DataFrame:
     received = deliveries.selectExpr("plant_id", "delivery_date AS day", "volume_mscf")
     delivered, consumed = exact.total_or_zero("volume_mscf"), exact.total_or_zero("fuel_consumed_mscf")
     months = per_plant_month(
-        gather([burnt, received]).filter(F.isnotnull("plant_id") & F.isnotnull("day")),
+        gather([burnt, received]).filter(all_present("plant_id", "day")),
         "day",
         "period",
         delivered_mscf=delivered,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import exact
-from wattledger.functions.columns import named
+from wattledger.functions.columns import all_present, named
 from wattledger.functions.dates import ALL_TIME
 from wattledger.operators.joins import skew_safe_join
 from wattledger.plans.checks import generation_controls
@@ -13,7 +13,7 @@ from wattledger.plans.star import availability_factor, per_plant_month
 
 def placed(readings: DataFrame) -> DataFrame:
     """The readings that have both a plant and a time."""
-    return readings.filter(F.isnotnull("plant_id") & F.isnotnull("reading_timestamp"))
+    return readings.filter(all_present("plant_id", "reading_timestamp"))
 
 
 def generation_totals(readings: DataFrame) -> DataFrame:

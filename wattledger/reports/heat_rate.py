@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions import exact
-from wattledger.functions.columns import named
+from wattledger.functions.columns import all_present, named
 from wattledger.operators.clipping import sigma_clip
-from wattledger.operators.joins import skew_safe_join
+from wattledger.operators.joins import salted_join, skew_safe_join
 from wattledger.operators.running import trailing_totals
 from wattledger.reports.generation import placed
 
@@ -60,7 +60,7 @@ def heat_rate_excursions(
     weight, limit = F.col("baseline_readings") * 100, F.col("baseline_ticks") * (100 + excess_pct)
     breached = baselines.filter((F.col("baseline_readings") >= min_baseline) & (F.col("peak") * weight > limit))
     mean = F.col("baseline_ticks") / F.col("baseline_readings") / exact.TICKS_PER_UNIT
-    excursions = skew_safe_join(rated, breached, keys, "inner").filter(ticks * weight > limit)
+    excursions = salted_join(rated, breached, keys, "inner").filter(ticks * weight > limit)
     return excursions.select(
         *rated.columns,
         "baseline_readings",
@@ -69,7 +69,7 @@ def heat_rate_excursions(
     )
 
 
-def approx_heat_rate_quantiles(readings: DataFrame, accuracy: int = 1000) -> DataFrame:
+def approx_heat_rate_quantiles(readings: DataFrame, accuracy: int = 400) -> DataFrame:
     """The 5th, 50th and 95th percentile per plant and for the fleet, to within 1/`accuracy` in rank."""
     quantiles = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
     estimates = F.percentile_approx(HEAT_RATE, list(quantiles.values()), accuracy)
@@ -120,4 +120,4 @@ def heat_rate_curve_fit(readings: DataFrame, min_readings: int = 30) -> DataFram
 
 def _rated(readings: DataFrame) -> DataFrame:
     """The readings that have a plant and a heat rate; cleaning has blanked the implausible ones."""
-    return readings.filter(F.isnotnull("plant_id") & F.isnotnull(HEAT_RATE))
+    return readings.filter(all_present("plant_id", HEAT_RATE))

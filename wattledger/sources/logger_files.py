@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from wattledger.functions import csv_text
 from wattledger.functions.columns import named
-from wattledger.operators.joins import skew_safe_join
+from wattledger.operators.joins import salted_join, skew_safe_join
 from wattledger.operators.picking import lowest_per_key
 from wattledger.sources.feeds import READINGS
+from wattledger.sources.scratch import Saved
 
 # The classes of line. Each line falls into the first that fits.
 HEADER, EMPTY, HEADER_REPEAT, MALFORMED, ACCEPTED = "header", "empty", "repeat", "malformed", "accepted"
@@ -31,9 +32,11 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     each begin with the header.
     """
     text = spark.read.option("recursiveFileLookup", "true").text(folder)
-    path = _percent_decoded(F.col("_metadata.file_path"))
-    upload = F.regexp_extract(path, r"/file_name=([^/]+)/[^/]+\z", 1)
-    file_name = F.when(upload != "", _percent_decoded(upload)).otherwise(F.substring_index(path, "/", -1))
+    parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+    # Spark reports paths as URLs, and a partition folder's name is already escaped once on disk.
+    upload = _percent_decoded(_percent_decoded(F.substring_index(parent, "=", -1)))
+    own_name = _percent_decoded(F.col("_metadata.file_name"))
+    file_name = F.when(parent.startswith("file_name="), upload).otherwise(own_name)
     later_split = (F.col("_metadata.file_block_start") > 0).cast("long")
     line_no = F.shiftleft(later_split, 62) + F.monotonically_increasing_id()
     return text.select(*named({"file_name": file_name, "line_no": line_no, "line_text": F.col("value")}))
@@ -65,7 +68,7 @@ def classify_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFr
         .when(csv_text.has_unclosed_quote(text) | (F.size("fields") != F.size("header")), MALFORMED)
         .otherwise(ACCEPTED)
     )
-    joined = skew_safe_join(lines, layouts, ["file_name"], "inner")
+    joined = salted_join(lines, layouts, ["file_name"], "inner")
     split = joined.withColumn("fields", csv_text.split_fields(text))
     return split.select("file_name", "line_text", "header", "fields", line_class.alias("line_class"))
 
@@ -123,27 +126,18 @@ def audit_files(classified: DataFrame) -> DataFrame:
 def infer_column_types(classified: DataFrame) -> DataFrame:
     """Per file and header position, the narrowest type that fits all values, and whether files disagree."""
     # The header line stands in with empty values, so that a column without data still gets a row.
-    lines = classified.filter(_is_class(HEADER) | _is_class(ACCEPTED))
-    cells = lines.select("file_name", "header", "line_class", F.posexplode("fields")).select(
+    lines = classified.filter(F.col("line_class").isin(HEADER, ACCEPTED))
+    cells = lines.select("file_name", "header", _is_class(ACCEPTED).alias("is_data"), F.posexplode("fields"))
+    typed = cells.select(
         "file_name",
         (F.col("pos") + 1).alias("column_no"),
         F.get("header", "pos").alias("column_name"),
-        F.when(_is_class(ACCEPTED), csv_text.parse(F.col("col"), "string")).alias("value"),
-    )
-    value, filled = F.col("value"), F.count("value")
-    inferred_type = (
-        F.when(filled == 0, "string")
-        .when(F.count_if(csv_text.is_whole_number(value)) == filled, "bigint")
-        .when(F.count(csv_text.parse(value, "double")) == filled, "double")
-        .when(F.count(csv_text.parse(value, "timestamp_ntz")) == filled, "timestamp")
-        .otherwise("string")
-    )
-    columns = cells.groupBy("file_name", "column_no", "column_name").agg(
-        filled.alias("filled_values"), inferred_type.alias("inferred_type")
-    )
-    drift = columns.groupBy("column_name").agg(
-        (F.min("inferred_type") != F.max("inferred_type")).alias("type_drifts")
+        F.when(F.col("is_data"), csv_text.fitting_types(F.col("col"))).alias("fits"),
     )
+    inferred = {"filled_values": F.count("fits"), "inferred_type": csv_text.narrowest_type(F.bit_and("fits"))}
+    columns = Saved(typed.groupBy("file_name", "column_no", "column_name").agg(*named(inferred))).rows
+    drifts = F.min("inferred_type") != F.max("inferred_type")
+    drift = columns.groupBy("column_name").agg(drifts.alias("type_drifts"))
     return skew_safe_join(columns, drift, ["column_name"]).select(*columns.columns, "type_drifts")
 
 
@@ -157,4 +151,5 @@ def _field(name: str) -> Column:
 
 
 def _percent_decoded(text: Column) -> Column:
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
+    decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.coalesce(F.when(text.contains("%"), decoded), text)

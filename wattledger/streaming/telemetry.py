@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wattledger.functions import exact, measures
 from wattledger.functions.columns import named
 from wattledger.functions.dates import month_start, year_month
-from wattledger.operators.joins import skew_safe_join
+from wattledger.operators.joins import salted_join
 from wattledger.operators.merging import accumulate, append_unseen, upsert
 from wattledger.plans.cleansing import clean_readings
 from wattledger.plans.lakehouse import SILVER_STAMP
@@ -84,7 +84,7 @@ def maintain_client_revenue(
 
     def store(batch: DataFrame, batch_id: str) -> None:
         revenue = measures.energy_value("energy_mwh", "tariff_usd_per_mwh")
-        priced = skew_safe_join(batch, tariffs, ["plant_id"]).withColumn("estimated_revenue_usd", revenue)
+        priced = salted_join(batch, tariffs, ["plant_id"]).withColumn("estimated_revenue_usd", revenue)
         counted = priced.withColumns(
             {"readings": F.lit(1), "unpriced_readings": F.isnull("estimated_revenue_usd").cast("int")}
         )
