@@ -1,5 +1,6 @@
 """Ways to name columns and to ask for them to be filled."""
 
+from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
@@ -24,3 +25,8 @@ def named(expressions: dict[str, Column]) -> list[Column]:
 def all_present(*names: str) -> Column:
     """Whether none of the columns is null. Unlike `dropna`, this reaches a Parquet scan as a filter."""
     return reduce(and_, (column(name).isNotNull() for name in names))
+
+
+def series_keys(keys: Sequence[str]) -> list[Column]:
+    """The keys behind their hash, to partition a window by. Ids that share a prefix are slow to sort alone."""
+    return [F.xxhash64(*keys), *map(column, keys)]

@@ -60,6 +60,16 @@ def load_date(stamp: ColumnOrName) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(stamp) / (24 * 3600)).cast("int"))
 
 
+def micros(span: timedelta) -> int:
+    """A length of time in microseconds."""
+    return span // timedelta(microseconds=1)
+
+
+def clock(time: ColumnOrName) -> Column:
+    """An event time as a count of microseconds that is positive for every year from 1 on."""
+    return micros_between(midnight(F.lit("0000-01-01")), time)
+
+
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Whole microseconds from one event time to another."""
     seconds = (column(end) - column(start)).cast("decimal(18,6)")

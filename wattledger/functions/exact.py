@@ -69,13 +69,18 @@ def product(left: ColumnOrName, right: ColumnOrName, places: int) -> Column:
     )
 
 
+def whole_quotient(dividend: ColumnOrName, divisor: Column | int) -> Column:
+    """The quotient without its fraction. Unlike `/`, this does not pass through a double."""
+    return F.call_function("div", column(dividend), F.lit(divisor))
+
+
 def ratio(dividend: ColumnOrName, divisor: ColumnOrName, places: int, scale: int = 1) -> Column:
     """`scale` times the exact quotient, rounded half away from zero; null for a zero divisor.
 
     Whole-number division keeps one digit more than asked for, which alone decides the rounding.
     """
     shift = 10 ** (places + 1)
-    digits = F.call_function("div", decimal(dividend) * (scale * shift), F.nullifzero(decimal(divisor)))
+    digits = whole_quotient(decimal(dividend) * (scale * shift), F.nullifzero(decimal(divisor)))
     return F.round(digits, -1) / float(shift)
 
 

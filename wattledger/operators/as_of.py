@@ -6,11 +6,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattledger.functions.columns import all_present
-from wattledger.functions.dates import month_start
-from wattledger.operators.joins import salted_join, skew_safe_join
+from wattledger.functions.columns import all_present, series_keys
+from wattledger.functions.dates import clock, micros, month_start
+from wattledger.functions.exact import whole_quotient
+from wattledger.operators.joins import lookup_join, skew_safe_join
 from wattledger.operators.picking import highest_per_key
-from wattledger.operators.salting import SALT, Salting
+from wattledger.operators.salting import HotKeys
+
+# A block of time is this many tolerances long, so one event in as many is copied to a second block.
+_TOLERANCES_PER_BLOCK = 8
 
 
 def as_of_join(
@@ -24,35 +28,36 @@ def as_of_join(
 ) -> DataFrame:
     """Add to every row the columns of its key's latest event at or before it, or nulls.
 
-    The rows' distinct times are merged with the events within a key and day, so nothing is paired
-    and no task sees a key's whole series. An event is copied to each day that its tolerance
-    reaches. A day with very many events is salted, and the nearest event of any salt is taken.
+    Rows and events are merged in time order within a key and block of time, so nothing is paired
+    and no task sees a key's whole series. A block that is still too crowded is first reduced to
+    one row and one event per instant, and its matches are joined back.
 
     Args:
         events: Of simultaneous events, the one that is highest in its other columns is taken.
         tolerance: How far from the row the event may lie, inclusive.
         forward: Take the earliest event at or after the row instead.
     """
+    reach = micros(tolerance)
+    width = max(reach, 1) * _TOLERANCES_PER_BLOCK
     carried = [name for name in events.columns if name not in keys]
-    reach = F.col(event_time) + F.lit(-tolerance if forward else tolerance)
-    offered = events.filter(all_present(*keys, event_time)).select(
-        *keys,
-        F.explode(F.sequence(F.to_date(event_time), F.to_date(reach))).alias("_day"),
-        F.col(event_time).alias(time),
-        F.struct(*carried).alias("_event"),
+    block = whole_quotient("_clock", width)
+    block_reached = whole_quotient(F.col("_clock") + (-reach if forward else reach), width)
+
+    asked = rows.withColumn("_clock", clock(time)).withColumn("_block", block)
+    offered = (
+        events.filter(all_present(*keys, event_time))
+        .select(*keys, clock(event_time).alias("_clock"), F.struct(*carried).alias("_event"))
+        .withColumn("_block", F.explode(F.sequence(block, block_reached)))
     )
-    asked = rows.select(*keys, time).filter(all_present(*keys, time)).distinct().withColumn("_day", F.to_date(time))
-    salting = Salting.measure(offered, [*keys, "_day"])
-    merged = salting.scatter(offered).unionByName(salting.replicate(asked), allowMissingColumns=True)
-
-    is_asked = F.isnull("_event")
-    in_turn = [F.desc(time) if forward else F.asc(time), is_asked, "_event"]
-    so_far = Window.partitionBy("_day", SALT, *keys).orderBy(in_turn).rowsBetween(Window.unboundedPreceding, 0)
-    nearest = merged.withColumn("_nearest", F.last("_event", ignorenulls=True).over(so_far)).filter(is_asked)
-    closeness = -F.abs(F.col(time) - F.col("_nearest")[event_time])
-    in_reach = nearest.select(*keys, time, closeness.alias("_closeness"), "_nearest.*")
-    matches = highest_per_key(in_reach.filter(F.col("_closeness") >= F.lit(-tolerance)), [*keys, time], ["_closeness"])
-    return salted_join(rows, matches, [*keys, time]).select(*rows.columns, *carried)
+    block_keys = [*keys, "_block"]
+    hot = HotKeys.find(asked.select(block_keys).union(offered.select(block_keys)), block_keys)
+    matched = _nearest(asked.filter(~hot.is_hot), offered.filter(~hot.is_hot), block_keys, reach, forward)
+    if hot.salts:
+        crowded, instant = asked.filter(hot.is_hot), [*block_keys, "_clock"]
+        best_offers = highest_per_key(offered.filter(hot.is_hot), instant, ["_event"])
+        answers = _nearest(crowded.select(instant).distinct(), best_offers, block_keys, reach, forward)
+        matched = matched.unionByName(lookup_join(crowded, answers, instant))
+    return matched.select(*rows.columns, "_event.*")
 
 
 def join_version_in_force(
@@ -71,18 +76,17 @@ def join_version_in_force(
     If none was known yet, the one that became known first does.
 
     Rows never meet candidates. Versions are cut to the months in which their key has rows, equal
-    pieces compete at once, and the rest compete per day. Rows then join that calendar by equality,
-    so the work is linear even where one key has a third of both the rows and the versions.
+    pieces compete at once, and the rest compete per day. Rows then look up their month's few
+    winners, so the work is linear even where one key has a third of both the rows and the versions.
 
     Args:
         valid: The columns with a version's first and last valid day.
         tie_break: An expression over the versions; the highest wins.
     """
-    dated = rows.withColumn("_day", day)
-    months = dated.dropna(subset=[key, "_day"]).groupBy(key, month_start("_day"))
-    asked = months.agg(F.min("_day").alias("_from"), F.max("_day").alias("_to")).select(key, "_from", "_to")
-
-    pieces = skew_safe_join(versions.dropna(subset=list(valid)), asked, [key], "inner").select(
+    dated = rows.withColumn("_day", day).withColumn("_month", month_start("_day"))
+    asked = dated.groupBy(key, "_month").agg(F.min("_day").alias("_from"), F.max("_day").alias("_to"))
+    overlaps = (F.col(valid[0]) <= F.least(valid[1], "_to")) & (F.col(valid[1]) >= F.col("_from"))
+    pieces = skew_safe_join(versions, asked, [key], "inner", overlaps).select(
         key,
         F.greatest(valid[0], "_from").alias("_from"),
         F.least(valid[1], "_to").alias("_to"),
@@ -91,14 +95,30 @@ def join_version_in_force(
         *columns,
     )
     # Pieces that cover the same days and become known on the same one of them keep their order throughout.
-    known_within = F.least(F.greatest("_known", "_from"), F.date_add("_to", 1))
-    alike = pieces.filter(F.col("_from") <= F.col("_to")).withColumn("_known_within", known_within)
+    alike = pieces.withColumn("_known_within", F.least(F.greatest("_known", "_from"), F.date_add("_to", 1)))
     contenders = _applying_on(alike, "_from", [key, "_from", "_to", "_known_within"])
 
-    days = contenders.withColumn("_day", F.explode(F.sequence("_from", "_to")))
-    calendar = _applying_on(days.drop("_from", "_to", "_known_within"), "_day", [key, "_day"])
-    joined = salted_join(dated, calendar.select(key, "_day", *columns), [key, "_day"])
-    return joined.select(*rows.columns, *columns)
+    # The calendar now bounds a month's contenders, so its days are compared without another shuffle.
+    by_month = contenders.withColumn("_month", month_start("_from")).repartition(key, "_month")
+    offsets = by_month.withColumn("_offset", F.explode(F.sequence(F.lit(0), F.datediff("_to", "_from"))))
+    days = offsets.select(key, "_month", F.date_add("_from", "_offset").alias("_day"), "_known", "_tie_break", *columns)
+    day_bit = F.call_function("shiftleft", F.lit(1), F.dayofmonth("_day") - 1)
+    winners = _applying_on(days, "_day", [key, "_month", "_day"]).groupBy(key, "_month", *columns)
+    calendar = winners.agg(F.bit_or(day_bit).alias("_days_won"))
+
+    won_the_day = F.col("_days_won").bitwiseAND(day_bit) != 0
+    return lookup_join(dated, calendar, [key, "_month"], where=won_the_day).select(*rows.columns, *columns)
+
+
+def _nearest(asked: DataFrame, offered: DataFrame, keys: Sequence[str], reach: int, forward: bool) -> DataFrame:
+    """The asked rows, each with the nearest offered `_event` within reach."""
+    is_asked = F.isnull("_event")
+    in_turn = [F.desc("_clock") if forward else F.asc("_clock"), F.asc_nulls_last("_event")]
+    so_far = Window.partitionBy(series_keys(keys)).orderBy(in_turn).rowsBetween(Window.unboundedPreceding, 0)
+    offered_at = F.last(F.when(~is_asked, F.col("_clock")), ignorenulls=True).over(so_far)
+    nearest = F.when(F.abs(F.col("_clock") - offered_at) <= reach, F.last("_event", ignorenulls=True).over(so_far))
+    merged = asked.unionByName(offered, allowMissingColumns=True).withColumn("_nearest", nearest)
+    return merged.filter(is_asked).select(*asked.columns, F.col("_nearest").alias("_event"))
 
 
 def _applying_on(pieces: DataFrame, day: str, keys: Sequence[str]) -> DataFrame:

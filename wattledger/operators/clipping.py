@@ -25,17 +25,17 @@ def sigma_clip(rows: DataFrame, key: str, value: str, sigmas: float) -> DataFram
     ticks = exact.ticks(value).cast("long").alias("ticks")
     histogram = Saved(rows.dropna(subset=[key, value]).groupBy(key, ticks).agg(F.count("*").alias("copies")))
     settled: list[DataFrame] = []
-    with histogram:
-        remaining, values = histogram.rows, F.sum("copies")
-        while True:
-            is_open = ~(_is_within("lowest", sigmas) & _is_within("highest", sigmas))
-            spread = Saved(_spread(remaining, key, values), unsettled=F.count_if(is_open))
-            settled.append(spread.rows.filter(~is_open).withColumn("rounds", F.lit(len(settled))))
-            if not spread.figures["unsettled"]:
-                break
-            candidates = skew_safe_join(histogram.rows, spread.rows.filter(is_open), [key], "inner")
-            is_left = F.col("ticks").between(F.col("lowest"), F.col("highest"))
-            remaining, values = candidates.filter(is_left & _is_within("ticks", sigmas)), F.max("values")
+    is_open = ~(_is_within("lowest", sigmas) & _is_within("highest", sigmas))
+    stays = F.col("ticks").between(F.col("lowest"), F.col("highest")) & _is_within("ticks", sigmas)
+    remaining, values = histogram.rows, F.sum("copies")
+    while True:
+        spread = Saved(_spread(remaining, key, values), unsettled=F.count_if(is_open))
+        settled.append(spread.rows.filter(~is_open).withColumn("rounds", F.lit(len(settled))))
+        if not spread.figures["unsettled"]:
+            break
+        remaining = skew_safe_join(histogram.rows, spread.rows.filter(is_open), [key], "inner", stays)
+        values = F.max("values")
+    histogram.release()
     mean = (F.col("pivot") + F.col("offset")) / exact.TICKS_PER_UNIT
     stddev = F.col("stddev") / exact.TICKS_PER_UNIT
     return gather(settled).select(key, "values", "kept", "rounds", mean.alias("mean"), stddev.alias("stddev"))
@@ -57,7 +57,7 @@ def _spread(histogram: DataFrame, key: str, values: Column) -> DataFrame:
         F.sum(weighted * F.col("ticks")).alias("squares"),
     )
     kept, total = F.col("kept"), F.col("total")
-    pivot, remainder = F.call_function("div", total, kept), total % kept
+    pivot, remainder = exact.whole_quotient(total, kept), total % kept
     offset = remainder.cast("double") / kept
     mean_square = (F.col("squares") - pivot * (total + remainder)).cast("double") / kept
     moments = {"pivot": pivot, "offset": offset, "stddev": F.sqrt(mean_square - offset * offset)}

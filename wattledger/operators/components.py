@@ -21,8 +21,8 @@ def connected_components(edges: DataFrame, left: str, right: str) -> DataFrame:
     oriented = edges.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
     graph = Saved(_proper(oriented))
     while not _is_star_forest(graph.rows):
-        with graph as previous:
-            graph = Saved(_small_star(_large_star(previous.rows)))
+        previous, graph = graph, Saved(_small_star(_large_star(graph.rows)))
+        previous.release()
     return graph.rows
 
 

@@ -7,10 +7,10 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattledger.functions.columns import all_present, named
-from wattledger.functions.dates import micros_between, midnight, month_start
+from wattledger.functions.columns import all_present, named, series_keys
+from wattledger.functions.dates import clock, midnight, month_start
 from wattledger.operators.running import running_totals
-from wattledger.operators.salting import SALT, Salting
+from wattledger.operators.salting import SALT, HotKeys
 
 
 def split_at_months(intervals: DataFrame, start: str, end: str) -> DataFrame:
@@ -40,8 +40,7 @@ def covered_time(intervals: DataFrame, keys: Sequence[str], start: str, end: str
     levels = running_totals(changes, keys, "_at", F.to_date("_at"), {"_open": "_change"})
     all_closed = (F.col("_open") == 0).cast("int")
     none_was_open = (F.col("_open") == F.col("_change")).cast("int")
-    clock = micros_between(midnight(F.lit("1970-01-01")), "_at").cast("decimal(20,0)")
-    covered = F.sum(clock * (all_closed - none_was_open)).cast("long")
+    covered = F.sum(clock("_at").cast("decimal(20,0)") * (all_closed - none_was_open)).cast("long")
     return levels.groupBy(*keys).agg(covered.alias("covered_micros"))
 
 
@@ -74,10 +73,10 @@ def join_open_intervals(
     any_open = reduce(or_, (F.col(name) != 0 for name in weights))
     openings = days.agg(midnight("_day").alias(time), *named(left_open)).filter(any_open)
 
-    salting = Salting.measure(timed, day_keys)
-    scattered = salting.scatter(timed).withColumn("_is_row", F.lit(True))
-    merged = scattered.unionByName(salting.replicate(steps.unionByName(openings)), allowMissingColumns=True)
-    so_far = Window.partitionBy("_day", SALT, *keys).orderBy(time)
+    hot = HotKeys.find(timed, day_keys)
+    scattered = hot.scatter(timed).withColumn("_is_row", F.lit(True))
+    merged = scattered.unionByName(hot.replicate(steps.unionByName(openings)), allowMissingColumns=True)
+    so_far = Window.partitionBy(series_keys([*day_keys, SALT])).orderBy(time)
     swept = merged.withColumns({name: F.sum(name).over(so_far) for name in weights})
     return swept.filter(F.col("_is_row") & any_open).select(*rows.columns, *weights)
 

@@ -1,43 +1,80 @@
 """Equi-joins of rows among which one key may be hot to a table with few rows per key.
 
-Neither forces a broadcast. Spark broadcasts the table if it finds it under its size limit, and the
-hot key is split if it does not. `how` is `left`, `inner`, `left_semi` or `left_anti`.
+`how` is `left`, `inner`, `left_semi` or `left_anti`. The rows' own columns come first in the result.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from wattledger.operators.salting import SALT, Salting
+from wattledger.functions.columns import column
+from wattledger.functions.exact import or_zero
+from wattledger.operators.salting import SALT, HotKeys
+from wattledger.session import BROADCAST_LIMIT_BYTES
+from wattledger.sources.scratch import Saved
 
+# What a broadcast row takes in memory beside its text: a hash table entry, and a word per column.
+_BYTES_PER_ROW, _BYTES_PER_COLUMN = 48, 8
+_VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 
-def skew_safe_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+
+class Lookup(Saved):
+    """A table that is computed, saved and measured once, to be joined to any number of raw rows.
+
+    It is broadcast if its measured size is within the session's limit. Beyond that both sides are
+    shuffled, with the rows' hot keys salted. The rows are never broadcast, however small their files.
+
+    Attributes:
+        is_small: Whether it is broadcast.
+    """
+
+    def __init__(self, table: DataFrame, keys: Sequence[str], **measures: Column):
+        super().__init__(table, bytes=or_zero(F.sum(_row_bytes(table))), **measures)
+        spark = table.sparkSession
+        may_broadcast = not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+        self.is_small = may_broadcast and self.figures["bytes"] <= BROADCAST_LIMIT_BYTES.of(spark)
+        self._keys = list(keys)
+
+    def join(self, rows: DataFrame, how: str = "left", where: Column | None = None) -> DataFrame:
+        """Join the rows to the table on its keys, and on `where` if given."""
+        if self.is_small:
+            return _join(rows, F.broadcast(self.rows), self._keys, how, where)
+        hot = HotKeys.find(rows, self._keys)
+        table = hot.replicate(self.rows).hint("merge")
+        return skew_safe_join(hot.scatter(rows), table, [*self._keys, SALT], how, where).drop(SALT)
+
+
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", where: Column | None = None
+) -> DataFrame:
+    """Join raw rows, which may be copies of each other, to a `Lookup` that is needed only once."""
+    return Lookup(table, keys).join(rows, how, where)
+
+
+def skew_safe_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", where: Column | None = None
+) -> DataFrame:
     """Join rows that are distinct, such as aggregates, leaving hot keys to adaptive execution.
 
     That splits a hot key only if both sides were shuffled for this join alone and no later step
     builds on its partitioning. Joining on a hash of the keys as well makes both true in every plan.
     """
     for key in keys:
-        if rows.schema[key].dataType != lookup.schema[key].dataType:
+        if rows.schema[key].dataType != table.schema[key].dataType:
             raise TypeError(f"{key} must have one type on both sides, since types hash differently")
-    key_hash = F.xxhash64(*keys)
-    left, right = (side.withColumn("_key_hash", key_hash) for side in (rows, lookup))
-    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
-
+    left, right = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, table))
+    return _join(left, right, ["_key_hash", *keys], how, where).drop("_key_hash")
 
-def salted_join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
-    """Join raw rows, which may be copies of each other, salting their hot keys.
 
-    Unless `lookup` is known to be small enough to broadcast, this reads the rows' keys at once.
-    """
-    salting = None if _will_be_broadcast(lookup) else Salting.measure(rows, keys)
-    if not (salting and salting.salts):
-        return skew_safe_join(rows, lookup, keys, how)
-    return skew_safe_join(salting.scatter(rows), salting.replicate(lookup), [*keys, SALT], how).drop(SALT)
+def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, where: Column | None) -> DataFrame:
+    theirs = {key: f"_their_{key}" for key in keys}
+    conditions = [F.col(key) == F.col(theirs[key]) for key in keys] + ([] if where is None else [where])
+    return rows.join(table.withColumnsRenamed(theirs), conditions, how).drop(*theirs.values())
 
 
-def _will_be_broadcast(rows: DataFrame) -> bool:
-    """Whether the size that Spark's planner expects is within its broadcast limit."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+def _row_bytes(table: DataFrame) -> Column:
+    variable = [column(item.name) for item in table.schema if isinstance(item.dataType, _VARIABLE_WIDTH)]
+    fixed = F.lit(_BYTES_PER_ROW + _BYTES_PER_COLUMN * len(table.columns)).cast("long")
+    return sum((or_zero(F.octet_length(value.cast("string"))) for value in variable), fixed)

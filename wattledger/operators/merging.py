@@ -7,17 +7,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions.columns import named
-from wattledger.sources.scratch import Saved
-from wattledger.sources.tables import StoredTable
+from wattledger.operators.joins import Lookup
+from wattledger.sources.scratch import Saved, scratch_scope
+from wattledger.sources.tables import BatchId, StoredTable, is_above
+from wattledger.sources.writing import Figures
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 """Takes stored rows and changes, and returns the rows that are to stand in place of the stored ones."""
 
 
-def merge_into(table: StoredTable, changes: DataFrame, combine: Combine, batch_id: str | None) -> None:
-    """Rewrite the partitions in which the changes fall, all or nothing and once per `batch_id`.
+@scratch_scope()
+def merge_into(table: StoredTable, changes: DataFrame, combine: Combine, batch_id: BatchId) -> None:
+    """Rewrite the periods in which the changes fall, all or nothing and once per `batch_id`.
 
-    The table is unpartitioned, or partitioned by one calendar column without nulls.
+    The table is unpartitioned, or its first partition column is a calendar period without nulls.
     """
     if table.has_batch(batch_id):
         return
@@ -26,51 +29,69 @@ def merge_into(table: StoredTable, changes: DataFrame, combine: Combine, batch_i
     elif not table.partition_by:
         table.replace(combine(table.read(), changes), batch_id)
     else:
-        (period,) = table.partition_by
-        with Saved(changes, periods=F.collect_set(period)) as saved:
-            touched = table.read().filter(F.col(period).isin(saved.figures["periods"]))
-            table.replace_partitions(combine(touched, saved.rows), batch_id)
+        period = F.col(table.partition_by[0])
+        saved = Saved(changes, periods=F.collect_set(period))
+        touched = table.read().filter(period.isin(saved.figures["periods"]))
+        table.replace_periods(combine(touched, saved.rows), batch_id)
 
 
-def upsert(table: StoredTable, changes: DataFrame, keys: Sequence[str], batch_id: str | None = None) -> None:
+def upsert(table: StoredTable, changes: DataFrame, keys: Sequence[str], batch_id: BatchId = None) -> None:
     """Insert the changes, one per key, each in place of a stored row with its key."""
-    merge_into(table, changes, lambda stored, new: absent_from(new, stored, keys).unionByName(new), batch_id)
+    merge_into(table, changes, lambda stored, new: _absent_from(new, stored, keys).unionByName(new), batch_id)
 
 
 def accumulate(
-    table: StoredTable,
-    subtotals: DataFrame,
-    keys: Sequence[str],
-    totals: dict[str, Column],
-    batch_id: str,
+    table: StoredTable, subtotals: DataFrame, keys: Sequence[str], totals: dict[str, Column], batch_id: BatchId
 ) -> None:
     """Add subtotals to a stored aggregate. `totals` are the aggregates that combine two of its rows."""
     merge_into(table, subtotals, partial(_added_up, keys=keys, totals=totals), batch_id)
 
 
-def append_unseen(table: StoredTable, rows: DataFrame, batch_id: str | None = None) -> None:
+@scratch_scope()
+def insert_missing(table: StoredTable, rows: DataFrame, keys: Sequence[str]) -> Figures:
+    """Append the rows, one per key, whose key the table lacks. Of the table only the key columns are read."""
+    offered = Saved(rows).rows
+    fingerprints = Lookup(offered.select(_fingerprint(keys)), ["_fingerprint"])
+    stored = _narrowed(table.read().select(*keys), fingerprints).distinct()
+    return table.append(_absent_from(stored, offered, keys))
+
+
+@scratch_scope()
+def append_unseen(table: StoredTable, rows: DataFrame, batch_id: BatchId = None) -> None:
     """Append one copy of each row that the table does not hold yet, once per `batch_id`.
 
-    The table is partitioned by one calendar column, and only the rows' partitions are searched.
+    The table has a time column without nulls and is partitioned by a calendar period. Only a row
+    at or below its watermark can be a copy, so only the periods of those rows are searched.
     """
     if table.has_batch(batch_id):
         return
-    if not table.exists():
-        table.append(rows.distinct(), batch_id)
-        return
-    (period,) = table.partition_by
-    with Saved(rows.distinct(), periods=F.collect_set(period)) as saved:
-        touched = table.read().filter(F.col(period).isin(saved.figures["periods"]))
-        table.append(absent_from(touched, saved.rows, rows.columns), batch_id)
+    sightings, watermark = rows.withColumn("_is_stored", F.lit(False)), table.watermark()
+    if watermark:
+        period = table.partition_by[0]
+        late = rows.filter(~is_above(rows, table.time_column, watermark)).select(_fingerprint(rows.columns), period)
+        fingerprints = Lookup(late.distinct(), ["_fingerprint"], periods=F.collect_set(period))
+        touched = table.read().filter(F.col(period).isin(fingerprints.figures["periods"])).select(rows.columns)
+        sightings = sightings.unionByName(_narrowed(touched, fingerprints).withColumn("_is_stored", F.lit(True)))
+    seen = sightings.groupBy(rows.columns).agg(F.bool_or("_is_stored").alias("_is_stored"))
+    table.append(seen.filter(~F.col("_is_stored")).drop("_is_stored"), batch_id)
+
+
+def _fingerprint(names: Sequence[str]) -> Column:
+    return F.xxhash64(*names).alias("_fingerprint")
+
+
+def _narrowed(stored: DataFrame, fingerprints: Lookup) -> DataFrame:
+    """The stored rows that may equal a batch's. A small batch thus spares the table a shuffle."""
+    if not fingerprints.is_small:
+        return stored
+    return fingerprints.join(stored.select("*", _fingerprint(stored.columns)), "left_semi").drop("_fingerprint")
 
 
-def absent_from(known: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _absent_from(known: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key `known` does not have. A null equals a null."""
     same_key = [F.col(f"rows.{key}").eqNullSafe(F.col(f"known.{key}")) for key in keys]
     return rows.alias("rows").join(known.alias("known"), same_key, "left_anti")
 
 
-def _added_up(
-    stored: DataFrame, subtotals: DataFrame, keys: Sequence[str], totals: dict[str, Column]
-) -> DataFrame:
+def _added_up(stored: DataFrame, subtotals: DataFrame, keys: Sequence[str], totals: dict[str, Column]) -> DataFrame:
     return stored.unionByName(subtotals).groupBy(*keys).agg(*named(totals))

@@ -1,13 +1,19 @@
-"""Running totals over series of any length, and the range operations that build on them."""
+"""Running and trailing totals over series of any length."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattledger.functions.columns import named
-from wattledger.functions.exact import or_zero
+from wattledger.functions.columns import named, series_keys
+from wattledger.functions.dates import clock, micros
+from wattledger.functions.exact import or_zero, whole_quotient
+from wattledger.operators.joins import lookup_join, skew_safe_join
+from wattledger.operators.salting import HotKeys
+
+# A hot key's series is spread over this many groups.
+_CELLS_PER_SPAN = 1000
 
 
 def running_totals(
@@ -34,21 +40,56 @@ def running_totals(
 
 
 def trailing_totals(
-    instants: DataFrame, keys: Sequence[str], time: str, span: timedelta, sums: dict[str, str]
+    rows: DataFrame, keys: Sequence[str], time: str, span: timedelta, sums: dict[str, Column]
 ) -> DataFrame:
-    """Add the sums over each key's rows from `span` before a row, inclusive, up to it, exclusive.
+    """Add to every row the sums over its key's rows from `span` before it, inclusive, up to it, exclusive.
+
+    Ordinary keys take one shuffle and one window. Hot keys are reduced to one row per instant,
+    summed by many tasks, and joined back.
+
+    Args:
+        rows: Rows with both keys and time.
+        span: A whole number of milliseconds.
+        sums: Whole-number expressions, by result column.
+    """
+    if span <= timedelta(0) or micros(span) % _CELLS_PER_SPAN:
+        raise ValueError("the span must be a positive whole number of milliseconds")
+    hot = HotKeys.find(rows, keys)
+    clocked = rows.withColumn("_clock", clock(time))
+    result = _sums_before(clocked.filter(~hot.is_hot).withColumns(sums), keys, "_clock", micros(span), sums)
+    if hot.salts:
+        crowded, instant = clocked.filter(hot.is_hot), [*keys, "_clock"]
+        levels = _spread_sums_before(_added_up(crowded.withColumns(sums), instant, sums), keys, micros(span), sums)
+        result = result.unionByName(lookup_join(crowded, levels, instant))
+    return result.drop("_clock")
+
+
+def _spread_sums_before(instants: DataFrame, keys: Sequence[str], span: int, names: Iterable[str]) -> DataFrame:
+    """As `_sums_before`, with no task holding a key's whole series.
+
+    Time is cut into cells, and cells that lie whole spans apart form a group. The two cells that
+    an instant's span covers only in part are then both in its own group. The whole cells between
+    them come from a table with one row per cell.
+    """
+    cell = whole_quotient("_clock", span // _CELLS_PER_SPAN)
+    placed = instants.withColumns({"_cell": cell, "_group": cell % _CELLS_PER_SPAN})
+    at_ends = _sums_before(placed, [*keys, "_group"], "_clock", span, names)
+    between = _sums_before(_added_up(placed, [*keys, "_cell"], names), keys, "_cell", _CELLS_PER_SPAN - 1, names)
+    both = skew_safe_join(at_ends, between.select(*keys, "_cell", F.struct(*names).alias("_between")), [*keys, "_cell"])
+    return both.select(*keys, "_clock", *named({name: F.col(name) + F.col("_between")[name] for name in names}))
+
+
+def _sums_before(rows: DataFrame, keys: Sequence[str], order: str, reach: int, names: Iterable[str]) -> DataFrame:
+    """Replace columns by their sums over the key's rows that lie 1 to `reach` lower in `order`.
 
-    Each row enters a running total at its own time and leaves it just after `span`, so the work
-    does not grow with the number of rows in a span. `instants` has one row per key and time.
+    Spark adds up a sliding frame anew for every row, so this subtracts one growing frame from another.
     """
-    leaves_at = F.col(time) + F.lit(span + timedelta.resolution)
-    steps = instants.select("*", F.inline(F.array(_step(F.col(time), 1), _step(leaves_at, -1))))
-    signed = steps.withColumns({f"_signed_{name}": F.col(name) * F.col("_sign") for name in sums.values()})
-    signed_sums = {name: f"_signed_{source}" for name, source in sums.items()}
-    levels = running_totals(signed, keys, "_at", F.to_date("_at"), signed_sums)
-    without_own = {name: F.col(name) - F.col(source) for name, source in sums.items()}
-    return levels.filter(F.col("_sign") == 1).select(*instants.columns, *named(without_own))
+    in_order = Window.partitionBy(series_keys(keys)).orderBy(order)
+    before, out_of_reach = (in_order.rangeBetween(Window.unboundedPreceding, end) for end in (-1, -1 - reach))
+    return rows.withColumns(
+        {name: or_zero(F.sum(name).over(before)) - or_zero(F.sum(name).over(out_of_reach)) for name in names}
+    )
 
 
-def _step(at: Column, sign: int) -> Column:
-    return F.struct(at.alias("_at"), F.lit(sign).alias("_sign"))
+def _added_up(rows: DataFrame, keys: Sequence[str], names: Iterable[str]) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in names))

@@ -1,41 +1,56 @@
-"""Spreading the rows of hot keys over many tasks.
+"""Finding hot keys and spreading their rows over many tasks.
 
 Adaptive execution finds skew in joins only, and by compressed bytes. A million copies of one row
 compress to almost nothing and go unnoticed, so raw rows are salted by their number instead.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from wattledger.session import MIN_HOT_ROWS, SHUFFLE_PARTITIONS
+
 SALT = "_salt"
 
-# Keys are counted on a sample. It decides only where rows are sent, never which rows are kept.
-_SAMPLE_FRACTION = 0.002
-_SAMPLED_ROWS_PER_SALT = 20
-_MOST_HOT_KEYS = 200
+_BUCKETS_PER_PARTITION = 16
+_SALTS_PER_PARTITION = 4
 
 
 @dataclass(frozen=True)
-class Salting:
-    """How many salts each hot key gets, by its hash. Every other key has the single salt 0.
+class HotKeys:
+    """The keys that have more rows than one shuffle partition should take.
 
     Grouping or joining on the keys and `SALT` brings each scattered row together with exactly one
-    copy of each replicated row of its key.
+    copy of each replicated row of its key. A key that is not hot has the single salt 0.
+
+    Attributes:
+        bucket: The hash bucket of a row's key.
+        salts: The number of salts of each hot bucket; empty if no key is hot.
     """
 
-    keys: Sequence[str]
+    bucket: Column
     salts: dict[int, int]
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "Salting":
-        """Find the hottest keys by one pass over the key columns."""
-        counts = rows.sample(_SAMPLE_FRACTION, seed=0).groupBy(F.xxhash64(*keys)).count()
-        hot = counts.filter(F.col("count") >= 2 * _SAMPLED_ROWS_PER_SALT).orderBy(F.desc("count"))
-        most = 4 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        return cls(keys, {key: min(count // _SAMPLED_ROWS_PER_SALT, most) for key, count in hot.take(_MOST_HOT_KEYS)})
+    def find(cls, rows: DataFrame, keys: Sequence[str]) -> "HotKeys":
+        """Count the rows by hash bucket, in one pass over the key columns.
+
+        The number of buckets follows from the session's settings, not from the data.
+        """
+        partitions = SHUFFLE_PARTITIONS.of(rows.sparkSession)
+        bucket = F.pmod(F.xxhash64(*keys), F.lit(partitions * _BUCKETS_PER_PARTITION)).cast("int")
+        counts = dict(rows.groupBy(bucket).count().collect())
+        fair_share = max(sum(counts.values()) / partitions, MIN_HOT_ROWS.of(rows.sparkSession))
+        hot = {number: count for number, count in counts.items() if count > fair_share}
+        return cls(bucket, {number: math.ceil(_SALTS_PER_PARTITION * hot[number] / fair_share) for number in hot})
+
+    @property
+    def is_hot(self) -> Column:
+        """Whether a row's key is hot, or shares a bucket with one that is."""
+        return self.bucket.isin(*self.salts)
 
     def scatter(self, rows: DataFrame) -> DataFrame:
         """Give each row one of its key's salts.
@@ -50,6 +65,5 @@ class Salting:
         return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._count() - 1)) if self.salts else F.lit(0))
 
     def _count(self) -> Column:
-        key = F.xxhash64(*self.keys)
-        by_key = F.map_from_arrays(F.lit(list(self.salts)), F.lit(list(self.salts.values())))
-        return F.when(key.isin(*self.salts), by_key[key]).otherwise(1)
+        by_bucket = F.map_from_arrays(F.lit(list(self.salts)), F.lit(list(self.salts.values())))
+        return F.when(self.is_hot, by_bucket[self.bucket]).otherwise(1)

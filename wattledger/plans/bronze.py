@@ -3,14 +3,13 @@
 from collections import Counter
 from hashlib import sha256
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 
 from wattledger.plans.lakehouse import Lakehouse, Run, report, tag_lineage
 from wattledger.session import run_together
-from wattledger.sources import logger_files
 from wattledger.sources.exports import export_path, read_export
 from wattledger.sources.feeds import READINGS, Feed
-from wattledger.sources.scratch import Saved
+from wattledger.sources.logger_files import Uploads
 from wattledger.sources.tables import SchemaMismatch, StoredTable, above
 from wattledger.sources.writing import Figures
 
@@ -36,33 +35,24 @@ def load_feed(lake: Lakehouse, feed: Feed, source_folder: str, run: Run) -> Figu
     return report(feed.name, table.replace(rows, run.id))
 
 
-def load_logger_files(lines: DataFrame, readings: StoredTable, rejects: StoredTable) -> Figures:
+def load_logger_files(uploads: Uploads, readings: StoredTable, rejects: StoredTable) -> Figures:
     """Append the readings in uploaded logger files to one table and their broken lines to another."""
-    with Saved(logger_files.header_lines(lines)) as headers:
-        classified = logger_files.classify_lines(lines, headers.rows)
-        loaded, broken = run_together(
-            lines.sparkSession,
-            [
-                lambda: readings.append(logger_files.parse_readings(classified)),
-                lambda: rejects.append(logger_files.malformed_lines(classified)),
-            ],
-        )
-    return report("logger files", {"files": headers.figures["rows"], **loaded, "rejected": broken["rows"]})
-
-
-def append_logger_columns(table: StoredTable, lines: DataFrame, headers: DataFrame, **tags: Column) -> Figures:
+    jobs = [lambda: readings.append(uploads.readings()), lambda: rejects.append(uploads.malformed_lines())]
+    loaded, broken = run_together(readings.spark, jobs)
+    return report("logger files", loaded | {"rejected": broken["rows"]})
+
+
+def append_logger_columns(table: StoredTable, uploads: Uploads, **tags: Column) -> Figures:
     """Append logger readings with all the columns that their files name, widening the table as needed.
 
     Args:
-        headers: The header lines of the files to load.
         tags: Further columns for every row.
     """
-    named_columns = logger_files.column_names(headers)
+    named_columns = uploads.column_names()
     extras = [name for name in named_columns if name not in READINGS.types]
     stored_as = _distinct_names(extras, [*READINGS.columns, "file_name", *tags], table.schema().names)
-    readings = logger_files.parse_readings(logger_files.classify_lines(lines, headers), stored_as)
     unnamed = [name for name in READINGS.columns if name not in named_columns]
-    return report("logger files", table.append(readings.drop(*unnamed).withColumns(tags)))
+    return report("logger files", table.append(uploads.readings(stored_as).drop(*unnamed).withColumns(tags)))
 
 
 def _distinct_names(extras: list[str], reserved: list[str], stored: list[str]) -> dict[str, str]:

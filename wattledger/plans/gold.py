@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from wattledger.functions.measures import ACTIVE
 from wattledger.plans import checks, star
 from wattledger.plans.lakehouse import GOLD_STAMP, Lakehouse, Run, report, restamp
-from wattledger.sources.scratch import Saved
+from wattledger.sources.scratch import Saved, scratch_scope
 from wattledger.sources.writing import Figures
 
 
@@ -44,34 +44,36 @@ def load_fact_generation(lake: Lakehouse, source: Tables, run: Run) -> Figures:
 
 def load_fact_monthly_performance(lake: Lakehouse, source: Tables, run: Run) -> Figures:
     """Rebuild the monthly facts."""
-    months = star.fact_monthly_performance(*map(source.read, ("fact_generation", "fuel_deliveries", "invoices")))
-    return _publish(lake, "fact_monthly_performance", months, run)
+    inputs = map(source.read, ("fact_generation", "dim_plants", "fuel_deliveries", "invoices"))
+    return _publish(lake, "fact_monthly_performance", star.fact_monthly_performance(*inputs), run)
 
 
-def preview_gates(source: Tables, plants: DataFrame) -> DataFrame:
-    """What all three gates would find with this plant dimension. Of the readings only `plant_id` is read."""
-    return checks.evaluate_gates(
-        {
-            checks.CAPACITY_GATE: source.read("plant_master"),
-            checks.CONTRACT_GATE: plants,
-            checks.PLANT_KEY_GATE: star.fact_generation(source.read("plant_readings"), plants),
-        }
-    )
+@scratch_scope()
+def preview_gates(source: Tables, plants: DataFrame) -> list[Figures]:
+    """What each of the three gates would find with this plant dimension. Of the readings only `plant_id` is read."""
+    tables = {
+        checks.CAPACITY_GATE: source.read("plant_master"),
+        checks.CONTRACT_GATE: plants,
+        checks.PLANT_KEY_GATE: star.fact_generation(source.read("plant_readings"), plants),
+    }
+    return [gate.asDict() for gate in checks.evaluate_gates(tables).collect()]
 
 
-def publish_if_gates_pass(lake: Lakehouse, source: Tables, run: Run) -> DataFrame:
+@scratch_scope()
+def publish_if_gates_pass(lake: Lakehouse, source: Tables, run: Run) -> list[Figures]:
     """Replace the plant dimension and the reading facts if all gates pass, and neither otherwise.
 
     Returns:
-        The gates' results, and whether the tables were `published`.
+        Each gate's result, and whether the tables were `published`.
     """
-    with Saved(star.dim_plants(source.read("plant_master"), source.read("contracts"))) as plants:
-        gates = Saved(preview_gates(source, plants.rows), all_passed=F.bool_and("passed"))
-        if gates.figures["all_passed"]:
-            facts = star.fact_generation(source.read("plant_readings"), plants.rows, run.rules)
-            _publish(lake, "fact_generation", facts, run, **checks.generation_controls())
-            _publish(lake, "dim_plants", plants.rows, run)
-    return gates.rows.withColumn("published", F.lit(gates.figures["all_passed"]))
+    plants = Saved(star.dim_plants(source.read("plant_master"), source.read("contracts"))).rows
+    gates = preview_gates(source, plants)
+    all_passed = all(gate["passed"] for gate in gates)
+    if all_passed:
+        facts = star.fact_generation(source.read("plant_readings"), plants, run.rules)
+        _publish(lake, "fact_generation", facts, run, **checks.generation_controls())
+        _publish(lake, "dim_plants", plants, run)
+    return [gate | {"published": all_passed} for gate in gates]
 
 
 def _publish(

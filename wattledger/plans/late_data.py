@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions import exact
 from wattledger.functions.measures import standard_payment_status
-from wattledger.operators.merging import accumulate, merge_into
+from wattledger.operators.merging import accumulate, insert_missing, merge_into
 from wattledger.operators.picking import highest_per_key, lowest_per_key
 from wattledger.operators.quarantine import rejected
 from wattledger.plans.cleansing import clean_readings
@@ -58,8 +58,7 @@ def backfill_readings(table: StoredTable, logged: DataFrame, rules: Rules = STAN
     usable = logged.dropna(subset=["reading_id", "plant_id", "reading_timestamp"])
     preference = ["file_name", "reading_timestamp", "plant_id", "mw_output", "status"]
     candidates = lowest_per_key(usable, ["reading_id"], preference).drop("file_name")
-    missing = candidates.join(table.read().select("reading_id").distinct(), "reading_id", "left_anti")
-    return table.append(clean_readings(missing, rules).withColumn("origin", F.lit(LOGGER)))
+    return insert_missing(table, clean_readings(candidates, rules).withColumn("origin", F.lit(LOGGER)), ["reading_id"])
 
 
 def monthly_generation_table(spark: SparkSession, path: str) -> StoredTable:

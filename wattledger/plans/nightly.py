@@ -12,12 +12,14 @@ from wattledger.plans.lakehouse import Lakehouse, Run, report
 from wattledger.rules import STANDARD_RULES, Rules
 from wattledger.session import run_together
 from wattledger.sources.feeds import ALARMS, CONTRACTS, DELIVERIES, FEEDS, INVOICES, PLANTS, READINGS, Feed
+from wattledger.sources.scratch import scratch_scope
 from wattledger.sources.writing import Figures
 
 Stage = dict[str, Callable[[], Figures]]
 """Loads that do not depend on each other, by the table that each writes."""
 
 
+@scratch_scope()
 def run_nightly(
     spark: SparkSession,
     source_folder: str,
@@ -98,6 +100,6 @@ def _gold_stages(lake: Lakehouse, run: Run) -> list[Stage]:
 def _require_gates(lake: Lakehouse) -> None:
     """Fail before any gold table is replaced, so that old facts are not left beside new dimensions."""
     plants = star.dim_plants(lake.read("plant_master"), lake.read("contracts"))
-    failed = gold.preview_gates(lake, plants).filter("NOT passed").collect()
+    failed = [gate for gate in gold.preview_gates(lake, plants) if not gate["passed"]]
     if failed:
-        raise GateFailed("; ".join(f"gate {row.gate} failed on {row.violations} rows" for row in failed))
+        raise GateFailed("; ".join("gate {gate} failed on {violations} rows".format(**gate) for gate in failed))

@@ -47,12 +47,12 @@ class RebuiltTables:
             case "fact_generation":
                 return star.fact_generation(self.read("plant_readings"), self._dim_plants, self._rules)
             case "fact_monthly_performance":
-                inputs = map(self.read, ("fact_generation", "fuel_deliveries", "invoices"))
+                inputs = map(self.read, ("fact_generation", "dim_plants", "fuel_deliveries", "invoices"))
                 return star.fact_monthly_performance(*inputs)
             case _:
                 return self._archive.feed(_FEED_BY_NAME[name]).drop(EXPORT_DATE)
 
     @cached_property
     def _dim_plants(self) -> DataFrame:
-        """Saved, because only a known size lets Spark join it to the readings without shuffling them."""
+        """Saved, because the facts and the reports over them both read it."""
         return Saved(star.dim_plants(self.read("plant_master"), self.read("contracts"))).rows

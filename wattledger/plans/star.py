@@ -9,7 +9,7 @@ from wattledger.functions import exact, measures
 from wattledger.functions.columns import named
 from wattledger.functions.dates import month_start, year_month
 from wattledger.operators.history import EFFECTIVE_END, EFFECTIVE_START, IS_CURRENT, SKEY, current_versions
-from wattledger.operators.joins import salted_join, skew_safe_join
+from wattledger.operators.joins import lookup_join, skew_safe_join
 from wattledger.operators.picking import highest_per_key
 from wattledger.rules import STANDARD_RULES, Rules
 from wattledger.sources.feeds import PLANTS
@@ -80,7 +80,7 @@ def fact_generation(readings: DataFrame, plants: DataFrame, rules: Rules = STAND
         measures.interval_energy("installed_capacity_mw", rules).alias("theoretical_mwh"),
         measures.interval_energy("contracted_capacity_mw", rules).alias("contracted_mwh"),
     )
-    return salted_join(readings, ratings, ["plant_id"]).select(
+    return lookup_join(readings, ratings, ["plant_id"]).select(
         "reading_id",
         "plant_id",
         "plant_key",
@@ -107,19 +107,24 @@ def fact_generation(readings: DataFrame, plants: DataFrame, rules: Rules = STAND
     )
 
 
-def fact_monthly_performance(facts: DataFrame, deliveries: DataFrame, invoices: DataFrame) -> DataFrame:
+def fact_monthly_performance(
+    facts: DataFrame, plants: DataFrame, deliveries: DataFrame, invoices: DataFrame
+) -> DataFrame:
     """One row per plant and month with readings: how it ran, what its fuel cost and what was billed.
 
     Generation, fuel and billing are each reduced to that grain before they are joined, so neither
-    a second invoice nor another month's fuel can multiply a row.
+    a second invoice nor another month's fuel can multiply a row. `plants` is the dimension that the
+    facts were made from; its keys are added per month, which is cheaper than grouping by them.
     """
     grain = ["plant_id", "reading_ym"]
     fuel = monthly_fuel(deliveries).withColumnRenamed("delivery_ym", "reading_ym")
     billing = monthly_billing(invoices).withColumnRenamed("billing_period", "reading_ym")
     generation = monthly_generation(facts)
     months = generation.join(billing, grain, "left").join(fuel, grain, "left")
-    return months.select(
-        *generation.columns,
+    owners = plants.select("plant_id", "plant_key", "contract_id", "client_name")
+    return months.join(owners, "plant_id", "left").select(
+        *owners.columns,
+        *generation.drop("plant_id").columns,
         "total_invoice_usd",
         "payment_status",
         "total_fuel_mscf",
@@ -130,7 +135,6 @@ def fact_monthly_performance(facts: DataFrame, deliveries: DataFrame, invoices:
 
 def monthly_generation(facts: DataFrame) -> DataFrame:
     """Energy, availability, capacity factor, delivery and estimated revenue per plant and month."""
-    plant = ["plant_id", "plant_key", "contract_id", "client_name"]
     energy, theoretical, contracted = map(exact.total, ("energy_mwh", "theoretical_mwh", "contracted_mwh"))
     kpis = {
         "reading_ym": year_month(F.make_date("reading_year", "reading_month", F.lit(1))),
@@ -144,7 +148,7 @@ def monthly_generation(facts: DataFrame) -> DataFrame:
         "avg_heat_rate_btu_kwh": exact.mean("heat_rate_btu_kwh"),
         "estimated_revenue_usd": exact.total("billed_revenue_estimate_usd"),
     }
-    return facts.groupBy(*plant, "reading_year", "reading_month").agg(*named(kpis))
+    return facts.groupBy("plant_id", "reading_year", "reading_month").agg(*named(kpis))
 
 
 def availability_factor() -> Column:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattledger.plans import gold
 from wattledger.plans.lakehouse import Run, without_stamps
 from wattledger.queries.inputs import AS_OF, open_tables, storage
+from wattledger.session import figures_frame
 
 
 def gold_dim_plants(
@@ -43,4 +44,6 @@ def gold_fact_monthly_performance(spark: SparkSession, folder: str, root: str |
 
 def gold_publish_gates(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """The three gates' results. The plant dimension and reading facts are published only if all pass."""
-    return gold.publish_if_gates_pass(storage(spark, root), open_tables(spark, folder), Run(AS_OF))
+    gates = gold.publish_if_gates_pass(storage(spark, root), open_tables(spark, folder), Run(AS_OF))
+    ddl = "gate string, rows_checked bigint, violations bigint, passed boolean, published boolean"
+    return figures_frame(spark, gates, ddl)

@@ -12,7 +12,6 @@ from wattledger.plans import late_data, silver
 from wattledger.plans.cleansing import clean_readings
 from wattledger.queries.inputs import CATCH_UP_DATES, storage
 from wattledger.session import run_together
-from wattledger.sources import logger_files
 from wattledger.sources.archive import EXPORT_DATE, Archive, arrival_periods, export_dates, exported_on
 from wattledger.sources.feeds import INVOICES, READINGS
 from wattledger.sources.tables import StoredTable
@@ -41,8 +40,7 @@ def readings_backfill_merge(spark: SparkSession, archive_folder: str, root: str
     table = StoredTable(spark, f"{storage(spark, root).root}/silver/backfilled_readings")
     if not table.exists():
         late_data.store_live_readings(table, archive.feed(READINGS).drop(EXPORT_DATE))
-    logged = logger_files.parse_readings(logger_files.classify_lines(archive.logger_lines()))
-    late_data.backfill_readings(table, logged)
+    late_data.backfill_readings(table, archive.uploads().readings())
     columns = ["reading_id", "plant_id", "reading_timestamp", "mw_output", "energy_mwh", "status", "origin"]
     return table.read().select(columns)
 

@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from wattledger.plans import bronze
 from wattledger.queries.inputs import CATCH_UP_DATES, storage
-from wattledger.sources import logger_files
+from wattledger.reports.uploads import audit_files, infer_column_types
 from wattledger.sources.archive import Archive, arrival_periods
-from wattledger.sources.scratch import Saved
 from wattledger.sources.tables import StoredTable
 
 _WIDENED_VIEW = {
@@ -27,12 +26,12 @@ _WIDENED_VIEW = {
 
 def csv_file_audit(spark: SparkSession, archive_folder: str) -> DataFrame:
     """An account of every line of every file, so that a broken upload is seen."""
-    return logger_files.audit_files(logger_files.classify_lines(Archive(spark, archive_folder).logger_lines()))
+    return audit_files(Archive(spark, archive_folder).uploads())
 
 
 def csv_schema_inference(spark: SparkSession, archive_folder: str) -> DataFrame:
     """Each file's column types, inferred from all its values, and where they drift between files."""
-    return logger_files.infer_column_types(logger_files.classify_lines(Archive(spark, archive_folder).logger_lines()))
+    return infer_column_types(Archive(spark, archive_folder).uploads())
 
 
 def bronze_schema_widening(
@@ -40,10 +39,9 @@ def bronze_schema_widening(
 ) -> DataFrame:
     """The raw logger table after appending, period by period, files whose columns grow over time."""
     table = StoredTable(spark, f"{storage(spark, root).root}/bronze/logger_readings")
-    lines = Archive(spark, archive_folder).logger_lines()
-    with Saved(logger_files.header_lines(lines)) as headers:
-        for run_no, arrived in enumerate(arrival_periods(cutoffs), start=1):
-            bronze.append_logger_columns(table, lines, headers.rows.filter(arrived), run_no=F.lit(run_no))
+    uploads = Archive(spark, archive_folder).uploads()
+    for run_no, arrived in enumerate(arrival_periods(cutoffs), start=1):
+        bronze.append_logger_columns(table, uploads.where(arrived), run_no=F.lit(run_no))
     stored = table.read()
     never_sent = {name: F.lit(None).cast(to) for name, to in _WIDENED_VIEW.items() if name not in stored.columns}
     return stored.withColumns(never_sent).select(*_WIDENED_VIEW)

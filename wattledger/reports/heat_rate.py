@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from wattledger.functions import exact
 from wattledger.functions.columns import all_present, named
 from wattledger.operators.clipping import sigma_clip
-from wattledger.operators.joins import salted_join, skew_safe_join
+from wattledger.operators.joins import skew_safe_join
 from wattledger.operators.running import trailing_totals
 from wattledger.reports.generation import placed
+from wattledger.sources.scratch import Saved
 
 HEAT_RATE = "heat_rate_btu_kwh"
 
@@ -21,16 +22,16 @@ def heat_rate_deviation(readings: DataFrame) -> DataFrame:
     Ranks come from counting plants per rounded distance. The plausible range bounds the number of
     such distances, so no task has to sort a year's plants.
     """
-    plants = placed(_rated(readings)).groupBy("reading_year", "plant_id").agg(
-        F.count("*").alias("readings"), exact.total(HEAT_RATE).alias("total")
-    )
+    sums = {"readings": F.count("*"), "total": exact.total(HEAT_RATE)}
+    plants = Saved(placed(_rated(readings)).groupBy("reading_year", "plant_id").agg(*named(sums))).rows
     fleet = plants.groupBy("reading_year").agg(
         F.sum("readings").alias("fleet_readings"), exact.total("total").alias("fleet_total")
     )
     count, fleet_count = F.col("readings"), F.col("fleet_readings")
     # The difference of the two means as a single fraction, so that it can be rounded exactly.
     excess = exact.decimal("total") * fleet_count - exact.decimal("fleet_total") * count
-    compared = skew_safe_join(plants, fleet, ["reading_year"]).select(
+    # The fleet has one row per calendar year, however many plants there are.
+    compared = plants.join(F.broadcast(fleet), "reading_year").select(
         "reading_year",
         "plant_id",
         count,
@@ -49,21 +50,18 @@ def heat_rate_excursions(
     readings: DataFrame, span: timedelta = timedelta(days=7), min_baseline: int = 8, excess_pct: int = 5
 ) -> DataFrame:
     """The readings more than `excess_pct` above their plant's mean over the `span` before them."""
-    keys = ["plant_id", "reading_timestamp"]
-    rated = placed(_rated(readings)).select("reading_id", *keys, HEAT_RATE)
+    rated = placed(_rated(readings)).select("reading_id", "plant_id", "reading_timestamp", HEAT_RATE)
     ticks = exact.ticks(HEAT_RATE)
-    instants = rated.groupBy(keys).agg(*named({"count": F.count("*"), "ticks": F.sum(ticks), "peak": F.max(ticks)}))
-    sums = {"baseline_readings": "count", "baseline_ticks": "ticks"}
-    baselines = trailing_totals(instants, ["plant_id"], "reading_timestamp", span, sums)
+    sums = {"baseline_readings": F.lit(1), "baseline_ticks": ticks.cast("long")}
+    baselines = trailing_totals(rated, ["plant_id"], "reading_timestamp", span, sums)
 
+    count, total = F.col("baseline_readings"), F.col("baseline_ticks").cast("double")
     # Whole numbers on both sides, so that a reading exactly on the limit stays under it.
-    weight, limit = F.col("baseline_readings") * 100, F.col("baseline_ticks") * (100 + excess_pct)
-    breached = baselines.filter((F.col("baseline_readings") >= min_baseline) & (F.col("peak") * weight > limit))
-    mean = F.col("baseline_ticks") / F.col("baseline_readings") / exact.TICKS_PER_UNIT
-    excursions = salted_join(rated, breached, keys, "inner").filter(ticks * weight > limit)
-    return excursions.select(
+    is_excursion = (count >= min_baseline) & (ticks * count * 100 > total * (100 + excess_pct))
+    mean = total / count / exact.TICKS_PER_UNIT
+    return baselines.filter(is_excursion).select(
         *rated.columns,
-        "baseline_readings",
+        count,
         mean.alias("baseline_heat_rate"),
         exact.percent(F.col(HEAT_RATE) - mean, mean).alias("excess_pct"),
     )
@@ -73,12 +71,11 @@ def approx_heat_rate_quantiles(readings: DataFrame, accuracy: int = 400) -> Data
     """The 5th, 50th and 95th percentile per plant and for the fleet, to within 1/`accuracy` in rank."""
     quantiles = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
     estimates = F.percentile_approx(HEAT_RATE, list(quantiles.values()), accuracy)
-    spread = _rated(readings).rollup("plant_id").agg(
-        F.when(F.grouping("plant_id") == 1, "fleet").otherwise("plant").alias("grain"),
-        F.count("*").alias("readings"),
-        *(estimates[position].alias(name) for position, name in enumerate(quantiles)),
-    )
-    return spread.select("grain", "plant_id", "readings", *quantiles)
+    spread = {"readings": F.count("*")} | {name: estimates[position] for position, name in enumerate(quantiles)}
+    # A rollup would sort every value twice. The fleet's one sketch per task needs no sorting at all.
+    plants = _rated(readings).groupBy(F.lit("plant").alias("grain"), "plant_id").agg(*named(spread))
+    fleet = _rated(readings).agg(F.lit("fleet").alias("grain"), *named(spread)).filter("readings > 0")
+    return plants.unionByName(fleet, allowMissingColumns=True)
 
 
 def heat_rate_clipped_baseline(readings: DataFrame, sigmas: float = 3.0) -> DataFrame:

@@ -10,7 +10,7 @@ from wattledger.functions import exact
 from wattledger.functions.columns import named
 from wattledger.operators.history import EFFECTIVE_END, EFFECTIVE_START, ROW_HASH, SKEY
 from wattledger.operators.intervals import split_at_months
-from wattledger.operators.joins import salted_join
+from wattledger.operators.joins import lookup_join
 from wattledger.operators.picking import lowest_per_key
 from wattledger.plans.cleansing import PLANT_VERSIONING
 from wattledger.plans.star import per_plant_month
@@ -79,7 +79,7 @@ def output_over_capacity(readings: DataFrame, history: DataFrame) -> DataFrame:
     )
     day, excess = F.to_date("reading_timestamp"), F.col("mw_output") - F.col("installed_capacity_mw")
     in_force = (F.col("is_first") | (day >= F.col(EFFECTIVE_START))) & (day < F.col(EFFECTIVE_END))
-    above = salted_join(rows, ratings, ["plant_id"], "inner").filter((excess > 0) & in_force)
+    above = lookup_join(rows, ratings, ["plant_id"], "inner").filter((excess > 0) & in_force)
     return above.select(
         *rows.columns, F.col(SKEY).alias("plant_key"), "installed_capacity_mw", exact.snap(excess).alias("excess_mw")
     )

@@ -2,6 +2,8 @@
 
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
+from dataclasses import dataclass
 from typing import TypeVar
 
 import pyarrow
@@ -24,6 +26,25 @@ SESSION_DEFAULTS = {
 }
 
 
+@dataclass(frozen=True)
+class Setting:
+    """A whole number that a session's configuration may override."""
+
+    name: str
+    default: int
+
+    def of(self, spark: SparkSession) -> int:
+        """Its value in a session."""
+        return int(spark.conf.get(self.name, str(self.default)))
+
+
+SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
+# The measured size in memory up to which a lookup table is broadcast.
+BROADCAST_LIMIT_BYTES = Setting("spark.wattledger.broadcastLimitBytes", 64 * 2**20)
+# A key with no more rows than this is never split, whatever its share of all rows.
+MIN_HOT_ROWS = Setting("spark.wattledger.minHotRows", 100_000)
+
+
 def build_session(master: str | None = None, config: dict[str, str] | None = None) -> SparkSession:
     """Start a session with adaptive execution, which the joins rely on to split hot keys."""
     builder = SparkSession.builder.appName("wattledger").config(map=SESSION_DEFAULTS | (config or {}))
@@ -37,7 +58,7 @@ def run_together(spark: SparkSession, jobs: Sequence[Callable[[], T]]) -> list[T
     when the caller sees the error.
     """
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]
 
 

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.sources.feeds import INVOICES, Feed
+from wattledger.sources.logger_files import Uploads
 
 EXPORT_DATE = "export_date"
 
@@ -32,6 +33,10 @@ class Archive:
         """The numbered text lines of the CSV files that site loggers uploaded."""
         return self._read("scada_logger_lines", "file_name string, line_no bigint, line_text string")
 
+    def uploads(self) -> Uploads:
+        """The logger files, each with the `export_date` of its header."""
+        return Uploads.from_lines(self.logger_lines())
+
     def _read(self, name: str, ddl: str) -> DataFrame:
         return self.spark.read.schema(f"{ddl}, {EXPORT_DATE} date").parquet(f"{self.folder}/{name}.parquet")
 

@@ -1,22 +1,22 @@
 """The CSV files of readings that site loggers upload.
 
-Every file has its own header and may hold any kind of broken line. All functions work on a frame
-of lines, `(file_name, line_no, line_text)`, which may come from `read_lines` or from a table. A
-file's header is found by aggregation and joined to its lines, so a large file is parsed by as many
-tasks as it has splits.
+Every file has its own header and may hold any kind of broken line. The work is done on a frame of
+lines, `(file_name, line_no, line_text)`, which may come from `read_lines` or from a table. A file's
+header is found by aggregation and joined to its lines, so a large file is parsed by as many tasks
+as it has splits.
 """
 
 from collections.abc import Mapping
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions import csv_text
 from wattledger.functions.columns import named
-from wattledger.operators.joins import salted_join, skew_safe_join
+from wattledger.operators.joins import Lookup
 from wattledger.operators.picking import lowest_per_key
 from wattledger.sources.feeds import READINGS
-from wattledger.sources.scratch import Saved
 
 # The classes of line. Each line falls into the first that fits.
 HEADER, EMPTY, HEADER_REPEAT, MALFORMED, ACCEPTED = "header", "empty", "repeat", "malformed", "accepted"
@@ -42,111 +42,69 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     return text.select(*named({"file_name": file_name, "line_no": line_no, "line_text": F.col("value")}))
 
 
-def header_lines(lines: DataFrame) -> DataFrame:
-    """Each file's first line."""
-    return lowest_per_key(lines, ["file_name"], ["line_no"])
+@dataclass(frozen=True)
+class Uploads:
+    """Some logger files, taken apart line by line.
 
-
-def classify_lines(lines: DataFrame, headers: DataFrame | None = None) -> DataFrame:
-    """Add to each line its file's `header` names, its own `fields` and its `line_class`.
-
-    Args:
-        headers: The `header_lines` of the files to keep; all files by default.
+    Attributes:
+        files: Each `file_name` with its `header` names and any further columns of its first line.
+        lines: Each `line_text` with its file's columns, its own `fields` and its `line_class`.
     """
-    lines = lines.select("file_name", "line_no", "line_text")
-    layouts = (header_lines(lines) if headers is None else headers).select(
-        "file_name",
-        F.col("line_no").alias("_header_no"),
-        F.col("line_text").alias("_header_text"),
-        csv_text.split_fields("line_text").alias("header"),
-    )
-    text = F.col("line_text")
-    line_class = (
-        F.when(F.col("line_no") == F.col("_header_no"), HEADER)
-        .when(text == "", EMPTY)
-        .when(text == F.col("_header_text"), HEADER_REPEAT)
-        .when(csv_text.has_unclosed_quote(text) | (F.size("fields") != F.size("header")), MALFORMED)
-        .otherwise(ACCEPTED)
-    )
-    joined = salted_join(lines, layouts, ["file_name"], "inner")
-    split = joined.withColumn("fields", csv_text.split_fields(text))
-    return split.select("file_name", "line_text", "header", "fields", line_class.alias("line_class"))
-
-
-def parse_readings(classified: DataFrame, extras: Mapping[str, str] | None = None) -> DataFrame:
-    """One raw reading per accepted line. A value is null if its file lacks it or it does not parse.
-
-    Args:
-        extras: Further header names to keep, each with the name of its result column.
-    """
-    values = {name: csv_text.parse(_field(name), data_type) for name, data_type in READINGS.types.items()}
-    for name, result in (extras or {}).items():
-        values[result] = csv_text.parse(_field(name), EXTRA_TYPES.get(name, "string"))
-    return classified.filter(_is_class(ACCEPTED)).select("file_name", *named(values))
-
-
-def malformed_lines(classified: DataFrame) -> DataFrame:
-    """File name and raw text of the lines with an unclosed quote or the wrong number of fields."""
-    return classified.filter(_is_class(MALFORMED)).select("file_name", "line_text")
-
-
-def column_names(headers: DataFrame) -> list[str]:
-    """The distinct names in some header lines, sorted: the schema that would hold all their files."""
-    names = headers.select(F.explode(csv_text.split_fields("line_text")).alias("name")).distinct()
-    return sorted(row.name for row in names.collect())
-
-
-def audit_files(classified: DataFrame) -> DataFrame:
-    """Per file, how many lines fell into each class, and how its header departs from the feed's."""
-    is_accepted = _is_class(ACCEPTED)
-    is_bad = [
-        (_field(name) != "") & csv_text.parse(_field(name), data_type).isNull()
-        for name, data_type in READINGS.types.items()
-        if data_type != "string"
-    ]
-    counts = {
-        "data_lines": F.count_if(~_is_class(HEADER)),
-        "empty_lines": F.count_if(_is_class(EMPTY)),
-        "header_repeats": F.count_if(_is_class(HEADER_REPEAT)),
-        "malformed_lines": F.count_if(_is_class(MALFORMED)),
-        "accepted_lines": F.count_if(is_accepted),
-        "lines_with_bad_values": F.count_if(is_accepted & F.greatest(*is_bad)),
-    }
-    expected = F.lit(READINGS.columns)
-    files = classified.groupBy("file_name", "header").agg(*named(counts))
-    return files.select(
-        "file_name",
-        F.size("header").alias("header_columns"),
-        *counts,
-        F.array_join(F.sort_array(F.array_except(expected, "header")), ",").alias("missing_columns"),
-        F.array_join(F.sort_array(F.array_except("header", expected)), ",").alias("extra_columns"),
-    )
-
-
-def infer_column_types(classified: DataFrame) -> DataFrame:
-    """Per file and header position, the narrowest type that fits all values, and whether files disagree."""
-    # The header line stands in with empty values, so that a column without data still gets a row.
-    lines = classified.filter(F.col("line_class").isin(HEADER, ACCEPTED))
-    cells = lines.select("file_name", "header", _is_class(ACCEPTED).alias("is_data"), F.posexplode("fields"))
-    typed = cells.select(
-        "file_name",
-        (F.col("pos") + 1).alias("column_no"),
-        F.get("header", "pos").alias("column_name"),
-        F.when(F.col("is_data"), csv_text.fitting_types(F.col("col"))).alias("fits"),
-    )
-    inferred = {"filled_values": F.count("fits"), "inferred_type": csv_text.narrowest_type(F.bit_and("fits"))}
-    columns = Saved(typed.groupBy("file_name", "column_no", "column_name").agg(*named(inferred))).rows
-    drifts = F.min("inferred_type") != F.max("inferred_type")
-    drift = columns.groupBy("column_name").agg(drifts.alias("type_drifts"))
-    return skew_safe_join(columns, drift, ["column_name"]).select(*columns.columns, "type_drifts")
-
-
-def _is_class(line_class: str) -> Column:
+
+    files: DataFrame
+    lines: DataFrame
+
+    @classmethod
+    def from_lines(cls, lines: DataFrame) -> "Uploads":
+        """Find each file's header, its line with the lowest number, and class all lines by it."""
+        first_lines = lowest_per_key(lines, ["file_name"], ["line_no"])
+        header_line = {"line_no": "_header_no", "line_text": "_header_text"}
+        text = F.col("line_text")
+        files = first_lines.withColumn("header", csv_text.split_fields(text)).withColumnsRenamed(header_line)
+        headers = Lookup(files, ["file_name"])
+
+        line_class = (
+            F.when(F.col("line_no") == F.col("_header_no"), HEADER)
+            .when(text == "", EMPTY)
+            .when(text == F.col("_header_text"), HEADER_REPEAT)
+            .when(csv_text.has_unclosed_quote(text) | (F.size("fields") != F.size("header")), MALFORMED)
+            .otherwise(ACCEPTED)
+        )
+        joined = headers.join(lines.select("file_name", *header_line), "inner")
+        classified = joined.withColumn("fields", csv_text.split_fields(text)).withColumn("line_class", line_class)
+        return cls(headers.rows.drop(*header_line.values()), classified.drop("line_no", *header_line.values()))
+
+    def where(self, condition: Column) -> "Uploads":
+        """The files that meet a condition on the columns of `files`."""
+        return Uploads(self.files.filter(condition), self.lines.filter(condition))
+
+    def column_names(self) -> list[str]:
+        """The distinct header names, sorted: the schema that would hold all the files."""
+        return sorted(row[0] for row in self.files.select(F.explode("header")).distinct().collect())
+
+    def readings(self, extras: Mapping[str, str] | None = None) -> DataFrame:
+        """One raw reading per accepted line. A value is null if its file lacks it or it does not parse.
+
+        Args:
+            extras: Further header names to keep, each with the name of its result column.
+        """
+        values = {name: csv_text.parse(field(name), data_type) for name, data_type in READINGS.types.items()}
+        for name, result in (extras or {}).items():
+            values[result] = csv_text.parse(field(name), EXTRA_TYPES.get(name, "string"))
+        return self.lines.filter(is_class(ACCEPTED)).select("file_name", *named(values))
+
+    def malformed_lines(self) -> DataFrame:
+        """File name and raw text of the lines with an unclosed quote or the wrong number of fields."""
+        return self.lines.filter(is_class(MALFORMED)).select("file_name", "line_text")
+
+
+def is_class(line_class: str) -> Column:
+    """Whether one of the `Uploads.lines` is of a class."""
     return F.col("line_class") == line_class
 
 
-def _field(name: str) -> Column:
-    """The line's field under the first header column of that name; null if there is none."""
+def field(name: str) -> Column:
+    """A line's field under the first header column of that name; null if there is none."""
     return F.get("fields", F.array_position("header", name).cast("int") - 1)
 
 

@@ -1,6 +1,9 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
@@ -9,31 +12,42 @@ from wattledger.sources.writing import write_measured
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_root(spark: SparkSession) -> str:
-    """The folder that the cluster names for checkpoints. Only a local session may go without."""
+    """The folder that the cluster names for checkpoints. Only a session on one machine may go without."""
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if context.master != "local" and not context.master.startswith("local["):
+    if context.master.partition("[")[0] not in ("local", "local-cluster"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="wattledger-"))
     return context.getCheckpointDir()
 
 
 def scratch_folder(spark: SparkSession) -> OwnFolder:
-    """A new, empty folder under the shared root that lasts as long as the application."""
+    """A new folder under the shared root. It lasts as long as the open `scratch_scope`, or the application."""
     folder = OwnFolder(spark, shared_root(spark), "wattledger-")
-    folder.remove_on_exit()
+    scope = _scope.get()
+    if scope is None:
+        folder.remove_on_exit()
+    else:
+        scope.callback(folder.remove)
     return folder
 
 
-class Saved:
-    """Rows computed once and written to a scratch folder.
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove at its end the scratch folders that a block made, so that a long job does not pile them up."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
 
-    This cuts their lineage and shows Spark their true size when it plans a join. Used in a `with`
-    statement, the files are removed at its end.
+class Saved:
+    """Rows computed once and written to a scratch folder, which cuts their lineage.
 
     Attributes:
         rows: The rows, read from the folder.
@@ -48,11 +62,5 @@ class Saved:
         self.rows = spark.read.schema(rows.schema).parquet(path)
 
     def release(self) -> None:
-        """Remove the files. Nothing may read `rows` afterwards."""
+        """Remove the files early. Nothing may read `rows` afterwards."""
         self._folder.remove()
-
-    def __enter__(self) -> "Saved":
-        return self
-
-    def __exit__(self, *_error: object) -> None:
-        self.release()

@@ -22,6 +22,12 @@ from wattledger.functions.columns import column
 from wattledger.sources.files import Location, OwnFolder
 from wattledger.sources.writing import Figures, write_measured
 
+BatchId = str | int | None
+"""Names a load, so that it is not made twice. Numbers are a stream's batches, which come in order."""
+
+Folders = dict[str, str | None]
+"""Folders under `data`, each with the latest event time of the load that wrote it."""
+
 
 class SchemaMismatch(ValueError):
     """Rows do not have the columns or types that their destination needs."""
@@ -29,12 +35,16 @@ class SchemaMismatch(ValueError):
 
 @dataclass(frozen=True)
 class _Listing:
-    """One published state: each folder with the latest event time of the load that wrote it."""
-
     number: int = 0
     schema: dict = field(default_factory=lambda: StructType().jsonValue())
-    folders: dict[str, str | None] = field(default_factory=dict)
-    batch_ids: list[str] = field(default_factory=list)
+    folders: Folders = field(default_factory=dict)
+    batch_names: list[str] = field(default_factory=list)
+    last_batch_number: int = -1
+
+    def followed_by(self, schema: StructType, folders: Folders, batch_id: BatchId) -> "_Listing":
+        names = [*self.batch_names, batch_id] if isinstance(batch_id, str) else self.batch_names
+        last_number = batch_id if isinstance(batch_id, int) else self.last_batch_number
+        return _Listing(self.number + 1, schema.jsonValue(), folders, names, last_number)
 
 
 @dataclass(frozen=True)
@@ -45,8 +55,8 @@ class StoredTable:
     tell a restarted job what is already done. Writes return the figures of the rows written.
 
     Attributes:
-        time_column: The event time, if the table is loaded by high watermark.
-        partition_by: Columns by which each load's files are laid out.
+        time_column: The event time, if the table is to keep a high watermark.
+        partition_by: Calendar or flag columns by which each load's files are laid out.
     """
 
     spark: SparkSession
@@ -58,9 +68,11 @@ class StoredTable:
         """Whether anything has been published."""
         return self._listing().number > 0
 
-    def has_batch(self, batch_id: str | None) -> bool:
+    def has_batch(self, batch_id: BatchId) -> bool:
         """Whether a load with this id has been published."""
-        return batch_id is not None and batch_id in self._listing().batch_ids
+        if isinstance(batch_id, int):
+            return batch_id <= self._listing().last_batch_number
+        return batch_id is not None and batch_id in self._listing().batch_names
 
     def schema(self) -> StructType:
         """The table's columns; none before the first load."""
@@ -84,24 +96,24 @@ class StoredTable:
         rows = reader.parquet(*(f"{self._data}/{name}" for name in folders))
         return above(rows.select(*map(column, schema.names)), self.time_column, after)
 
-    def append(self, rows: DataFrame, batch_id: str | None = None, **measures: Column) -> Figures:
+    def append(self, rows: DataFrame, batch_id: BatchId = None, **measures: Column) -> Figures:
         """Add rows. New columns widen the table, and older rows read null in them.
 
-        Without rows an existing table is left exactly as it is.
+        Without a new row or column an existing table is left exactly as it is.
         """
         listing = self._listing()
         schema = _widened(StructType.fromJson(listing.schema), rows.schema)
         load, figures = self._write(rows, measures)
-        if listing.number and not figures["rows"]:
+        if not figures["rows"]:
             load.remove()
-        else:
-            self._publish(listing, schema, listing.folders | self._folders(load, figures), batch_id)
+        if figures["rows"] or schema.jsonValue() != listing.schema:
+            self._publish(listing.followed_by(schema, listing.folders | self._folders(load, figures), batch_id))
         return figures
 
     def replace(
         self,
         rows: DataFrame,
-        batch_id: str | None = None,
+        batch_id: BatchId = None,
         approve: Callable[[Figures], None] = lambda figures: None,
         **measures: Column,
     ) -> Figures:
@@ -113,25 +125,29 @@ class StoredTable:
         except Exception:
             load.remove()
             raise
-        self._publish(listing, rows.schema, self._folders(load, figures), batch_id)
+        self._publish(listing.followed_by(rows.schema, self._folders(load, figures), batch_id))
         return figures
 
-    def replace_partitions(self, rows: DataFrame, batch_id: str | None = None) -> Figures:
-        """Replace the partitions in which the rows fall, and keep the files of all others."""
+    def replace_periods(self, rows: DataFrame, batch_id: BatchId = None) -> Figures:
+        """Replace the values of the first partition column that the rows have, and keep all other files."""
         listing = self._listing()
         schema = _widened(StructType.fromJson(listing.schema), rows.schema)
         load, figures = self._write(rows, {})
         written = self._folders(load, figures)
-        replaced = {_partition(name) for name in written}
-        kept = {name: latest for name, latest in listing.folders.items() if _partition(name) not in replaced}
-        self._publish(listing, schema, kept | written, batch_id)
+        replaced = {_period(name) for name in written}
+        kept = {name: latest for name, latest in listing.folders.items() if _period(name) not in replaced}
+        self._publish(listing.followed_by(schema, kept | written, batch_id))
         return figures
 
-    def unused_folders(self) -> list[str]:
-        """Loads that were superseded or never published, for a retention policy to remove."""
-        in_use = {name.partition("/")[0] for name in self._listing().folders}
-        loads = Location(self.spark, f"{self._data}/*").matches()
-        return [path for path in loads if path.rpartition("/")[2] not in in_use]
+    def unused_paths(self) -> list[str]:
+        """The loads and listings that were superseded or never published.
+
+        They are for a retention policy to remove, at a time when nothing is writing to the table.
+        """
+        listing = self._listing()
+        in_use = {name.partition("/")[0] for name in listing.folders} | {_file_name(listing)}
+        found = Location(self.spark, f"{self.path}/{{data,listings}}/*").matches()
+        return [path for path in found if path.rpartition("/")[2] not in in_use]
 
     @property
     def _data(self) -> str:
@@ -149,24 +165,22 @@ class StoredTable:
             measures = measures | {"latest": F.max(self.time_column).cast("string")}
         return load, write_measured(rows, load.path, measures, self.partition_by)
 
-    def _folders(self, load: OwnFolder, figures: Figures) -> dict[str, str | None]:
+    def _folders(self, load: OwnFolder, figures: Figures) -> Folders:
         leaves = Location(self.spark, load.path + "/*=*" * len(self.partition_by)).matches()
         return {path[path.index(load.name) :]: figures.get("latest") for path in leaves}
 
-    def _publish(
-        self, previous: _Listing, schema: StructType, folders: dict[str, str | None], batch_id: str | None
-    ) -> None:
-        batch_ids = previous.batch_ids + ([batch_id] if batch_id else [])
-        listing = _Listing(previous.number + 1, schema.jsonValue(), folders, batch_ids)
-        target = Location(self.spark, f"{self.path}/listings/{listing.number:010d}.json")
-        target.create_text(json.dumps(asdict(listing)))
+    def _publish(self, listing: _Listing) -> None:
+        Location(self.spark, f"{self.path}/listings/{_file_name(listing)}").create_text(json.dumps(asdict(listing)))
 
 
 def above(rows: DataFrame, time_column: str | None, watermark: str | None) -> DataFrame:
     """The rows strictly later than a watermark; all of them, null times too, if there is none."""
-    if watermark is None:
-        return rows
-    return rows.filter(F.col(time_column) > F.lit(watermark).cast(rows.schema[time_column].dataType))
+    return rows if watermark is None else rows.filter(is_above(rows, time_column, watermark))
+
+
+def is_above(rows: DataFrame, time_column: str, watermark: str) -> Column:
+    """Whether a row is strictly later than a watermark, in a form that reaches a file scan as a filter."""
+    return F.col(time_column) > F.lit(watermark).cast(rows.schema[time_column].dataType)
 
 
 def read_table(spark: SparkSession, path_or_name: str, file_format: str = "parquet") -> DataFrame:
@@ -177,8 +191,12 @@ def read_table(spark: SparkSession, path_or_name: str, file_format: str = "parqu
     return table.read() if table.exists() else spark.read.format(file_format).load(path_or_name)
 
 
-def _partition(folder: str) -> str:
-    return folder.partition("/")[2]
+def _file_name(listing: _Listing) -> str:
+    return f"{listing.number:010d}.json"
+
+
+def _period(folder: str) -> str:
+    return folder.split("/")[1]
 
 
 def _widened(stored: StructType, arriving: StructType) -> StructType:

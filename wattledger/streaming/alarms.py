@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wattledger.functions.dates import MICROS_PER_SECOND, micros_between, midnight, month_start
+from wattledger.functions.dates import MICROS_PER_SECOND, clock, micros, micros_between, month_start
+from wattledger.functions.exact import whole_quotient
 from wattledger.functions.measures import is_critical, is_offline
 from wattledger.operators.as_of import as_of_join
 from wattledger.operators.intervals import merge_runs
@@ -30,18 +31,21 @@ def detect_floods(
     then put together from the few pieces that are large enough or lie at a month's edge.
     """
     spark, reach = alarms.sparkSession, F.lit(gap)
-    bursts, floods = StoredTable(spark, f"{target}/bursts", partition_by=["month"]), StoredTable(spark, target)
+    bursts = StoredTable(spark, f"{target}/bursts", partition_by=["month", "may_flood"])
+    floods = StoredTable(spark, target)
+    is_flood = F.col("alarms") >= min_alarms
+    at_edge = month_start(F.col("first_alarm") - reach) != month_start(F.col("last_alarm") + reach)
 
     def merged(pieces: DataFrame, *keys: str) -> DataFrame:
         counts = {name: F.sum(name) for name in ("alarms", "critical_alarms")}
         return merge_runs(pieces, keys, "first_alarm", "last_alarm", reach, **counts)
 
-    def store(batch: DataFrame, batch_id: str) -> None:
-        cells = _cells(batch, gap)
-        merge_into(bursts, cells, lambda old, new: merged(old.unionByName(new), "plant_id", "month"), batch_id)
-        at_edge = month_start(F.col("first_alarm") - reach) != month_start(F.col("last_alarm") + reach)
-        is_flood = F.col("alarms") >= min_alarms
-        floods.replace(merged(bursts.read().filter(is_flood | at_edge), "plant_id").filter(is_flood))
+    def remembered(stored: DataFrame, new: DataFrame) -> DataFrame:
+        return merged(gather([stored, new]), "plant_id", "month").withColumn("may_flood", is_flood | at_edge)
+
+    def store(batch: DataFrame, batch_id: int) -> None:
+        merge_into(bursts, _cells(batch, gap), remembered, batch_id)
+        floods.replace(merged(bursts.read().filter("may_flood"), "plant_id").filter(is_flood))
 
     raised = alarms.select("plant_id", "alarm_timestamp", is_critical().alias("is_critical")).dropna()
     return start_job(raised, target, store, every)
@@ -64,7 +68,7 @@ def confirm_trips(
     events = StoredTable(spark, f"{target}/events", partition_by=["month"])
     trips = StoredTable(spark, target, partition_by=["month"])
 
-    def store(batch: DataFrame, batch_id: str) -> None:
+    def store(batch: DataFrame, batch_id: int) -> None:
         figures = events.append(
             batch.distinct(),
             batch_id,
@@ -76,7 +80,7 @@ def confirm_trips(
         known = events.read()
         raised = known.filter(F.col("is_alarm") & is_affected)
         stopped = known.filter(~F.col("is_alarm") & (is_affected | follows_affected))
-        trips.replace_partitions(_confirmed(raised, stopped, within), batch_id)
+        trips.replace_periods(_confirmed(raised, stopped, within), batch_id)
 
     critical = alarms.filter(is_critical()).selectExpr("plant_id", "alarm_timestamp AS time", "alarm_id")
     offline = readings.filter(is_offline()).selectExpr("plant_id", "reading_timestamp AS time")
@@ -87,8 +91,7 @@ def confirm_trips(
 
 def _cells(alarms: DataFrame, width: timedelta) -> DataFrame:
     """Alarms counted in cells so narrow that each lies within one burst."""
-    month = month_start("alarm_timestamp")
-    cell = F.floor(micros_between(midnight(month), "alarm_timestamp") / (width // timedelta.resolution))
+    month, cell = month_start("alarm_timestamp"), whole_quotient(clock("alarm_timestamp"), micros(width))
     cells = alarms.groupBy("plant_id", month.alias("month"), cell.alias("cell")).agg(
         F.min("alarm_timestamp").alias("first_alarm"),
         F.max("alarm_timestamp").alias("last_alarm"),
@@ -103,4 +106,5 @@ def _confirmed(raised: DataFrame, stopped: DataFrame, within: timedelta) -> Data
     offline = stopped.selectExpr("plant_id", "time AS first_offline_timestamp")
     times = ("alarm_timestamp", "first_offline_timestamp")
     matched = as_of_join(alarms, offline, ["plant_id"], *times, within, forward=True)
-    return matched.dropna(subset=times).withColumn("delay_seconds", F.floor(micros_between(*times) / MICROS_PER_SECOND))
+    delay = whole_quotient(micros_between(*times), MICROS_PER_SECOND)
+    return matched.dropna(subset=times).withColumn("delay_seconds", delay)

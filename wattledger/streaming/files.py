@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattledger.sources.exports import CSV_DIALECT
 from wattledger.sources.feeds import Feed
+from wattledger.sources.scratch import scratch_scope
 
 # With a null marker that no export uses, an empty field is null but a quoted "" stays empty text.
 _CSV_STREAM_OPTIONS = CSV_DIALECT | {"nullValue": "\x00"}
@@ -25,23 +26,28 @@ def watch_folder(
 def start_job(
     stream: DataFrame,
     target: str,
-    store: Callable[[DataFrame, str], None],
+    store: Callable[[DataFrame, int], None],
     every: str | None,
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Start or resume a job that hands each batch to `store`.
 
     Progress is saved inside the target's folder, so a table and its checkpoint cannot be mixed up
-    with another's. After a crash the last batch is handed over again under the same id.
+    with another's. After a crash the last batch is handed over again under the same number.
 
     Args:
         every: A trigger interval such as `10 minutes`. Without one the job takes the files that are
             there and stops.
     """
+
+    def store_and_tidy(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            store(batch, number)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(lambda batch, number: store(batch, f"stream batch {number}"))
+        .foreachBatch(store_and_tidy)
         .option("checkpointLocation", f"{target}/checkpoint")
         .trigger(**trigger)
         .start()

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from wattledger.functions import exact, measures
 from wattledger.functions.columns import named
 from wattledger.functions.dates import month_start, year_month
-from wattledger.operators.joins import salted_join
+from wattledger.operators.joins import Lookup
 from wattledger.operators.merging import accumulate, append_unseen, upsert
 from wattledger.plans.cleansing import clean_readings
 from wattledger.plans.lakehouse import SILVER_STAMP
@@ -25,7 +25,7 @@ def append_clean_readings(
     """Clean readings as the nightly run does and append each arriving row exactly once."""
     table = StoredTable(readings.sparkSession, target, READINGS.time_column)
 
-    def store(batch: DataFrame, batch_id: str) -> None:
+    def store(batch: DataFrame, batch_id: int) -> None:
         if not table.has_batch(batch_id):
             table.append(batch, batch_id)
 
@@ -38,7 +38,7 @@ def append_distinct_readings(readings: DataFrame, target: str, every: str | None
 
     The table itself is the memory of what has been seen, so a copy is recognised however late it comes.
     """
-    table = StoredTable(readings.sparkSession, target, partition_by=["month"])
+    table = StoredTable(readings.sparkSession, target, READINGS.time_column, partition_by=["month"])
     timed = readings.filter(F.isnotnull("reading_timestamp")).withColumn("month", month_start("reading_timestamp"))
     return start_job(timed, target, lambda batch, batch_id: append_unseen(table, batch, batch_id), every)
 
@@ -64,7 +64,7 @@ def maintain_daily_generation(
         }
     )
 
-    def store(batch: DataFrame, batch_id: str) -> None:
+    def store(batch: DataFrame, batch_id: int) -> None:
         accumulate(table, batch.groupBy(keys).agg(*named(totals)), keys, totals, batch_id)
 
     return start_job(contributions.select(*keys, *totals), target, store, every)
@@ -78,13 +78,13 @@ def maintain_client_revenue(
     The dimension is joined to each batch and not to the stream, where Spark could not split a hot plant.
     """
     table = StoredTable(readings.sparkSession, target, partition_by=["reading_ym"])
-    tariffs = plants.select("plant_id", "client_id", "tariff_usd_per_mwh")
+    tariffs = Lookup(plants.select("plant_id", "client_id", "tariff_usd_per_mwh"), ["plant_id"])
     totals = {name: F.sum(name) for name in ("readings", "unpriced_readings")}
     totals |= {name: exact.total(name) for name in ("energy_mwh", "estimated_revenue_usd")}
 
-    def store(batch: DataFrame, batch_id: str) -> None:
+    def store(batch: DataFrame, batch_id: int) -> None:
         revenue = measures.energy_value("energy_mwh", "tariff_usd_per_mwh")
-        priced = salted_join(batch, tariffs, ["plant_id"]).withColumn("estimated_revenue_usd", revenue)
+        priced = tariffs.join(batch).withColumn("estimated_revenue_usd", revenue)
         counted = priced.withColumns(
             {"readings": F.lit(1), "unpriced_readings": F.isnull("estimated_revenue_usd").cast("int")}
         )
@@ -112,9 +112,8 @@ def maintain_status_board(readings: DataFrame, target: str, every: str | None =
         F.col("last_available").alias("last_available_timestamp"),
     )
 
-    def store(batch: DataFrame, batch_id: str) -> None:
+    def store(batch: DataFrame, batch_id: int) -> None:
         # Saving runs the stateful plan exactly once, also for a batch that the table already has.
-        with Saved(batch) as changed:
-            upsert(table, changed.rows, ["plant_id"], batch_id)
+        upsert(table, Saved(batch).rows, ["plant_id"], batch_id)
 
     return start_job(board, target, store, every, output_mode="update")
