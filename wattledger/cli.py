@@ -1,4 +1,4 @@
-"""Run the nightly load, a ready-made query or a streaming job."""
+"""Load, inspect and query a power producer's lakehouse."""
 
 import argparse
 import inspect
@@ -7,7 +7,7 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.plans.checks import take_stock
 from wattledger.plans.lakehouse import LAYER_OF, Lakehouse
@@ -15,7 +15,7 @@ from wattledger.plans.nightly import run_nightly
 from wattledger.queries.catalog import QUERIES
 from wattledger.session import build_session
 from wattledger.sources.feeds import ALARMS, READINGS
-from wattledger.sources.tables import StoredTable, read_table
+from wattledger.sources.tables import read_table
 from wattledger.streaming import alarms, telemetry
 from wattledger.streaming.files import watch_folder
 
@@ -35,6 +35,7 @@ _STREAM_INPUTS = {
     "plants": "path or catalog name of the plant dimension",
 }
 _OPTION_TYPES = {date: date.fromisoformat, float: float, int: int, type(None): str}
+_OUTPUT_HELP = "write the result to this new Parquet folder instead of showing its first rows"
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
@@ -54,10 +55,24 @@ def _stock(spark: SparkSession, root: str) -> None:
     print(json.dumps(take_stock(Lakehouse(spark, root), dict.fromkeys(LAYER_OF)), default=str, indent=2))
 
 
+def _unused(spark: SparkSession, root: str) -> None:
+    for name in LAYER_OF:
+        for path in Lakehouse(spark, root).table(name).unused_paths():
+            print(path)
+
+
+def _sql(spark: SparkSession, root: str, statement: str, output: str | None) -> None:
+    Lakehouse(spark, root).create_views()
+    _deliver(spark.sql(statement), output)
+
+
 def _query(spark: SparkSession, name: str, folder: str, output: str | None, **options) -> None:
-    result = QUERIES[name](spark, folder, **options)
+    _deliver(QUERIES[name](spark, folder, **options), output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
-        StoredTable(spark, output).replace(result)
+        result.write.parquet(output)
     else:
         result.show(truncate=False)
 
@@ -82,12 +97,24 @@ def _parser() -> argparse.ArgumentParser:
     nightly.add_argument("root", help="the lakehouse's storage root")
     nightly.add_argument("run_date", type=date.fromisoformat)
     nightly.add_argument("--enforce-gates", action="store_true", help="publish no gold table if a gate fails")
+    nightly.add_argument("--partition-facts", action="store_true", help="lay the reading facts out by year and month")
     nightly.add_argument("--run-id", help="a new id, to load corrected exports on the same date")
+    nightly.add_argument("--only", nargs="+", default=(), metavar="NAME", help="load only these layers or tables")
 
     stock = commands.add_parser("stock", help="count the rows of a lakehouse's tables")
     stock.set_defaults(command=_stock)
     stock.add_argument("root")
 
+    unused = commands.add_parser("unused", help="list the superseded files that a retention policy may remove")
+    unused.set_defaults(command=_unused)
+    unused.add_argument("root")
+
+    sql = commands.add_parser("sql", help="run Spark SQL over a lakehouse's tables")
+    sql.set_defaults(command=_sql)
+    sql.add_argument("root")
+    sql.add_argument("statement")
+    sql.add_argument("--output", help=_OUTPUT_HELP)
+
     _add_queries(commands.add_parser("query", help="run a ready-made query"))
     _add_streams(commands.add_parser("stream", help="start or resume a streaming job"))
     return parser
@@ -100,7 +127,7 @@ def _add_queries(parser: argparse.ArgumentParser) -> None:
         command = names.add_parser(name, help=_summary(query), description=_summary(query))
         command.set_defaults(command=_query, name=name)
         command.add_argument("folder", help="a feed archive or, for most queries, a lakehouse's root")
-        command.add_argument("--output", help="store the result as a table here instead of showing its first rows")
+        command.add_argument("--output", help=_OUTPUT_HELP)
         for parameter in list(inspect.signature(query).parameters.values())[2:]:
             flag, kind = "--" + parameter.name.replace("_", "-"), type(parameter.default)
             if kind is bool:

@@ -24,8 +24,14 @@ _TYPE_BITS = {"bigint": 1, "double": 2, "timestamp": 4}
 def split_fields(line: ColumnOrName) -> Column:
     """The line's fields without their quotes. A quote is special only at the start of a field."""
     line = column(line)
-    raw_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD))
-    return F.when(line.contains('"'), F.transform(raw_fields, _unquote)).otherwise(F.split(line, ","))
+    return F.when(line.contains('"'), F.transform(_split_around_quotes(line), _unquote)).otherwise(F.split(line, ","))
+
+
+def count_fields(line: ColumnOrName) -> Column:
+    """The size of `split_fields`. A line without quotes is not taken apart for this."""
+    line = column(line)
+    commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    return F.when(line.contains('"'), F.size(_split_around_quotes(line))).otherwise(commas + 1)
 
 
 def has_unclosed_quote(line: ColumnOrName) -> Column:
@@ -59,6 +65,10 @@ def parse(field: Column, data_type: str) -> Column:
     return F.when(field.rlike(pattern), field.try_cast(data_type))
 
 
+def _split_around_quotes(line: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD))
+
+
 def _unquote(field: Column) -> Column:
     inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
     after_quotes = F.regexp_extract(field, _QUOTED_FIELD, 2)

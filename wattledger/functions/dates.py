@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wattledger.functions.columns import ColumnOrName, column
+from wattledger.functions.exact import whole_quotient
 
 SLOT_HOURS = 3
 SLOTS_PER_DAY = 24 // SLOT_HOURS
@@ -72,8 +73,7 @@ def clock(time: ColumnOrName) -> Column:
 
 def micros_between(start: ColumnOrName, end: ColumnOrName) -> Column:
     """Whole microseconds from one event time to another."""
-    seconds = (column(end) - column(start)).cast("decimal(18,6)")
-    return (seconds * MICROS_PER_SECOND).cast("long")
+    return whole_quotient(column(end) - column(start), F.lit(timedelta(microseconds=1)))
 
 
 def slot_of_day(time: ColumnOrName) -> Column:

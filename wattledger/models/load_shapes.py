@@ -49,6 +49,7 @@ def _assigned(shapes: Saved, clusters: int, starts: int) -> DataFrame:
     if shapes.figures["rows"] < 2:
         return shapes.rows.withColumn("cluster_id", F.lit(0))
     points = shapes.rows.withColumn("features", array_to_vector(F.col("shape")))
-    fits = [partial(KMeans(k=clusters, seed=seed, predictionCol="cluster_id").fit, points) for seed in range(starts)]
-    models = run_together(points.sparkSession, fits)
+    # The default block solver fails where there are fewer distinct shapes than clusters.
+    learners = [KMeans(k=clusters, seed=seed, solver="row", predictionCol="cluster_id") for seed in range(starts)]
+    models = run_together(points.sparkSession, [partial(learner.fit, points) for learner in learners])
     return min(models, key=lambda model: model.summary.trainingCost).transform(points)

@@ -44,13 +44,11 @@ def as_of_join(
     block_reached = whole_quotient(F.col("_clock") + (-reach if forward else reach), width)
 
     asked = rows.withColumn("_clock", clock(time)).withColumn("_block", block)
-    offered = (
-        events.filter(all_present(*keys, event_time))
-        .select(*keys, clock(event_time).alias("_clock"), F.struct(*carried).alias("_event"))
-        .withColumn("_block", F.explode(F.sequence(block, block_reached)))
-    )
+    timed = events.filter(all_present(*keys, event_time)).withColumn("_clock", clock(event_time))
+    blocks_served = F.explode(F.sequence(block, block_reached))
+    offered = timed.select(*keys, "_clock", blocks_served.alias("_block"), F.struct(*carried).alias("_event"))
     block_keys = [*keys, "_block"]
-    hot = HotKeys.find(asked.select(block_keys).union(offered.select(block_keys)), block_keys)
+    hot = HotKeys.find(asked.select(block_keys).union(timed.select(*keys, block)), block_keys)
     matched = _nearest(asked.filter(~hot.is_hot), offered.filter(~hot.is_hot), block_keys, reach, forward)
     if hot.salts:
         crowded, instant = asked.filter(hot.is_hot), [*block_keys, "_clock"]

@@ -13,6 +13,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from wattledger.functions.columns import named
+from wattledger.functions.exact import or_zero
 from wattledger.functions.hashing import row_hash, surrogate_key
 from wattledger.operators.picking import lowest_per_key
 
@@ -60,6 +62,27 @@ def current_versions(history: DataFrame) -> DataFrame:
     return history.filter(IS_CURRENT)
 
 
+def audit_history(history: DataFrame, key: str) -> DataFrame:
+    """One row that counts a history's keys and versions, and every way in which it is broken.
+
+    Days that no version of a key covers, between two that it has, are counted as `gaps` but are no
+    fault: a term that was already running at a key's first load holds only from that load on.
+    """
+    start, end = F.col(EFFECTIVE_START), F.col(EFFECTIVE_END)
+    earlier = Window.partitionBy(key).orderBy(start, end).rowsBetween(Window.unboundedPreceding, -1)
+    covered_until = F.when(start < end, F.max(F.when(start < end, end)).over(earlier))
+    per_key = {
+        "versions": F.count("*"),
+        "keys_without_one_current": (F.count_if(IS_CURRENT) != 1).cast("int"),
+        "repeated_surrogate_keys": F.count("*") - F.count_distinct(SKEY),
+        "overlaps": F.count_if(start < F.col("_covered_until")),
+        "gaps": F.count_if(start > F.col("_covered_until")),
+    }
+    keys = history.withColumn("_covered_until", covered_until).groupBy(key).agg(*named(per_key))
+    totals = keys.agg(F.count("*").alias("keys"), *(or_zero(F.sum(name)).alias(name) for name in per_key))
+    return totals.withColumn("passed", F.expr("keys_without_one_current + repeated_surrogate_keys + overlaps = 0"))
+
+
 def build_history(snapshots: DataFrame, versioning: Versioning, run_date: str) -> DataFrame:
     """The history that merging fingerprinted snapshots one by one would give, in a single pass.
 

@@ -82,7 +82,7 @@ def join_open_intervals(
 
 
 def merge_runs(
-    spans: DataFrame, keys: Sequence[str], first: str, last: str, reach: Column, **totals: Column
+    spans: DataFrame, keys: Sequence[str], first: str, last: str, reach: Column, /, **totals: Column
 ) -> DataFrame:
     """Merge each key's closed spans that overlap or begin within `reach` of an earlier one's end.
 

@@ -44,8 +44,7 @@ def trailing_totals(
 ) -> DataFrame:
     """Add to every row the sums over its key's rows from `span` before it, inclusive, up to it, exclusive.
 
-    Ordinary keys take one shuffle and one window. Hot keys are reduced to one row per instant,
-    summed by many tasks, and joined back.
+    Ordinary keys take one shuffle and one window. Hot keys are summed apart, by many tasks.
 
     Args:
         rows: Rows with both keys and time.
@@ -55,28 +54,32 @@ def trailing_totals(
     if span <= timedelta(0) or micros(span) % _CELLS_PER_SPAN:
         raise ValueError("the span must be a positive whole number of milliseconds")
     hot = HotKeys.find(rows, keys)
-    clocked = rows.withColumn("_clock", clock(time))
-    result = _sums_before(clocked.filter(~hot.is_hot).withColumns(sums), keys, "_clock", micros(span), sums)
+    weighted = rows.withColumns(sums | {"_clock": clock(time)})
+    result = _sums_before(weighted.filter(~hot.is_hot), keys, "_clock", micros(span), sums)
     if hot.salts:
-        crowded, instant = clocked.filter(hot.is_hot), [*keys, "_clock"]
-        levels = _spread_sums_before(_added_up(crowded.withColumns(sums), instant, sums), keys, micros(span), sums)
-        result = result.unionByName(lookup_join(crowded, levels, instant))
+        result = result.unionByName(_hot_sums_before(weighted.filter(hot.is_hot), keys, micros(span), sums))
     return result.drop("_clock")
 
 
-def _spread_sums_before(instants: DataFrame, keys: Sequence[str], span: int, names: Iterable[str]) -> DataFrame:
+def _hot_sums_before(rows: DataFrame, keys: Sequence[str], span: int, names: Iterable[str]) -> DataFrame:
     """As `_sums_before`, with no task holding a key's whole series.
 
     Time is cut into cells, and cells that lie whole spans apart form a group. The two cells that
-    an instant's span covers only in part are then both in its own group. The whole cells between
-    them come from a table with one row per cell.
+    a row's span covers only in part are then both in its own group. The whole cells between them
+    come from a table with one row per cell. If even a group is hot, because many rows share an
+    instant, the instants are summed and their rows joined back.
     """
-    cell = whole_quotient("_clock", span // _CELLS_PER_SPAN)
-    placed = instants.withColumns({"_cell": cell, "_group": cell % _CELLS_PER_SPAN})
-    at_ends = _sums_before(placed, [*keys, "_group"], "_clock", span, names)
-    between = _sums_before(_added_up(placed, [*keys, "_cell"], names), keys, "_cell", _CELLS_PER_SPAN - 1, names)
-    both = skew_safe_join(at_ends, between.select(*keys, "_cell", F.struct(*names).alias("_between")), [*keys, "_cell"])
-    return both.select(*keys, "_clock", *named({name: F.col(name) + F.col("_between")[name] for name in names}))
+    cell_number = whole_quotient("_clock", span // _CELLS_PER_SPAN)
+    placed = rows.withColumns({"_cell": cell_number, "_group": cell_number % _CELLS_PER_SPAN})
+    cell, group, instant = [*keys, "_cell"], [*keys, "_group"], [*keys, "_cell", "_group", "_clock"]
+    is_crowded = bool(HotKeys.find(placed, group).salts)
+    points = _added_up(placed, instant, names) if is_crowded else placed
+
+    at_ends = _sums_before(points, group, "_clock", span, names)
+    between = _sums_before(_added_up(points, cell, names), keys, "_cell", _CELLS_PER_SPAN - 1, names)
+    both = skew_safe_join(at_ends, between.select(*cell, F.struct(*names).alias("_between")), cell)
+    totals = both.withColumns({name: F.col(name) + F.col("_between")[name] for name in names}).drop("_between")
+    return (lookup_join(placed.drop(*names), totals, instant) if is_crowded else totals).select(rows.columns)
 
 
 def _sums_before(rows: DataFrame, keys: Sequence[str], order: str, reach: int, names: Iterable[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from wattledger.session import run_together
 from wattledger.sources.exports import export_path, read_export
 from wattledger.sources.feeds import READINGS, Feed
 from wattledger.sources.logger_files import Uploads
-from wattledger.sources.tables import SchemaMismatch, StoredTable, above
+from wattledger.sources.tables import BatchId, SchemaMismatch, StoredTable, above
 from wattledger.sources.writing import Figures
 
 
@@ -42,17 +42,21 @@ def load_logger_files(uploads: Uploads, readings: StoredTable, rejects: StoredTa
     return report("logger files", loaded | {"rejected": broken["rows"]})
 
 
-def append_logger_columns(table: StoredTable, uploads: Uploads, **tags: Column) -> Figures:
+def append_logger_columns(table: StoredTable, uploads: Uploads, batch_id: BatchId = None, **tags: Column) -> Figures:
     """Append logger readings with all the columns that their files name, widening the table as needed.
 
     Args:
+        batch_id: Nothing is loaded if the table already has this batch.
         tags: Further columns for every row.
     """
+    if table.has_batch(batch_id):
+        return report("logger files", {"already_loaded_by": batch_id})
     named_columns = uploads.column_names()
     extras = [name for name in named_columns if name not in READINGS.types]
     stored_as = _distinct_names(extras, [*READINGS.columns, "file_name", *tags], table.schema().names)
     unnamed = [name for name in READINGS.columns if name not in named_columns]
-    return report("logger files", table.append(uploads.readings(stored_as).drop(*unnamed).withColumns(tags)))
+    readings = uploads.readings(stored_as).drop(*unnamed).withColumns(tags)
+    return report("logger files", table.append(readings, batch_id))
 
 
 def _distinct_names(extras: list[str], reserved: list[str], stored: list[str]) -> dict[str, str]:

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from wattledger.functions import exact, measures
 from wattledger.functions.columns import named
 from wattledger.functions.dates import midnight
-from wattledger.operators.history import IS_CURRENT
+from wattledger.operators.history import IS_CURRENT, audit_history
 from wattledger.operators.quarantine import gather
+from wattledger.plans.cleansing import CONTRACT_VERSIONING, PLANT_VERSIONING
 from wattledger.plans.lakehouse import Lakehouse
 from wattledger.session import run_together
 from wattledger.sources.writing import Figures
@@ -98,6 +99,15 @@ def check_contract_versions(history: DataFrame, as_of: date) -> DataFrame:
     return history.agg(*named(counts))
 
 
+def check_history_integrity(plant_history: DataFrame, contract_history: DataFrame) -> DataFrame:
+    """Per history, whether each key has one current version, unique surrogate keys and no overlap."""
+    audits = {
+        "plant_master": audit_history(plant_history, PLANT_VERSIONING.key),
+        "contracts": audit_history(contract_history, CONTRACT_VERSIONING.key),
+    }
+    return gather(audit.select(F.lit(name).alias("table_name"), "*") for name, audit in audits.items())
+
+
 def check_readings(readings: DataFrame) -> DataFrame:
     """One row: clean readings, those without a usable heat rate, and whether the offline share is usual."""
     offline = F.count_if(F.col("is_available") == 0)

@@ -14,6 +14,8 @@ from wattledger.plans.lakehouse import GOLD_STAMP, Lakehouse, Run, report, resta
 from wattledger.sources.scratch import Saved, scratch_scope
 from wattledger.sources.writing import Figures
 
+_FACT_PARTITIONS = ("reading_year", "reading_month")
+
 
 class Tables(Protocol):
     """Anything that can supply the lakehouse's tables by name."""
@@ -84,4 +86,5 @@ def _publish(
             gate.decide(figures[gate.name], run.enforce_gates)
 
     measures |= {gate.name: gate.violations() for gate in gates}
-    return report(name, lake.table(name).replace(restamp(rows, GOLD_STAMP, run), run.id, approve, **measures))
+    table = lake.table(name, _FACT_PARTITIONS if run.partition_facts and name == "fact_generation" else ())
+    return report(name, table.replace(restamp(rows, GOLD_STAMP, run), run.id, approve, **measures))

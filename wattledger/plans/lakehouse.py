@@ -1,6 +1,7 @@
 """The stored tables, and what every load needs to know about its run."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
@@ -47,9 +48,9 @@ class Lakehouse:
     spark: SparkSession
     root: str
 
-    def table(self, name: str) -> StoredTable:
+    def table(self, name: str, partition_by: Sequence[str] = ()) -> StoredTable:
         """A table by its name in `LAYERS`, whether or not it has been loaded yet."""
-        return StoredTable(self.spark, f"{self.root}/{LAYER_OF[name]}/{name}", _TIME_COLUMNS.get(name))
+        return StoredTable(self.spark, f"{self.root}/{LAYER_OF[name]}/{name}", _TIME_COLUMNS.get(name), partition_by)
 
     def read(self, name: str) -> DataFrame:
         """The published rows of a table."""
@@ -69,12 +70,15 @@ class Run:
     Attributes:
         date: The run date of versions, the as-of date of ageing, and the day of the load stamps.
         enforce_gates: Whether a failed quality gate prevents publishing or is only reported.
+        partition_facts: Whether the reading facts are laid out by year and month. That costs a sort in
+            each writing task, and spares a report on one month from opening the other months' files.
         id: Recorded with every table that the run publishes.
     """
 
     date: date
     rules: Rules = STANDARD_RULES
     enforce_gates: bool = False
+    partition_facts: bool = False
     id: str | None = None
 
     @property

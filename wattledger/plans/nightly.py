@@ -1,6 +1,6 @@
 """The nightly run: six CSV exports in, 17 tables out."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from datetime import date
 from functools import partial
 
@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.plans import bronze, gold, silver, star
 from wattledger.plans.checks import GateFailed
-from wattledger.plans.lakehouse import Lakehouse, Run, report
+from wattledger.plans.lakehouse import LAYER_OF, Lakehouse, Run, report
 from wattledger.rules import STANDARD_RULES, Rules
 from wattledger.session import run_together
 from wattledger.sources.feeds import ALARMS, CONTRACTS, DELIVERIES, FEEDS, INVOICES, PLANTS, READINGS, Feed
@@ -28,7 +28,9 @@ def run_nightly(
     *,
     rules: Rules = STANDARD_RULES,
     enforce_gates: bool = False,
+    partition_facts: bool = False,
     run_id: str | None = None,
+    only: Collection[str] = (),
     parallel: bool = True,
     on_loaded: Callable[[str, Figures], None] = lambda name, figures: None,
 ) -> dict[str, Figures]:
@@ -42,7 +44,9 @@ def run_nightly(
         source_folder: Holds `<feed name>.csv` for each of the six feeds.
         root: The lakehouse's storage root, which may be empty.
         enforce_gates: Raise `GateFailed`, leaving all gold tables as they were, if a gate fails.
+        partition_facts: Lay the reading facts out by year and month.
         run_id: The run date by default. Give a new one to load corrected exports on the same date.
+        only: The layers or tables to load, for a scheduler that runs them as separate tasks.
         parallel: Whether the loads of one stage share the cluster or go one by one.
         on_loaded: Called with each table's name and figures as soon as it is loaded.
 
@@ -50,7 +54,8 @@ def run_nightly(
         The figures of each table's load and checks.
     """
     lake = Lakehouse(spark, root)
-    run = Run(run_date, rules, enforce_gates, run_id or run_date.isoformat())
+    run = Run(run_date, rules, enforce_gates, partition_facts, run_id or run_date.isoformat())
+    chosen = _tables_in(only)
 
     def load(name: str, job: Callable[[], Figures]) -> tuple[str, Figures]:
         if lake.table(name).has_batch(run.id):
@@ -60,27 +65,34 @@ def run_nightly(
         return name, figures
 
     def run_stage(stage: Stage) -> dict[str, Figures]:
-        loads = [partial(load, name, job) for name, job in stage.items()]
+        loads = [partial(load, name, job) for name, job in stage.items() if name in chosen]
         return dict(run_together(spark, loads) if parallel else (each() for each in loads))
 
     results = run_stage({feed.name: partial(bronze.load_feed, lake, feed, source_folder, run) for feed in FEEDS})
     results |= run_stage(_silver_stage(lake, run))
-    if enforce_gates:
+    if enforce_gates and any(LAYER_OF[name] == "gold" for name in chosen):
         _require_gates(lake)
     for stage in _gold_stages(lake, run):
         results |= run_stage(stage)
     return results
 
 
+def _tables_in(names: Collection[str]) -> set[str]:
+    unknown = set(names) - {*LAYER_OF, *LAYER_OF.values()}
+    if unknown:
+        raise ValueError(f"no layer or table is called {', '.join(sorted(unknown))}")
+    return {table for table, layer in LAYER_OF.items() if not names or table in names or layer in names}
+
+
 def _silver_stage(lake: Lakehouse, run: Run) -> Stage:
     def unpromoted(feed: Feed, target: str) -> DataFrame:
         return lake.table(feed.name).read(after=lake.table(target).watermark())
 
-    plants, contracts = lake.read(PLANTS.name), lake.read(CONTRACTS.name)
+    plants, contracts = partial(lake.read, PLANTS.name), partial(lake.read, CONTRACTS.name)
     return {
-        "dq_quarantine": lambda: silver.load_quarantine(lake, plants, contracts, run),
-        "plant_master": lambda: silver.load_plant_master(lake, plants, run),
-        "contracts": lambda: silver.load_contracts(lake, contracts, run),
+        "dq_quarantine": lambda: silver.load_quarantine(lake, plants(), contracts(), run),
+        "plant_master": lambda: silver.load_plant_master(lake, plants(), run),
+        "contracts": lambda: silver.load_contracts(lake, contracts(), run),
         "plant_readings": lambda: silver.load_readings(lake, unpromoted(READINGS, "plant_readings"), run),
         "equipment_alarms": lambda: silver.load_alarms(lake, unpromoted(ALARMS, "equipment_alarms"), run),
         "invoices": lambda: silver.load_invoices(lake, lake.read(INVOICES.name), run),

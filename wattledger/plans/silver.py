@@ -22,13 +22,18 @@ class RunOutOfOrder(ValueError):
 def load_quarantine(lake: Lakehouse, plants: DataFrame, contracts: DataFrame, run: Run) -> Figures:
     """Append the rows of the night's two snapshots that the histories will not accept."""
     rejects = [cleansing.rejected_plants(plants, run.stamp), cleansing.rejected_contracts(contracts, run.stamp)]
-    return quarantine(lake, gather(rejects), run.id)
+    return report("dq_quarantine", lake.table("dq_quarantine").append(gather(rejects), run.id))
 
 
-def quarantine(lake: Lakehouse, rejects: DataFrame, batch_id: str | None = None) -> Figures:
-    """Append rejected rows of any shape to the quarantine table, once per `batch_id`."""
+def quarantine_new(lake: Lakehouse, rejects: DataFrame) -> Figures:
+    """Append rejected rows of any shape, if they are later than all that are stored from their source."""
     table = lake.table("dq_quarantine")
-    return report("dq_quarantine", {"rows": 0} if table.has_batch(batch_id) else table.append(rejects, batch_id))
+    if table.exists():
+        latest = table.read().groupBy(F.col("dq_source").alias("_source")).agg(F.max("dq_timestamp").alias("_latest"))
+        # There is one row per source, however many rows have been rejected.
+        is_stored = F.expr("dq_source = _source AND dq_timestamp <= _latest")
+        rejects = rejects.join(F.broadcast(latest), is_stored, "left_anti")
+    return report("dq_quarantine", table.append(rejects))
 
 
 def load_plant_master(lake: Lakehouse, snapshot: DataFrame, run: Run) -> Figures:

@@ -43,6 +43,11 @@ def contract_over_capacity(spark: SparkSession, folder: str) -> DataFrame:
     return contracts.contract_over_capacity(*read(spark, folder, "contracts", "plant_master"))
 
 
+def contract_expiry_schedule(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """The capacity and annual revenue that come up for renewal with each client in each quarter."""
+    return contracts.contract_expiry_schedule(*read(spark, folder, "contracts"), as_of)
+
+
 def client_exposure_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The groups of clients that shared plants tie together, as far as a supply dispute can reach."""
     return contracts.client_exposure_groups(*read(spark, folder, CONTRACTS.name))

@@ -30,7 +30,7 @@ def invoice_updates_upsert(spark: SparkSession, archive_folder: str, root: str |
             late_data.apply_invoice_updates(ledger, exported_on(updates, night), batch_id=night.isoformat())
 
     unidentified = late_data.unidentified_invoices(gather([invoices, updates]), load_stamp(EXPORT_DATE))
-    run_together(spark, [merge_in_turn, partial(silver.quarantine, lake, unidentified.drop(EXPORT_DATE))])
+    run_together(spark, [merge_in_turn, partial(silver.quarantine_new, lake, unidentified.drop(EXPORT_DATE))])
     return ledger.read()
 
 
@@ -48,7 +48,10 @@ def readings_backfill_merge(spark: SparkSession, archive_folder: str, root: str
 def monthly_generation_refresh(
     spark: SparkSession, archive_folder: str, root: str | None = None, cutoffs: Sequence[date] = CATCH_UP_DATES
 ) -> DataFrame:
-    """Monthly generation per plant, kept current period by period as readings arrive."""
+    """Monthly generation per plant, kept current period by period as readings arrive.
+
+    Periods that `root` already holds are skipped. To go on later, add the last night loaded to `cutoffs`.
+    """
     table = late_data.monthly_generation_table(spark, f"{storage(spark, root).root}/gold/monthly_generation")
     readings = clean_readings(Archive(spark, archive_folder).feed(READINGS))
     for run_no, arrived in enumerate(arrival_periods(cutoffs), start=1):

@@ -37,11 +37,14 @@ def csv_schema_inference(spark: SparkSession, archive_folder: str) -> DataFrame:
 def bronze_schema_widening(
     spark: SparkSession, archive_folder: str, root: str | None = None, cutoffs: Sequence[date] = CATCH_UP_DATES
 ) -> DataFrame:
-    """The raw logger table after appending, period by period, files whose columns grow over time."""
+    """The raw logger table after appending, period by period, files whose columns grow over time.
+
+    Periods that `root` already holds are skipped. To go on later, add the last night loaded to `cutoffs`.
+    """
     table = StoredTable(spark, f"{storage(spark, root).root}/bronze/logger_readings")
     uploads = Archive(spark, archive_folder).uploads()
     for run_no, arrived in enumerate(arrival_periods(cutoffs), start=1):
-        bronze.append_logger_columns(table, uploads.where(arrived), run_no=F.lit(run_no))
+        bronze.append_logger_columns(table, uploads.where(arrived), f"run {run_no}", run_no=F.lit(run_no))
     stored = table.read()
     never_sent = {name: F.lit(None).cast(to) for name, to in _WIDENED_VIEW.items() if name not in stored.columns}
     return stored.withColumns(never_sent).select(*_WIDENED_VIEW)

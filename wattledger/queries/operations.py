@@ -47,6 +47,11 @@ def telemetry_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return availability.telemetry_gaps(*read(spark, folder, "plant_readings"))
 
 
+def power_quality_monthly(spark: SparkSession, folder: str) -> DataFrame:
+    """How steady each running plant's frequency and voltage were in each month."""
+    return generation.power_quality_monthly(*read(spark, folder, "plant_readings"))
+
+
 def monthly_fuel(spark: SparkSession, folder: str) -> DataFrame:
     """Each plant's delivered fuel volume and cost per month."""
     return star.monthly_fuel(*read(spark, folder, "fuel_deliveries"))
@@ -55,3 +60,8 @@ def monthly_fuel(spark: SparkSession, folder: str) -> DataFrame:
 def fuel_balance(spark: SparkSession, folder: str) -> DataFrame:
     """Gas delivered against gas burnt per plant and month, with the running imbalance."""
     return fuel.fuel_balance(*read(spark, folder, "plant_readings", "fuel_deliveries"))
+
+
+def fuel_supplier_prices(spark: SparkSession, folder: str) -> DataFrame:
+    """Each gas supplier's monthly price by volume, and its deliveries that were not billed at their unit cost."""
+    return fuel.fuel_supplier_prices(*read(spark, folder, "fuel_deliveries"))

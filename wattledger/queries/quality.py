@@ -23,6 +23,11 @@ def check_contract_versions(spark: SparkSession, folder: str, as_of: date = AS_O
     return checks.check_contract_versions(*read(spark, folder, "contracts"), as_of)
 
 
+def check_history_integrity(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the plant and contract histories have one current version per key, unique keys and no overlaps."""
+    return checks.check_history_integrity(*read(spark, folder, "plant_master", "contracts"))
+
+
 def check_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Total readings, anomalous heat rates and the offline share."""
     return checks.check_readings(*read(spark, folder, "plant_readings"))
@@ -52,6 +57,12 @@ def watermark_loss_audit(spark: SparkSession, archive_folder: str) -> DataFrame:
     return data_quality.watermark_loss_audit({feed: archive.feed(feed) for feed in FEEDS if feed.time_column})
 
 
+def feed_arrival_delays(spark: SparkSession, archive_folder: str) -> DataFrame:
+    """How many days rows take to arrive, to tell how long a month must stay open."""
+    archive = Archive(spark, archive_folder)
+    return data_quality.feed_arrival_delays({feed: archive.feed(feed) for feed in FEEDS if feed.time_column})
+
+
 def readings_deduplicate(spark: SparkSession, archive_folder: str) -> DataFrame:
     """One raw reading per id, with its number of copies and whether they disagree."""
     return data_quality.deduplicate_readings(Archive(spark, archive_folder).feed(READINGS))

@@ -1,6 +1,6 @@
 """Queries that load an archive into stored silver tables and return what was stored."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Sequence
 from datetime import date
 from functools import partial
 
@@ -14,9 +14,12 @@ from wattledger.queries.inputs import AS_OF, CATCH_UP_DATES, storage
 from wattledger.session import figures_frame, run_together
 from wattledger.sources.archive import EXPORT_DATE, Archive, export_dates, exported_by, exported_on
 from wattledger.sources.feeds import ALARMS, CONTRACTS, DELIVERIES, INVOICES, PLANTS, READINGS, Feed
-from wattledger.sources.writing import Figures
 
-_Load = Callable[[Lakehouse, DataFrame, Run], Figures]
+# Each history with its feed, its load, and the rule that picks its rejects.
+_HISTORIES = {
+    "plant_master": (PLANTS, silver.load_plant_master, cleansing.rejected_plants),
+    "contracts": (CONTRACTS, silver.load_contracts, cleansing.rejected_contracts),
+}
 
 
 def plant_snapshot_cleanse(spark: SparkSession, archive_folder: str) -> DataFrame:
@@ -31,29 +34,19 @@ def contract_snapshot_cleanse(spark: SparkSession, archive_folder: str) -> DataF
 
 def silver_plant_master(spark: SparkSession, archive_folder: str, root: str | None = None) -> DataFrame:
     """The plant history after merging each export into the stored one on its own date."""
-    lake, plants = storage(spark, root), _as_bronze(spark, archive_folder, PLANTS)
-    rejects = cleansing.rejected_plants(plants, plants[INGESTED_AT])
-    _replay(lake, silver.load_plant_master, plants, rejects, {night: night for night in export_dates(plants)})
-    return _key_first(lake.read("plant_master"))
+    return _replay(storage(spark, root), archive_folder, "plant_master")
 
 
 def plant_history_same_day_rerun(spark: SparkSession, archive_folder: str, root: str | None = None) -> DataFrame:
     """The plant history when the last export corrects the one before it, both being loaded on one day."""
-    lake, plants = storage(spark, root), _as_bronze(spark, archive_folder, PLANTS)
-    nights = export_dates(plants)
-    run_dates = {night: nights[-1] if night in nights[-2:] else night for night in nights}
-    _replay(lake, silver.load_plant_master, plants, cleansing.rejected_plants(plants, plants[INGESTED_AT]), run_dates)
+    history = _replay(storage(spark, root), archive_folder, "plant_master", on_last_day=2)
     capacities = ["installed_capacity_mw", "available_capacity_mw"]
-    history = lake.read("plant_master")
     return history.select(SKEY, "plant_id", *capacities, ROW_HASH, EFFECTIVE_START, EFFECTIVE_END, IS_CURRENT)
 
 
 def silver_contracts(spark: SparkSession, archive_folder: str, root: str | None = None) -> DataFrame:
     """The contract history after merging each export into the stored one on its own date."""
-    lake, contracts = storage(spark, root), _as_bronze(spark, archive_folder, CONTRACTS)
-    rejects = cleansing.rejected_contracts(contracts, contracts[INGESTED_AT])
-    _replay(lake, silver.load_contracts, contracts, rejects, {night: night for night in export_dates(contracts)})
-    return _key_first(lake.read("contracts"))
+    return _replay(storage(spark, root), archive_folder, "contracts")
 
 
 def silver_plant_readings(spark: SparkSession, archive_folder: str, root: str | None = None) -> DataFrame:
@@ -115,9 +108,9 @@ def silver_incremental_promote(
 def dq_quarantine(spark: SparkSession, archive_folder: str, root: str | None = None) -> DataFrame:
     """The quarantine table after adding the rejects of all plant and contract exports."""
     lake = storage(spark, root)
-    for feed, reject in ((PLANTS, cleansing.rejected_plants), (CONTRACTS, cleansing.rejected_contracts)):
+    for feed, _, reject in _HISTORIES.values():
         rows = _as_bronze(spark, archive_folder, feed)
-        silver.quarantine(lake, reject(rows, rows[INGESTED_AT]).drop(EXPORT_DATE))
+        silver.quarantine_new(lake, reject(rows, rows[INGESTED_AT]).drop(EXPORT_DATE))
     feed_columns = PLANTS.types | CONTRACTS.types
     return lake.read("dq_quarantine").select("dq_source", "dq_reason", "dq_timestamp", *feed_columns)
 
@@ -125,7 +118,7 @@ def dq_quarantine(spark: SparkSession, archive_folder: str, root: str | None = N
 def quarantine_readings(spark: SparkSession, archive_folder: str, root: str | None = None) -> DataFrame:
     """The physically impossible readings, after copying them to the quarantine table."""
     lake, readings = storage(spark, root), _as_bronze(spark, archive_folder, READINGS)
-    silver.quarantine(lake, cleansing.impossible_readings(readings, readings[INGESTED_AT]).drop(EXPORT_DATE))
+    silver.quarantine_new(lake, cleansing.impossible_readings(readings, readings[INGESTED_AT]).drop(EXPORT_DATE))
     stored = lake.read("dq_quarantine")
     own = stored.filter(stored.dq_source == cleansing.READING_SOURCE)
     return own.select(*READINGS.columns, "dq_reason", "dq_source", "dq_timestamp")
@@ -136,15 +129,24 @@ def _as_bronze(spark: SparkSession, archive_folder: str, feed: Feed) -> DataFram
     return tag_lineage(Archive(spark, archive_folder).feed(feed), feed.source_system, load_stamp(EXPORT_DATE))
 
 
-def _replay(lake: Lakehouse, load: _Load, rows: DataFrame, rejects: DataFrame, run_dates: Mapping[date, date]) -> None:
-    """Merge each export on its run date while the rejects are set aside. No export gives an empty history."""
+def _replay(lake: Lakehouse, archive_folder: str, name: str, on_last_day: int = 1) -> DataFrame:
+    """Merge into a history, in order, the exports that it has not seen, while their rejects are set aside.
 
-    def merge_in_turn() -> None:
-        for night, run_date in (run_dates or {AS_OF: AS_OF}).items():
-            load(lake, exported_on(rows, night), Run(run_date))
-
-    run_together(lake.spark, [merge_in_turn, partial(silver.quarantine, lake, rejects.drop(EXPORT_DATE))])
+    Args:
+        on_last_day: How many of the last exports are loaded on the date of the very last.
+    """
+    feed, load, reject = _HISTORIES[name]
+    rows = _as_bronze(lake.spark, archive_folder, feed)
 
-
-def _key_first(history: DataFrame) -> DataFrame:
-    return history.select(SKEY, *without_stamps(history).drop(SKEY).columns)
+    def merge_in_turn() -> None:
+        # An archive without exports gives an empty history.
+        nights = export_dates(rows) or [AS_OF]
+        for night in nights:
+            run = Run(nights[-1] if night in nights[-on_last_day:] else night, id=night.isoformat())
+            if not lake.table(name).has_batch(run.id):
+                load(lake, exported_on(rows, night), run)
+
+    rejects = reject(rows, rows[INGESTED_AT]).drop(EXPORT_DATE)
+    run_together(lake.spark, [merge_in_turn, partial(silver.quarantine_new, lake, rejects)])
+    history = without_stamps(lake.read(name))
+    return history.select(SKEY, *history.drop(SKEY).columns)

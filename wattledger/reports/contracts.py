@@ -1,5 +1,7 @@
 """Power purchase agreements: how they changed, what they promise and whom they tie together."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -51,6 +53,24 @@ def contract_over_capacity(contract_history: DataFrame, plant_history: DataFrame
     return oversold.select(*terms, "installed_capacity_mw", exact.snap(excess).alias("excess_mw"))
 
 
+def contract_expiry_schedule(history: DataFrame, as_of: date) -> DataFrame:
+    """Per client and quarter, the current contracts that will end in it, and the revenue that then remains.
+
+    Contracts without an end date form a last, null quarter, so their revenue remains throughout.
+    """
+    end = F.col("contract_end_date")
+    running = current_versions(history).filter(end.isNull() | (end >= as_of))
+    ending = {
+        "contracts": F.count("*"),
+        "ending_capacity_mw": exact.total_or_zero("contracted_capacity_mw"),
+        "ending_revenue_usd": exact.total_or_zero("annual_contracted_revenue_usd"),
+    }
+    quarters = running.groupBy("client_id", F.trunc(end, "quarter").alias("quarter_start")).agg(*named(ending))
+    in_turn = Window.partitionBy("client_id").orderBy(F.desc_nulls_first("quarter_start"))
+    later = exact.total("ending_revenue_usd", over=in_turn.rowsBetween(Window.unboundedPreceding, -1))
+    return quarters.withColumn("remaining_revenue_usd", exact.or_zero(later))
+
+
 def client_exposure_groups(contracts: DataFrame) -> DataFrame:
     """Each client's group: all clients that a chain of shared plants ties it to, by any contract row.
 

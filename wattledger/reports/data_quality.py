@@ -48,11 +48,7 @@ def unmatched_plant_ids(feeds: Mapping[Feed, DataFrame], register: DataFrame) ->
 
 def watermark_loss_audit(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
     """Per event feed and night, how many of the arriving rows a strict high watermark loads and loses."""
-    night = ["table_name", EXPORT_DATE]
-    events = gather(
-        rows.select(F.lit(feed.name).alias("table_name"), EXPORT_DATE, midnight(feed.time_column).alias("time"))
-        for feed, rows in feeds.items()
-    )
+    night, events = ["table_name", EXPORT_DATE], _event_times(feeds)
     earlier_nights = Window.partitionBy("table_name").orderBy(EXPORT_DATE).rowsBetween(Window.unboundedPreceding, -1)
     watermarks = events.groupBy(night).agg(F.max(F.max("time")).over(earlier_nights).alias("watermark_before"))
     time, watermark = F.col("time"), F.col("watermark_before")
@@ -68,6 +64,15 @@ def watermark_loss_audit(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
     return judged.groupBy(*night, watermark).agg(*named(counts))
 
 
+def feed_arrival_delays(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
+    """Per event feed, its timed rows by the days from event to arrival, and the share that took no longer."""
+    delay = F.datediff(EXPORT_DATE, F.to_date("time")).alias("delay_days")
+    timed = _event_times(feeds).filter(F.isnotnull("time"))
+    delays = timed.groupBy("table_name", delay).agg(F.count("*").alias("arrived_rows"))
+    feed, arrived = Window.partitionBy("table_name"), F.sum("arrived_rows")
+    return delays.withColumn("arrived_pct", exact.percent(arrived.over(feed.orderBy("delay_days")), arrived.over(feed)))
+
+
 def quarantine_trend(rejects: DataFrame, arrivals: Mapping[str, DataFrame]) -> DataFrame:
     """Rejects per day, source and reason, as a share of that day's arrivals and as a running total.
 
@@ -92,6 +97,13 @@ def quarantine_trend(rejects: DataFrame, arrivals: Mapping[str, DataFrame]) -> D
     )
 
 
+def _event_times(feeds: Mapping[Feed, DataFrame]) -> DataFrame:
+    return gather(
+        rows.select(F.lit(feed.name).alias("table_name"), EXPORT_DATE, midnight(feed.time_column).alias("time"))
+        for feed, rows in feeds.items()
+    )
+
+
 def _key_figures(feed: Feed, rows: DataFrame) -> DataFrame:
     key = [feed.id_column] if feed.time_column else [feed.id_column, EXPORT_DATE]
     keys = rows.groupBy(key).agg(F.count("*").alias("copies"), rows_differ(feed.columns[1:]).alias("conflicts"))

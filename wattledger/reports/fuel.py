@@ -1,9 +1,12 @@
-"""Gas delivered against gas burnt."""
+"""Gas delivered against gas burnt, and what its suppliers charged."""
 
 from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from wattledger.functions import exact
-from wattledger.functions.columns import all_present
+from wattledger.functions.cleaning import upper_text
+from wattledger.functions.columns import all_present, named
+from wattledger.functions.dates import month_start, year_month
 from wattledger.operators.quarantine import gather
 from wattledger.plans.star import per_plant_month
 
@@ -23,3 +26,25 @@ def fuel_balance(readings: DataFrame, deliveries: DataFrame) -> DataFrame:
     )
     so_far = Window.partitionBy("plant_id").orderBy("period")
     return months.withColumn("running_balance_mscf", exact.total("balance_mscf", over=so_far))
+
+
+def fuel_supplier_prices(deliveries: DataFrame, tolerance_usd: float = 0.01) -> DataFrame:
+    """Per supplier and month, the price paid by volume, and the deliveries not billed at their unit cost.
+
+    Suppliers' names are compared without case or outer spaces. Only deliveries with both a volume
+    and a cost are counted.
+    """
+    overcharge = exact.snap(F.col("total_cost_usd") - exact.product("volume_mscf", "unit_cost_usd_mscf", 2))
+    is_mispriced = F.abs(overcharge) > tolerance_usd
+    volume, cost = exact.total("volume_mscf"), exact.total("total_cost_usd")
+    figures = {
+        "deliveries": F.count("*"),
+        "volume_mscf": volume,
+        "cost_usd": cost,
+        "price_usd_mscf": F.try_divide(cost, volume),
+        "mispriced_deliveries": F.count_if(is_mispriced),
+        "overcharge_usd": exact.total_or_zero(F.when(is_mispriced, overcharge)),
+    }
+    grain = {"supplier": upper_text("supplier"), "period": month_start("delivery_date")}
+    months = deliveries.filter(all_present("volume_mscf", "total_cost_usd")).groupBy(named(grain)).agg(*named(figures))
+    return months.withColumn("period", year_month("period"))

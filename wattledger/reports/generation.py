@@ -52,6 +52,27 @@ def quarterly_availability(facts: DataFrame, threshold_pct: float) -> DataFrame:
     return quarters.withColumn("below_threshold", F.col("availability_factor_pct") < threshold_pct)
 
 
+def power_quality_monthly(readings: DataFrame, frequency_band: tuple[float, float] = (49.8, 50.2)) -> DataFrame:
+    """Per plant and month, how steady frequency and voltage were while units ran.
+
+    Args:
+        frequency_band: The frequencies in Hz that count as steady, both ends included.
+    """
+    off_band = F.count_if(~F.col("frequency_hz").between(*frequency_band))
+    return per_plant_month(
+        placed(readings).filter(F.col("is_available") == 1),
+        "reading_timestamp",
+        "reading_ym",
+        running_readings=F.count("*"),
+        avg_frequency_hz=exact.mean("frequency_hz"),
+        off_band_readings=off_band,
+        off_band_pct=exact.percent(off_band, F.count("frequency_hz")),
+        min_voltage_kv=F.min("voltage_kv"),
+        avg_voltage_kv=exact.mean("voltage_kv"),
+        max_voltage_kv=F.max("voltage_kv"),
+    )
+
+
 def fleet_kpi_rollup(facts: DataFrame, plants: DataFrame) -> DataFrame:
     """KPIs of registered plants for the fleet and each region, client and plant, per month and in all.
 

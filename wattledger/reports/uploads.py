@@ -14,11 +14,9 @@ from wattledger.sources.scratch import Saved
 
 def audit_files(uploads: Uploads) -> DataFrame:
     """Per file, how many lines fell into each class, and how its header departs from the feed's."""
-    is_bad = [
-        (field(name) != "") & csv_text.parse(field(name), data_type).isNull()
-        for name, data_type in READINGS.types.items()
-        if data_type != "string"
-    ]
+    typed = {name: data_type for name, data_type in READINGS.types.items() if data_type != "string"}
+    lines = uploads.lines.withColumns({name: field(name) for name in typed})
+    is_bad = [(F.col(name) != "") & csv_text.parse(F.col(name), typed[name]).isNull() for name in typed]
     counts = {
         "data_lines": F.count_if(~is_class(HEADER)),
         "empty_lines": F.count_if(is_class(EMPTY)),
@@ -28,7 +26,7 @@ def audit_files(uploads: Uploads) -> DataFrame:
         "lines_with_bad_values": F.count_if(is_class(ACCEPTED) & F.greatest(*is_bad)),
     }
     expected = F.lit(READINGS.columns)
-    counted = uploads.lines.groupBy("file_name").agg(*named(counts))
+    counted = lines.groupBy("file_name").agg(*named(counts))
     return skew_safe_join(uploads.files, counted, ["file_name"]).select(
         "file_name",
         F.size("header").alias("header_columns"),
@@ -42,8 +40,8 @@ def infer_column_types(uploads: Uploads) -> DataFrame:
     """Per file and header position, the narrowest type that fits all values, and whether files disagree."""
     position = ["file_name", "position"]
     values = F.when(is_class(ACCEPTED), F.col("fields"))
-    cells = uploads.lines.select("file_name", F.posexplode(values).alias("position", "value"))
-    typed = cells.withColumn("fits", csv_text.fitting_types(F.col("value")))
+    cells = uploads.lines.select("file_name", F.posexplode(values).alias("position", "field"))
+    typed = cells.withColumn("fits", csv_text.fitting_types(F.col("field")))
     found = typed.groupBy(position).agg(F.count("fits").alias("filled"), F.bit_and("fits").alias("all_fit"))
 
     declared = uploads.files.select("file_name", F.posexplode("header").alias("position", "column_name"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions import csv_text
-from wattledger.functions.columns import named
+from wattledger.functions.columns import column, named
 from wattledger.operators.joins import Lookup
 from wattledger.operators.picking import lowest_per_key
 from wattledger.sources.feeds import READINGS
@@ -60,14 +60,14 @@ class Uploads:
         first_lines = lowest_per_key(lines, ["file_name"], ["line_no"])
         header_line = {"line_no": "_header_no", "line_text": "_header_text"}
         text = F.col("line_text")
-        files = first_lines.withColumn("header", csv_text.split_fields(text)).withColumnsRenamed(header_line)
-        headers = Lookup(files, ["file_name"])
+        names = csv_text.split_fields(text)
+        headers = Lookup(first_lines.withColumn("header", names).withColumnsRenamed(header_line), ["file_name"])
 
         line_class = (
             F.when(F.col("line_no") == F.col("_header_no"), HEADER)
             .when(text == "", EMPTY)
             .when(text == F.col("_header_text"), HEADER_REPEAT)
-            .when(csv_text.has_unclosed_quote(text) | (F.size("fields") != F.size("header")), MALFORMED)
+            .when(csv_text.has_unclosed_quote(text) | (csv_text.count_fields(text) != F.size("header")), MALFORMED)
             .otherwise(ACCEPTED)
         )
         joined = headers.join(lines.select("file_name", *header_line), "inner")
@@ -88,10 +88,10 @@ class Uploads:
         Args:
             extras: Further header names to keep, each with the name of its result column.
         """
-        values = {name: csv_text.parse(field(name), data_type) for name, data_type in READINGS.types.items()}
-        for name, result in (extras or {}).items():
-            values[result] = csv_text.parse(field(name), EXTRA_TYPES.get(name, "string"))
-        return self.lines.filter(is_class(ACCEPTED)).select("file_name", *named(values))
+        types, wanted = READINGS.types | EXTRA_TYPES, {name: name for name in READINGS.columns} | dict(extras or {})
+        texts = {result: field(name) for name, result in wanted.items()}
+        values = {result: csv_text.parse(column(result), types.get(name, "string")) for name, result in wanted.items()}
+        return self.lines.filter(is_class(ACCEPTED)).select("file_name", *named(texts)).withColumns(values)
 
     def malformed_lines(self) -> DataFrame:
         """File name and raw text of the lines with an unclosed quote or the wrong number of fields."""
