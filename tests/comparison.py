@@ -1,6 +1,8 @@
-"""Running SQL over an archive with DuckDB, and comparing tables as bags of rows."""
+"""Running SQL over an archive with DuckDB, comparing tables as bags of rows, and reading plans."""
 
 import math
+from contextlib import redirect_stdout
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -29,6 +31,13 @@ def assert_same_rows(actual: DataFrame | pyarrow.Table, expected: DataFrame | py
             assert not differences, (differences, got)
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, with the details of every step."""
+    with redirect_stdout(StringIO()) as text:
+        rows.explain("formatted")
+    return text.getvalue()
+
+
 def _sorted_rows(table: pyarrow.Table, order: list[str]) -> list[dict]:
     in_utc = [
         item.with_type(pyarrow.timestamp("us")) if pyarrow.types.is_timestamp(item.type) else item

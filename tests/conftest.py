@@ -1,13 +1,15 @@
-"""The Spark session and the archives that the tests share."""
+"""The Spark sessions and the archives that the tests share."""
 
 import os
 from collections.abc import Iterator
+from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests.archives import awkward_feeds, write_archive
-from wattledger.session import build_session
+from wattledger.plans.lakehouse import Lakehouse
+from wattledger.session import MIN_HOT_ROWS, build_session
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +28,27 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session")
+def spark_at_scale(spark: SparkSession) -> SparkSession:
+    """A session that treats small data as it would large: it broadcasts nothing and splits every hot key."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set(MIN_HOT_ROWS.name, "1")
+    return session
+
+
+@pytest.fixture(params=["spark", "spark_at_scale"])
+def any_scale(request: pytest.FixtureRequest) -> SparkSession:
+    """Each of the two sessions in turn."""
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def lake(spark: SparkSession, tmp_path: Path) -> Lakehouse:
+    """An empty lakehouse."""
+    return Lakehouse(spark, str(tmp_path / "lake"))
+
+
 @pytest.fixture(scope="session")
 def small_archive() -> str:
     """The smallest sample archive."""
@@ -44,6 +67,12 @@ def awkward_archive(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_archive(tmp_path_factory.mktemp("awkward"), awkward_feeds(seed=1))
 
 
+@pytest.fixture(scope="session")
+def other_awkward_archive(tmp_path_factory: pytest.TempPathFactory) -> str:
+    """Another draw of the same kind."""
+    return write_archive(tmp_path_factory.mktemp("other_awkward"), awkward_feeds(seed=2))
+
+
 @pytest.fixture(scope="session")
 def empty_archive(tmp_path_factory: pytest.TempPathFactory) -> str:
     """An archive without a row."""

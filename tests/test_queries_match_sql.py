@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from tests.archives import arrow_table
-from tests.comparison import assert_same_rows, run_sql
+from tests.comparison import assert_same_rows, plan_of, run_sql
 from wattledger.queries.catalog import QUERIES, has_sql, sql_of
 
 ESTIMATES_AND_MODELS = {
@@ -18,18 +18,26 @@ ESTIMATES_AND_MODELS = {
 }
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "EvalPython", "InPandas")
 
+# The session and the archive of each setting.
+SETTINGS = {
+    "sample": ("spark", "small_archive"),
+    "awkward": ("spark", "awkward_archive"),
+    "at scale": ("spark_at_scale", "other_awkward_archive"),
+    "empty": ("spark", "empty_archive"),
+}
+
 
-@pytest.fixture(scope="module", params=["small_archive", "awkward_archive", "empty_archive"])
-def answers(request, spark):
-    """An archive with each query's plan and rows. The queries are small, so several run at once."""
-    folder = request.getfixturevalue(request.param)
+@pytest.fixture(scope="module", params=SETTINGS)
+def answers(request):
+    """An archive with each selected query's frame and rows. The queries are small, so several run at once."""
+    session, folder = map(request.getfixturevalue, SETTINGS[request.param])
 
     def answer(query):
-        result = query(spark, folder)
-        return result._jdf.queryExecution().executedPlan().toString(), result.toArrow()
+        result = query(session, folder)
+        return result, result.toArrow()
 
     selected = {item.callspec.params["name"] for item in request.session.items if "answers" in item.fixturenames}
-    pool = ThreadPoolExecutor(max_workers=4)
+    pool = ThreadPoolExecutor(max_workers=6)
     yield folder, {name: pool.submit(answer, query) for name, query in QUERIES.items() if name in selected}
     pool.shutdown(cancel_futures=True)
 
@@ -37,8 +45,9 @@ def answers(request, spark):
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_sql(name)])
 def test_query_matches_its_sql_with_a_scalable_plan(answers, name):
     folder, results = answers
-    plan, rows = results[name].result()
+    result, rows = results[name].result()
     assert_same_rows(rows, run_sql(sql_of(name), folder))
+    plan = plan_of(result)
     assert not [step for step in UNSCALABLE_STEPS if step in plan]
 
 
