@@ -1,12 +1,12 @@
 """Running SQL over an archive with DuckDB, comparing tables as bags of rows, and reading plans."""
 
-import math
 from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow
+from pyarrow import compute
 from pyspark.sql import DataFrame
 
 
@@ -25,10 +25,10 @@ def assert_same_rows(actual: DataFrame | pyarrow.Table, expected: DataFrame | py
     assert actual.column_names == expected.column_names, (actual.column_names, expected.column_names)
     assert actual.num_rows == expected.num_rows, (actual.num_rows, expected.num_rows)
     order = sorted(actual.column_names, key=lambda name: pyarrow.types.is_floating(actual[name].type))
-    for got, wanted in zip(_sorted_rows(actual, order), _sorted_rows(expected, order)):
-        if got != wanted:
-            differences = {name: (got[name], wanted[name]) for name in got if not _same(got[name], wanted[name])}
-            assert not differences, (differences, got)
+    actual, expected = _sorted(actual, order), _sorted(expected, order)
+    for name in order:
+        row = compute.index(_agrees(actual[name], expected[name]), False).as_py()
+        assert row < 0, (name, *actual.slice(row, 1).to_pylist(), *expected.slice(row, 1).to_pylist())
 
 
 def plan_of(rows: DataFrame) -> str:
@@ -38,15 +38,18 @@ def plan_of(rows: DataFrame) -> str:
     return text.getvalue()
 
 
-def _sorted_rows(table: pyarrow.Table, order: list[str]) -> list[dict]:
+def _sorted(table: pyarrow.Table, order: list[str]) -> pyarrow.Table:
     in_utc = [
         item.with_type(pyarrow.timestamp("us")) if pyarrow.types.is_timestamp(item.type) else item
         for item in table.schema
     ]
-    return table.cast(pyarrow.schema(in_utc)).sort_by([(name, "ascending") for name in order]).to_pylist()
+    return table.cast(pyarrow.schema(in_utc)).sort_by([(name, "ascending") for name in order])
 
 
-def _same(got: object, wanted: object) -> bool:
-    if isinstance(got, float) and isinstance(wanted, float):
-        return math.isclose(got, wanted, rel_tol=1e-11, abs_tol=1e-9)
-    return got == wanted
+def _agrees(got: pyarrow.ChunkedArray, wanted: pyarrow.ChunkedArray) -> pyarrow.ChunkedArray:
+    if pyarrow.types.is_floating(got.type) and pyarrow.types.is_floating(wanted.type):
+        noise = compute.max_element_wise(compute.multiply(compute.abs(wanted), 1e-11), 1e-9)
+        same = compute.less_equal(compute.abs(compute.subtract(got, wanted)), noise)
+    else:
+        same = compute.equal(got, wanted)
+    return compute.coalesce(same, compute.and_(got.is_null(), wanted.is_null()))

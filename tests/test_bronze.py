@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.archives import at, day, frame, tuples, write_csv
-from wattledger.plans import bronze, checks
+from wattledger.plans import bronze
 from wattledger.plans.lakehouse import Run
+from wattledger.plans.stock import take_stock
 from wattledger.sources.exports import read_export
 from wattledger.sources.feeds import ALARMS, INVOICES, PLANTS, READINGS
 from wattledger.sources.logger_files import Uploads, read_lines
@@ -83,8 +84,8 @@ def test_an_unreadable_table_is_reported_beside_the_readable_ones(lake, load, tm
     load(READINGS, [reading("R1", "2024-03-01 00:00:00")])
     for path in (tmp_path / "lake" / "bronze" / READINGS.name).rglob("*.parquet"):
         path.write_bytes(b"deliberately corrupted")
-    stock = checks.take_stock(lake, dict.fromkeys([PLANTS.name, READINGS.name, ALARMS.name]))
-    assert [(each["total_rows"], bool(each["error"])) for each in stock] == [(1, False), (None, True), (None, True)]
+    stock = take_stock(lake, [PLANTS.name, READINGS.name, ALARMS.name])
+    assert [(each.get("total_rows"), "error" in each) for each in stock] == [(1, False), (None, True), (None, True)]
 
 
 def test_each_logger_file_is_read_by_its_own_header_and_broken_lines_are_set_aside(spark, tmp_path):

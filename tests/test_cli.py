@@ -26,7 +26,7 @@ def test_a_lakehouse_is_loaded_counted_queried_and_searched_for_unused_files(run
     for run_id in ("first try", "correction"):
         report = run("nightly", exports, lake.root, "2024-04-01", "--run-id", run_id, "--only", PLANTS.name)
         assert json.loads(report) == {PLANTS.name: {"rows": 1}}
-    assert [each["table_name"] for each in json.loads(run("stock", lake.root)) if each["total_rows"]] == [PLANTS.name]
+    assert {"layer": "bronze", "table_name": PLANTS.name, "total_rows": 1} in json.loads(run("stock", lake.root))
     assert "|P1" in run("sql", lake.root, f"SELECT plant_id FROM {PLANTS.name}")
     assert len(run("unused", lake.root).splitlines()) == 2
 

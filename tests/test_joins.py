@@ -46,12 +46,9 @@ def test_a_table_is_broadcast_by_its_size_in_memory_and_not_on_disk(spark):
 
 def test_copies_of_one_row_are_joined_by_many_tasks(spark_at_scale):
     joined = lookup_join(skewed_rows(spark_at_scale), labels(spark_at_scale), ["key"])
-    spark_at_scale.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
-    try:
-        tasks = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == "hot").alias("hot")).collect()
-    finally:
-        spark_at_scale.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
-    assert max(task.hot for task in tasks) < sum(task.hot for task in tasks) / 2
+    assert plan_of(joined).count(") Exchange") == 2
+    tasks = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == "hot").alias("hot")).collect()
+    assert max(task.hot for task in tasks) < sum(task.hot for task in tasks) / 7
 
 
 def test_only_hot_keys_are_salted(spark_at_scale):

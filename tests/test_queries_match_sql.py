@@ -1,5 +1,6 @@
 """Every ready-made query against its SQL statement, on sample data, awkward data and no data."""
 
+import math
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -60,8 +61,8 @@ def test_estimates_and_models_of_nothing_are_empty(spark, empty_archive, name):
     assert QUERIES[name](spark, empty_archive).collect() == []
 
 
-@pytest.mark.parametrize("other", [[("a", 1.0)], [("a", 1.0), ("b", 1.0)], [("a", 1.0), ("a", 1.0001)]])
+@pytest.mark.parametrize("other", [[], [("b", 1.0)], [(None, 1.0)], [("a", 1.0001)], [("a", None)], [("a", math.nan)]])
 def test_the_comparison_notices_a_difference(other):
     ddl = "name string, value double"
     with pytest.raises(AssertionError):
-        assert_same_rows(arrow_table(ddl, [("a", 1.0), ("a", 1.0)]), arrow_table(ddl, other))
+        assert_same_rows(arrow_table(ddl, [("a", 1.0), ("a", 1.0)]), arrow_table(ddl, [("a", 1.0), *other]))

@@ -93,10 +93,11 @@ def test_covered_time_counts_overlaps_once(spark):
     def covered(key):
         own = [span[1:] for span in spans if span[0] == key]
         edges = sorted({edge for span in own for edge in span})
-        return sum((b - a) // TICK for a, b in zip(edges, edges[1:]) if any(lo <= a < hi for lo, hi in own))
+        union = sum((b - a) // TICK for a, b in zip(edges, edges[1:]) if any(lo <= a < hi for lo, hi in own))
+        return key, len(own), sum((hi - lo) // TICK for lo, hi in own), union
 
     result = covered_time(frame(spark, INTERVALS, spans), ["key"], "opens", "closes")
-    assert dict(result.collect()) == {key: covered(key) for key, _, _ in spans}
+    assert tuples(result) == sorted({covered(key) for key, _, _ in spans})
 
 
 def test_intervals_are_cut_at_month_ends(spark):

@@ -9,9 +9,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattledger.plans.checks import take_stock
 from wattledger.plans.lakehouse import LAYER_OF, Lakehouse
 from wattledger.plans.nightly import run_nightly
+from wattledger.plans.stock import take_stock
 from wattledger.queries.catalog import QUERIES
 from wattledger.session import build_session
 from wattledger.sources.feeds import ALARMS, READINGS
@@ -52,7 +52,7 @@ def _nightly(spark: SparkSession, **options) -> None:
 
 
 def _stock(spark: SparkSession, root: str) -> None:
-    print(json.dumps(take_stock(Lakehouse(spark, root), dict.fromkeys(LAYER_OF)), default=str, indent=2))
+    print(json.dumps(take_stock(Lakehouse(spark, root)), default=str, indent=2))
 
 
 def _unused(spark: SparkSession, root: str) -> None:

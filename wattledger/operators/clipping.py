@@ -4,38 +4,47 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import exact
+from wattledger.functions.columns import all_present
 from wattledger.operators.joins import skew_safe_join
 from wattledger.operators.quarantine import gather
 from wattledger.sources.scratch import Saved
 
 # Keeps a value that lies exactly on the limit from falling to either side by floating-point noise.
 _ON_THE_LIMIT = 1 + 1e-12
+_SHRINK_FACTOR = 20
 
 
 def sigma_clip(rows: DataFrame, key: str, value: str, sigmas: float) -> DataFrame:
     """Per key, remove all values more than `sigmas` population deviations from the mean, repeatedly.
 
     Values are counted once into a histogram. A pass then aggregates what is left of the keys that
-    still have an outlier, so no task holds a key's values and each pass reads less than the last.
+    still have an outlier, so no task holds a key's values. Once most of the histogram belongs to
+    settled keys, the rest is saved on its own.
 
     Returns:
         Per key: the number of `values` and of `kept` ones, the `rounds` that removed something,
         and the final `mean` and `stddev`.
     """
-    ticks = exact.ticks(value).cast("long").alias("ticks")
-    histogram = Saved(rows.dropna(subset=[key, value]).groupBy(key, ticks).agg(F.count("*").alias("copies")))
-    settled: list[DataFrame] = []
     is_open = ~(_is_within("lowest", sigmas) & _is_within("highest", sigmas))
     stays = F.col("ticks").between(F.col("lowest"), F.col("highest")) & _is_within("ticks", sigmas)
+    ticks = exact.ticks(value).cast("long").alias("ticks")
+    histogram = Saved(rows.filter(all_present(key, value)).groupBy(key, ticks).agg(F.count("*").alias("copies")))
+
+    settled: list[DataFrame] = []
     remaining, values = histogram.rows, F.sum("copies")
     while True:
-        spread = Saved(_spread(remaining, key, values), unsettled=F.count_if(is_open))
+        spread = Saved(_spread(remaining, key, values), open_bars=F.sum(F.when(is_open, F.col("bars"))))
         settled.append(spread.rows.filter(~is_open).withColumn("rounds", F.lit(len(settled))))
-        if not spread.figures["unsettled"]:
+        if not spread.figures["open_bars"]:
             break
-        remaining = skew_safe_join(histogram.rows, spread.rows.filter(is_open), [key], "inner", stays)
-        values = F.max("values")
+        left = skew_safe_join(histogram.rows.drop("values"), spread.rows.filter(is_open), [key], "inner", stays)
+        remaining, values = left.select(key, "ticks", "copies", "values"), F.max("values")
+        if spread.figures["open_bars"] * _SHRINK_FACTOR < histogram.figures["rows"]:
+            outgrown, histogram = histogram, Saved(remaining)
+            outgrown.release()
+            remaining = histogram.rows
     histogram.release()
+
     mean = (F.col("pivot") + F.col("offset")) / exact.TICKS_PER_UNIT
     stddev = F.col("stddev") / exact.TICKS_PER_UNIT
     return gather(settled).select(key, "values", "kept", "rounds", mean.alias("mean"), stddev.alias("stddev"))
@@ -51,6 +60,7 @@ def _spread(histogram: DataFrame, key: str, values: Column) -> DataFrame:
     sums = histogram.groupBy(key).agg(
         values.alias("values"),
         F.sum("copies").alias("kept"),
+        F.count("*").alias("bars"),
         F.min("ticks").alias("lowest"),
         F.max("ticks").alias("highest"),
         F.sum(weighted).alias("total"),

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.columns import all_present, named, series_keys
 from wattledger.functions.dates import clock, midnight, month_start
+from wattledger.functions.exact import whole_quotient
 from wattledger.operators.running import running_totals
 from wattledger.operators.salting import SALT, HotKeys
 
@@ -30,18 +31,21 @@ def split_at_months(intervals: DataFrame, start: str, end: str) -> DataFrame:
 
 
 def covered_time(intervals: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
-    """Per key, the `covered_micros` during which at least one half-open interval is open.
+    """Per key, the number of half-open `intervals`, their `summed_micros`, and the `covered_micros` of their union.
 
-    That is the sum of the times at which the last open interval closes, less the sum of the times
-    at which a first one opens.
+    Each length is a sum of closing times less a sum of opening times. For the union, only the
+    times count at which the last open interval closes or a first one opens. Every interval has an end.
     """
     edges = _edges(intervals, keys, start, end, {"_change": F.lit(1)})
-    changes = edges.groupBy(*keys, "_at").agg(F.sum("_change").alias("_change"))
+    changes = edges.groupBy(*keys, "_at").agg(F.sum("_change").alias("_change"), F.count("*").alias("_edges"))
     levels = running_totals(changes, keys, "_at", F.to_date("_at"), {"_open": "_change"})
-    all_closed = (F.col("_open") == 0).cast("int")
-    none_was_open = (F.col("_open") == F.col("_change")).cast("int")
-    covered = F.sum(clock("_at").cast("decimal(20,0)") * (all_closed - none_was_open)).cast("long")
-    return levels.groupBy(*keys).agg(covered.alias("covered_micros"))
+    at, change, still_open = clock("_at").cast("decimal(20,0)"), F.col("_change"), F.col("_open")
+    lengths = {
+        "intervals": whole_quotient(F.sum("_edges"), 2),
+        "summed_micros": F.sum(at * -change),
+        "covered_micros": F.sum(at * ((still_open == 0).cast("int") - (still_open == change).cast("int"))),
+    }
+    return levels.groupBy(*keys).agg(*named(lengths))
 
 
 def join_open_intervals(
@@ -77,7 +81,7 @@ def join_open_intervals(
     scattered = hot.scatter(timed).withColumn("_is_row", F.lit(True))
     merged = scattered.unionByName(hot.replicate(steps.unionByName(openings)), allowMissingColumns=True)
     so_far = Window.partitionBy(series_keys([*day_keys, SALT])).orderBy(time)
-    swept = merged.withColumns({name: F.sum(name).over(so_far) for name in weights})
+    swept = hot.shuffle(merged).withColumns({name: F.sum(name).over(so_far) for name in weights})
     return swept.filter(F.col("_is_row") & any_open).select(*rows.columns, *weights)
 
 

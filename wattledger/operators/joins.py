@@ -32,9 +32,7 @@ class Lookup(Saved):
 
     def __init__(self, table: DataFrame, keys: Sequence[str], **measures: Column):
         super().__init__(table, bytes=or_zero(F.sum(_row_bytes(table))), **measures)
-        spark = table.sparkSession
-        may_broadcast = not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-        self.is_small = may_broadcast and self.figures["bytes"] <= BROADCAST_LIMIT_BYTES.of(spark)
+        self.is_small = self.figures["bytes"] <= BROADCAST_LIMIT_BYTES.of(table.sparkSession)
         self._keys = list(keys)
 
     def join(self, rows: DataFrame, how: str = "left", where: Column | None = None) -> DataFrame:
@@ -42,8 +40,8 @@ class Lookup(Saved):
         if self.is_small:
             return _join(rows, F.broadcast(self.rows), self._keys, how, where)
         hot = HotKeys.find(rows, self._keys)
-        table = hot.replicate(self.rows).hint("merge")
-        return skew_safe_join(hot.scatter(rows), table, [*self._keys, SALT], how, where).drop(SALT)
+        scattered, table = hot.shuffle(hot.scatter(rows)), hot.shuffle(hot.replicate(self.rows))
+        return skew_safe_join(scattered, table.hint("merge"), [*self._keys, SALT], how, where).drop(SALT)
 
 
 def lookup_join(

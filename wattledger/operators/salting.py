@@ -16,7 +16,7 @@ from wattledger.session import MIN_HOT_ROWS, SHUFFLE_PARTITIONS
 SALT = "_salt"
 
 _BUCKETS_PER_PARTITION = 16
-_SALTS_PER_PARTITION = 4
+_SALTS_PER_SHARE = 4
 
 
 @dataclass(frozen=True)
@@ -24,13 +24,15 @@ class HotKeys:
     """The keys that have more rows than one shuffle partition should take.
 
     Grouping or joining on the keys and `SALT` brings each scattered row together with exactly one
-    copy of each replicated row of its key. A key that is not hot has the single salt 0.
+    copy of each replicated row of its key. A salt is the number of a shuffle partition: an ordinary
+    key has one, and a hot key has a run of them.
 
     Attributes:
         bucket: The hash bucket of a row's key.
         salts: The number of salts of each hot bucket; empty if no key is hot.
     """
 
+    partitions: int
     bucket: Column
     salts: dict[int, int]
 
@@ -44,8 +46,9 @@ class HotKeys:
         bucket = F.pmod(F.xxhash64(*keys), F.lit(partitions * _BUCKETS_PER_PARTITION)).cast("int")
         counts = dict(rows.groupBy(bucket).count().collect())
         fair_share = max(sum(counts.values()) / partitions, MIN_HOT_ROWS.of(rows.sparkSession))
-        hot = {number: count for number, count in counts.items() if count > fair_share}
-        return cls(bucket, {number: math.ceil(_SALTS_PER_PARTITION * hot[number] / fair_share) for number in hot})
+        shares = {number: count / fair_share for number, count in counts.items() if count > fair_share}
+        salts = {number: min(math.ceil(share * _SALTS_PER_SHARE), partitions) for number, share in shares.items()}
+        return cls(partitions, bucket, salts)
 
     @property
     def is_hot(self) -> Column:
@@ -58,11 +61,21 @@ class HotKeys:
         The salt follows the row's input partition and not chance or position, so a task that is run
         again after losing its executor sends every row to the same place.
         """
-        return rows.withColumn(SALT, F.spark_partition_id() % self._count() if self.salts else F.lit(0))
+        return rows.withColumn(SALT, self._salt(F.spark_partition_id() % self._count()) if self.salts else F.lit(0))
 
     def replicate(self, rows: DataFrame) -> DataFrame:
         """Repeat each row once for every salt of its key."""
-        return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._count() - 1)) if self.salts else F.lit(0))
+        if not self.salts:
+            return rows.withColumn(SALT, F.lit(0))
+        copies = rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), self._count() - 1)))
+        return copies.withColumn(SALT, self._salt(F.col(SALT)))
+
+    def shuffle(self, salted: DataFrame) -> DataFrame:
+        """Send salted rows to their partitions. Left to itself, Spark would merge those that look small."""
+        return salted.repartitionById(self.partitions, SALT) if self.salts else salted
+
+    def _salt(self, offset: Column) -> Column:
+        return (self.bucket + offset) % self.partitions
 
     def _count(self) -> Column:
         by_bucket = F.map_from_arrays(F.lit(list(self.salts)), F.lit(list(self.salts.values())))

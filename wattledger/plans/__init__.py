@@ -1,5 +1,6 @@
 """The lakehouse: what its 17 tables hold and the jobs that load them.
 
 `cleansing`, `star` and `checks` are pure DataFrame functions. `bronze`, `silver` and `gold` store
-their results, `nightly` runs those in order, and `late_data` brings in what a watermark misses.
+their results, `nightly` runs those in order, and `stock` counts what they stored. `late_data` brings
+in what a watermark misses, and `rebuild` derives the tables from a feed archive.
 """

@@ -1,14 +1,16 @@
 """Bronze: the feeds as they came, tagged with their lineage."""
 
 from collections import Counter
+from functools import partial
 from hashlib import sha256
 
 from pyspark.sql import Column
 
 from wattledger.plans.lakehouse import Lakehouse, Run, report, tag_lineage
+from wattledger.plans.stock import take_stock
 from wattledger.session import run_together
 from wattledger.sources.exports import export_path, read_export
-from wattledger.sources.feeds import READINGS, Feed
+from wattledger.sources.feeds import FEEDS, READINGS, Feed
 from wattledger.sources.logger_files import Uploads
 from wattledger.sources.tables import BatchId, SchemaMismatch, StoredTable, above
 from wattledger.sources.writing import Figures
@@ -35,6 +37,16 @@ def load_feed(lake: Lakehouse, feed: Feed, source_folder: str, run: Run) -> Figu
     return report(feed.name, table.replace(rows, run.id))
 
 
+def ingest(lake: Lakehouse, source_folder: str, run: Run) -> list[Figures]:
+    """Load all six exports side by side. Returns each table's stock, `source_system` and `rows_written`."""
+    loads = run_together(lake.spark, [partial(load_feed, lake, feed, source_folder, run) for feed in FEEDS])
+    stocks = take_stock(lake, [feed.name for feed in FEEDS])
+    return [
+        stock | {"source_system": feed.source_system, "rows_written": load["rows"]}
+        for feed, load, stock in zip(FEEDS, loads, stocks)
+    ]
+
+
 def load_logger_files(uploads: Uploads, readings: StoredTable, rejects: StoredTable) -> Figures:
     """Append the readings in uploaded logger files to one table and their broken lines to another."""
     jobs = [lambda: readings.append(uploads.readings()), lambda: rejects.append(uploads.malformed_lines())]

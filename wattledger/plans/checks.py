@@ -1,25 +1,17 @@
 """Checks on the lakehouse's tables, and the three gates that can keep a table from being published."""
 
 import logging
-from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date
-from functools import partial
 
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions import exact, measures
 from wattledger.functions.columns import named
-from wattledger.functions.dates import midnight
 from wattledger.operators.history import IS_CURRENT, audit_history
 from wattledger.operators.quarantine import gather
 from wattledger.plans.cleansing import CONTRACT_VERSIONING, PLANT_VERSIONING
-from wattledger.plans.lakehouse import Lakehouse
-from wattledger.session import run_together
-from wattledger.sources.writing import Figures
 
 log = logging.getLogger(__name__)
 
@@ -55,10 +47,23 @@ CONTRACT_GATE = Gate("plants_have_contract", "contract_id IS NULL")
 PLANT_KEY_GATE = Gate("facts_have_plant_key", "plant_key IS NULL")
 
 
-def evaluate_gates(tables: Mapping[Gate, DataFrame]) -> DataFrame:
-    """One row per gate with the rows checked, the violations and whether it passed."""
+def evaluate_gates(plant_history: DataFrame, plants: DataFrame, readings: DataFrame) -> DataFrame:
+    """One row per gate with the rows checked, the violations and whether it passed.
+
+    The facts need not exist yet: each reading becomes one, so their gate is decided per plant id.
+    """
+    per_plant = readings.groupBy("plant_id").agg(F.count("*").alias("rows"))
+    tables = {
+        CAPACITY_GATE: plant_history.withColumn("rows", F.lit(1)),
+        CONTRACT_GATE: plants.withColumn("rows", F.lit(1)),
+        PLANT_KEY_GATE: per_plant.join(plants, "plant_id", "left"),
+    }
     results = gather(
-        rows.agg(*named({"gate": F.lit(gate.name), "rows_checked": F.count("*"), "violations": gate.violations()}))
+        rows.agg(
+            F.lit(gate.name).alias("gate"),
+            exact.or_zero(F.sum("rows")).alias("rows_checked"),
+            exact.or_zero(F.sum(F.when(F.expr(gate.violation), F.col("rows")))).alias("violations"),
+        )
         for gate, rows in tables.items()
     )
     return results.withColumn("passed", F.col("violations") == 0)
@@ -142,31 +147,3 @@ def generation_controls() -> dict[str, Column]:
         "first_reading_date": F.min("reading_date"),
         "last_reading_date": F.max("reading_date"),
     }
-
-
-def take_stock(lake: Lakehouse, totals: Mapping[str, str | None]) -> list[Figures]:
-    """Count what is stored in some tables, by reading them.
-
-    Args:
-        totals: The tables by name, each with a column to add up or None.
-
-    Returns:
-        For each table: `table_name`, `total_rows`, `watermark`, `total` and `error`. A table that
-        cannot be read has only the first and the last, and does not keep the others from being counted.
-    """
-    return run_together(lake.spark, [partial(_stock_of, lake, name, total) for name, total in totals.items()])
-
-
-def _stock_of(lake: Lakehouse, name: str, total: str | None) -> Figures:
-    table = lake.table(name)
-    stock = {"table_name": name} | dict.fromkeys(("total_rows", "watermark", "total", "error"))
-    figures = {"total_rows": F.count("*")}
-    if table.time_column:
-        figures["watermark"] = midnight(F.max(table.time_column))
-    if total:
-        figures["total"] = exact.total(total)
-    try:
-        return stock | table.read().agg(*named(figures)).first().asDict()
-    except (OSError, ValueError, PySparkException, Py4JJavaError) as error:
-        log.error("%s cannot be read: %s", name, error)
-        return stock | {"error": str(error)}

@@ -50,15 +50,10 @@ def load_fact_monthly_performance(lake: Lakehouse, source: Tables, run: Run) ->
     return _publish(lake, "fact_monthly_performance", star.fact_monthly_performance(*inputs), run)
 
 
-@scratch_scope()
 def preview_gates(source: Tables, plants: DataFrame) -> list[Figures]:
-    """What each of the three gates would find with this plant dimension. Of the readings only `plant_id` is read."""
-    tables = {
-        checks.CAPACITY_GATE: source.read("plant_master"),
-        checks.CONTRACT_GATE: plants,
-        checks.PLANT_KEY_GATE: star.fact_generation(source.read("plant_readings"), plants),
-    }
-    return [gate.asDict() for gate in checks.evaluate_gates(tables).collect()]
+    """What each of the three gates would find with this plant dimension."""
+    gates = checks.evaluate_gates(source.read("plant_master"), plants, source.read("plant_readings"))
+    return [gate.asDict() for gate in gates.collect()]
 
 
 @scratch_scope()

@@ -29,7 +29,7 @@ def fleet_kpi_rollup(spark: SparkSession, folder: str) -> DataFrame:
 
 def quarterly_availability(spark: SparkSession, folder: str, threshold_pct: float = 95.0) -> DataFrame:
     """Each plant's quarterly availability and delivery, flagged where availability is too low."""
-    return generation.quarterly_availability(*read(spark, folder, "fact_generation"), threshold_pct)
+    return generation.quarterly_availability(*read(spark, folder, "plant_readings", "dim_plants"), threshold_pct)
 
 
 def calendar_availability(spark: SparkSession, folder: str) -> DataFrame:

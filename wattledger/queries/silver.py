@@ -8,12 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from wattledger.functions.dates import load_stamp
 from wattledger.operators.history import EFFECTIVE_END, EFFECTIVE_START, IS_CURRENT, ROW_HASH, SKEY
-from wattledger.plans import checks, cleansing, silver
+from wattledger.plans import cleansing, silver
 from wattledger.plans.lakehouse import INGESTED_AT, Lakehouse, Run, tag_lineage, without_stamps
+from wattledger.plans.stock import CONTROL_TOTALS, take_stock
 from wattledger.queries.inputs import AS_OF, CATCH_UP_DATES, storage
 from wattledger.session import figures_frame, run_together
 from wattledger.sources.archive import EXPORT_DATE, Archive, export_dates, exported_by, exported_on
 from wattledger.sources.feeds import ALARMS, CONTRACTS, DELIVERIES, INVOICES, PLANTS, READINGS, Feed
+from wattledger.sources.writing import Figures
 
 # Each history with its feed, its load, and the rule that picks its rejects.
 _HISTORIES = {
@@ -84,19 +86,22 @@ def silver_incremental_promote(
 ) -> DataFrame:
     """What the three event tables gain and hold when promoted at each cutoff and once more at the end."""
     lake = storage(spark, root)
-    loads = [
-        (silver.load_readings, _as_bronze(spark, archive_folder, READINGS)),
-        (silver.load_alarms, _as_bronze(spark, archive_folder, ALARMS)),
-        (silver.load_deliveries, _as_bronze(spark, archive_folder, DELIVERIES)),
-    ]
-    measures = {"plant_readings": "energy_mwh", "equipment_alarms": "downtime_hrs", "fuel_deliveries": "total_cost_usd"}
-    results = []
-    for run_no, (cutoff, run_date) in enumerate([*zip(cutoffs, cutoffs), (date.max, AS_OF)], start=1):
-        jobs = [partial(load, lake, exported_by(rows, cutoff), Run(run_date)) for load, rows in loads]
-        appended = run_together(spark, jobs)
-        for figures, stock in zip(appended, checks.take_stock(lake, measures)):
-            run = {"run_no": run_no, "rows_appended": figures["rows"], "measure_total": stock["total"]}
-            results.append(stock | run)
+    loads = {
+        "plant_readings": (silver.load_readings, _as_bronze(spark, archive_folder, READINGS)),
+        "equipment_alarms": (silver.load_alarms, _as_bronze(spark, archive_folder, ALARMS)),
+        "fuel_deliveries": (silver.load_deliveries, _as_bronze(spark, archive_folder, DELIVERIES)),
+    }
+
+    def promote_in_turn(name: str) -> list[Figures]:
+        (load, rows), (total, _), runs = loads[name], CONTROL_TOTALS[name], []
+        for run_no, (cutoff, run_date) in enumerate([*zip(cutoffs, cutoffs), (date.max, AS_OF)], start=1):
+            appended = load(lake, exported_by(rows, cutoff), Run(run_date))
+            (stock,) = take_stock(lake, [name])
+            runs.append(stock | {"run_no": run_no, "rows_appended": appended["rows"], "measure_total": stock[total]})
+        return runs
+
+    tables = run_together(spark, [partial(promote_in_turn, name) for name in loads])
+    results = [run for runs in tables for run in runs]
     return figures_frame(
         spark,
         results,

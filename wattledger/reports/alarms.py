@@ -1,6 +1,5 @@
 """What equipment alarms say about downtime, reliability and the state in which they were raised."""
 
-import math
 from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
@@ -14,6 +13,7 @@ from wattledger.functions.measures import is_critical
 from wattledger.operators.as_of import as_of_join
 from wattledger.operators.intervals import covered_time, join_open_intervals, split_at_months
 from wattledger.operators.joins import skew_safe_join
+from wattledger.operators.sketches import frequent_items
 
 # 2^15 registers give distinct counts a standard error of 0.6 percent.
 _SKETCH_BITS = 15
@@ -21,17 +21,14 @@ _SKETCH_BITS = 15
 
 def alarm_downtime_monthly(alarms: DataFrame) -> DataFrame:
     """Each plant's hours under resolved critical alarms per month: added up, and with overlaps counted once."""
-    keys, bounds = ["plant_id", "month"], ("alarm_timestamp", "resolved_timestamp")
+    bounds = ("alarm_timestamp", "resolved_timestamp")
     pieces = split_at_months(alarms.filter(is_critical() & F.isnotnull("plant_id")), *bounds)
-    summed = pieces.groupBy(keys).agg(
-        F.count("*").alias("alarms"), F.sum(micros_between(*bounds).cast("double")).alias("summed_micros")
-    )
-    return summed.join(covered_time(pieces, keys, *bounds), keys).select(
+    return covered_time(pieces, ["plant_id", "month"], *bounds).select(
         "plant_id",
         year_month("month").alias("period"),
-        "alarms",
-        (F.col("summed_micros") / MICROS_PER_HOUR).alias("summed_alarm_hrs"),
-        (F.col("covered_micros") / MICROS_PER_HOUR).alias("downtime_hrs"),
+        F.col("intervals").alias("alarms"),
+        (F.col("summed_micros").cast("double") / MICROS_PER_HOUR).alias("summed_alarm_hrs"),
+        (F.col("covered_micros").cast("double") / MICROS_PER_HOUR).alias("downtime_hrs"),
     )
 
 
@@ -118,17 +115,12 @@ def approx_alarming_equipment(alarms: DataFrame) -> DataFrame:
 
 
 def approx_frequent_alarms(alarms: DataFrame, share: float = 0.002) -> DataFrame:
-    """The plant and code pairs that make up at least `share` of all alarms.
-
-    A frequent-items sketch of fixed size stands in for a shuffle of all pairs. Its error is below
-    a quarter of `share`, so no frequent pair is missed and none below half of `share` is listed.
-    """
+    """The plant and code pairs that make up at least `share` of all alarms, found without shuffling the pairs."""
     coded = alarms.filter(all_present("plant_id", "alarm_code"))
-    pair = F.to_json(F.array("plant_id", "alarm_code"))
-    listed, tracked = math.ceil(2 / share), math.ceil(20 / share)
-    sketch = F.call_function("approx_top_k", pair, F.lit(listed), F.lit(tracked))
-    top = coded.agg(sketch.alias("top"), F.count("*").alias("total_alarms")).select(F.inline("top"), "total_alarms")
-    item = F.from_json("item", "array<string>")
-    return top.filter(F.col("count") >= F.col("total_alarms") * share * 0.75).select(
-        item[0].alias("plant_id"), item[1].alias("alarm_code"), F.col("count").alias("approx_alarms"), "total_alarms"
+    pair = F.from_json("item", "array<string>")
+    return frequent_items(coded, F.to_json(F.array("plant_id", "alarm_code")), share).select(
+        pair[0].alias("plant_id"),
+        pair[1].alias("alarm_code"),
+        F.col("count").alias("approx_alarms"),
+        F.col("total").alias("total_alarms"),
     )

@@ -6,9 +6,11 @@ from pyspark.sql import functions as F
 from wattledger.functions import exact
 from wattledger.functions.columns import all_present, named
 from wattledger.functions.dates import ALL_TIME
+from wattledger.functions.measures import interval_energy
 from wattledger.operators.joins import skew_safe_join
 from wattledger.plans.checks import generation_controls
 from wattledger.plans.star import availability_factor, per_plant_month
+from wattledger.rules import STANDARD_RULES, Rules
 
 
 def placed(readings: DataFrame) -> DataFrame:
@@ -38,18 +40,25 @@ def plant_summary(monthly_facts: DataFrame) -> DataFrame:
     return monthly_facts.groupBy("plant_id").agg(*named(figures)).orderBy("plant_id")
 
 
-def quarterly_availability(facts: DataFrame, threshold_pct: float) -> DataFrame:
-    """Availability and delivery against contract per plant and quarter, flagged below a threshold."""
-    energy, contracted = exact.total("energy_mwh"), exact.total("contracted_mwh")
-    kpis = {
-        "availability_factor_pct": availability_factor(),
-        "total_energy_mwh": energy,
-        "total_contracted_mwh": contracted,
-        "contracted_delivery_pct": exact.percent(energy, contracted, 2),
-    }
-    quarter = F.quarter("reading_date").alias("reading_quarter")
-    quarters = placed(facts).groupBy("plant_id", "reading_year", quarter).agg(*named(kpis))
-    return quarters.withColumn("below_threshold", F.col("availability_factor_pct") < threshold_pct)
+def quarterly_availability(
+    readings: DataFrame, plants: DataFrame, threshold_pct: float, rules: Rules = STANDARD_RULES
+) -> DataFrame:
+    """Availability and delivery against contract per plant and quarter, flagged below a threshold.
+
+    All of a plant's readings have the same contracted energy, so the dimension is joined per quarter.
+    """
+    ran = {"availability_factor_pct": availability_factor(), "total_energy_mwh": exact.total("energy_mwh")}
+    grain = ["plant_id", "reading_year", "reading_quarter"]
+    dated = placed(readings).withColumn("reading_quarter", F.quarter("reading_date"))
+    quarters = dated.groupBy(grain).agg(F.count("*").alias("readings"), *named(ran))
+    contracted = exact.snap(interval_energy("contracted_capacity_mw", rules) * F.col("readings"))
+    return quarters.join(plants, "plant_id", "left").select(
+        *grain,
+        *ran,
+        contracted.alias("total_contracted_mwh"),
+        exact.percent("total_energy_mwh", contracted, 2).alias("contracted_delivery_pct"),
+        (F.col("availability_factor_pct") < threshold_pct).alias("below_threshold"),
+    )
 
 
 def power_quality_monthly(readings: DataFrame, frequency_band: tuple[float, float] = (49.8, 50.2)) -> DataFrame:

@@ -10,6 +10,7 @@ from wattledger.functions.columns import all_present, named
 from wattledger.operators.clipping import sigma_clip
 from wattledger.operators.joins import skew_safe_join
 from wattledger.operators.running import trailing_totals
+from wattledger.operators.sketches import quantiles
 from wattledger.reports.generation import placed
 from wattledger.sources.scratch import Saved
 
@@ -67,15 +68,12 @@ def heat_rate_excursions(
     )
 
 
-def approx_heat_rate_quantiles(readings: DataFrame, accuracy: int = 400) -> DataFrame:
-    """The 5th, 50th and 95th percentile per plant and for the fleet, to within 1/`accuracy` in rank."""
-    quantiles = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
-    estimates = F.percentile_approx(HEAT_RATE, list(quantiles.values()), accuracy)
-    spread = {"readings": F.count("*")} | {name: estimates[position] for position, name in enumerate(quantiles)}
-    # A rollup would sort every value twice. The fleet's one sketch per task needs no sorting at all.
-    plants = _rated(readings).groupBy(F.lit("plant").alias("grain"), "plant_id").agg(*named(spread))
-    fleet = _rated(readings).agg(F.lit("fleet").alias("grain"), *named(spread)).filter("readings > 0")
-    return plants.unionByName(fleet, allowMissingColumns=True)
+def approx_heat_rate_quantiles(readings: DataFrame) -> DataFrame:
+    """The 5th, 50th and 95th percentile per plant and for the fleet, from one pass over the readings."""
+    ranks = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
+    grain = F.when(F.isnull("plant_id"), "fleet").otherwise("plant")
+    spread = quantiles(_rated(readings), "plant_id", HEAT_RATE, ranks)
+    return spread.select(grain.alias("grain"), "plant_id", F.col("count").alias("readings"), *ranks)
 
 
 def heat_rate_clipped_baseline(readings: DataFrame, sigmas: float = 3.0) -> DataFrame:

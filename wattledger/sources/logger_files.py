@@ -31,7 +31,7 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     An upload that is too large for one piece may be a subfolder `file_name=<name>` of parts that
     each begin with the header.
     """
-    text = spark.read.option("recursiveFileLookup", "true").text(folder)
+    text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
     parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
     # Spark reports paths as URLs, and a partition folder's name is already escaped once on disk.
     upload = _percent_decoded(_percent_decoded(F.substring_index(parent, "=", -1)))
@@ -39,7 +39,8 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     file_name = F.when(parent.startswith("file_name="), upload).otherwise(own_name)
     later_split = (F.col("_metadata.file_block_start") > 0).cast("long")
     line_no = F.shiftleft(later_split, 62) + F.monotonically_increasing_id()
-    return text.select(*named({"file_name": file_name, "line_no": line_no, "line_text": F.col("value")}))
+    line_text = F.rtrim("value", F.lit("\r"))
+    return text.select(*named({"file_name": file_name, "line_no": line_no, "line_text": line_text}))
 
 
 @dataclass(frozen=True)
