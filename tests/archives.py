@@ -224,6 +224,7 @@ def _awkward_logger_lines(chance: random.Random, nights: Sequence[date]) -> list
         "a b+c%20é=.csv": [*reversed(READINGS.columns), "ambient_temp_c", "operator_note"],
         "_twice.csv": ["mw_output", *READINGS.columns[:5], "Status", "a.b", "", "run_no", "a.b"],
         "007": ["status"],
+        "empty first line.csv": [""],
         "only header.csv": ["reading_id", "x"],
     }
     rows = []

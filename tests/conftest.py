@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from tests.archives import awkward_feeds, write_archive
 from wattledger.plans.lakehouse import Lakehouse
-from wattledger.session import BROADCAST_LIMIT_BYTES, MIN_HOT_ROWS, build_session
+from wattledger.session import BROADCAST_LIMIT_BYTES, LARGE_CSV_BYTES, MIN_HOT_ROWS, build_session
 
 
 @pytest.fixture(scope="session")
@@ -34,6 +34,7 @@ def spark_at_scale(spark: SparkSession) -> SparkSession:
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set(BROADCAST_LIMIT_BYTES.name, "-1")
+    session.conf.set(LARGE_CSV_BYTES.name, "0")
     session.conf.set(MIN_HOT_ROWS.name, "1")
     return session
 

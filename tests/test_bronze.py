@@ -7,6 +7,7 @@ from tests.archives import at, day, frame, tuples, write_csv
 from wattledger.plans import bronze
 from wattledger.plans.lakehouse import Run
 from wattledger.plans.stock import take_stock
+from wattledger.session import LARGE_CSV_BYTES
 from wattledger.sources.exports import read_export
 from wattledger.sources.feeds import ALARMS, INVOICES, PLANTS, READINGS
 from wattledger.sources.logger_files import Uploads, read_lines
@@ -74,6 +75,17 @@ def test_inference_types_new_columns_but_never_declared_ones(spark, tmp_path):
     assert dict(export.dtypes) == INVOICES.types | {"reminders": "int"}
 
 
+@pytest.mark.parametrize(("status", "is_split"), [('said "low", then', True), ("two\nlines", False)])
+def test_a_large_export_is_split_unless_a_field_spans_lines(spark, tmp_path, status, is_split):
+    session = spark.newSession()
+    for setting in (LARGE_CSV_BYTES.name, "spark.sql.files.maxPartitionBytes"):
+        session.conf.set(setting, "1000")
+    write_csv(tmp_path / "export.csv", READINGS.columns, [{"mw_output": n, "status": status} for n in range(300)])
+    export = read_export(session, str(tmp_path / "export.csv"), READINGS)
+    assert tuples(export, "mw_output", "status") == [(n, status) for n in range(300)]
+    assert (export.rdd.getNumPartitions() > 1) == is_split
+
+
 def test_dates_that_arrive_as_text_are_converted(spark):
     raw = frame(spark, PLANTS.ddl.replace(" date", " string"), [{"commissioning_date": x} for x in ("2020-02-29", "?")])
     assert tuples(PLANTS.conform(raw), "commissioning_date") == [(None,), (day("2020-02-29"),)]

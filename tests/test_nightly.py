@@ -29,7 +29,7 @@ def first_exports():
     return {
         PLANTS: rows("plant_id installed_capacity_mw available_capacity_mw", ("P1", 50, 60), (None, 1, 1)),
         CONTRACTS: contracts(tariff=100),
-        READINGS: readings(("R1", "2024-01-10 00:00:00", 40, "FULL_LOAD"), ("R2", "2024-01-10 03:00:00", -1, "offline")),
+        READINGS: readings(("R1", "2024-01-10 00:00:00", 40, None), ("R2", "2024-01-10 03:00:00", -1, "offline")),
         ALARMS: rows("alarm_timestamp resolved_timestamp", ("2024-01-10 02:00:00", "2024-01-10 01:00:00")),
         INVOICES: rows(
             "billing_period total_invoice_usd invoice_date payment_status",

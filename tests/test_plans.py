@@ -17,7 +17,9 @@ def reading_scans(plan):
     return [step for step in plan.split("\n\n") if f"{READINGS.name}.parquet" in step]
 
 
-@pytest.mark.parametrize("name", ["plant_readings", "equipment_alarms", "invoices", "fuel_deliveries", "fact_generation"])
+@pytest.mark.parametrize(
+    "name", ["plant_readings", "equipment_alarms", "invoices", "fuel_deliveries", "fact_generation"]
+)
 def test_row_level_tables_need_no_shuffle(spark, small_archive, name):
     assert "hashpartitioning" not in plan_of(*read(spark, small_archive, name))
 

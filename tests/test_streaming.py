@@ -117,4 +117,5 @@ def test_a_trip_is_confirmed_whichever_side_comes_first(run):
         {ALARMS: [late, late, *unconfirmed], READINGS: []},
         {ALARMS: [], READINGS: [offline("2024-03-01 00:00:00.9")]},
     ]
-    assert tuples(run(alarms.confirm_trips, deliveries), "alarm_id", "delay_seconds") == [("early", 3600), ("late", 10800)]
+    trips = run(alarms.confirm_trips, deliveries)
+    assert tuples(trips, "alarm_id", "delay_seconds") == [("early", 3600), ("late", 10800)]

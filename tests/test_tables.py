@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.archives import at, frame, tuples
-from wattledger.operators.merging import accumulate, append_unseen, insert_missing, upsert
+from wattledger.operators.merging import accumulate, append_unseen, insert_missing
 from wattledger.session import run_together
 from wattledger.sources.scratch import Saved, scratch_scope, shared_root
 from wattledger.sources.tables import SchemaMismatch, StoredTable, read_table
@@ -130,12 +130,6 @@ def test_accumulating_rewrites_only_touched_periods_and_counts_a_batch_once(spar
     assert january and january < set(table.read().inputFiles())
 
 
-def test_an_upsert_replaces_by_key_null_included(spark, table):
-    upsert(table, frame(spark, "id string, n int", [("a", 1), ("b", 1), (None, 1)]), ["id"])
-    upsert(table, frame(spark, "id string, n int", [("b", 2), ("c", 2), (None, 2)]), ["id"])
-    assert tuples(table.read()) == [(None, 2), ("a", 1), ("b", 2), ("c", 2)]
-
-
 def test_inserting_missing_rows_leaves_stored_ones_alone(any_scale, tmp_path):
     table, ddl = StoredTable(any_scale, str(tmp_path)), "id string, n int"
     table.append(frame(any_scale, ddl, [("a", 1), ("a", 1), (None, 1)]))

@@ -122,7 +122,8 @@ def test_the_version_in_force(any_scale):
         return day("2023-12-01") + timedelta(chance.randrange(130))
 
     versions = [(chance.choice("aaabc"), some_day(), some_day(), some_day(), number) for number in range(60)]
-    versions += [(*versions[0][:4], 60), ("a", None, some_day(), some_day(), 61), ("c", some_day(), None, some_day(), 62)]
+    versions += [(*versions[0][:4], 60)]
+    versions += [("a", None, some_day(), some_day(), 61), ("c", some_day(), None, some_day(), 62)]
     rows = [(chance.choice("aaabcd"), some_day()) for _ in range(400)] + [("a", day("2024-01-31"))] * 200
     rows += [(None, some_day()), ("a", None)]
 

@@ -35,11 +35,6 @@ def merge_into(table: StoredTable, changes: DataFrame, combine: Combine, batch_i
         table.replace_periods(combine(touched, saved.rows), batch_id)
 
 
-def upsert(table: StoredTable, changes: DataFrame, keys: Sequence[str], batch_id: BatchId = None) -> None:
-    """Insert the changes, one per key, each in place of a stored row with its key."""
-    merge_into(table, changes, lambda stored, new: _absent_from(new, stored, keys).unionByName(new), batch_id)
-
-
 def accumulate(
     table: StoredTable, subtotals: DataFrame, keys: Sequence[str], totals: dict[str, Column], batch_id: BatchId
 ) -> None:
@@ -49,11 +44,11 @@ def accumulate(
 
 @scratch_scope()
 def insert_missing(table: StoredTable, rows: DataFrame, keys: Sequence[str]) -> Figures:
-    """Append the rows, one per key, whose key the table lacks. Of the table only the key columns are read."""
+    """Append the rows, one per non-null key, whose key the table lacks. Only the table's keys are read."""
     offered = Saved(rows).rows
     fingerprints = Lookup(offered.select(_fingerprint(keys)), ["_fingerprint"])
     stored = _narrowed(table.read().select(*keys), fingerprints).distinct()
-    return table.append(_absent_from(stored, offered, keys))
+    return table.append(offered.join(stored, list(keys), "left_anti"))
 
 
 @scratch_scope()
@@ -87,11 +82,5 @@ def _narrowed(stored: DataFrame, fingerprints: Lookup) -> DataFrame:
     return fingerprints.join(stored.select("*", _fingerprint(stored.columns)), "left_semi").drop("_fingerprint")
 
 
-def _absent_from(known: DataFrame, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key `known` does not have. A null equals a null."""
-    same_key = [F.col(f"rows.{key}").eqNullSafe(F.col(f"known.{key}")) for key in keys]
-    return rows.alias("rows").join(known.alias("known"), same_key, "left_anti")
-
-
 def _added_up(stored: DataFrame, subtotals: DataFrame, keys: Sequence[str], totals: dict[str, Column]) -> DataFrame:
     return stored.unionByName(subtotals).groupBy(*keys).agg(*named(totals))

@@ -2,7 +2,7 @@
 
 These are aggregates rather than ranking windows: each task sends on one candidate per key, so the
 rows of a hot key never meet in one place. Columns that are neither key nor order break remaining
-ties, which makes the choice the same on every run.
+ties, which makes the choice the same on every run. A further aggregate replaces a column of its name.
 """
 
 from collections.abc import Sequence
@@ -31,6 +31,5 @@ def _others(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[
 
 
 def _pick(rows: DataFrame, keys: Sequence[str], winner: Column, totals: dict[str, Column]) -> DataFrame:
-    chosen = F.col("_winner")
-    unpacked = [name if name in keys else chosen[name].alias(name) for name in rows.columns]
-    return rows.groupBy(*keys).agg(winner.alias("_winner"), *named(totals)).select(*unpacked, *totals)
+    columns = {name: F.col("_winner")[name] for name in rows.columns} | {name: F.col(name) for name in (*keys, *totals)}
+    return rows.groupBy(*keys).agg(winner.alias("_winner"), *named(totals)).select(named(columns))

@@ -12,42 +12,72 @@ from wattledger.sources.feeds import CONTRACTS, PLANTS, READINGS
 
 
 def plant_snapshot_changes(spark: SparkSession, archive_folder: str) -> DataFrame:
-    """The plants that each export added, removed or changed."""
+    """The plants that each export added, removed or changed.
+
+    The history ignores removals and edits to untracked columns, so this is where to look for them. Each
+    export is compared with the one before it, after cleaning; unchanged plants give no row.
+    """
     register = Archive(spark, archive_folder).feed(PLANTS)
     return plants.plant_snapshot_changes(clean_plants(register), export_dates(register))
 
 
 def plant_capacity_by_month(spark: SparkSession, archive_folder: str) -> DataFrame:
-    """Each plant's rated capacity in each month up to the register's last export."""
+    """Each plant's rated capacity in each month up to the register's last export.
+
+    A plant that is de-rated in the middle of a month gets means weighted by days, which is the rating
+    to hold that month's bill against.
+    """
     last_export = max(export_dates(Archive(spark, archive_folder).feed(PLANTS)), default=None)
     return plants.plant_capacity_by_month(*read(spark, archive_folder, "plant_master"), last_export)
 
 
 def output_over_capacity(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw readings above the installed capacity that their plant had at the time."""
+    """Raw readings above the installed capacity that their plant had at the time.
+
+    They point to a faulty meter or to a register that is out of date. Readings of unknown plants cannot
+    be judged and are not listed.
+    """
     return plants.output_over_capacity(*read(spark, folder, READINGS.name, "plant_master"))
 
 
 def contract_renegotiations(spark: SparkSession, folder: str) -> DataFrame:
-    """Each change of a contract's tariff or capacity, with its effect on annual revenue."""
+    """Each change of a contract's tariff or capacity, with its effect on annual revenue.
+
+    A version is compared with the one that held just before it. New versions that changed only other
+    terms, such as the end date, give no row.
+    """
     return contracts.contract_renegotiations(*read(spark, folder, "contracts"))
 
 
 def contract_audit_listing(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """The first page of contract versions in id order."""
+    """The first page of contract versions in id order.
+
+    It shows an auditor 20 numbered rows, each contract's closed versions before its current one.
+    """
     return contracts.contract_audit_listing(open_tables(spark, folder, as_of).read("dim_contracts"))
 
 
 def contract_over_capacity(spark: SparkSession, folder: str) -> DataFrame:
-    """Current contracts for more power than their plant has installed."""
+    """Current contracts for more power than their plant has installed.
+
+    Each contract is judged alone, whatever its business dates and whatever else the plant has sold.
+    """
     return contracts.contract_over_capacity(*read(spark, folder, "contracts", "plant_master"))
 
 
 def contract_expiry_schedule(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """The capacity and annual revenue that come up for renewal with each client in each quarter."""
+    """The capacity and annual revenue that come up for renewal with each client in each quarter.
+
+    Only current contracts that have not ended by `as_of` count. The remaining revenue is what the
+    client still brings in a year if nothing up to that quarter is renewed.
+    """
     return contracts.contract_expiry_schedule(*read(spark, folder, "contracts"), as_of)
 
 
 def client_exposure_groups(spark: SparkSession, folder: str) -> DataFrame:
-    """The groups of clients that shared plants tie together, as far as a supply dispute can reach."""
+    """The groups of clients that shared plants tie together, as far as a supply dispute can reach.
+
+    Any contract row links its client and plant, whatever its dates or tariff. A group is named after
+    its lowest client id.
+    """
     return contracts.client_exposure_groups(*read(spark, folder, CONTRACTS.name))

@@ -9,45 +9,83 @@ from wattledger.reports import billing, tariffs
 
 
 def tariff_as_of(spark: SparkSession, folder: str) -> DataFrame:
-    """The contract version and tariff that applied to every reading on its own date."""
+    """The contract version and tariff that applied to every reading on its own date.
+
+    The facts use today's tariff; a dispute needs the one of the time. Among the plant's versions whose
+    business dates cover the day, the one loaded last by then applies, or else the one loaded first. A
+    reading without one keeps nulls.
+    """
     return tariffs.tariff_as_of(*read(spark, folder, "plant_readings", "contracts"))
 
 
 def invoice_tariff_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each invoice charged the tariff that applied in its period."""
+    """Whether each invoice charged the tariff that applied in its period.
+
+    The expected charge is the invoiced energy at the tariff of the invoice's contract on the first day
+    of the period. A gap of more than a cent is a mismatch.
+    """
     return tariffs.invoice_tariff_audit(*read(spark, folder, "invoices", "contracts"))
 
 
 def invoice_explanation(spark: SparkSession, folder: str) -> DataFrame:
-    """Why each plant's month cost what it did."""
+    """Why each plant's month cost what it did.
+
+    The bill is split into capacity charge, energy at the right tariff, tariff error and an unexplained
+    rest, which is 0 for a sound bill. Metered energy and offline readings stand beside it. Invoices
+    that cannot be audited are left out.
+    """
     return tariffs.invoice_explanation(*read(spark, folder, "invoices", "contracts", "plant_readings"))
 
 
 def revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
-    """How far revenue at today's tariff is from revenue at the tariff of the time."""
+    """How far revenue at today's tariff is from revenue at the tariff of the time.
+
+    There is one row per plant and month. Readings that no contract covered are counted apart, with
+    their energy.
+    """
     return tariffs.revenue_restatement(*read(spark, folder, "fact_generation", "contracts"))
 
 
 def billed_vs_collected(spark: SparkSession, folder: str) -> DataFrame:
-    """Revenue billed and collected per client and month, with year-to-date totals."""
+    """Revenue billed and collected per client and month, with year-to-date totals.
+
+    An invoice counts as collected in its own billing period once it is paid, whenever that was.
+    Invoices with a malformed period are left out, and the running totals restart each January.
+    """
     return billing.billed_vs_collected(*read(spark, folder, "invoices"))
 
 
 def receivables_ageing(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Each client's outstanding invoices by age, and its usual days to payment."""
+    """Each client's outstanding invoices by age, and its usual days to payment.
+
+    The amounts fall into 30-day bands by invoice date, so that collections can start with the oldest.
+    Credit notes count with their sign.
+    """
     return billing.receivables_ageing(*read(spark, folder, "invoices"), as_of)
 
 
 def billing_period_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """Months in which a contract was billed more than once or not at all."""
+    """Months in which a contract was billed more than once or not at all.
+
+    Billing that steps by 30 days drifts across month ends and causes both. Only the months from a
+    contract's first to its last bill are examined.
+    """
     return billing.billing_period_gaps(*read(spark, folder, "invoices"))
 
 
 def revenue_per_mwh(spark: SparkSession, folder: str) -> DataFrame:
-    """Invoiced revenue and margin per metered MWh, by plant and month."""
+    """Invoiced revenue and margin per metered MWh, by plant and month.
+
+    The margin is the invoiced total less the cost of the gas delivered in that month. A month without
+    an invoice, fuel cost or energy has null where that is needed.
+    """
     return billing.revenue_per_mwh(*read(spark, folder, "plant_readings", "invoices", "fuel_deliveries"))
 
 
 def energy_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
-    """Invoiced against metered energy per plant and month."""
+    """Invoiced against metered energy per plant and month.
+
+    Months that only one side has are kept and marked in `coverage`, since unbilled energy and bills
+    without telemetry are the findings that matter most.
+    """
     return billing.energy_reconciliation(*read(spark, folder, "plant_readings", "invoices"))

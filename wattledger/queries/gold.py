@@ -13,14 +13,22 @@ from wattledger.session import figures_frame
 def gold_dim_plants(
     spark: SparkSession, folder: str, root: str | None = None, enforce_gates: bool = False
 ) -> DataFrame:
-    """The plant dimension: each plant's current specification and contract."""
+    """The plant dimension: each plant's current specification and contract.
+
+    Of several current contracts the one that starts last is taken, so a plant has one row and never
+    multiplies a fact. A plant without a contract stays, and fails the gate.
+    """
     lake = storage(spark, root)
     gold.load_dim_plants(lake, open_tables(spark, folder), Run(AS_OF, enforce_gates=enforce_gates))
     return without_stamps(lake.read("dim_plants"))
 
 
 def gold_dim_contracts(spark: SparkSession, folder: str, root: str | None = None, as_of: date = AS_OF) -> DataFrame:
-    """The audit dimension: every contract version with its plant, status and remaining months."""
+    """The audit dimension: every contract version with its plant, status and remaining months.
+
+    A current version is active even after its end date, and then has negative months remaining. Old
+    versions show the plant as it is today.
+    """
     lake = storage(spark, root)
     gold.load_dim_contracts(lake, open_tables(spark, folder), Run(as_of))
     return without_stamps(lake.read("dim_contracts"))
@@ -29,21 +37,33 @@ def gold_dim_contracts(spark: SparkSession, folder: str, root: str | None = None
 def gold_fact_generation(
     spark: SparkSession, folder: str, root: str | None = None, enforce_gates: bool = False
 ) -> DataFrame:
-    """The reading facts: every reading with its plant key, capacity energy and estimated revenue."""
+    """The reading facts: every reading with its plant key, capacity energy and estimated revenue.
+
+    All readings are valued at the plant's present capacity and tariff. Those of unknown plants stay,
+    with nulls, and fail the gate.
+    """
     lake = storage(spark, root)
     gold.load_fact_generation(lake, open_tables(spark, folder), Run(AS_OF, enforce_gates=enforce_gates))
     return without_stamps(lake.read("fact_generation"))
 
 
 def gold_fact_monthly_performance(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """The monthly facts: each plant's availability, capacity factor, delivery, fuel cost and billing."""
+    """The monthly facts: each plant's availability, capacity factor, delivery, fuel cost and billing.
+
+    There is one row for each plant and month with readings. Several invoices for a month are added up,
+    and the least settled one gives the payment status.
+    """
     lake = storage(spark, root)
     gold.load_fact_monthly_performance(lake, open_tables(spark, folder), Run(AS_OF))
     return without_stamps(lake.read("fact_monthly_performance"))
 
 
 def gold_publish_gates(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """The three gates' results. The plant dimension and reading facts are published only if all pass."""
+    """The three gates' results. The plant dimension and reading facts are published only if all pass.
+
+    All gates are evaluated before anything is replaced, so after a failure the dashboards keep showing
+    the last sound tables.
+    """
     gates = gold.publish_if_gates_pass(storage(spark, root), open_tables(spark, folder), Run(AS_OF))
     ddl = "gate string, rows_checked bigint, violations bigint, passed boolean, published boolean"
     return figures_frame(spark, gates, ddl)

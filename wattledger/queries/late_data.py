@@ -18,7 +18,11 @@ from wattledger.sources.tables import StoredTable
 
 
 def invoice_updates_upsert(spark: SparkSession, archive_folder: str, root: str | None = None) -> DataFrame:
-    """One row per invoice, after merging each later export of payments, corrections and new invoices."""
+    """One row per invoice, after merging each later export of payments, corrections and new invoices.
+
+    A watermark on the invoice date never sees that an old invoice was paid. Here the row with the
+    greatest change number wins, in whatever order changes arrive. Rows without an id go to quarantine.
+    """
     archive, lake = Archive(spark, archive_folder), storage(spark, root)
     invoices, updates = archive.feed(INVOICES), archive.invoice_updates()
     ledger = StoredTable(spark, f"{lake.root}/silver/invoice_ledger")
@@ -35,7 +39,11 @@ def invoice_updates_upsert(spark: SparkSession, archive_folder: str, root: str |
 
 
 def readings_backfill_merge(spark: SparkSession, archive_folder: str, root: str | None = None) -> DataFrame:
-    """The live readings together with those that only the logger files have."""
+    """The live readings together with those that only the logger files have.
+
+    Site loggers hold stretches that the live feed missed. A logged reading is added, however old, if it
+    has an id, a plant and a time and its id is not stored. Stored rows never change.
+    """
     archive = Archive(spark, archive_folder)
     table = StoredTable(spark, f"{storage(spark, root).root}/silver/backfilled_readings")
     if not table.exists():

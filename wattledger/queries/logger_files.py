@@ -25,12 +25,20 @@ _WIDENED_VIEW = {
 
 
 def csv_file_audit(spark: SparkSession, archive_folder: str) -> DataFrame:
-    """An account of every line of every file, so that a broken upload is seen."""
+    """An account of every line of every file, so that a broken upload is seen.
+
+    Lines after the header are empty, repeats of it, malformed or accepted. Accepted lines with a value
+    that does not parse are counted too, and missing and extra columns are named.
+    """
     return audit_files(Archive(spark, archive_folder).uploads())
 
 
 def csv_schema_inference(spark: SparkSession, archive_folder: str) -> DataFrame:
-    """Each file's column types, inferred from all its values, and where they drift between files."""
+    """Each file's column types, inferred from all its values, and where they drift between files.
+
+    One junk value makes a column text, which is why the loads use declared types. This shows which
+    files would have been typed differently.
+    """
     return infer_column_types(Archive(spark, archive_folder).uploads())
 
 

@@ -8,60 +8,108 @@ from wattledger.sources.feeds import READINGS
 
 
 def alarm_downtime_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    """Each plant's monthly hours under critical alarm, with overlaps counted once."""
+    """Each plant's monthly hours under critical alarm, with overlaps counted once.
+
+    Adding up durations overstates downtime, because alarms come in floods; both figures are given.
+    Alarms are split at month ends, and those that are still open are left out.
+    """
     return alarms.alarm_downtime_monthly(*read(spark, folder, "equipment_alarms"))
 
 
 def equipment_reliability(spark: SparkSession, folder: str) -> DataFrame:
-    """Each machine's failures, mean time between failures and mean time to repair."""
+    """Each machine's failures, mean time between failures and mean time to repair.
+
+    A failure is a time at which the machine raised a critical alarm, so re-sent alarms change neither
+    mean.
+    """
     return alarms.equipment_reliability(*read(spark, folder, "equipment_alarms"))
 
 
 def readings_under_critical_alarm(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw readings taken while critical alarms stood open at the plant."""
+    """Raw readings taken while critical alarms stood open at the plant.
+
+    They show plants that ran through an alarm. An alarm is open from when it is raised until just
+    before it is resolved, or for ever if it never is.
+    """
     return alarms.readings_under_critical_alarm(*read(spark, folder, READINGS.name, "equipment_alarms"))
 
 
 def alarm_operating_context(spark: SparkSession, folder: str) -> DataFrame:
-    """Every alarm with the plant's last raw reading before it."""
+    """Every alarm with the plant's last raw reading before it.
+
+    That is the state in which the alarm was raised. A reading that is more than six hours old says too
+    little, and gives nulls.
+    """
     return alarms.alarm_operating_context(*read(spark, folder, "equipment_alarms", READINGS.name))
 
 
 def top_alarm_codes(spark: SparkSession, folder: str) -> DataFrame:
-    """The three alarm codes that cost each plant the most downtime."""
+    """The three alarm codes that cost each plant the most downtime.
+
+    Only critical alarms count, with their positive durations. The share is of all the plant's codes,
+    and tells maintenance how much there is to gain.
+    """
     return alarms.top_alarm_codes(*read(spark, folder, "equipment_alarms"))
 
 
 def approx_alarming_equipment(spark: SparkSession, folder: str) -> DataFrame:
-    """About how many machines raised alarms, per severity and month and in all."""
+    """About how many machines raised alarms, per severity and month and in all.
+
+    Many alarms from few machines call for repairs; from many machines, for a look at the thresholds.
+    The number of alarms is exact.
+    """
     return alarms.approx_alarming_equipment(*read(spark, folder, "equipment_alarms"))
 
 
 def approx_frequent_alarms(spark: SparkSession, folder: str) -> DataFrame:
-    """The plant and code pairs that make up a noticeable share of the fleet's alarms."""
+    """The plant and code pairs that make up a noticeable share of the fleet's alarms.
+
+    These are the nuisance alarms. Every pair with 0.2 percent of all alarms is listed, and none with
+    under 0.1 percent.
+    """
     return alarms.approx_frequent_alarms(*read(spark, folder, "equipment_alarms"))
 
 
 def heat_rate_deviation(spark: SparkSession, folder: str) -> DataFrame:
-    """Plants ranked by how far their yearly mean heat rate lies from the fleet's."""
+    """Plants ranked by how far their yearly mean heat rate lies from the fleet's.
+
+    Rank 1 is the farthest in either direction: too high wastes gas, and too low suggests a bad meter.
+    Every reading weighs the same in the fleet's mean.
+    """
     return heat_rate.heat_rate_deviation(*read(spark, folder, "plant_readings"))
 
 
 def heat_rate_excursions(spark: SparkSession, folder: str) -> DataFrame:
-    """Readings whose heat rate jumps above their plant's level of the past week."""
+    """Readings whose heat rate jumps above their plant's level of the past week.
+
+    A reading is listed if it lies more than 5 percent above the mean of at least eight readings in the
+    168 hours before it. That is an early sign of fouling or a failing sensor.
+    """
     return heat_rate.heat_rate_excursions(*read(spark, folder, "plant_readings"))
 
 
 def approx_heat_rate_quantiles(spark: SparkSession, folder: str) -> DataFrame:
-    """The estimated spread of heat rates for each plant and for the fleet."""
+    """The estimated spread of heat rates for each plant and for the fleet.
+
+    The median and the 5th and 95th percentiles describe a plant better than a mean that a few spikes
+    can move.
+    """
     return heat_rate.approx_heat_rate_quantiles(*read(spark, folder, "plant_readings"))
 
 
 def heat_rate_clipped_baseline(spark: SparkSession, folder: str) -> DataFrame:
-    """Each plant's normal heat rate once all outliers are removed."""
+    """Each plant's normal heat rate once all outliers are removed.
+
+    Values more than three standard deviations from the mean are removed, again and again, until none is
+    left. The result is a sound basis for alarm limits.
+    """
     return heat_rate.heat_rate_clipped_baseline(*read(spark, folder, "plant_readings"))
 
 
 def heat_rate_curve_fit(spark: SparkSession, folder: str) -> DataFrame:
-    """Each plant's efficiency curve: heat rate against load."""
+    """Each plant's efficiency curve: heat rate against load.
+
+    Plants burn more per MWh at low load, so they compare fairly only on the fitted line, as at full
+    load. A plant needs 30 readings and two different loads.
+    """
     return heat_rate.heat_rate_curve_fit(*read(spark, folder, "plant_readings"))

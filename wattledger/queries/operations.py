@@ -8,60 +8,106 @@ from wattledger.reports import availability, fuel, generation
 
 
 def generation_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """The control totals of generation: rows, energy and date range."""
+    """The control totals of generation: rows, energy and date range.
+
+    They cover every clean reading, those of unknown plants too, so the facts must show the same
+    figures.
+    """
     return generation.generation_totals(*read(spark, folder, "plant_readings"))
 
 
 def load_profile_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Each plant's readings per load class."""
+    """Each plant's readings per load class.
+
+    The class follows the load factor alone: peak from 90 percent, mid from 70, base above 0, and else
+    offline.
+    """
     return generation.load_profile_counts(*read(spark, folder, "plant_readings"))
 
 
 def plant_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Each plant's performance over its whole history."""
+    """Each plant's performance over its whole history.
+
+    It condenses the monthly facts, so every month weighs the same and invoices for months without
+    readings do not count.
+    """
     return generation.plant_summary(*read(spark, folder, "fact_monthly_performance"))
 
 
 def fleet_kpi_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    """The dashboard's drill-down from fleet to region, client and plant."""
+    """The dashboard's drill-down from fleet to region, client and plant.
+
+    Each group appears per month and once more with the period `ALL`. Only timed readings of registered
+    plants count.
+    """
     return generation.fleet_kpi_rollup(*read(spark, folder, "fact_generation", "dim_plants"))
 
 
 def quarterly_availability(spark: SparkSession, folder: str, threshold_pct: float = 95.0) -> DataFrame:
-    """Each plant's quarterly availability and delivery, flagged where availability is too low."""
+    """Each plant's quarterly availability and delivery, flagged where availability is too low.
+
+    Contracts promise availability by the quarter, but no feed holds the promised figure, so the
+    threshold is the caller's.
+    """
     return generation.quarterly_availability(*read(spark, folder, "plant_readings", "dim_plants"), threshold_pct)
 
 
 def calendar_availability(spark: SparkSession, folder: str) -> DataFrame:
-    """Availability as a share of all the month's hours, with offline and silent hours apart."""
+    """Availability as a share of all the month's hours, with offline and silent hours apart.
+
+    The monthly facts measure availability over the readings that came, which flatters a plant that
+    stopped reporting. Here a three-hour slot is available if any unit ran in it.
+    """
     return availability.calendar_availability(*read(spark, folder, "plant_readings"))
 
 
 def outage_episodes(spark: SparkSession, folder: str) -> DataFrame:
-    """Outages with their start, end and first critical alarm."""
+    """Outages with their start, end and first critical alarm.
+
+    An outage is an unbroken run of three-hour slots in which all of a plant's readings were offline. A
+    slot without readings ends it.
+    """
     return availability.outage_episodes(*read(spark, folder, "plant_readings", "equipment_alarms"))
 
 
 def telemetry_gaps(spark: SparkSession, folder: str) -> DataFrame:
-    """Stretches in which a plant sent no readings."""
+    """Stretches in which a plant sent no readings.
+
+    The availability factor does not see them. They are measured in three-hour slots, between a plant's
+    first and last reading.
+    """
     return availability.telemetry_gaps(*read(spark, folder, "plant_readings"))
 
 
 def power_quality_monthly(spark: SparkSession, folder: str) -> DataFrame:
-    """How steady each running plant's frequency and voltage were in each month."""
+    """How steady each running plant's frequency and voltage were in each month.
+
+    Industrial clients feel a wandering frequency long before a plant trips. Readings outside 49.8 to
+    50.2 Hz are off band; impossible values were blanked in cleaning and do not count.
+    """
     return generation.power_quality_monthly(*read(spark, folder, "plant_readings"))
 
 
 def monthly_fuel(spark: SparkSession, folder: str) -> DataFrame:
-    """Each plant's delivered fuel volume and cost per month."""
+    """Each plant's delivered fuel volume and cost per month.
+
+    An impossible volume or cost is skipped on its own, so such a delivery still adds its other figure.
+    """
     return star.monthly_fuel(*read(spark, folder, "fuel_deliveries"))
 
 
 def fuel_balance(spark: SparkSession, folder: str) -> DataFrame:
-    """Gas delivered against gas burnt per plant and month, with the running imbalance."""
+    """Gas delivered against gas burnt per plant and month, with the running imbalance.
+
+    Deliveries should stay close to consumption. An imbalance that keeps growing points to a leak, a bad
+    meter or missing deliveries.
+    """
     return fuel.fuel_balance(*read(spark, folder, "plant_readings", "fuel_deliveries"))
 
 
 def fuel_supplier_prices(spark: SparkSession, folder: str) -> DataFrame:
-    """Each gas supplier's monthly price by volume, and its deliveries that were not billed at their unit cost."""
+    """Each gas supplier's monthly price by volume, and its deliveries that were not billed at their unit cost.
+
+    Fuel is the largest cost, so this is where purchasing compares suppliers and finds bills to dispute.
+    """
     return fuel.fuel_supplier_prices(*read(spark, folder, "fuel_deliveries"))

@@ -9,15 +9,27 @@ from wattledger.queries.inputs import read
 
 
 def output_forecast(spark: SparkSession, folder: str, month: date = date(2024, 6, 1)) -> DataFrame:
-    """Each active plant's expected running output in every slot of a month."""
+    """Each active plant's expected running output in every slot of a month.
+
+    It serves to plan gas and contracted delivery. Only readings before the month are used, and a plant
+    needs a week's worth of running readings in the month before.
+    """
     return forecast.output_forecast(*read(spark, folder, "plant_readings"), month)
 
 
 def outage_risk_model(spark: SparkSession, folder: str, first_day: date = date(2024, 5, 1)) -> DataFrame:
-    """For each day from `first_day` on, how likely each running plant was to go offline, and whether it did."""
+    """For each day from `first_day` on, how likely each running plant was to go offline, and whether it did.
+
+    The model learns from the days before `first_day`. A score uses only readings and alarms from before
+    its own day, so it could have been given the evening before.
+    """
     return outage_risk.outage_risk(*read(spark, folder, "plant_readings", "equipment_alarms"), first_day)
 
 
 def load_shape_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Plants in four groups by the shape of their daily load."""
+    """Plants in four groups by the shape of their daily load.
+
+    A shape is the mean load in each three-hour slot less the plant's own level, so plants that serve
+    similar demand can be benchmarked together whatever their size.
+    """
     return load_shapes.load_shape_clusters(*read(spark, folder, "plant_readings"))

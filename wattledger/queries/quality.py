@@ -14,62 +14,103 @@ from wattledger.sources.feeds import CONTRACTS, FEEDS, PLANTS, READINGS
 
 
 def check_plant_master(spark: SparkSession, folder: str, enforce_gates: bool = False) -> DataFrame:
-    """Counts of plant versions, and of available capacities above the installed one."""
+    """Counts of plant versions, and of available capacities above the installed one.
+
+    Cleaning caps available capacity, so the history should have no anomaly. `source_anomalies` tells
+    how many raw rows needed that.
+    """
     return checks.check_plant_master(*read(spark, folder, "plant_master", PLANTS.name), enforce_gates)
 
 
 def check_contract_versions(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Counts of contract versions that are active, expired or superseded."""
+    """Counts of contract versions that are active, expired or superseded.
+
+    `active_past_end` counts contracts that are still current after their end date, and so are due to be
+    renewed or closed.
+    """
     return checks.check_contract_versions(*read(spark, folder, "contracts"), as_of)
 
 
 def check_history_integrity(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether the plant and contract histories have one current version per key, unique keys and no overlaps."""
+    """Whether the plant and contract histories have one current version per key, unique keys and no overlaps.
+
+    Any of these faults would multiply or lose rows in every join to a history, so run this after a
+    manual repair.
+    """
     return checks.check_history_integrity(*read(spark, folder, "plant_master", "contracts"))
 
 
 def check_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """Total readings, anomalous heat rates and the offline share."""
+    """Total readings, anomalous heat rates and the offline share.
+
+    From 1 to 5 percent offline is usual. Outside that, suspect the feed before the fleet.
+    """
     return checks.check_readings(*read(spark, folder, "plant_readings"))
 
 
 def check_alarm_order(spark: SparkSession, folder: str) -> DataFrame:
-    """Each plant's count of alarms that were resolved before they began."""
+    """Each plant's count of alarms that were resolved before they began.
+
+    They are a sign of a bad controller clock. The check only warns; no alarm is dropped.
+    """
     return checks.check_alarm_order(*read(spark, folder, "equipment_alarms"))
 
 
 def check_feed_keys(spark: SparkSession, archive_folder: str) -> DataFrame:
-    """Null, repeated and conflicting business keys in each of the six feeds."""
+    """Null, repeated and conflicting business keys in each of the six feeds.
+
+    The sources enforce no key, and repeats inflate joins and totals. A key conflicts if its rows differ
+    in anything but their export date.
+    """
     archive = Archive(spark, archive_folder)
     return data_quality.check_feed_keys({feed: archive.feed(feed) for feed in FEEDS})
 
 
 def unmatched_plant_ids(spark: SparkSession, folder: str) -> DataFrame:
-    """Plant ids in the feeds that the register does not know, with the id that was probably meant."""
+    """Plant ids in the feeds that the register does not know, with the id that was probably meant.
+
+    Such rows get no plant key and no revenue. The suggestion is the known id that is the same but for
+    case and punctuation. In a lakehouse the register is its last snapshot.
+    """
     tables = open_tables(spark, folder)
     feeds = {feed: tables.read(feed.name) for feed in FEEDS if feed is not PLANTS}
     return data_quality.unmatched_plant_ids(feeds, tables.read(PLANTS.name))
 
 
 def watermark_loss_audit(spark: SparkSession, archive_folder: str) -> DataFrame:
-    """Night by night, the rows that loading by high watermark loses."""
+    """Night by night, the rows that loading by high watermark loses.
+
+    A row is lost unless its time is above the latest time of all earlier nights, so late rows, tied
+    rows and rows without a time are counted apart.
+    """
     archive = Archive(spark, archive_folder)
     return data_quality.watermark_loss_audit({feed: archive.feed(feed) for feed in FEEDS if feed.time_column})
 
 
 def feed_arrival_delays(spark: SparkSession, archive_folder: str) -> DataFrame:
-    """How many days rows take to arrive, to tell how long a month must stay open."""
+    """How many days rows take to arrive, to tell how long a month must stay open.
+
+    `arrived_pct` is the share of a feed's timed rows that had come within each number of days.
+    """
     archive = Archive(spark, archive_folder)
     return data_quality.feed_arrival_delays({feed: archive.feed(feed) for feed in FEEDS if feed.time_column})
 
 
 def readings_deduplicate(spark: SparkSession, archive_folder: str) -> DataFrame:
-    """One raw reading per id, with its number of copies and whether they disagree."""
+    """One raw reading per id, with its number of copies and whether they disagree.
+
+    Readings are immutable, so the copy that arrived first wins. Copies that disagree mean that the
+    source changed a reading or reused an id.
+    """
     return data_quality.deduplicate_readings(Archive(spark, archive_folder).feed(READINGS))
 
 
 def quarantine_trend(spark: SparkSession, archive_folder: str) -> DataFrame:
-    """Rejected plant, contract and reading rows per day and reason."""
+    """Rejected plant, contract and reading rows per day and reason.
+
+    A share of the day's arrivals that keeps rising reveals a problem upstream before it shows on a
+    dashboard.
+    """
     plants, contracts, readings = map(Archive(spark, archive_folder).feed, (PLANTS, CONTRACTS, READINGS))
     stamp = load_stamp(EXPORT_DATE)
     rejects = [

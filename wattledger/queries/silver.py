@@ -25,48 +25,78 @@ _HISTORIES = {
 
 
 def plant_snapshot_cleanse(spark: SparkSession, archive_folder: str) -> DataFrame:
-    """Every accepted row of every plant export, standardised and fingerprinted."""
+    """Every accepted row of every plant export, standardised and fingerprinted.
+
+    Names are put in title case, a blank region gets the default, and available capacity is capped at
+    installed. Rows without an id are not accepted.
+    """
     return cleansing.clean_plants(Archive(spark, archive_folder).feed(PLANTS))
 
 
 def contract_snapshot_cleanse(spark: SparkSession, archive_folder: str) -> DataFrame:
-    """Every accepted row of every contract export, standardised, valued and fingerprinted."""
+    """Every accepted row of every contract export, standardised, valued and fingerprinted.
+
+    Each term gets its duration and its annual revenue at the contracted availability. Rows without an
+    id or with a missing or negative tariff are not accepted.
+    """
     return cleansing.clean_contracts(Archive(spark, archive_folder).feed(CONTRACTS))
 
 
 def silver_plant_master(spark: SparkSession, archive_folder: str, root: str | None = None) -> DataFrame:
-    """The plant history after merging each export into the stored one on its own date."""
+    """The plant history after merging each export into the stored one on its own date.
+
+    Capacities change, and a bill must be checked against the rating of its time. A change in any column
+    but the commissioning date closes a plant's version and opens the next.
+    """
     return _replay(storage(spark, root), archive_folder, "plant_master")
 
 
 def plant_history_same_day_rerun(spark: SparkSession, archive_folder: str, root: str | None = None) -> DataFrame:
-    """The plant history when the last export corrects the one before it, both being loaded on one day."""
+    """The plant history when the last export corrects the one before it, both being loaded on one day.
+
+    The correction replaces that day's version in place, so surrogate keys stay unique and no version
+    lasts for no day.
+    """
     history = _replay(storage(spark, root), archive_folder, "plant_master", on_last_day=2)
     capacities = ["installed_capacity_mw", "available_capacity_mw"]
     return history.select(SKEY, "plant_id", *capacities, ROW_HASH, EFFECTIVE_START, EFFECTIVE_END, IS_CURRENT)
 
 
 def silver_contracts(spark: SparkSession, archive_folder: str, root: str | None = None) -> DataFrame:
-    """The contract history after merging each export into the stored one on its own date."""
+    """The contract history after merging each export into the stored one on its own date.
+
+    A renegotiated tariff never overwrites the old one, at which earlier invoices were made out. Past
+    terms that an export lists under the same id are kept as closed versions.
+    """
     return _replay(storage(spark, root), archive_folder, "contracts")
 
 
 def silver_plant_readings(spark: SparkSession, archive_folder: str, root: str | None = None) -> DataFrame:
-    """The clean readings, after appending all that lie above the stored table's watermark."""
+    """The clean readings, after appending all that lie above the stored table's watermark.
+
+    Negative output becomes 0, and an impossible heat rate or frequency becomes null. Each reading gains
+    its energy, availability, load class and calendar columns.
+    """
     lake = storage(spark, root)
     silver.load_readings(lake, _as_bronze(spark, archive_folder, READINGS).drop(EXPORT_DATE), Run(AS_OF))
     return without_stamps(lake.read("plant_readings"))
 
 
 def silver_equipment_alarms(spark: SparkSession, archive_folder: str, root: str | None = None) -> DataFrame:
-    """The clean alarms, after appending all that lie above the stored table's watermark."""
+    """The clean alarms, after appending all that lie above the stored table's watermark.
+
+    Severity gets its standard spelling, and critical alarms count their duration as downtime.
+    """
     lake = storage(spark, root)
     silver.load_alarms(lake, _as_bronze(spark, archive_folder, ALARMS).drop(EXPORT_DATE), Run(AS_OF))
     return without_stamps(lake.read("equipment_alarms"))
 
 
 def silver_fuel_deliveries(spark: SparkSession, archive_folder: str, root: str | None = None) -> DataFrame:
-    """The clean fuel deliveries, after appending all that lie above the stored table's watermark."""
+    """The clean fuel deliveries, after appending all that lie above the stored table's watermark.
+
+    A volume of 0 or less and a negative cost become null; the delivery itself stays.
+    """
     lake = storage(spark, root)
     silver.load_deliveries(lake, _as_bronze(spark, archive_folder, DELIVERIES).drop(EXPORT_DATE), Run(AS_OF))
     return without_stamps(lake.read("fuel_deliveries"))
@@ -75,7 +105,11 @@ def silver_fuel_deliveries(spark: SparkSession, archive_folder: str, root: str |
 def silver_invoices(
     spark: SparkSession, archive_folder: str, root: str | None = None, as_of: date = AS_OF
 ) -> DataFrame:
-    """The clean invoices, rebuilt and aged as of a date."""
+    """The clean invoices, rebuilt and aged as of a date.
+
+    An invoice is overdue if it is outstanding more than 30 days after its date. That changes daily, so
+    the table is replaced and not appended to.
+    """
     lake = storage(spark, root)
     silver.load_invoices(lake, _as_bronze(spark, archive_folder, INVOICES).drop(EXPORT_DATE), Run(as_of))
     return without_stamps(lake.read("invoices"))
@@ -84,7 +118,11 @@ def silver_invoices(
 def silver_incremental_promote(
     spark: SparkSession, archive_folder: str, root: str | None = None, cutoffs: Sequence[date] = CATCH_UP_DATES
 ) -> DataFrame:
-    """What the three event tables gain and hold when promoted at each cutoff and once more at the end."""
+    """What the three event tables gain and hold when promoted at each cutoff and once more at the end.
+
+    Each table takes only the rows above its own watermark, so a night's work follows the new rows and
+    not the whole history. Totals are read back from the stored tables.
+    """
     lake = storage(spark, root)
     loads = {
         "plant_readings": (silver.load_readings, _as_bronze(spark, archive_folder, READINGS)),
@@ -111,7 +149,11 @@ def silver_incremental_promote(
 
 
 def dq_quarantine(spark: SparkSession, archive_folder: str, root: str | None = None) -> DataFrame:
-    """The quarantine table after adding the rejects of all plant and contract exports."""
+    """The quarantine table after adding the rejects of all plant and contract exports.
+
+    Rejected rows keep their raw values, so that they can be traced and corrected at the source. Columns
+    of the other feed are null.
+    """
     lake = storage(spark, root)
     for feed, _, reject in _HISTORIES.values():
         rows = _as_bronze(spark, archive_folder, feed)
@@ -121,7 +163,11 @@ def dq_quarantine(spark: SparkSession, archive_folder: str, root: str | None = N
 
 
 def quarantine_readings(spark: SparkSession, archive_folder: str, root: str | None = None) -> DataFrame:
-    """The physically impossible readings, after copying them to the quarantine table."""
+    """The physically impossible readings, after copying them to the quarantine table.
+
+    Cleaning repairs these values and would so hide a failing sensor. A reading is copied once for each
+    rule that it breaks, and also goes on to silver.
+    """
     lake, readings = storage(spark, root), _as_bronze(spark, archive_folder, READINGS)
     silver.quarantine_new(lake, cleansing.impossible_readings(readings, readings[INGESTED_AT]).drop(EXPORT_DATE))
     stored = lake.read("dq_quarantine")

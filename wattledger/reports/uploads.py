@@ -8,7 +8,7 @@ from wattledger.functions.columns import named
 from wattledger.functions.exact import or_zero
 from wattledger.operators.joins import skew_safe_join
 from wattledger.sources.feeds import READINGS
-from wattledger.sources.logger_files import ACCEPTED, EMPTY, HEADER, HEADER_REPEAT, MALFORMED, Uploads, field, is_class
+from wattledger.sources.logger_files import ACCEPTED, EMPTY, HEADER, MALFORMED, Uploads, field, is_class
 from wattledger.sources.scratch import Saved
 
 
@@ -17,23 +17,25 @@ def audit_files(uploads: Uploads) -> DataFrame:
     typed = {name: data_type for name, data_type in READINGS.types.items() if data_type != "string"}
     lines = uploads.lines.withColumns({name: field(name) for name in typed})
     is_bad = [(F.col(name) != "") & csv_text.parse(F.col(name), typed[name]).isNull() for name in typed]
-    counts = {
-        "data_lines": F.count_if(~is_class(HEADER)),
-        "empty_lines": F.count_if(is_class(EMPTY)),
-        "header_repeats": F.count_if(is_class(HEADER_REPEAT)),
-        "malformed_lines": F.count_if(is_class(MALFORMED)),
-        "accepted_lines": F.count_if(is_class(ACCEPTED)),
-        "lines_with_bad_values": F.count_if(is_class(ACCEPTED) & F.greatest(*is_bad)),
-    }
+    counts = {line_class: F.count_if(is_class(line_class)) for line_class in (EMPTY, HEADER, MALFORMED, ACCEPTED)}
+    counts |= {"all": F.count("*"), "bad": F.count_if(is_class(ACCEPTED) & F.greatest(*is_bad))}
+    counted = lines.groupBy("file_name").agg(F.struct(*named(counts)).alias("lines"))
+
+    # The first line is no data line, so it is taken out of the class that it fell into.
+    count, first_is_empty = F.col("lines"), F.col("header_text") == ""
     expected = F.lit(READINGS.columns)
-    counted = lines.groupBy("file_name").agg(*named(counts))
-    return skew_safe_join(uploads.files, counted, ["file_name"]).select(
-        "file_name",
-        F.size("header").alias("header_columns"),
-        *counts,
-        F.array_join(F.sort_array(F.array_except(expected, "header")), ",").alias("missing_columns"),
-        F.array_join(F.sort_array(F.array_except("header", expected)), ",").alias("extra_columns"),
-    )
+    account = {
+        "header_columns": F.size("header"),
+        "data_lines": count["all"] - 1,
+        "empty_lines": count[EMPTY] - first_is_empty.cast("int"),
+        "header_repeats": count[HEADER] - (~first_is_empty).cast("int"),
+        "malformed_lines": count[MALFORMED],
+        "accepted_lines": count[ACCEPTED],
+        "lines_with_bad_values": count["bad"],
+        "missing_columns": F.array_join(F.sort_array(F.array_except(expected, "header")), ","),
+        "extra_columns": F.array_join(F.sort_array(F.array_except("header", expected)), ","),
+    }
+    return skew_safe_join(uploads.files, counted, ["file_name"]).select("file_name", *named(account))
 
 
 def infer_column_types(uploads: Uploads) -> DataFrame:

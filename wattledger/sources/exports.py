@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from wattledger.functions.columns import column
+from wattledger.functions.csv_text import has_unclosed_quote
+from wattledger.session import LARGE_CSV_BYTES
 from wattledger.sources.feeds import Feed
+from wattledger.sources.files import Location
 from wattledger.sources.tables import SchemaMismatch
 
-# RFC 4180 with a header, and no trimming. Quoted fields may hold line breaks, so Spark cannot
-# split a file: a large export should be a folder of parts.
+# RFC 4180 with a header and no trimming. Quoted fields may hold line breaks.
 CSV_DIALECT = {
     "header": "true",
     "escape": '"',
@@ -33,11 +35,18 @@ def read_export(spark: SparkSession, path: str, feed: Feed, infer_new_columns: b
     Raises:
         SchemaMismatch: The header lacks a declared column.
     """
-    found = spark.read.options(**CSV_DIALECT).csv(path, inferSchema=infer_new_columns).schema
+    options = CSV_DIALECT | {"multiLine": not _should_split(spark, path)}
+    found = spark.read.options(**options).csv(path, inferSchema=infer_new_columns).schema
     missing = [name for name in feed.columns if name not in found.names]
     if missing:
         raise SchemaMismatch(f"{path} lacks the columns {', '.join(missing)}")
     declared = StructType.fromDDL(feed.ddl)
     schema = StructType([declared[item.name] if item.name in feed.types else item for item in found])
     new_columns = [column(name) for name in found.names if name not in feed.types]
-    return spark.read.options(**CSV_DIALECT).csv(path, schema).select(*feed.columns, *new_columns)
+    return spark.read.options(**options).csv(path, schema).select(*feed.columns, *new_columns)
+
+
+def _should_split(spark: SparkSession, path: str) -> bool:
+    """Whether a file is large and every line is a whole record. Otherwise each file is read by one task."""
+    is_large = Location(spark, path).largest_file_bytes() > LARGE_CSV_BYTES.of(spark)
+    return is_large and spark.read.text(path).filter(has_unclosed_quote("value")).isEmpty()

@@ -27,6 +27,10 @@ class Location:
         statuses = self._store.globStatus(self._path)
         return statuses[len(statuses) - 1].getPath().getName() if statuses else None
 
+    def largest_file_bytes(self) -> int:
+        """The size of the file at the path, or of the largest one in the folder."""
+        return max((status.getLen() for status in self._store.listStatus(self._path)), default=0)
+
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
         stream = self._store.open(self._path)

@@ -18,8 +18,8 @@ from wattledger.operators.joins import Lookup
 from wattledger.operators.picking import lowest_per_key
 from wattledger.sources.feeds import READINGS
 
-# The classes of line. Each line falls into the first that fits.
-HEADER, EMPTY, HEADER_REPEAT, MALFORMED, ACCEPTED = "header", "empty", "repeat", "malformed", "accepted"
+# The classes of line. Each line falls into the first that fits; copies of the header count as header.
+EMPTY, HEADER, MALFORMED, ACCEPTED = "empty", "header", "malformed", "accepted"
 
 # Columns beyond the reading feed whose type is known. Any other is kept as text.
 EXTRA_TYPES = {"ambient_temp_c": "double"}
@@ -48,7 +48,7 @@ class Uploads:
     """Some logger files, taken apart line by line.
 
     Attributes:
-        files: Each `file_name` with its `header` names and any further columns of its first line.
+        files: Each `file_name` with its `header_text`, its `header` names and its first line's further columns.
         lines: Each `line_text` with its file's columns, its own `fields` and its `line_class`.
     """
 
@@ -57,23 +57,23 @@ class Uploads:
 
     @classmethod
     def from_lines(cls, lines: DataFrame) -> "Uploads":
-        """Find each file's header, its line with the lowest number, and class all lines by it."""
-        first_lines = lowest_per_key(lines, ["file_name"], ["line_no"])
-        header_line = {"line_no": "_header_no", "line_text": "_header_text"}
+        """Find each file's header, its line with the lowest number, and class all lines by it.
+
+        Numbers are used in the first pass only, since those of `read_lines` change with the cluster's size.
+        """
         text = F.col("line_text")
-        names = csv_text.split_fields(text)
-        headers = Lookup(first_lines.withColumn("header", names).withColumnsRenamed(header_line), ["file_name"])
+        first_lines = lowest_per_key(lines, ["file_name"], ["line_no"]).drop("line_no")
+        files = first_lines.withColumn("header", csv_text.split_fields(text))
+        headers = Lookup(files.withColumnRenamed("line_text", "header_text"), ["file_name"])
 
         line_class = (
-            F.when(F.col("line_no") == F.col("_header_no"), HEADER)
-            .when(text == "", EMPTY)
-            .when(text == F.col("_header_text"), HEADER_REPEAT)
+            F.when(text == "", EMPTY)
+            .when(text == F.col("header_text"), HEADER)
             .when(csv_text.has_unclosed_quote(text) | (csv_text.count_fields(text) != F.size("header")), MALFORMED)
             .otherwise(ACCEPTED)
         )
-        joined = headers.join(lines.select("file_name", *header_line), "inner")
-        classified = joined.withColumn("fields", csv_text.split_fields(text)).withColumn("line_class", line_class)
-        return cls(headers.rows.drop(*header_line.values()), classified.drop("line_no", *header_line.values()))
+        joined = headers.join(lines.select("file_name", "line_text"), "inner")
+        return cls(headers.rows, joined.withColumns({"fields": csv_text.split_fields(text), "line_class": line_class}))
 
     def where(self, condition: Column) -> "Uploads":
         """The files that meet a condition on the columns of `files`."""

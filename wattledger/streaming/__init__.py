@@ -1,7 +1,7 @@
 """Structured Streaming jobs that keep tables current as files arrive.
 
 Telemetry can be months late and must still count, so no job drops rows by an event-time watermark.
-State that grows only with the number of plants or clients lives in Spark's state store. State that
-grows with every event lives in stored tables with one partition per month, of which a batch reads
-and rewrites only those that it touches.
+Without one, Spark's state store would grow for ever. The jobs keep their state in stored tables
+instead, with one partition per month, of which a batch reads and rewrites only those it touches.
+Each table records the number of its last batch, so a batch that is handed over again counts once.
 """

@@ -8,13 +8,13 @@ from wattledger.functions import exact, measures
 from wattledger.functions.columns import named
 from wattledger.functions.dates import month_start, year_month
 from wattledger.operators.joins import Lookup
-from wattledger.operators.merging import accumulate, append_unseen, upsert
+from wattledger.operators.merging import accumulate, append_unseen, merge_into
+from wattledger.operators.picking import highest_per_key
 from wattledger.plans.cleansing import clean_readings
 from wattledger.plans.lakehouse import SILVER_STAMP
 from wattledger.reports.generation import placed
 from wattledger.rules import STANDARD_RULES, Rules
 from wattledger.sources.feeds import READINGS
-from wattledger.sources.scratch import Saved
 from wattledger.sources.tables import StoredTable
 from wattledger.streaming.files import start_job
 
@@ -99,21 +99,19 @@ def maintain_client_revenue(
 def maintain_status_board(readings: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
     """Keep one row per plant with its latest raw reading by event time, so a late one never sets it back."""
     table = StoredTable(readings.sparkSession, target)
-    latest = F.max(F.struct("reading_timestamp", "reading_id", "mw_output", "status"))
-    last_available = F.max(F.when(~measures.is_offline(), F.col("reading_timestamp")))
-    plants = placed(readings).groupBy("plant_id").agg(latest.alias("latest"), last_available.alias("last_available"))
-    board = plants.select(
-        "plant_id",
-        "latest.reading_id",
-        "latest.reading_timestamp",
-        "latest.mw_output",
-        "latest.status",
-        measures.availability_flag(F.col("latest.status")).alias("is_available"),
-        F.col("last_available").alias("last_available_timestamp"),
-    )
+    precedence = ["reading_timestamp", "reading_id", "mw_output", "status"]
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        # Saving runs the stateful plan exactly once, also for a batch that the table already has.
-        upsert(table, Saved(batch).rows, ["plant_id"], batch_id)
+    def upserted(board: DataFrame, batch: DataFrame) -> DataFrame:
+        last_available = F.max("last_available_timestamp")
+        return highest_per_key(board.union(batch), ["plant_id"], precedence, last_available_timestamp=last_available)
 
-    return start_job(board, target, store, every, output_mode="update")
+    entries = placed(readings).select(
+        "plant_id",
+        "reading_id",
+        "reading_timestamp",
+        "mw_output",
+        "status",
+        measures.availability_flag().alias("is_available"),
+        F.when(~measures.is_offline(), F.col("reading_timestamp")).alias("last_available_timestamp"),
+    )
+    return start_job(entries, target, lambda batch, batch_id: merge_into(table, batch, upserted, batch_id), every)
