@@ -109,6 +109,23 @@ def test_products_and_ratios_round_as_decimals_do(check):
     check(exact.percent("x", "y", 2), ddl, *((float(x), float(y), rounded(100 * x / y, 2)) for x, y in pairs))
 
 
+@pytest.mark.parametrize("digits", [7, 9, 10, 11, 13])
+def test_results_one_last_digit_from_a_half_fall_on_their_own_side(check, digits):
+    chance, ddl = random.Random(digits), "x double, y double"
+    products, ratios = [], []
+    for _ in range(200):
+        # Whole numbers of ten-thousandths, chosen so that the result ends in 499..9, 500..0 or 500..1.
+        off, sign = chance.choice([-1, 0, 1]), chance.choice([-1, 1])
+        right = chance.randrange(10**3) * 10 + 3
+        left = chance.randrange(10 ** (digits - 6)) * 10**6 + (500_000 + off) * pow(right, -1, 10**6) % 10**6
+        products.append((Decimal(sign * left) / 10**4, Decimal(right) / 10**4))
+        half = chance.randrange(2000) * 10 + 3
+        whole = chance.randrange(1, 10 ** (digits - 5)) * 20_000 + off * pow(half, -1, 20_000) % 20_000
+        ratios.append((Decimal(sign * (whole * half - off) // 20_000) / 10**4, Decimal(whole) / 10**4))
+    check(exact.product("x", "y", 2), ddl, *((float(x), float(y), rounded(x * y, 2)) for x, y in products))
+    check(exact.percent("x", "y", 2), ddl, *((float(x), float(y), rounded(100 * x / y, 2)) for x, y in ratios))
+
+
 def test_a_zero_divisor_gives_null(check):
     check(exact.ratio("x", "y", 2), "x double, y double", (1.0, 0.0, None))
     check(exact.percent("x", "y"), "x double, y double", (1.0, 0.0, None))

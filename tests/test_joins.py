@@ -1,5 +1,7 @@
 """Lookup joins and hot keys: the same rows either way, a checked broadcast, and work that is spread."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -7,7 +9,7 @@ from tests.archives import frame
 from tests.comparison import assert_same_rows, plan_of
 from wattledger.operators.joins import Lookup, lookup_join, skew_safe_join
 from wattledger.operators.salting import SALT, HotKeys
-from wattledger.session import BROADCAST_LIMIT_BYTES
+from wattledger.session import BROADCAST_LIMIT_BYTES, MIN_HOT_ROWS
 
 
 def skewed_rows(spark, count=9000):
@@ -36,12 +38,18 @@ def test_a_further_condition_leaves_unmatched_rows_in(any_scale):
     assert_same_rows(lookup_join(rows, table, ["key"], where=is_second), expected)
 
 
-def test_a_table_is_broadcast_by_its_size_in_memory_and_not_on_disk(spark):
+@pytest.mark.parametrize(
+    ("width", "strategy"), [(9, "BroadcastHashJoin"), (2000, "ShuffledHashJoin"), (9000, "SortMergeJoin")]
+)
+def test_the_strategy_follows_the_tables_size_in_memory_and_not_on_disk(spark, width, strategy):
     session = spark.newSession()
     session.conf.set(BROADCAST_LIMIT_BYTES.name, "1000000")
-    narrow, wide = (session.range(1000).selectExpr("string(id) AS key", f"repeat('x', {n}) AS text") for n in (9, 9000))
-    assert "BroadcastHashJoin" in plan_of(Lookup(narrow, ["key"]).join(skewed_rows(session), "inner"))
-    assert "Broadcast" not in plan_of(Lookup(wide, ["key"]).join(skewed_rows(session), "inner"))
+    session.conf.set(MIN_HOT_ROWS.name, "1")
+    table = session.range(1000).selectExpr("if(id = 0, 'hot', string(id)) AS key", f"repeat('x', {width}) AS text")
+    rows = skewed_rows(session, 900)
+    joined = Lookup(table, ["key"]).join(rows, "inner")
+    assert_same_rows(joined, rows.join(table, "key"))
+    assert set(re.findall(r"\w+Join\b", plan_of(joined))) == {strategy}
 
 
 def test_copies_of_one_row_are_joined_by_many_tasks(spark_at_scale):

@@ -1,7 +1,7 @@
 """Ways to name columns and to ask for them to be filled."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import lru_cache, reduce
 from operator import and_
 
 from pyspark.sql import Column
@@ -12,9 +12,7 @@ ColumnOrName = Column | str
 
 def column(value: ColumnOrName) -> Column:
     """The expression itself, or the column of exactly that name, dots and backticks included."""
-    if isinstance(value, str):
-        return F.col("`" + value.replace("`", "``") + "`")
-    return value
+    return _by_name(value) if isinstance(value, str) else value
 
 
 def named(expressions: dict[str, Column]) -> list[Column]:
@@ -30,3 +28,9 @@ def all_present(*names: str) -> Column:
 def series_keys(keys: Sequence[str]) -> list[Column]:
     """The keys behind their hash, to partition a window by. Ids that share a prefix are slow to sort alone."""
     return [F.xxhash64(*keys), *map(column, keys)]
+
+
+@lru_cache(maxsize=1024)
+def _by_name(name: str) -> Column:
+    """Kept, because each new column object costs a dozen calls to the JVM and a plan needs hundreds."""
+    return F.col("`" + name.replace("`", "``") + "`")

@@ -3,7 +3,7 @@
 Meter values and money have at most four decimal places. Adding them as doubles gives totals that
 depend on row order, and rounding a binary product puts some half cents on the wrong side. Casting
 every row to a decimal cures both but costs more than scanning the row, so these helpers count in
-whole ten-thousandths ("ticks") and use decimals only where the last digit is in doubt.
+whole ten-thousandths ("ticks") and use decimals only for values too long for a double.
 """
 
 from pyspark.sql import Column, WindowSpec
@@ -13,8 +13,10 @@ from wattledger.functions.columns import ColumnOrName, column
 
 TICKS_PER_UNIT = 10_000.0
 
-# A generous bound on the relative error of a few floating-point multiplications.
-_FLOAT_NOISE = 1e-14
+# A result that is not an exact half differs from one by at least its last digit. Up to 14 digits that
+# is more than this nudge, which in turn is more than the noise of a few floating-point operations.
+_SAFE_IN_DOUBLES = 1e14
+_NUDGE_FROM_ZERO = 1 + 2e-15
 
 
 def ticks(value: ColumnOrName) -> Column:
@@ -59,14 +61,9 @@ def decimal(value: ColumnOrName) -> Column:
 def product(left: ColumnOrName, right: ColumnOrName, places: int) -> Column:
     """The exact product, rounded half away from zero."""
     left, right = column(left), column(right)
-    scaled = left * right * 10.0**places
-    nearest = F.rint(scaled)
-    near_half = F.abs(scaled - nearest) >= 0.5 - F.abs(scaled) * _FLOAT_NOISE
+    is_long = F.abs(left * right) >= _SAFE_IN_DOUBLES / TICKS_PER_UNIT**2
     by_decimals = F.round(left.try_cast("decimal(19,6)") * right.try_cast("decimal(18,6)"), places)
-    return F.coalesce(
-        F.when(near_half, by_decimals.cast("double")),
-        _without_negative_zero(nearest / 10.0**places),
-    )
+    return F.coalesce(F.when(is_long, by_decimals.cast("double")), _rounded(left * right, places))
 
 
 def whole_quotient(dividend: ColumnOrName, divisor: Column | int) -> Column:
@@ -75,13 +72,14 @@ def whole_quotient(dividend: ColumnOrName, divisor: Column | int) -> Column:
 
 
 def ratio(dividend: ColumnOrName, divisor: ColumnOrName, places: int, scale: int = 1) -> Column:
-    """`scale` times the exact quotient, rounded half away from zero; null for a zero divisor.
-
-    Whole-number division keeps one digit more than asked for, which alone decides the rounding.
-    """
+    """`scale` times the exact quotient, rounded half away from zero; null for a zero divisor."""
+    scaled = column(dividend) * float(scale)
+    is_long = F.abs(scaled) >= _SAFE_IN_DOUBLES / TICKS_PER_UNIT / 10**places
+    # Whole-number division keeps one digit more than asked for, which alone decides the rounding.
     shift = 10 ** (places + 1)
     digits = whole_quotient(decimal(dividend) * (scale * shift), F.nullifzero(decimal(divisor)))
-    return F.round(digits, -1) / float(shift)
+    by_decimals = F.round(digits, -1) / float(shift)
+    return F.coalesce(F.when(is_long, by_decimals), _rounded(F.try_divide(scaled, column(divisor)), places))
 
 
 def percent(part: ColumnOrName, whole: ColumnOrName, places: int | None = None) -> Column:
@@ -91,5 +89,9 @@ def percent(part: ColumnOrName, whole: ColumnOrName, places: int | None = None)
     return ratio(part, whole, places, scale=100)
 
 
+def _rounded(value: Column, places: int) -> Column:
+    return _without_negative_zero(F.rint(value * (10.0**places * _NUDGE_FROM_ZERO)) / 10.0**places)
+
+
 def _without_negative_zero(value: Column) -> Column:
     return value + 0.0

@@ -24,7 +24,8 @@ class Lookup(Saved):
     """A table that is computed, saved and measured once, to be joined to any number of raw rows.
 
     It is broadcast if its measured size is within the session's limit. Beyond that both sides are
-    shuffled, with the rows' hot keys salted. The rows are never broadcast, however small their files.
+    shuffled, with the rows' hot keys salted, and are sorted only if even one partition's share of
+    the table is over the limit. The rows are never broadcast, however small their files.
 
     Attributes:
         is_small: Whether it is broadcast.
@@ -32,8 +33,9 @@ class Lookup(Saved):
 
     def __init__(self, table: DataFrame, keys: Sequence[str], **measures: Column):
         super().__init__(table, bytes=or_zero(F.sum(_row_bytes(table))), **measures)
-        self.is_small = self.figures["bytes"] <= BROADCAST_LIMIT_BYTES.of(table.sparkSession)
         self._keys = list(keys)
+        self._limit = BROADCAST_LIMIT_BYTES.of(table.sparkSession)
+        self.is_small = self.figures["bytes"] <= self._limit
 
     def join(self, rows: DataFrame, how: str = "left", where: Column | None = None) -> DataFrame:
         """Join the rows to the table on its keys, and on `where` if given."""
@@ -41,7 +43,8 @@ class Lookup(Saved):
             return _join(rows, F.broadcast(self.rows), self._keys, how, where)
         hot = HotKeys.find(rows, self._keys)
         scattered, table = hot.shuffle(hot.scatter(rows)), hot.shuffle(hot.replicate(self.rows))
-        return skew_safe_join(scattered, table.hint("merge"), [*self._keys, SALT], how, where).drop(SALT)
+        strategy = "shuffle_hash" if self.figures["bytes"] / hot.partitions <= self._limit else "merge"
+        return skew_safe_join(scattered, table.hint(strategy), [*self._keys, SALT], how, where).drop(SALT)
 
 
 def lookup_join(

@@ -15,21 +15,19 @@ from wattledger.functions.columns import column, named
 
 def lowest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
     """Each key's row that is lowest in the `order` columns, nulls last, with any further aggregates."""
-    ranks = [part for name in order for part in (F.isnull(name), column(name))]
-    return _pick(rows, keys, F.min(F.struct(*ranks, *_others(rows, keys, order))), totals)
+    ranks = [part for name in order for part in (F.isnull(column(name)), column(name))]
+    return _pick(rows, keys, F.min(F.struct(*ranks, *_others(rows, *keys, *order, *totals))), totals)
 
 
-def highest_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column
-) -> DataFrame:
+def highest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
     """Each key's row that is highest in the `order` columns, nulls last, with any further aggregates."""
-    return _pick(rows, keys, F.max(F.struct(*order, *_others(rows, keys, order))), totals)
+    return _pick(rows, keys, F.max(F.struct(*order, *_others(rows, *keys, *order, *totals))), totals)
 
 
-def _others(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> list[Column]:
-    return [column(name) for name in rows.columns if name not in (*keys, *order)]
+def _others(rows: DataFrame, *taken: str) -> list[Column]:
+    return [column(name) for name in rows.columns if name not in taken]
 
 
 def _pick(rows: DataFrame, keys: Sequence[str], winner: Column, totals: dict[str, Column]) -> DataFrame:
-    columns = {name: F.col("_winner")[name] for name in rows.columns} | {name: F.col(name) for name in (*keys, *totals)}
-    return rows.groupBy(*keys).agg(winner.alias("_winner"), *named(totals)).select(named(columns))
+    picked = rows.groupBy(*keys).agg(winner.alias("_winner"), *named(totals)).select("*", "_winner.*")
+    return picked.select(*map(column, dict.fromkeys([*rows.columns, *totals])))

@@ -1,7 +1,6 @@
 """The lakehouse's tables, derived straight from a feed archive instead of loaded night by night."""
 
 from datetime import date
-from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -22,9 +21,15 @@ class RebuiltTables:
         self._archive = archive
         self._as_of = as_of
         self._rules = rules
+        self._frames: dict[str, DataFrame] = {}
 
     def read(self, name: str) -> DataFrame:
         """The rows of a feed, or of a silver or gold table other than the quarantine, without stamps."""
+        if name not in self._frames:
+            self._frames[name] = self._derive(name)
+        return self._frames[name]
+
+    def _derive(self, name: str) -> DataFrame:
         match name:
             case "plant_master":
                 plants = cleansing.clean_plants(self._archive.feed(PLANTS), self._rules)
@@ -41,18 +46,14 @@ class RebuiltTables:
             case "fuel_deliveries":
                 return cleansing.clean_deliveries(self.read(DELIVERIES.name))
             case "dim_plants":
-                return self._dim_plants
+                return star.dim_plants(self.read("plant_master"), self.read("contracts"))
             case "dim_contracts":
                 return star.dim_contracts(self.read("contracts"), self.read("plant_master"), self._as_of)
             case "fact_generation":
-                return star.fact_generation(self.read("plant_readings"), self._dim_plants, self._rules)
+                return star.fact_generation(self.read("plant_readings"), self.read("dim_plants"), self._rules)
             case "fact_monthly_performance":
-                inputs = map(self.read, ("fact_generation", "dim_plants", "fuel_deliveries", "invoices"))
-                return star.fact_monthly_performance(*inputs)
+                plants = Saved(self.read("dim_plants")).rows
+                facts = star.fact_generation(self.read("plant_readings"), plants, self._rules)
+                return star.fact_monthly_performance(facts, plants, self.read("fuel_deliveries"), self.read("invoices"))
             case _:
                 return self._archive.feed(_FEED_BY_NAME[name]).drop(EXPORT_DATE)
-
-    @cached_property
-    def _dim_plants(self) -> DataFrame:
-        """Saved, because the facts and the reports over them both read it."""
-        return Saved(star.dim_plants(self.read("plant_master"), self.read("contracts"))).rows
