@@ -117,6 +117,13 @@ def test_ready_made_queries_read_a_lakehouse(spark, two_nights):
     assert tuples(finance.revenue_restatement(spark, root), "restatement_usd") == [(-1200.0,), (-600.0,)]
 
 
+def test_dashboards_find_the_latest_gold_tables_in_the_catalog(spark, two_nights):
+    lake, _ = two_nights
+    lake.publish_gold_views("reporting")
+    for name in LAYERS["gold"]:
+        assert_same_rows(spark.newSession().table(f"reporting.{name}"), lake.read(name))
+
+
 def test_a_night_that_crashes_after_every_table_ends_like_one_that_never_did(spark, lake, sources, two_nights):
     def crash(name, figures):
         raise Crash(name)

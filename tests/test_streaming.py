@@ -33,13 +33,13 @@ def run(spark, tmp_path, monkeypatch):
     """
     target, crashes = str(tmp_path / "target"), [1]
 
-    def start_crashing_job(stream, folder, store, *options, **named_options):
+    def start_crashing_job(stream, folder, store, every):
         def store_and_crash(batch, number):
             store(batch, number)
             if number in crashes:
                 raise RuntimeError(f"crash after batch {crashes.pop()}")
 
-        return files.start_job(stream, folder, store_and_crash, *options, **named_options)
+        return files.start_job(stream, folder, store_and_crash, every)
 
     def deliver_and_run(job, deliveries, *further_inputs):
         def start():

@@ -9,13 +9,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattledger.plans.lakehouse import LAYER_OF, Lakehouse
+from wattledger.plans.lakehouse import Lakehouse
 from wattledger.plans.nightly import run_nightly
 from wattledger.plans.stock import take_stock
 from wattledger.queries.catalog import QUERIES
 from wattledger.session import build_session
 from wattledger.sources.feeds import ALARMS, READINGS
-from wattledger.sources.tables import read_table
+from wattledger.sources.tables import read_table, tables_under
 from wattledger.streaming import alarms, telemetry
 from wattledger.streaming.files import watch_folder
 
@@ -29,6 +29,7 @@ STREAMING_JOBS = {
     "alarm-floods": (alarms.detect_floods, ["alarms"]),
     "alarm-trips": (alarms.confirm_trips, ["alarms", "readings"]),
 }
+_STREAMED_FEEDS = {"readings": READINGS, "alarms": ALARMS}
 _STREAM_INPUTS = {
     "readings": "folder of arriving reading files",
     "alarms": "folder of arriving alarm files",
@@ -55,9 +56,13 @@ def _stock(spark: SparkSession, root: str) -> None:
     print(json.dumps(take_stock(Lakehouse(spark, root)), default=str, indent=2))
 
 
-def _unused(spark: SparkSession, root: str) -> None:
-    for name in LAYER_OF:
-        for path in Lakehouse(spark, root).table(name).unused_paths():
+def _views(spark: SparkSession, root: str, database: str) -> None:
+    Lakehouse(spark, root).publish_gold_views(database)
+
+
+def _unused(spark: SparkSession, folder: str) -> None:
+    for table in tables_under(spark, folder):
+        for path in table.unused_paths():
             print(path)
 
 
@@ -77,14 +82,22 @@ def _deliver(result: DataFrame, output: str | None) -> None:
         result.show(truncate=False)
 
 
-def _stream(spark: SparkSession, name: str, target: str, every: str | None, file_format: str, **paths: str) -> None:
+def _stream(
+    spark: SparkSession,
+    name: str,
+    target: str,
+    every: str | None,
+    file_format: str,
+    files_per_batch: int | None,
+    **paths: str,
+) -> None:
+    def opened(kind: str) -> DataFrame:
+        if kind in _STREAMED_FEEDS:
+            return watch_folder(spark, paths[kind], _STREAMED_FEEDS[kind], file_format, files_per_batch)
+        return read_table(spark, paths[kind])
+
     job, inputs = STREAMING_JOBS[name]
-    feeds = {"readings": READINGS, "alarms": ALARMS}
-    frames = [
-        watch_folder(spark, paths[each], feeds[each], file_format) if each in feeds else read_table(spark, paths[each])
-        for each in inputs
-    ]
-    job(*frames, target, every).awaitTermination()
+    job(*map(opened, inputs), target, every).awaitTermination()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -105,9 +118,14 @@ def _parser() -> argparse.ArgumentParser:
     stock.set_defaults(command=_stock)
     stock.add_argument("root")
 
+    views = commands.add_parser("views", help="point catalog views at the gold tables, after each night")
+    views.set_defaults(command=_views)
+    views.add_argument("root")
+    views.add_argument("database")
+
     unused = commands.add_parser("unused", help="list the superseded files that a retention policy may remove")
     unused.set_defaults(command=_unused)
-    unused.add_argument("root")
+    unused.add_argument("folder", help="a lakehouse's root or a streaming job's target")
 
     sql = commands.add_parser("sql", help="run Spark SQL over a lakehouse's tables")
     sql.set_defaults(command=_sql)
@@ -146,6 +164,7 @@ def _add_streams(parser: argparse.ArgumentParser) -> None:
         command.add_argument("target", help="the table to keep current")
         command.add_argument("--every", help="keep running at this interval, such as '10 minutes'")
         command.add_argument("--file-format", default="csv")
+        command.add_argument("--files-per-batch", type=int, help="work off a backlog in batches of this many files")
 
 
 def _summary(function: object) -> str:

@@ -57,11 +57,19 @@ class Lakehouse:
         return self.table(name).read()
 
     def create_views(self) -> None:
-        """Make every published table available to `spark.sql` under its name."""
+        """Make every published table available to this session's `spark.sql` under its name."""
         for name in LAYER_OF:
             if self.table(name).exists():
                 self.read(name).createOrReplaceTempView(name)
 
+    def publish_gold_views(self, database: str) -> None:
+        """Point lasting catalog views at the gold tables' present files, for dashboards to read by name."""
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+        for name in LAYERS["gold"]:
+            table = self.table(name)
+            (load,), columns = table.published_loads(), ", ".join(table.schema().names)
+            self.spark.sql(f"CREATE OR REPLACE VIEW {database}.{name} AS SELECT {columns} FROM parquet.`{load}`")
+
 
 @dataclass(frozen=True)
 class Run:

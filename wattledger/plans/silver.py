@@ -27,12 +27,10 @@ def load_quarantine(lake: Lakehouse, plants: DataFrame, contracts: DataFrame, ru
 
 def quarantine_new(lake: Lakehouse, rejects: DataFrame) -> Figures:
     """Append rejected rows of any shape, if they are later than all that are stored from their source."""
-    table = lake.table("dq_quarantine")
-    if table.exists():
-        latest = table.read().groupBy(F.col("dq_source").alias("_source")).agg(F.max("dq_timestamp").alias("_latest"))
-        # There is one row per source, however many rows have been rejected.
-        is_stored = F.expr("dq_source = _source AND dq_timestamp <= _latest")
-        rejects = rejects.join(F.broadcast(latest), is_stored, "left_anti")
+    table, stamp = lake.table("dq_quarantine"), F.unix_micros("dq_timestamp")
+    latest_by_source = table.read().groupBy("dq_source").agg(F.max(stamp)).collect() if table.exists() else []
+    for source, latest in latest_by_source:
+        rejects = rejects.filter((F.col("dq_source") != source) | (stamp > latest))
     return report("dq_quarantine", table.append(rejects))
 
 

@@ -139,15 +139,19 @@ class StoredTable:
         self._publish(listing.followed_by(schema, kept | written, batch_id))
         return figures
 
+    def published_loads(self) -> list[str]:
+        """The full path of each load that has published files."""
+        in_use = {name.partition("/")[0] for name in self._listing().folders}
+        return [path for path in Location(self.spark, f"{self._data}/*").matches() if _name(path) in in_use]
+
     def unused_paths(self) -> list[str]:
         """The loads and listings that were superseded or never published.
 
         They are for a retention policy to remove, at a time when nothing is writing to the table.
         """
-        listing = self._listing()
-        in_use = {name.partition("/")[0] for name in listing.folders} | {_file_name(listing)}
+        in_use = {*map(_name, self.published_loads()), _file_name(self._listing())}
         found = Location(self.spark, f"{self.path}/{{data,listings}}/*").matches()
-        return [path for path in found if path.rpartition("/")[2] not in in_use]
+        return [path for path in found if _name(path) not in in_use]
 
     @property
     def _data(self) -> str:
@@ -191,6 +195,16 @@ def read_table(spark: SparkSession, path_or_name: str, file_format: str = "parqu
     return table.read() if table.exists() else spark.read.format(file_format).load(path_or_name)
 
 
+def tables_under(spark: SparkSession, folder: str) -> list[StoredTable]:
+    """The stored tables at a folder and up to two levels below it, as in a lakehouse or a stream's target."""
+    listings = [path for depth in range(3) for path in Location(spark, f"{folder}{'/*' * depth}/listings").matches()]
+    return [StoredTable(spark, path.removesuffix("/listings")) for path in listings]
+
+
+def _name(path: str) -> str:
+    return path.rpartition("/")[2]
+
+
 def _file_name(listing: _Listing) -> str:
     return f"{listing.number:010d}.json"
 

@@ -24,11 +24,7 @@ def watch_folder(
 
 
 def start_job(
-    stream: DataFrame,
-    target: str,
-    store: Callable[[DataFrame, int], None],
-    every: str | None,
-    output_mode: str = "append",
+    stream: DataFrame, target: str, store: Callable[[DataFrame, int], None], every: str | None
 ) -> StreamingQuery:
     """Start or resume a job that hands each batch to `store`.
 
@@ -45,10 +41,5 @@ def start_job(
             store(batch, number)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    return (
-        stream.writeStream.outputMode(output_mode)
-        .foreachBatch(store_and_tidy)
-        .option("checkpointLocation", f"{target}/checkpoint")
-        .trigger(**trigger)
-        .start()
-    )
+    writer = stream.writeStream.foreachBatch(store_and_tidy).option("checkpointLocation", f"{target}/checkpoint")
+    return writer.trigger(**trigger).start()
