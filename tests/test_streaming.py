@@ -72,7 +72,9 @@ def test_copies_are_dropped_but_a_changed_value_is_a_new_reading(run):
 
 
 def test_late_rows_revise_their_day(run):
-    assert tuples(run(telemetry.maintain_daily_generation, TELEMETRY).drop("month")) == [
+    clock_reset = {READINGS: [*NEXT, reading("R5", at("0001-01-01"))]}
+    assert tuples(run(telemetry.maintain_daily_generation, [*TELEMETRY[:2], clock_reset]).drop("month")) == [
+        ("P1", day("0001-01-01"), 1, 1, 30.0, 10.0),
         ("P1", day("2024-02-29"), 3, 3, 120.0, 20.0),
         ("P1", day("2024-03-01"), 1, 0, 0.0, 0.0),
         ("P2", day("2024-03-02"), 1, 1, None, None),

@@ -36,6 +36,11 @@ def year_month(time: ColumnOrName) -> Column:
     return F.date_format(F.to_date(time), "yyyy-MM")
 
 
+def distinct_periods(period: ColumnOrName) -> Column:
+    """Aggregate: the months or days that occur, as text. Python cannot hand dates before the year 1000 to Spark."""
+    return F.collect_set(period).cast("array<string>")
+
+
 def is_period(text: ColumnOrName) -> Column:
     """Whether the text is exactly a `yyyy-MM` month."""
     return column(text).rlike(_PERIOD_PATTERN)

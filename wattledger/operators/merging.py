@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.functions.columns import named
+from wattledger.functions.dates import distinct_periods
 from wattledger.operators.joins import Lookup
 from wattledger.sources.scratch import Saved, scratch_scope
 from wattledger.sources.tables import BatchId, StoredTable, is_above
@@ -30,7 +31,7 @@ def merge_into(table: StoredTable, changes: DataFrame, combine: Combine, batch_i
         table.replace(combine(table.read(), changes), batch_id)
     else:
         period = F.col(table.partition_by[0])
-        saved = Saved(changes, periods=F.collect_set(period))
+        saved = Saved(changes, periods=distinct_periods(period))
         touched = table.read().filter(period.isin(saved.figures["periods"]))
         table.replace_periods(combine(touched, saved.rows), batch_id)
 
@@ -64,7 +65,7 @@ def append_unseen(table: StoredTable, rows: DataFrame, batch_id: BatchId = None)
     if watermark:
         period = table.partition_by[0]
         late = rows.filter(~is_above(rows, table.time_column, watermark)).select(_fingerprint(rows.columns), period)
-        fingerprints = Lookup(late.distinct(), ["_fingerprint"], periods=F.collect_set(period))
+        fingerprints = Lookup(late.distinct(), ["_fingerprint"], periods=distinct_periods(period))
         touched = table.read().filter(F.col(period).isin(fingerprints.figures["periods"])).select(rows.columns)
         sightings = sightings.unionByName(_narrowed(touched, fingerprints).withColumn("_is_stored", F.lit(True)))
     seen = sightings.groupBy(rows.columns).agg(F.bool_or("_is_stored").alias("_is_stored"))

@@ -3,11 +3,13 @@ SELECT *,
     round(contracted_capacity_mw::DECIMAL(24, 4) * 7884 * tariff_usd_per_mwh::DECIMAL(14, 4), 2)::DOUBLE
         AS annual_contracted_revenue_usd,
     md5(concat(
-        -- From ten million on, a number is hashed in scientific notation.
-        if(abs(tariff_usd_per_mwh) < 1e7, tariff_usd_per_mwh::VARCHAR,
-           regexp_replace(printf('%.14E', tariff_usd_per_mwh), '(\.\d+?)0*E\+0?', '\1E')), '||',
-        if(abs(contracted_capacity_mw) < 1e7, contracted_capacity_mw::VARCHAR,
-           regexp_replace(printf('%.14E', contracted_capacity_mw), '(\.\d+?)0*E\+0?', '\1E')), '||',
+        -- Below a thousandth and from ten million on, a number is hashed in scientific notation.
+        if(abs(nullif(tariff_usd_per_mwh, 0)) < 0.001 OR abs(tariff_usd_per_mwh) >= 1e7,
+           regexp_replace(printf('%.14E', tariff_usd_per_mwh), '(\.\d+?)0*E\+?(-?)0?', '\1E\2'),
+           tariff_usd_per_mwh::VARCHAR), '||',
+        if(abs(nullif(contracted_capacity_mw, 0)) < 0.001 OR abs(contracted_capacity_mw) >= 1e7,
+           regexp_replace(printf('%.14E', contracted_capacity_mw), '(\.\d+?)0*E\+?(-?)0?', '\1E\2'),
+           contracted_capacity_mw::VARCHAR), '||',
         contract_end_date, '||', billing_cycle, '||', currency
     )) AS _row_hash
 FROM (

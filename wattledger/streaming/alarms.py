@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wattledger.functions.dates import MICROS_PER_SECOND, clock, micros, micros_between, month_start
+from wattledger.functions.dates import MICROS_PER_SECOND, clock, distinct_periods, micros, micros_between, month_start
 from wattledger.functions.exact import whole_quotient
 from wattledger.functions.measures import is_critical, is_offline
 from wattledger.operators.as_of import as_of_join
@@ -72,8 +72,8 @@ def confirm_trips(
         figures = events.append(
             batch.distinct(),
             batch_id,
-            own=F.collect_set("month"),
-            reached=F.collect_set(month_start(F.col("time") - F.lit(within))),
+            own=distinct_periods("month"),
+            reached=distinct_periods(month_start(F.col("time") - F.lit(within))),
         )
         months = [*figures["own"], *figures["reached"]]
         is_affected, follows_affected = F.col("month").isin(months), F.add_months("month", -1).isin(months)
