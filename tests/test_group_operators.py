@@ -55,6 +55,7 @@ def test_sigma_clipping(spark):
         "single": [9000.1],
         "equal": [9000.1] * 7,
         "exactly three deviations out": [9000.1] * 9 + [9100.3],
+        "both signs": [-299_999.9999] + [-0.5, 2.25] * 10,
         "peeled one by one": [9000.0] * 40 + [9000 + 10.0**power for power in range(-2, 4)],
         "heavy tails": [round(9000 + chance.gauss(0, 6) ** 3 / 10, 2) for _ in range(150)],
     }

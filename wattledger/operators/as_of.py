@@ -6,9 +6,9 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattledger.functions.columns import all_present, series_keys
+from wattledger.functions.columns import ColumnOrName, all_present, named, series_keys
 from wattledger.functions.dates import clock, micros, month_start
-from wattledger.functions.exact import whole_quotient
+from wattledger.functions.exact import or_zero, whole_quotient
 from wattledger.operators.joins import lookup_join, skew_safe_join
 from wattledger.operators.picking import highest_per_key
 from wattledger.operators.salting import HotKeys
@@ -73,39 +73,37 @@ def join_version_in_force(
     Of the versions that are valid on the day, the one that became known last by that day applies.
     If none was known yet, the one that became known first does.
 
-    Rows never meet candidates. Versions are cut to the months in which their key has rows, equal
-    pieces compete at once, and the rest compete per day. Rows then look up their month's few
-    winners, so the work is linear even where one key has a third of both the rows and the versions.
+    Rows never meet candidates. In each month in which its key has rows, a version claims some days,
+    held as bits. Equal claims compete by aggregation, which leaves a number that the calendar
+    bounds, and each of those wins the days that no better one claims. Rows then look up their
+    month's few winners, so the work is linear even if one key has a third of rows and versions.
 
     Args:
         valid: The columns with a version's first and last valid day.
+        known_from: The column with the day on which it became known; never null.
         tie_break: An expression over the versions; the highest wins.
     """
-    dated = rows.withColumn("_day", day).withColumn("_month", month_start("_day"))
-    asked = dated.groupBy(key, "_month").agg(F.min("_day").alias("_from"), F.max("_day").alias("_to"))
-    overlaps = (F.col(valid[0]) <= F.least(valid[1], "_to")) & (F.col(valid[1]) >= F.col("_from"))
-    pieces = skew_safe_join(versions, asked, [key], "inner", overlaps).select(
-        key,
-        F.greatest(valid[0], "_from").alias("_from"),
-        F.least(valid[1], "_to").alias("_to"),
-        F.col(known_from).alias("_known"),
-        tie_break.alias("_tie_break"),
-        *columns,
-    )
-    # Pieces that cover the same days and become known on the same one of them keep their order throughout.
-    alike = pieces.withColumn("_known_within", F.least(F.greatest("_known", "_from"), F.date_add("_to", 1)))
-    contenders = _applying_on(alike, "_from", [key, "_from", "_to", "_known_within"])
-
-    # The calendar now bounds a month's contenders, so its days are compared without another shuffle.
-    by_month = contenders.withColumn("_month", month_start("_from")).repartition(key, "_month")
-    offsets = by_month.withColumn("_offset", F.explode(F.sequence(F.lit(0), F.datediff("_to", "_from"))))
-    days = offsets.select(key, "_month", F.date_add("_from", "_offset").alias("_day"), "_known", "_tie_break", *columns)
-    day_bit = F.call_function("shiftleft", F.lit(1), F.dayofmonth("_day") - 1)
-    winners = _applying_on(days, "_day", [key, "_month", "_day"]).groupBy(key, "_month", *columns)
-    calendar = winners.agg(F.bit_or(day_bit).alias("_days_won"))
-
-    won_the_day = F.col("_days_won").bitwiseAND(day_bit) != 0
-    return lookup_join(dated, calendar, [key, "_month"], where=won_the_day).select(*rows.columns, *columns)
+    dated, month = rows.withColumn("_day", day).withColumn("_month", month_start("_day")), [key, "_month"]
+    day_bit = F.call_function("shiftleft", F.lit(1), F.datediff("_day", "_month"))
+    asked = dated.groupBy(month).agg(F.bit_or(day_bit).alias("_asked"))
+
+    valid_days = F.col("_asked").bitwiseAND(_days_from(valid[0])).bitwiseAND(_days_before(F.date_add(valid[1], 1)))
+    known = F.unix_date(known_from)
+
+    def claim(days: Column, is_known: bool, nearness: Column) -> Column:
+        rank = F.struct(*named({"is_known": F.lit(is_known), "nearness": nearness, "tie_break": tie_break}))
+        return F.struct(valid_days.bitwiseAND(days).alias("_days"), rank.alias("_rank"))
+
+    both_claims = F.array(claim(_days_from(known_from), True, known), claim(_days_before(known_from), False, -known))
+    version_months = skew_safe_join(versions.filter(all_present(*valid)), asked, [key], "inner", valid_days != 0)
+    claims = version_months.select(*month, F.inline(both_claims), *columns).filter(F.col("_days") != 0)
+
+    better = Window.partitionBy(month).orderBy(F.desc("_rank")).rowsBetween(Window.unboundedPreceding, -1)
+    won = F.col("_days").bitwiseAND(F.bitwise_not(or_zero(F.bit_or("_days").over(better))))
+    contenders = highest_per_key(claims, [*month, "_days"], ["_rank"])
+    calendar = contenders.select(*month, won.alias("_won"), *columns).filter(F.col("_won") != 0)
+    won_the_day = F.col("_won").bitwiseAND(day_bit) != 0
+    return lookup_join(dated, calendar, month, where=won_the_day).select(*rows.columns, *columns)
 
 
 def _nearest(asked: DataFrame, offered: DataFrame, keys: Sequence[str], reach: int, forward: bool) -> DataFrame:
@@ -119,7 +117,11 @@ def _nearest(asked: DataFrame, offered: DataFrame, keys: Sequence[str], reach: i
     return merged.filter(is_asked).select(*asked.columns, F.col("_nearest").alias("_event"))
 
 
-def _applying_on(pieces: DataFrame, day: str, keys: Sequence[str]) -> DataFrame:
-    age = F.datediff(day, "_known")
-    ranked = pieces.withColumns({"_is_known": age >= 0, "_nearness": -F.abs(age)})
-    return highest_per_key(ranked, keys, ["_is_known", "_nearness", "_tie_break"])
+def _days_from(first: ColumnOrName) -> Column:
+    """The bits of the days of `_month` from a date on."""
+    days_before = F.least(F.greatest(F.datediff(first, "_month"), F.lit(0)), F.lit(31))
+    return F.call_function("shiftleft", F.lit(-1), days_before)
+
+
+def _days_before(end: ColumnOrName) -> Column:
+    return F.bitwise_not(_days_from(end))

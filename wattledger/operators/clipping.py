@@ -21,6 +21,9 @@ def sigma_clip(rows: DataFrame, key: str, value: str, sigmas: float) -> DataFram
     still have an outlier, so no task holds a key's values. Once most of the histogram belongs to
     settled keys, the rest is saved on its own.
 
+    Args:
+        value: A column with at most four decimals, between -300,000 and 300,000.
+
     Returns:
         Per key: the number of `values` and of `kept` ones, the `rounds` that removed something,
         and the final `mean` and `stddev`.
@@ -56,15 +59,15 @@ def _spread(histogram: DataFrame, key: str, values: Column) -> DataFrame:
     The sums are exact and are centred on the whole part of the mean before they become doubles,
     so the deviation suffers no cancellation and is exactly 0 for equal values.
     """
-    weighted = F.col("ticks").cast("decimal(19,0)") * F.col("copies")
+    ticks = F.col("ticks")
     sums = histogram.groupBy(key).agg(
         values.alias("values"),
         F.sum("copies").alias("kept"),
         F.count("*").alias("bars"),
         F.min("ticks").alias("lowest"),
         F.max("ticks").alias("highest"),
-        F.sum(weighted).alias("total"),
-        F.sum(weighted * F.col("ticks")).alias("squares"),
+        _sum_of_copies(ticks).alias("total"),
+        _sum_of_copies(ticks * ticks).alias("squares"),
     )
     kept, total = F.col("kept"), F.col("total")
     pivot, remainder = exact.whole_quotient(total, kept), total % kept
@@ -74,6 +77,14 @@ def _spread(histogram: DataFrame, key: str, values: Column) -> DataFrame:
     return sums.withColumns(moments).drop("total", "squares")
 
 
+def _sum_of_copies(value: Column) -> Column:
+    """Aggregate: a sum too large for a long, taken 16 bits at a time, which is far cheaper than in decimals."""
+    total = F.sum(F.shiftright(value, 48) * F.col("copies")).cast("decimal(38,0)")
+    for shift in (32, 16, 0):
+        total = total * 2**16 + F.sum(F.shiftright(value, shift).bitwiseAND(2**16 - 1) * F.col("copies"))
+    return total
+
+
 def _is_within(ticks: str, sigmas: float) -> Column:
     distance = F.abs(F.col(ticks) - F.col("pivot") - F.col("offset"))
     return distance <= F.col("stddev") * (sigmas * _ON_THE_LIMIT)

@@ -46,14 +46,14 @@ class RebuiltTables:
             case "fuel_deliveries":
                 return cleansing.clean_deliveries(self.read(DELIVERIES.name))
             case "dim_plants":
-                return star.dim_plants(self.read("plant_master"), self.read("contracts"))
+                # Saved, because the facts and the reports over them both read it.
+                return Saved(star.dim_plants(self.read("plant_master"), self.read("contracts"))).rows
             case "dim_contracts":
                 return star.dim_contracts(self.read("contracts"), self.read("plant_master"), self._as_of)
             case "fact_generation":
                 return star.fact_generation(self.read("plant_readings"), self.read("dim_plants"), self._rules)
             case "fact_monthly_performance":
-                plants = Saved(self.read("dim_plants")).rows
-                facts = star.fact_generation(self.read("plant_readings"), plants, self._rules)
-                return star.fact_monthly_performance(facts, plants, self.read("fuel_deliveries"), self.read("invoices"))
+                inputs = map(self.read, ("fact_generation", "dim_plants", "fuel_deliveries", "invoices"))
+                return star.fact_monthly_performance(*inputs)
             case _:
                 return self._archive.feed(_FEED_BY_NAME[name]).drop(EXPORT_DATE)

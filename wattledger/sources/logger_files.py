@@ -72,7 +72,7 @@ class Uploads:
             .when(csv_text.has_unclosed_quote(text) | (csv_text.count_fields(text) != F.size("header")), MALFORMED)
             .otherwise(ACCEPTED)
         )
-        joined = headers.join(lines.select("file_name", "line_text"), "inner")
+        joined = headers.join(_over_all_cores(lines.select("file_name", "line_text")), "inner")
         return cls(headers.rows, joined.withColumns({"fields": csv_text.split_fields(text), "line_class": line_class}))
 
     def where(self, condition: Column) -> "Uploads":
@@ -109,6 +109,12 @@ def field(name: str) -> Column:
     return F.get("fields", F.array_position("header", name).cast("int") - 1)
 
 
+def _over_all_cores(lines: DataFrame) -> DataFrame:
+    """Parsing a line costs ten times as much as shuffling it, so lines in too few splits are spread first."""
+    has_few_splits = lines.rdd.getNumPartitions() < lines.sparkSession.sparkContext.defaultParallelism
+    return lines.hint("rebalance") if has_few_splits else lines
+
+
 def _percent_decoded(text: Column) -> Column:
     decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
     return F.coalesce(F.when(text.contains("%"), decoded), text)
