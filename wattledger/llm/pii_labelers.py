@@ -96,7 +96,7 @@ KINDS = (
     Kind(
         "secret",
         r"(?<![\w-])(?=[\w-]{20})(?=[A-Za-z_-]*+[0-9])(?=[0-9_-]*+[A-Za-z])[\w-]++",
-        "length(value) >= 32 AND size(array_distinct(split(value, ''))) >= 10",
+        "length(value) >= 32 AND value RLIKE '[A-Za-z0-9]{16}' AND size(array_distinct(split(value, ''))) >= 10",
         ("auth", "bearer", "key", "password", "secret", "token"),
     ),
     Kind(
