@@ -131,6 +131,13 @@ def test_a_zero_divisor_gives_null(check):
     check(exact.percent("x", "y"), "x double, y double", (1.0, 0.0, None))
 
 
+@pytest.mark.parametrize("partitions", [1, 2, 7])
+def test_a_very_large_total_is_the_decimal_sum_under_any_partitioning(spark, partitions):
+    cents = spark.range(10**9, 10**9 + 37 * 1_200_001, 37, partitions)
+    total = cents.agg(exact.total(F.col("id") / 100)).first()[0]
+    assert total == sum(range(10**9, 10**9 + 37 * 1_200_001, 37)) / 100 > 1e13
+
+
 def test_totals_have_no_binary_noise(spark):
     amounts = frame(spark, "x double", [(0.1,)] * 1000 + [(1e9,), (-1e9,), (None,)])
     assert tuple(amounts.agg(exact.total("x"), exact.total(F.when(F.lit(False), 1.0))).first()) == (100.0, None)

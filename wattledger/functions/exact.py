@@ -6,6 +6,8 @@ every row to a decimal cures both but costs more than scanning the row, so these
 whole ten-thousandths ("ticks") and use decimals only for values too long for a double.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
@@ -18,6 +20,9 @@ TICKS_PER_UNIT = 10_000.0
 _SAFE_IN_DOUBLES = 1e14
 _NUDGE_FROM_ZERO = 1 + 2e-15
 
+# Ticks are added up in bundles of this many, and a rest.
+_BUNDLE = 2**20
+
 
 def ticks(value: ColumnOrName) -> Column:
     """The value as a whole number of ten-thousandths, held in a double so that it cannot overflow."""
@@ -32,10 +37,11 @@ def snap(value: ColumnOrName) -> Column:
 def total(value: ColumnOrName, over: WindowSpec | None = None) -> Column:
     """Aggregate: the sum of a group or over a window, null without values.
 
-    It is exact in any row order up to 9e11, beyond which no double holds four decimals.
+    It is the double nearest to the exact sum in any row order, for up to 1e13 rows that add up to 9e17.
     """
-    summed = F.sum(ticks(value))
-    return (summed.over(over) if over else summed) / TICKS_PER_UNIT
+    bundles, rest = _summed_ticks(value, over)
+    summed = (bundles.try_cast("decimal(22,0)") * _BUNDLE + rest) * F.lit(Decimal("0.0001"))
+    return F.coalesce(summed.cast("double"), bundles * (_BUNDLE / TICKS_PER_UNIT))
 
 
 def total_or_zero(value: ColumnOrName) -> Column:
@@ -45,7 +51,8 @@ def total_or_zero(value: ColumnOrName) -> Column:
 
 def mean(value: ColumnOrName) -> Column:
     """Aggregate: the mean, independent of row order as `total` is."""
-    return F.avg(ticks(value)) / TICKS_PER_UNIT
+    bundles, rest = _summed_ticks(value)
+    return F.try_divide(bundles * _BUNDLE + or_zero(rest), F.count(column(value))) / TICKS_PER_UNIT
 
 
 def or_zero(value: ColumnOrName) -> Column:
@@ -89,6 +96,13 @@ def percent(part: ColumnOrName, whole: ColumnOrName, places: int | None = None)
     return ratio(part, whole, places, scale=100)
 
 
+def _summed_ticks(value: ColumnOrName, over: WindowSpec | None = None) -> list[Column]:
+    """Two sums of whole numbers, each too small to be rounded: the values' bundles, and the ticks left over."""
+    bundles = F.rint(ticks(value) * (1 / _BUNDLE))
+    sums = [F.sum(bundles), F.sum((ticks(value) - bundles * _BUNDLE).try_cast("long"))]
+    return [part.over(over) if over else part for part in sums]
+
+
 def _rounded(value: Column, places: int) -> Column:
     return _without_negative_zero(F.rint(value * (10.0**places * _NUDGE_FROM_ZERO)) / 10.0**places)
 
