@@ -135,7 +135,7 @@ def awkward_feeds(seed: int) -> dict[str, list[dict]]:
             heat_rate_btu_kwh=[0.0, 6999.9999, 7000.0, 15000.0, 15000.0001, 9450.0, 9100.5] + [9000.0] * 20,
             load_factor_pct=[-1.0, 0.0, 0.0001, 69.9999, 70.0, 89.9999, 90.0, 100.0, 100.5],
             frequency_hz=[47.9999, 48.0, 50.0, 52.0, 52.0001],
-            voltage_kv=[11.0],
+            voltage_kv=[11.0, 10.4995, 0.0, 33.0],
             status=["OFFLINE", "offline", "Offline", "OFFLINE ", "FULL_LOAD", 'said "low",\nthen', ""],
         ),
         ALARMS.name: draw(
@@ -197,9 +197,9 @@ def awkward_feeds(seed: int) -> dict[str, list[dict]]:
             delivery_date=dates,
             fuel_type=["Gas"],
             volume_mscf=amounts,
-            unit_cost_usd_mscf=[4.0],
+            unit_cost_usd_mscf=[4.0, 1.0, 0.0, 100.0],
             total_cost_usd=amounts,
-            supplier=["WELLS, LTD"],
+            supplier=["WELLS, LTD", " Wells, Ltd", "Basin Gas", ""],
             pipeline_segment=["Spur"],
         ),
         LOGGER_LINES: _awkward_logger_lines(chance, nights),

@@ -3,12 +3,15 @@
 from contextlib import redirect_stdout
 from io import StringIO
 from pathlib import Path
+from threading import Lock
 
 import duckdb
 import pyarrow
 from pyarrow import compute
 from pyspark.sql import DataFrame
 
+_STDOUT = Lock()
+
 
 def run_sql(statement: str, archive_folder: str) -> pyarrow.Table:
     """The statement's result, with each dataset of the archive as a view."""
@@ -33,7 +36,7 @@ def assert_same_rows(actual: DataFrame | pyarrow.Table, expected: DataFrame | py
 
 def plan_of(rows: DataFrame) -> str:
     """The physical plan, with the details of every step."""
-    with redirect_stdout(StringIO()) as text:
+    with _STDOUT, redirect_stdout(StringIO()) as text:
         rows.explain("formatted")
     return text.getvalue()
 

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 from tests.archives import awkward_feeds, write_archive
 from wattledger.plans.lakehouse import Lakehouse
-from wattledger.session import BROADCAST_LIMIT_BYTES, LARGE_CSV_BYTES, MIN_HOT_ROWS, build_session
+from wattledger.session import BROADCAST_LIMIT_BYTES, MIN_HOT_ROWS, build_session
 
 
 @pytest.fixture(scope="session")
@@ -36,7 +36,6 @@ def spark_at_scale(spark: SparkSession) -> SparkSession:
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     session.conf.set(BROADCAST_LIMIT_BYTES.name, "-1")
-    session.conf.set(LARGE_CSV_BYTES.name, "0")
     session.conf.set(MIN_HOT_ROWS.name, "1")
     return session
 
@@ -56,13 +55,13 @@ def lake(spark: SparkSession, tmp_path: Path) -> Lakehouse:
 @pytest.fixture(scope="session")
 def small_archive() -> str:
     """The smallest sample archive."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _sample_archive("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_archive() -> str:
     """A sample archive with enough plants to train and score models."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _sample_archive("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -81,3 +80,9 @@ def other_awkward_archive(tmp_path_factory: pytest.TempPathFactory) -> str:
 def empty_archive(tmp_path_factory: pytest.TempPathFactory) -> str:
     """An archive without a row."""
     return write_archive(tmp_path_factory.mktemp("empty"), {})
+
+
+def _sample_archive(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample archive {name}", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)

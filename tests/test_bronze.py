@@ -7,8 +7,7 @@ from tests.archives import at, day, frame, tuples, write_csv
 from wattledger.plans import bronze
 from wattledger.plans.lakehouse import Run
 from wattledger.plans.stock import take_stock
-from wattledger.session import LARGE_CSV_BYTES
-from wattledger.sources.exports import read_export
+from wattledger.sources.exports import BrokenExport
 from wattledger.sources.feeds import ALARMS, INVOICES, PLANTS, READINGS
 from wattledger.sources.logger_files import Uploads, read_lines
 from wattledger.sources.tables import SchemaMismatch, StoredTable
@@ -68,22 +67,19 @@ def test_a_snapshot_replaces_its_table_unless_its_columns_differ(lake, load, col
     assert tuples(lake.read(PLANTS.name), "plant_id") == [("kept",), ("kept",)]
 
 
-def test_inference_types_new_columns_but_never_declared_ones(spark, tmp_path):
+def test_inference_types_new_columns_but_never_declared_ones(lake, load):
     row = {"billing_period": "2024-03", "total_invoice_usd": "58", "reminders": "2"}
-    write_csv(tmp_path / "export.csv", [*INVOICES.columns, "reminders"], [row])
-    export = read_export(spark, str(tmp_path / "export.csv"), INVOICES, infer_new_columns=True)
-    assert dict(export.dtypes) == INVOICES.types | {"reminders": "int"}
+    load(INVOICES, [row], columns=[*INVOICES.columns, "reminders"])
+    assert dict(lake.read(INVOICES.name).dtypes[:-2]) == INVOICES.types | {"reminders": "bigint"}
 
 
-@pytest.mark.parametrize(("status", "is_split"), [('said "low", then', True), ("two\nlines", False)])
-def test_a_large_export_is_split_unless_a_field_spans_lines(spark, tmp_path, status, is_split):
-    session = spark.newSession()
-    for setting in (LARGE_CSV_BYTES.name, "spark.sql.files.maxPartitionBytes"):
-        session.conf.set(setting, "1000")
-    write_csv(tmp_path / "export.csv", READINGS.columns, [{"mw_output": n, "status": status} for n in range(300)])
-    export = read_export(session, str(tmp_path / "export.csv"), READINGS)
-    assert tuples(export, "mw_output", "status") == [(n, status) for n in range(300)]
-    assert (export.rdd.getNumPartitions() > 1) == is_split
+def test_an_export_that_ends_inside_quotes_leaves_the_table_as_it_was(lake, load, tmp_path):
+    load(READINGS, [reading("first", "2024-03-01 06:00:00")])
+    with (tmp_path / "exports" / f"{READINGS.name}.csv").open("a") as export:
+        export.write('second,P1,2024-03-02 06:00:00\nthird,"P1,2024-03-01 09:00:00\nfourth,P1,2024-03-01 12:00:00\n')
+    with pytest.raises(BrokenExport):
+        bronze.load_feed(lake, READINGS, str(tmp_path / "exports"), Run(SECOND))
+    assert tuples(lake.read(READINGS.name), "reading_id") == [("first",)]
 
 
 def test_dates_that_arrive_as_text_are_converted(spark):
@@ -137,3 +133,31 @@ def test_logger_columns_widen_the_table_and_names_that_clash_are_kept_apart(spar
         bronze.append_logger_columns(table, Uploads.from_lines(lines))
     assert [name[:7] for name in table.schema().names] == ["file_na", "status", "Status_", "a.b", "ambient"]
     assert tuples(table.read()) == [("f", "low", "other", "dotted", 31.5), ("f", "ok", None, None, None)]
+
+
+def test_logger_files_of_one_name_keep_their_own_headers_and_hidden_ones_are_named(spark, tmp_path, caplog):
+    files = {
+        "a/march.csv": "mw_output,voltage_kv\n40,11",
+        "b c/march.csv": "voltage_kv,mw_output\n12,41",
+        "b c/file_name=big%25.csv/part-0": "mw_output\n1",
+        "b c/file_name=big%25.csv/part-1": "mw_output\n2",
+    }
+    hidden = ["_x.csv", "a/.y.csv", "b c/z._COPYING_"]
+    for name, text in (files | dict.fromkeys([*hidden, "_SUCCESS"], "mw_output\n0")).items():
+        (tmp_path / "in box" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "in box" / name).write_text(text)
+    readings = Uploads.from_lines(read_lines(spark, f"{tmp_path}/in box/")).readings()
+    assert tuples(readings, "file_name", "mw_output", "voltage_kv") == [
+        ("a/march.csv", 40, 11),
+        ("b c/big%.csv", 1, None),
+        ("b c/big%.csv", 2, None),
+        ("b c/march.csv", 41, 12),
+    ]
+    assert sorted(record.args[0] for record in caplog.records if "not read" in record.message) == hidden
+
+
+def test_a_logger_file_without_a_header_adds_no_column(spark):
+    texts = [("sound", 1, "status,site"), ("sound", 2, "ok,north")]
+    texts += [("headless", 1, "R1,P1,40"), ("headless", 2, "R2,P1,41")]
+    uploads = Uploads.from_lines(frame(spark, "file_name string, line_no bigint, line_text string", texts))
+    assert uploads.column_names() == ["site", "status"]

@@ -68,7 +68,7 @@ def test_building_at_once_equals_merging_in_turn_and_is_sound(spark, versioning)
     dated = frame(spark, f"{DDL}, night date", [(*row, night) for night, rows in snapshots for row in rows])
     merged = load(spark, versioning, *snapshots)
     assert_same_rows(build_history(fingerprint(dated, versioning), versioning, "night"), merged)
-    assert audit_history(merged, "id").first().passed
+    assert audit_history(merged, "id", allow_gaps=versioning is WITH_TERMS).first().passed
 
 
 def test_the_audit_finds_each_kind_of_fault(spark):

@@ -8,8 +8,11 @@ from tests.archives import day, tuples, write_csv, write_exports
 from tests.comparison import assert_same_rows, plan_of
 from wattledger.plans.checks import GateFailed
 from wattledger.plans.lakehouse import LAYER_OF, LAYERS, Lakehouse
-from wattledger.plans.nightly import run_nightly
+from wattledger.plans.nightly import InputsNotLoaded, run_nightly
+from wattledger.plans.recovery import recover_late_rows
 from wattledger.queries import finance, operations
+from wattledger.reports.dashboard import monthly_movements, plant_dashboard
+from wattledger.rules import Rules
 from wattledger.sources.feeds import ALARMS, CONTRACTS, DELIVERIES, INVOICES, PLANTS, READINGS
 from wattledger.sources.tables import SchemaMismatch
 
@@ -166,3 +169,36 @@ def test_a_failed_gate_blocks_all_of_gold_only_if_enforced(spark, lake, tmp_path
 def test_an_unknown_table_name_is_refused(spark, lake):
     with pytest.raises(ValueError, match="platinum"):
         run_nightly(spark, "unused", lake.root, FIRST, only=["platinum"])
+
+
+def test_gold_waits_for_its_inputs_and_the_run_moves_the_views_on(spark, lake, sources):
+    def run(night, **options):
+        run_nightly(spark, sources[night], lake.root, night, database="live", rules=Rules(reading_hours=1), **options)
+
+    def board():
+        tables = (spark.table(f"live.{name}") for name in LAYERS["gold"])
+        return tuples(plant_dashboard(*tables), "contract_versions", "readings", "energy_mwh", "fuel_cost_usd")
+
+    run(FIRST)
+    with pytest.raises(InputsNotLoaded):
+        run(SECOND, only=["gold"])
+    assert board() == [(2, 2, 40.0, 600.0)]
+    run(SECOND)
+    assert board() == [(3, 3, 60.0, 690.0)]
+    assert tuples(operations.quarterly_availability(spark, lake.root), "total_contracted_mwh") == [(120.0,)]
+
+
+def test_a_repair_carries_lost_rows_to_gold_once(spark, lake, sources):
+    def facts():
+        return lake.read("fact_generation"), lake.read("fact_monthly_performance")
+
+    for night, folder in sources.items():
+        run_nightly(spark, folder, lake.root, night)
+    before, histories = facts(), lake.read("contracts").inputFiles()
+    repairs = [recover_late_rows(spark, sources[SECOND], lake.root, SECOND) for _ in range(2)]
+    assert [{name for name, count in repair.items() if count} for repair in repairs] == [{READINGS.name}, set()]
+    assert tuples(monthly_movements(*before, *facts())) == [
+        ("P1", "2024-01", 3, 1, 147.0, 13000.0, 600.0, 120.0, 13000.0, 600.0),
+        ("P1", "2024-02", 1, 0, 60.0, None, 90.0, 60.0, None, 90.0),
+    ]
+    assert lake.read("contracts").inputFiles() == histories

@@ -8,6 +8,8 @@ import pytest
 from tests.archives import arrow_table
 from tests.comparison import assert_same_rows, plan_of, run_sql
 from wattledger.queries.catalog import QUERIES, has_sql, sql_of
+from wattledger.sources import scratch, tables
+from wattledger.sources.writing import write_measured
 
 ESTIMATES_AND_MODELS = {
     "approx_alarming_equipment",
@@ -28,6 +30,25 @@ SETTINGS = {
 }
 
 
+def assert_scalable(rows):
+    plan = plan_of(rows)
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+
+
+@pytest.fixture(scope="module", autouse=True)
+def inspect_written_frames():
+    """Check the plan of every frame that is saved or stored. What a query returns may be a bare scan of one."""
+
+    def check_and_write(rows, *arguments):
+        assert_scalable(rows)
+        return write_measured(rows, *arguments)
+
+    with pytest.MonkeyPatch.context() as patched:
+        for module in (scratch, tables):
+            patched.setattr(module, "write_measured", check_and_write)
+        yield
+
+
 @pytest.fixture(scope="module", params=SETTINGS)
 def answers(request):
     """An archive with each selected query's frame and rows. The queries are small, so several run at once."""
@@ -48,8 +69,12 @@ def test_query_matches_its_sql_with_a_scalable_plan(answers, name):
     folder, results = answers
     result, rows = results[name].result()
     assert_same_rows(rows, run_sql(sql_of(name), folder))
-    plan = plan_of(result)
-    assert not [step for step in UNSCALABLE_STEPS if step in plan]
+    assert_scalable(result)
+
+
+def test_an_unscalable_plan_is_noticed_although_it_is_only_written(spark):
+    with pytest.raises(AssertionError):
+        scratch.Saved(spark.range(2).crossJoin(spark.range(2).toDF("other")))
 
 
 def test_only_estimates_and_models_lack_sql():

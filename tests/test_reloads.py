@@ -1,10 +1,12 @@
 """Loads that are repeated, come out of order or fail a gate. All rows are made up for the tests."""
 
+from pathlib import Path
+
 import pytest
 
-from tests.archives import day, frame, tuples, write_archive
+from tests.archives import LOGGER_LINES, at, day, frame, tuples, write_archive
 from tests.comparison import assert_same_rows
-from wattledger.plans import checks, late_data, silver
+from wattledger.plans import checks, cleansing, late_data, silver
 from wattledger.plans.lakehouse import Run
 from wattledger.queries import gold
 from wattledger.queries.catalog import QUERIES
@@ -88,3 +90,43 @@ def test_failed_gates_leave_the_published_tables_as_they_were(spark, lake, tmp_p
         gold.gold_dim_plants(spark, unsound, lake.root, enforce_gates=True)
     for name in ("dim_plants", "fact_generation"):
         assert tuples(lake.read(name), "plant_id") == [("P1",)]
+
+
+def test_a_corrected_export_adds_exactly_its_new_rejects(spark, lake):
+    def load(*outputs):
+        readings = frame(spark, READINGS.ddl, [{"mw_output": output} for output in outputs])
+        return silver.quarantine_new(lake, cleansing.impossible_readings(readings, Run(NIGHT).stamp))["rows"]
+
+    assert [load(-1.0), load(-1.0, -2.0), load(-1.0, -1.0, -2.0), load(-1.0, -1.0, -2.0), load(5.0)] == [1, 1, 1, 0, 0]
+    assert tuples(lake.read("dq_quarantine"), "mw_output") == [(-2.0,), (-1.0,), (-1.0,)]
+
+
+def test_a_rerun_under_a_new_id_quarantines_nothing_again(spark, lake):
+    snapshots = frame(spark, PLANTS.ddl, [{}, {}]), frame(spark, CONTRACTS.ddl, [{}])
+    assert [silver.load_quarantine(lake, *snapshots, Run(NIGHT, id=name))["rows"] for name in "ab"] == [3, 0]
+
+
+@pytest.mark.parametrize(
+    ("name", "column", "expected"),
+    [("monthly_generation_refresh", "readings", [4]), ("bronze_schema_widening", "mw_output", [0, 1, 2, 3])],
+)
+def test_an_archive_that_grows_is_taken_up_where_the_last_load_ended(spark, lake, tmp_path, name, column, expected):
+    readings, lines = [], []
+    for number, night in enumerate(map(day, ["2023-12-01", "2023-12-02", "2024-06-01", "2024-06-02"])):
+        readings += [{"plant_id": "P1", "reading_timestamp": at("2023-11-30"), "export_date": night}]
+        lines += [(f"{night}.csv", 1, "mw_output", night), (f"{night}.csv", 2, str(number), night)]
+        folder = write_archive(tmp_path / str(night), {READINGS.name: readings, LOGGER_LINES: lines})
+        result = QUERIES[name](spark, folder, root=lake.root)
+    assert [value for (value,) in tuples(result, column)] == expected
+
+
+def test_checking_the_readings_after_an_append_opens_no_stored_file(spark, lake):
+    def load(*rows):
+        return silver.load_readings(lake, frame(spark, READINGS.ddl, rows), Run(NIGHT))
+
+    load({"reading_timestamp": at("2024-01-01"), "status": "offline"})
+    for path in Path(lake.root).rglob("*.parquet"):
+        path.write_bytes(b"deliberately corrupted")
+    load({"reading_timestamp": at("2024-01-02"), "heat_rate_btu_kwh": 9000.0})
+    figures = load()
+    assert [figures[name] for name in ("rows", "total_readings", "null_heat_rates", "offline_pct")] == [0, 2, 1, 50.0]

@@ -7,7 +7,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.archives import at, day, frame, tuples, write_csv
 from wattledger.sources.feeds import ALARMS, READINGS
-from wattledger.sources.tables import StoredTable
+from wattledger.sources.tables import StoredTable, StreamBatch
 from wattledger.streaming import alarms, files, telemetry
 
 
@@ -34,9 +34,9 @@ def run(spark, tmp_path, monkeypatch):
     target, crashes = str(tmp_path / "target"), [1]
 
     def start_crashing_job(stream, folder, store, every):
-        def store_and_crash(batch, number):
-            store(batch, number)
-            if number in crashes:
+        def store_and_crash(batch, batch_id):
+            store(batch, batch_id)
+            if batch_id.number in crashes:
                 raise RuntimeError(f"crash after batch {crashes.pop()}")
 
         return files.start_job(stream, folder, store_and_crash, every)
@@ -105,7 +105,7 @@ def test_a_late_alarm_joins_two_bursts_across_a_month_end(run):
     just_too_late = raised(40.01, *range(41, 49))
     deliveries = [apart + just_too_late, raised(0), raised(-50) + raised(*range(9), plant="P2")]
     floods = run(alarms.detect_floods, [{ALARMS: rows} for rows in deliveries])
-    assert tuples(floods) == [("P1", at("2024-02-29 23:10"), at("2024-03-01 00:30"), 10, 2)]
+    assert tuples(floods.drop("month")) == [("P1", at("2024-02-29 23:10"), at("2024-03-01 00:30"), 10, 2)]
 
 
 def test_a_trip_is_confirmed_whichever_side_comes_first(run):
@@ -121,3 +121,36 @@ def test_a_trip_is_confirmed_whichever_side_comes_first(run):
     ]
     trips = run(alarms.confirm_trips, deliveries)
     assert tuples(trips, "alarm_id", "delay_seconds") == [("early", 3600), ("late", 10800)]
+
+
+def test_a_batch_rewrites_only_the_floods_that_it_can_reach(spark, tmp_path):
+    table, inbox = StoredTable(spark, str(tmp_path / "floods")), tmp_path / "inbox"
+
+    def deliver(name, *times):
+        write_csv(inbox / f"{name}.csv", ALARMS.columns, [alarm(at(time)) for time in times])
+        alarms.detect_floods(files.watch_folder(spark, str(inbox), ALARMS), table.path, min_alarms=2).awaitTermination()
+        return {path for path in table.read().inputFiles() if "month=2024-01" in path}
+
+    january = deliver("first", "2024-01-10", "2024-01-10", "2024-03-31 23:50", "2024-03-31 23:55")
+    assert january and deliver("second", "2024-04-01 00:05") == january
+    assert tuples(table.read(), "month", "alarms") == [(day("2024-01-01"), 2), (day("2024-04-01"), 3)]
+
+
+def test_a_stream_with_a_new_checkpoint_is_refused_by_a_filled_table(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path / "clean"))
+    table.append(frame(spark, READINGS.ddl, NEXT), StreamBatch("lost checkpoint", 0))
+    write_csv(tmp_path / "inbox" / "first.csv", READINGS.columns, ON_TIME)
+    arrivals = files.watch_folder(spark, str(tmp_path / "inbox"), READINGS)
+    with pytest.raises(StreamingQueryException, match="filled by stream lost checkpoint"):
+        telemetry.append_clean_readings(arrivals, table.path).awaitTermination()
+
+
+def test_a_wider_file_is_read_and_a_broken_one_is_set_aside(spark, tmp_path):
+    inbox, target = tmp_path / "inbox", str(tmp_path / "clean")
+    write_csv(inbox / "wider.csv", ["site", *reversed(READINGS.columns)], [reading("wide", None, status="two\nlines")])
+    write_csv(inbox / "narrow.csv", ["reading_id"], [reading("narrow", None)])
+    (inbox / "cut.csv").write_text(",".join(READINGS.columns) + '\ncut,"P1')
+    telemetry.append_clean_readings(files.watch_folder(spark, str(inbox), READINGS), target).awaitTermination()
+    assert tuples(StoredTable(spark, target).read(), "reading_id", "status") == [("wide", "two\nlines")]
+    refused = StoredTable(spark, f"{target}/refused_files").read().collect()
+    assert sorted(row.file.rpartition("/")[2] for row in refused) == ["cut.csv", "narrow.csv"]

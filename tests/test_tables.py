@@ -8,10 +8,12 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.archives import at, frame, tuples
-from wattledger.operators.merging import accumulate, append_unseen, insert_missing
+from wattledger.operators import merging
+from wattledger.operators.merging import accumulate, append_missing_copies, append_unseen, insert_missing
 from wattledger.session import run_together
+from wattledger.sources.files import Location
 from wattledger.sources.scratch import Saved, scratch_scope, shared_root
-from wattledger.sources.tables import SchemaMismatch, StoredTable, read_table
+from wattledger.sources.tables import OtherStream, SchemaMismatch, StoredTable, StreamBatch, read_table
 
 EVENTS = "id string, time timestamp_ntz, month string"
 
@@ -103,9 +105,29 @@ def test_loads_below_a_watermark_are_not_opened(spark, tmp_path):
 
 
 def test_batches_are_remembered_by_name_and_up_to_a_number(spark, table):
-    for batch_id in (0, "night", 1):
+    first, second, third = (StreamBatch("stream", number) for number in range(3))
+    for batch_id in (first, "night", second):
         table.append(spark.range(1), batch_id)
-    assert [each for each in (0, 1, 2, "night", "day", None) if table.has_batch(each)] == [0, 1, "night"]
+    assert list(filter(table.has_batch, (first, second, third, "night", "day", None))) == [first, second, "night"]
+    with pytest.raises(OtherStream):
+        table.has_batch(StreamBatch("another", 0))
+
+
+def test_the_listings_are_searched_only_after_another_writer(spark, table, monkeypatch):
+    table.append(spark.range(1))
+    with monkeypatch.context() as patched:
+        patched.delattr(Location, "last_match")
+        table.append(spark.range(1))
+        assert table.exists() and table.read().count() == 2
+    StoredTable(spark, table.path).append(spark.range(1))
+    assert table.read().count() == 3
+
+
+def test_rows_are_counted_afresh_after_a_load_that_kept_no_count(spark, table):
+    tallied = StoredTable(spark, table.path, tallies={"odd": "id % 2 = 1"})
+    for own in (table, tallied, table, tallied):
+        own.append(spark.range(4))
+    assert tallied.counts() == {"odd": 8}
 
 
 def test_tables_are_read_by_name_or_path(spark, table, tmp_path):
@@ -147,6 +169,22 @@ def test_only_unseen_rows_are_appended_however_late(any_scale, tmp_path):
     assert tuples(table.read()) == [old, last, new, late]
 
 
+def test_one_late_row_is_compared_only_with_its_own_day(spark, tmp_path, monkeypatch):
+    table, compared = StoredTable(spark, str(tmp_path), "time", ["month"]), []
+    append_unseen(table, frame(spark, EVENTS, [(digit, at(f"2024-01-0{digit}"), "01") for digit in "12345678"]))
+    monkeypatch.setattr(merging, "_narrowed", lambda stored, _: compared.append(tuples(stored, "id")) or stored)
+    append_unseen(table, frame(spark, EVENTS, [("late", at("2024-01-05"), "01")]))
+    append_unseen(table, frame(spark, EVENTS, [("late", at("2024-01-02"), "01"), ("late", at("2024-01-07"), "01")]))
+    assert compared == [[("5",)], [("2",), ("7",)]]
+
+
+def test_missing_copies_are_appended_however_many(spark, table):
+    table.append(frame(spark, "id string, stamp int", [("a", 1), ("a", 1), (None, 1), ("gone", 1)]))
+    offered = spark.range(250_003).selectExpr("CASE WHEN id = 0 THEN 'a' WHEN id = 1 THEN 'b' END AS id", "2 AS stamp")
+    assert [append_missing_copies(table, offered, ignoring=["stamp"])["rows"] for _ in range(2)] == [250_001, 0]
+    assert tuples(table.read().groupBy("id").count()) == [(None, 250_001), ("a", 2), ("b", 1), ("gone", 1)]
+
+
 def test_a_scope_removes_what_was_saved_in_it_and_nothing_else(spark):
     def is_there(saved):
         return Path(saved.rows.inputFiles()[0].removeprefix("file:")).exists()

@@ -9,15 +9,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattledger.plans.lakehouse import Lakehouse
+from wattledger.plans.holdback import publish_with_holdback
+from wattledger.plans.lakehouse import Lakehouse, Run
 from wattledger.plans.nightly import run_nightly
+from wattledger.plans.recovery import recover_late_rows
 from wattledger.plans.stock import take_stock
 from wattledger.queries.catalog import QUERIES
 from wattledger.session import build_session
 from wattledger.sources.feeds import ALARMS, READINGS
 from wattledger.sources.tables import read_table, tables_under
 from wattledger.streaming import alarms, telemetry
-from wattledger.streaming.files import watch_folder
+from wattledger.streaming.files import Arrivals, watch_folder
 
 # Each streaming job with the inputs that it takes, in order.
 STREAMING_JOBS = {
@@ -52,6 +54,15 @@ def _nightly(spark: SparkSession, **options) -> None:
     print(json.dumps(run_nightly(spark, **options), default=str, indent=2))
 
 
+def _recover(spark: SparkSession, **options) -> None:
+    print(json.dumps(recover_late_rows(spark, **options), indent=2))
+
+
+def _holdback(spark: SparkSession, root: str, run_date: date) -> None:
+    lake = Lakehouse(spark, root)
+    print(json.dumps(publish_with_holdback(lake, lake, Run(run_date)), indent=2))
+
+
 def _stock(spark: SparkSession, root: str) -> None:
     print(json.dumps(take_stock(Lakehouse(spark, root)), default=str, indent=2))
 
@@ -91,7 +102,7 @@ def _stream(
     files_per_batch: int | None,
     **paths: str,
 ) -> None:
-    def opened(kind: str) -> DataFrame:
+    def opened(kind: str) -> Arrivals | DataFrame:
         if kind in _STREAMED_FEEDS:
             return watch_folder(spark, paths[kind], _STREAMED_FEEDS[kind], file_format, files_per_batch)
         return read_table(spark, paths[kind])
@@ -106,19 +117,25 @@ def _parser() -> argparse.ArgumentParser:
 
     nightly = commands.add_parser("nightly", help="load one night's six CSV exports through to the gold tables")
     nightly.set_defaults(command=_nightly)
-    nightly.add_argument("source_folder")
-    nightly.add_argument("root", help="the lakehouse's storage root")
-    nightly.add_argument("run_date", type=date.fromisoformat)
+    _add_run_arguments(nightly)
     nightly.add_argument("--enforce-gates", action="store_true", help="publish no gold table if a gate fails")
-    nightly.add_argument("--partition-facts", action="store_true", help="lay the reading facts out by year and month")
     nightly.add_argument("--run-id", help="a new id, to load corrected exports on the same date")
     nightly.add_argument("--only", nargs="+", default=(), metavar="NAME", help="load only these layers or tables")
 
+    recover = commands.add_parser("recover", help="bring in the rows of full exports that the watermarks passed over")
+    recover.set_defaults(command=_recover)
+    _add_run_arguments(recover)
+
+    holdback = commands.add_parser("holdback", help="publish the plants that pass the gates, and hold back the rest")
+    holdback.set_defaults(command=_holdback)
+    holdback.add_argument("root")
+    holdback.add_argument("run_date", type=date.fromisoformat)
+
     stock = commands.add_parser("stock", help="count the rows of a lakehouse's tables")
     stock.set_defaults(command=_stock)
     stock.add_argument("root")
 
-    views = commands.add_parser("views", help="point catalog views at the gold tables, after each night")
+    views = commands.add_parser("views", help="point catalog views at the gold tables as they are now")
     views.set_defaults(command=_views)
     views.add_argument("root")
     views.add_argument("database")
@@ -138,6 +155,14 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _add_run_arguments(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("source_folder")
+    parser.add_argument("root", help="the lakehouse's storage root")
+    parser.add_argument("run_date", type=date.fromisoformat)
+    parser.add_argument("--partition-facts", action="store_true", help="lay the reading facts out by year and month")
+    parser.add_argument("--database", help="end by pointing this catalog database's views at the gold tables")
+
+
 def _add_queries(parser: argparse.ArgumentParser) -> None:
     """One subcommand per query, with an option for each of its simple keyword parameters."""
     names = parser.add_subparsers(required=True, metavar="QUERY")
@@ -150,6 +175,8 @@ def _add_queries(parser: argparse.ArgumentParser) -> None:
             flag, kind = "--" + parameter.name.replace("_", "-"), type(parameter.default)
             if kind is bool:
                 command.add_argument(flag, action="store_true")
+            elif kind is tuple:
+                command.add_argument(flag, nargs="*", type=date.fromisoformat, default=parameter.default)
             elif kind in _OPTION_TYPES:
                 command.add_argument(flag, type=_OPTION_TYPES[kind], default=parameter.default, help="[%(default)s]")
 

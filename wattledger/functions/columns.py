@@ -1,7 +1,9 @@
 """Ways to name columns and to ask for them to be filled."""
 
+from collections import Counter
 from collections.abc import Sequence
 from functools import lru_cache, reduce
+from hashlib import sha256
 from operator import and_
 
 from pyspark.sql import Column
@@ -9,6 +11,9 @@ from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
 
+# The most undeclared columns that the files of one load may name.
+MAX_NEW_COLUMNS = 1000
+
 
 def column(value: ColumnOrName) -> Column:
     """The expression itself, or the column of exactly that name, dots and backticks included."""
@@ -30,6 +35,16 @@ def series_keys(keys: Sequence[str]) -> list[Column]:
     return [F.xxhash64(*keys), *map(column, keys)]
 
 
+def distinct_names(extras: list[str], reserved: list[str], stored: list[str]) -> dict[str, str]:
+    """A column name for each header name. Spark ignores case, so names that would clash get a suffix."""
+    uses = Counter(name.lower() for name in {*extras, *reserved, *stored})
+
+    def is_free(name: str) -> bool:
+        return name != "" and name not in reserved and (name in stored or uses[name.lower()] == 1)
+
+    return {name: name if is_free(name) else f"{name}_{sha256(name.encode()).hexdigest()[:8]}" for name in extras}
+
+
 @lru_cache(maxsize=1024)
 def _by_name(name: str) -> Column:
     """Kept, because each new column object costs a dozen calls to the JVM and a plan needs hundreds."""

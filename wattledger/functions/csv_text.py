@@ -1,7 +1,7 @@
-"""Strict reading of single CSV lines.
+"""Strict reading of single CSV records.
 
 Spark's CSV reader applies one column order to all files, repairs broken lines silently and accepts
-many spellings of a value. Logger uploads need the opposite, so they are read as text and taken
+many spellings of a value. The loads need the opposite, so files are read as text and taken
 apart with these expressions. The patterns never backtrack, whatever the length of a line.
 """
 
@@ -20,11 +20,31 @@ _NUMBER = r"\A[+-]?[0-9]++(\.[0-9]++)?\z"
 _TIMESTAMP = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 _TYPE_BITS = {"bigint": 1, "double": 2, "timestamp": 4}
 
+# How the source systems write values of each type, narrowest first.
+_EXPORT_FORMATS = {
+    "bigint": r"[+-]?[0-9]++",
+    "double": r"[+-]?([0-9]{1,15}|[0-9]*+\.[0-9]++)([eE][+-]?[0-9]{1,2})?",
+    "date": r"[0-9]{4}-[0-9]{2}-[0-9]{2}",
+    "timestamp_ntz": r"[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,6})?)?)?",
+}
+
 
 def split_fields(line: ColumnOrName) -> Column:
     """The line's fields without their quotes. A quote is special only at the start of a field."""
     line = column(line)
-    return F.when(line.contains('"'), F.transform(_split_around_quotes(line), _unquote)).otherwise(F.split(line, ","))
+    return F.when(line.contains('"'), F.transform(_split_around_quotes(line), unquote)).otherwise(F.split(line, ","))
+
+
+def raw_fields(line: Column) -> Column:
+    """The line's fields as they stand, for a caller that will `unquote` only some."""
+    return F.when(line.contains('"'), _split_around_quotes(line)).otherwise(F.split(line, ","))
+
+
+def unquote(field: Column) -> Column:
+    """A field's text. Within its quotes two of them mean one, and what follows the closing quote stays."""
+    inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
+    after_quotes = F.regexp_extract(field, _QUOTED_FIELD, 2)
+    return F.when(field.startswith('"'), F.concat(inside, after_quotes)).otherwise(field)
 
 
 def count_fields(line: ColumnOrName) -> Column:
@@ -65,11 +85,21 @@ def parse(field: Column, data_type: str) -> Column:
     return F.when(field.rlike(pattern), field.try_cast(data_type))
 
 
-def _split_around_quotes(line: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD))
+def convert(field: ColumnOrName, data_type: str) -> Column:
+    """The field in any spelling that Spark knows for the type; null if it is empty or has none."""
+    field = column(field)
+    return F.when(field != "", field) if data_type == "string" else field.try_cast(data_type)
 
 
-def _unquote(field: Column) -> Column:
-    inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
-    after_quotes = F.regexp_extract(field, _QUOTED_FIELD, 2)
-    return F.when(field.startswith('"'), F.concat(inside, after_quotes)).otherwise(field)
+def types_that_hold(field: ColumnOrName) -> Column:
+    """Aggregate: the types that an export's column can be stored as, best first. Without values that is string."""
+    value = convert(field, "string")
+    fitting = [
+        F.when(F.count_if(~value.rlike(rf"\A{pattern}\z")) + F.count(value) == F.count(value.try_cast(name)), name)
+        for name, pattern in _EXPORT_FORMATS.items()
+    ]
+    return F.array_compact(F.array(F.when(F.count(value) == 0, "string"), *fitting, F.lit("string")))
+
+
+def _split_around_quotes(line: Column) -> Column:
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD))

@@ -17,6 +17,7 @@ from wattledger.functions.columns import named
 from wattledger.functions.exact import or_zero
 from wattledger.functions.hashing import row_hash, surrogate_key
 from wattledger.operators.picking import lowest_per_key
+from wattledger.operators.quarantine import gather
 
 ROW_HASH = "_row_hash"
 SKEY = "skey"
@@ -62,11 +63,11 @@ def current_versions(history: DataFrame) -> DataFrame:
     return history.filter(IS_CURRENT)
 
 
-def audit_history(history: DataFrame, key: str) -> DataFrame:
+def audit_history(history: DataFrame, key: str, allow_gaps: bool = False) -> DataFrame:
     """One row that counts a history's keys and versions, and every way in which it is broken.
 
-    Days that no version of a key covers, between two that it has, are counted as `gaps` but are no
-    fault: a term that was already running at a key's first load holds only from that load on.
+    Days that no version of a key covers, between two that it has, are counted as `gaps`. Allow them in a
+    history with terms, where one that was already running at a key's first load holds only from that load on.
     """
     start, end = F.col(EFFECTIVE_START), F.col(EFFECTIVE_END)
     earlier = Window.partitionBy(key).orderBy(start, end).rowsBetween(Window.unboundedPreceding, -1)
@@ -74,13 +75,15 @@ def audit_history(history: DataFrame, key: str) -> DataFrame:
     per_key = {
         "versions": F.count("*"),
         "keys_without_one_current": (F.count_if(IS_CURRENT) != 1).cast("int"),
-        "repeated_surrogate_keys": F.count("*") - F.count_distinct(SKEY),
         "overlaps": F.count_if(start < F.col("_covered_until")),
         "gaps": F.count_if(start > F.col("_covered_until")),
     }
     keys = history.withColumn("_covered_until", covered_until).groupBy(key).agg(*named(per_key))
-    totals = keys.agg(F.count("*").alias("keys"), *(or_zero(F.sum(name)).alias(name) for name in per_key))
-    return totals.withColumn("passed", F.expr("keys_without_one_current + repeated_surrogate_keys + overlaps = 0"))
+    repeats = history.agg((F.count("*") - F.count_distinct(SKEY)).alias("repeated_surrogate_keys"))
+    faults = ["keys_without_one_current", "repeated_surrogate_keys", "overlaps", "gaps"]
+    sums = [or_zero(F.sum(name)).alias(name) for name in ("versions", *faults)]
+    totals = gather([keys, repeats]).agg(F.count("versions").alias("keys"), *sums)
+    return totals.withColumn("passed", F.greatest(*(faults[:-1] if allow_gaps else faults)) == 0)
 
 
 def build_history(snapshots: DataFrame, versioning: Versioning, run_date: str) -> DataFrame:
@@ -104,7 +107,13 @@ def merge_snapshot(
     dated = snapshot.withColumn("_run", F.lit(run_date))
     if history is None:
         return _replay(dated, versioning)
+    if versioning.term_start:
+        return _merge(history, dated, versioning, run_date)
+    # Without terms, closed versions decide nothing and need not be shuffled.
+    return gather([_merge(current_versions(history), dated, versioning, run_date), history.filter(~F.col(IS_CURRENT))])
 
+
+def _merge(history: DataFrame, dated: DataFrame, versioning: Versioning, run_date: date) -> DataFrame:
     rows = history.unionByName(_due_terms(dated, versioning), allowMissingColumns=True)
     is_stored = F.col(SKEY).isNotNull()
     of_key = Window.partitionBy(versioning.key)

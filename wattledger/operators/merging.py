@@ -6,9 +6,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattledger.functions.columns import named
+from wattledger.functions.columns import column, named
 from wattledger.functions.dates import distinct_periods
 from wattledger.operators.joins import Lookup
+from wattledger.operators.quarantine import gather
 from wattledger.sources.scratch import Saved, scratch_scope
 from wattledger.sources.tables import BatchId, StoredTable, is_above
 from wattledger.sources.writing import Figures
@@ -16,6 +17,8 @@ from wattledger.sources.writing import Figures
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
 """Takes stored rows and changes, and returns the rows that are to stand in place of the stored ones."""
 
+_COPIES_PER_TASK = 100_000
+
 
 @scratch_scope()
 def merge_into(table: StoredTable, changes: DataFrame, combine: Combine, batch_id: BatchId) -> None:
@@ -52,24 +55,67 @@ def insert_missing(table: StoredTable, rows: DataFrame, keys: Sequence[str]) ->
     return table.append(offered.join(stored, list(keys), "left_anti"))
 
 
+def append_missing_copies(
+    table: StoredTable,
+    rows: DataFrame,
+    batch_id: BatchId = None,
+    ignoring: Sequence[str] = (),
+    among: Column | None = None,
+) -> Figures:
+    """Append rows until the table holds each at least as often as it is offered. Null equals null.
+
+    Args:
+        ignoring: Columns that are not compared, such as a load stamp. They are alike in all offered rows.
+        among: A condition that narrows the stored rows to compare with.
+    """
+    if not table.exists():
+        return table.append(rows, batch_id)
+    stored = (table.read() if among is None else table.read().filter(among)).drop(*ignoring)
+    both = gather([rows.withColumn("_copies", F.lit(1)), stored.withColumn("_copies", F.lit(-1))])
+    alike = both.groupBy([column(name) for name in rows.columns if name not in ignoring])
+    counts = alike.agg(F.sum("_copies").alias("_copies"), *(F.max(name).alias(name) for name in ignoring))
+    return table.append(_repeated(counts.filter("_copies > 0")).select(*map(column, rows.columns)), batch_id)
+
+
 @scratch_scope()
 def append_unseen(table: StoredTable, rows: DataFrame, batch_id: BatchId = None) -> None:
     """Append one copy of each row that the table does not hold yet, once per `batch_id`.
 
     The table has a time column without nulls and is partitioned by a calendar period. Only a row
-    at or below its watermark can be a copy, so only the periods of those rows are searched.
+    at or below its watermark can be a copy, so only the days of those rows are searched. Rows are
+    stored in time order, which lets a scan skip most others of their period unread.
     """
     if table.has_batch(batch_id):
         return
     sightings, watermark = rows.withColumn("_is_stored", F.lit(False)), table.watermark()
     if watermark:
-        period = table.partition_by[0]
-        late = rows.filter(~is_above(rows, table.time_column, watermark)).select(_fingerprint(rows.columns), period)
-        fingerprints = Lookup(late.distinct(), ["_fingerprint"], periods=distinct_periods(period))
-        touched = table.read().filter(F.col(period).isin(fingerprints.figures["periods"])).select(rows.columns)
-        sightings = sightings.unionByName(_narrowed(touched, fingerprints).withColumn("_is_stored", F.lit(True)))
+        late = rows.filter(~is_above(rows, table.time_column, watermark))
+        sightings = sightings.unionByName(_possible_copies(table, late).withColumn("_is_stored", F.lit(True)))
     seen = sightings.groupBy(rows.columns).agg(F.bool_or("_is_stored").alias("_is_stored"))
-    table.append(seen.filter(~F.col("_is_stored")).drop("_is_stored"), batch_id)
+    unseen = seen.filter(~F.col("_is_stored")).drop("_is_stored")
+    table.append(unseen.sortWithinPartitions(*table.partition_by, table.time_column), batch_id)
+
+
+def _possible_copies(table: StoredTable, late: DataFrame) -> DataFrame:
+    time, period = F.col(table.time_column), F.col(table.partition_by[0])
+    fingerprints = Lookup(
+        late.select(_fingerprint(late.columns), time, period).distinct(),
+        ["_fingerprint"],
+        periods=distinct_periods(period),
+        days=distinct_periods(F.to_date(time)),
+        bounds=F.array(F.min(time), F.max(time)).cast("array<string>"),
+    )
+    found, time_type = fingerprints.figures, late.schema[table.time_column].dataType
+    is_between = time.between(*(F.lit(bound).cast(time_type) for bound in found["bounds"]))
+    near = table.read().filter(period.isin(found["periods"]) & is_between & F.to_date(time).isin(found["days"]))
+    return _narrowed(near.select(late.columns), fingerprints)
+
+
+def _repeated(counts: DataFrame) -> DataFrame:
+    """Each row `_copies` times. A row with very many is written out by many tasks."""
+    lots = counts.withColumn("_copies", F.explode(F.sequence("_copies", F.lit(1), F.lit(-_COPIES_PER_TASK))))
+    spread = lots.repartition(*map(column, lots.columns))
+    return spread.withColumn("_copies", F.explode(F.sequence(F.lit(1), F.least("_copies", F.lit(_COPIES_PER_TASK)))))
 
 
 def _fingerprint(names: Sequence[str]) -> Column:

@@ -1,11 +1,10 @@
 """Bronze: the feeds as they came, tagged with their lineage."""
 
-from collections import Counter
 from functools import partial
-from hashlib import sha256
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 
+from wattledger.functions.columns import distinct_names
 from wattledger.plans.lakehouse import Lakehouse, Run, report, tag_lineage
 from wattledger.plans.stock import take_stock
 from wattledger.session import run_together
@@ -20,16 +19,15 @@ def load_feed(lake: Lakehouse, feed: Feed, source_folder: str, run: Run) -> Figu
     """Load one feed's CSV export into its bronze table.
 
     A feed of events is appended to by high watermark. That needs no state but the table and makes
-    a repeated load harmless, but it loses rows that arrive late; see `late_data` for those. A
-    snapshot feed replaces its table.
+    a repeated load harmless, but it loses rows that arrive late; see `recovery` for those. A
+    snapshot feed replaces its table. Undeclared columns get the types that their values show.
 
     Raises:
-        SchemaMismatch: The export lacks a declared column, or is a snapshot with other columns than
-            the stored one. The table stays as it was.
+        SchemaMismatch: The export is broken, or is a snapshot with other columns than the stored one.
+            The table stays as it was.
     """
     table = lake.table(feed.name)
-    export = read_export(lake.spark, export_path(source_folder, feed), feed)
-    rows = tag_lineage(export, feed.source_system, run.stamp)
+    rows = tagged_export(table, feed, source_folder, run)
     if feed.time_column:
         return report(feed.name, table.append(above(rows, feed.time_column, table.watermark()), run.id))
     if table.exists() and table.schema().simpleString() != rows.schema.simpleString():
@@ -37,6 +35,13 @@ def load_feed(lake: Lakehouse, feed: Feed, source_folder: str, run: Run) -> Figu
     return report(feed.name, table.replace(rows, run.id))
 
 
+def tagged_export(table: StoredTable, feed: Feed, source_folder: str, run: Run) -> DataFrame:
+    """All rows of a feed's export, as they would stand in its bronze table."""
+    stored_types = {item.name: item.dataType.simpleString() for item in table.schema()}
+    export = read_export(table.spark, export_path(source_folder, feed), feed, stored_types)
+    return tag_lineage(export, feed.source_system, run.stamp)
+
+
 def ingest(lake: Lakehouse, source_folder: str, run: Run) -> list[Figures]:
     """Load all six exports side by side. Returns each table's stock, `source_system` and `rows_written`."""
     loads = run_together(lake.spark, [partial(load_feed, lake, feed, source_folder, run) for feed in FEEDS])
@@ -65,17 +70,7 @@ def append_logger_columns(table: StoredTable, uploads: Uploads, batch_id: BatchI
         return report("logger files", {"already_loaded_by": batch_id})
     named_columns = uploads.column_names()
     extras = [name for name in named_columns if name not in READINGS.types]
-    stored_as = _distinct_names(extras, [*READINGS.columns, "file_name", *tags], table.schema().names)
+    stored_as = distinct_names(extras, [*READINGS.columns, "file_name", *tags], table.schema().names)
     unnamed = [name for name in READINGS.columns if name not in named_columns]
     readings = uploads.readings(stored_as).drop(*unnamed).withColumns(tags)
     return report("logger files", table.append(readings, batch_id))
-
-
-def _distinct_names(extras: list[str], reserved: list[str], stored: list[str]) -> dict[str, str]:
-    """A column name for each header name. Spark ignores case, so names that would clash get a suffix."""
-    uses = Counter(name.lower() for name in {*extras, *reserved, *stored})
-
-    def is_free(name: str) -> bool:
-        return name != "" and name not in reserved and (name in stored or uses[name.lower()] == 1)
-
-    return {name: name if is_free(name) else f"{name}_{sha256(name.encode()).hexdigest()[:8]}" for name in extras}

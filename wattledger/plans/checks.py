@@ -12,6 +12,8 @@ from wattledger.functions.columns import named
 from wattledger.operators.history import IS_CURRENT, audit_history
 from wattledger.operators.quarantine import gather
 from wattledger.plans.cleansing import CONTRACT_VERSIONING, PLANT_VERSIONING
+from wattledger.plans.lakehouse import READING_TALLIES
+from wattledger.sources.writing import Figures
 
 log = logging.getLogger(__name__)
 
@@ -69,6 +71,13 @@ def evaluate_gates(plant_history: DataFrame, plants: DataFrame, readings: DataFr
     return results.withColumn("passed", F.col("violations") == 0)
 
 
+def require_gates(plant_history: DataFrame, plants: DataFrame, readings: DataFrame) -> None:
+    """Raise `GateFailed` unless all three gates pass."""
+    failed = evaluate_gates(plant_history, plants, readings).filter("NOT passed").collect()
+    if failed:
+        raise GateFailed("; ".join(f"gate {row.gate} failed on {row.violations} rows" for row in failed))
+
+
 def check_plant_master(history: DataFrame, raw_plants: DataFrame, enforce: bool = False) -> DataFrame:
     """One row: version counts, and capacity anomalies after and before cleaning.
 
@@ -105,26 +114,27 @@ def check_contract_versions(history: DataFrame, as_of: date) -> DataFrame:
 
 
 def check_history_integrity(plant_history: DataFrame, contract_history: DataFrame) -> DataFrame:
-    """Per history, whether each key has one current version, unique surrogate keys and no overlap."""
+    """Per history, whether each key has one current version, unique surrogate keys and no overlap or gap."""
     audits = {
         "plant_master": audit_history(plant_history, PLANT_VERSIONING.key),
-        "contracts": audit_history(contract_history, CONTRACT_VERSIONING.key),
+        "contracts": audit_history(contract_history, CONTRACT_VERSIONING.key, allow_gaps=True),
     }
     return gather(audit.select(F.lit(name).alias("table_name"), "*") for name, audit in audits.items())
 
 
 def check_readings(readings: DataFrame) -> DataFrame:
     """One row: clean readings, those without a usable heat rate, and whether the offline share is usual."""
-    offline = F.count_if(F.col("is_available") == 0)
-    offline_pct = exact.percent(offline, F.count("*"))
-    counts = {
-        "total_readings": F.count("*"),
-        "null_heat_rates": F.count_if(F.isnull("heat_rate_btu_kwh")),
-        "offline_readings": offline,
-        "offline_pct": offline_pct,
-        "offline_is_typical": offline_pct.between(*TYPICAL_OFFLINE_PCT),
-    }
-    return readings.agg(*named(counts))
+    counts = readings.agg(*named({name: F.count_if(F.expr(condition)) for name, condition in READING_TALLIES.items()}))
+    share = exact.percent("offline_readings", "total_readings")
+    return counts.withColumns({"offline_pct": share, "offline_is_typical": share.between(*TYPICAL_OFFLINE_PCT)})
+
+
+def check_reading_counts(counts: dict[str, int]) -> Figures:
+    """The figures of `check_readings`, from the counts that the stored table keeps."""
+    if not counts["total_readings"]:
+        return counts | {"offline_pct": None, "offline_is_typical": None}
+    share, (lowest, highest) = 100 * counts["offline_readings"] / counts["total_readings"], TYPICAL_OFFLINE_PCT
+    return counts | {"offline_pct": share, "offline_is_typical": lowest <= share <= highest}
 
 
 def resolved_before_raised() -> Column:

@@ -46,16 +46,10 @@ def load_fact_generation(lake: Lakehouse, source: Tables, run: Run) -> Figures:
 
 def load_fact_monthly_performance(lake: Lakehouse, source: Tables, run: Run) -> Figures:
     """Rebuild the monthly facts."""
-    inputs = map(source.read, ("fact_generation", "dim_plants", "fuel_deliveries", "invoices"))
+    inputs = map(source.read, ("fact_generation", "fuel_deliveries", "invoices"))
     return _publish(lake, "fact_monthly_performance", star.fact_monthly_performance(*inputs), run)
 
 
-def preview_gates(source: Tables, plants: DataFrame) -> list[Figures]:
-    """What each of the three gates would find with this plant dimension."""
-    gates = checks.evaluate_gates(source.read("plant_master"), plants, source.read("plant_readings"))
-    return [gate.asDict() for gate in gates.collect()]
-
-
 @scratch_scope()
 def publish_if_gates_pass(lake: Lakehouse, source: Tables, run: Run) -> list[Figures]:
     """Replace the plant dimension and the reading facts if all gates pass, and neither otherwise.
@@ -64,7 +58,8 @@ def publish_if_gates_pass(lake: Lakehouse, source: Tables, run: Run) -> list[Fig
         Each gate's result, and whether the tables were `published`.
     """
     plants = Saved(star.dim_plants(source.read("plant_master"), source.read("contracts"))).rows
-    gates = preview_gates(source, plants)
+    results = checks.evaluate_gates(source.read("plant_master"), plants, source.read("plant_readings"))
+    gates = [gate.asDict() for gate in results.collect()]
     all_passed = all(gate["passed"] for gate in gates)
     if all_passed:
         facts = star.fact_generation(source.read("plant_readings"), plants, run.rules)

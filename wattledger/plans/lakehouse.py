@@ -36,6 +36,12 @@ _TIME_COLUMNS = {feed.name: feed.time_column for feed in FEEDS} | {
     "equipment_alarms": ALARMS.time_column,
     "fuel_deliveries": DELIVERIES.time_column,
 }
+# What the clean readings keep count of, so that checking them does not grow with their history.
+READING_TALLIES = {
+    "total_readings": "true",
+    "null_heat_rates": "heat_rate_btu_kwh IS NULL",
+    "offline_readings": "is_available = 0",
+}
 
 INGESTED_AT, SOURCE_SYSTEM = "_ingestion_timestamp", "_source_system"
 SILVER_STAMP, GOLD_STAMP = "_silver_load_ts", "_gold_load_ts"
@@ -50,7 +56,8 @@ class Lakehouse:
 
     def table(self, name: str, partition_by: Sequence[str] = ()) -> StoredTable:
         """A table by its name in `LAYERS`, whether or not it has been loaded yet."""
-        return StoredTable(self.spark, f"{self.root}/{LAYER_OF[name]}/{name}", _TIME_COLUMNS.get(name), partition_by)
+        path, tallies = f"{self.root}/{LAYER_OF[name]}/{name}", READING_TALLIES if name == "plant_readings" else {}
+        return StoredTable(self.spark, path, _TIME_COLUMNS.get(name), partition_by, tallies)
 
     def read(self, name: str) -> DataFrame:
         """The published rows of a table."""

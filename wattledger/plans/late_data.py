@@ -66,10 +66,10 @@ def monthly_generation_table(spark: SparkSession, path: str) -> StoredTable:
     return StoredTable(spark, path, partition_by=["reading_ym"])
 
 
-def refresh_monthly_generation(table: StoredTable, new_readings: DataFrame, run_no: int) -> None:
+def refresh_monthly_generation(table: StoredTable, new_readings: DataFrame, run_no: int, batch_id: str) -> None:
     """Add newly arrived clean readings, however late, to their plants' months.
 
-    Old readings are not read again and months without new ones keep their files. A run number
+    Old readings are not read again and months without new ones keep their files. A batch
     that has been applied before is ignored.
     """
     subtotals = per_plant_month(
@@ -88,7 +88,7 @@ def refresh_monthly_generation(table: StoredTable, new_readings: DataFrame, run_
         | {name: exact.total(name) for name in ("total_energy_mwh", "heat_rate_total")}
         | {"last_run_no": F.max("last_run_no")}
     )
-    accumulate(table, subtotals, ["plant_id", "reading_ym"], totals, f"run {run_no}")
+    accumulate(table, subtotals, ["plant_id", "reading_ym"], totals, batch_id)
 
 
 def read_monthly_generation(table: StoredTable) -> DataFrame:

@@ -6,9 +6,8 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattledger.plans import bronze, gold, silver, star
-from wattledger.plans.checks import GateFailed
-from wattledger.plans.lakehouse import LAYER_OF, Lakehouse, Run, report
+from wattledger.plans import bronze, checks, gold, silver, star
+from wattledger.plans.lakehouse import LAYER_OF, LAYERS, Lakehouse, Run, report
 from wattledger.rules import STANDARD_RULES, Rules
 from wattledger.session import run_together
 from wattledger.sources.feeds import ALARMS, CONTRACTS, DELIVERIES, FEEDS, INVOICES, PLANTS, READINGS, Feed
@@ -18,6 +17,25 @@ from wattledger.sources.writing import Figures
 Stage = dict[str, Callable[[], Figures]]
 """Loads that do not depend on each other, by the table that each writes."""
 
+# The tables from which each silver and gold table is made.
+_INPUTS = {
+    "dq_quarantine": (PLANTS.name, CONTRACTS.name),
+    "plant_master": (PLANTS.name,),
+    "contracts": (CONTRACTS.name,),
+    "plant_readings": (READINGS.name,),
+    "equipment_alarms": (ALARMS.name,),
+    "invoices": (INVOICES.name,),
+    "fuel_deliveries": (DELIVERIES.name,),
+    "dim_plants": ("plant_master", "contracts"),
+    "dim_contracts": ("plant_master", "contracts"),
+    "fact_generation": ("plant_readings", "dim_plants"),
+    "fact_monthly_performance": ("fact_generation", "fuel_deliveries", "invoices"),
+}
+
+
+class InputsNotLoaded(RuntimeError):
+    """A table was asked for before the same run had loaded the tables that it is made from."""
+
 
 @scratch_scope()
 def run_nightly(
@@ -29,6 +47,7 @@ def run_nightly(
     rules: Rules = STANDARD_RULES,
     enforce_gates: bool = False,
     partition_facts: bool = False,
+    database: str | None = None,
     run_id: str | None = None,
     only: Collection[str] = (),
     parallel: bool = True,
@@ -45,8 +64,10 @@ def run_nightly(
         root: The lakehouse's storage root, which may be empty.
         enforce_gates: Raise `GateFailed`, leaving all gold tables as they were, if a gate fails.
         partition_facts: Lay the reading facts out by year and month.
+        database: The catalog database whose views are moved on to the gold tables, once all four are loaded.
         run_id: The run date by default. Give a new one to load corrected exports on the same date.
-        only: The layers or tables to load, for a scheduler that runs them as separate tasks.
+        only: The layers or tables to load, for a scheduler that runs them as separate tasks. One that
+            comes before its inputs raises `InputsNotLoaded`, or it would count as done with stale rows.
         parallel: Whether the loads of one stage share the cluster or go one by one.
         on_loaded: Called with each table's name and figures as soon as it is loaded.
 
@@ -60,6 +81,9 @@ def run_nightly(
     def load(name: str, job: Callable[[], Figures]) -> tuple[str, Figures]:
         if lake.table(name).has_batch(run.id):
             return name, report(name, {"already_loaded_by": run.id})
+        waiting = [source for source in _INPUTS.get(name, ()) if not lake.table(source).has_batch(run.id)]
+        if waiting:
+            raise InputsNotLoaded(f"{name} needs {', '.join(waiting)} of run {run.id}")
         figures = job()
         on_loaded(name, figures)
         return name, figures
@@ -74,6 +98,8 @@ def run_nightly(
         _require_gates(lake)
     for stage in _gold_stages(lake, run):
         results |= run_stage(stage)
+    if database and all(lake.table(name).has_batch(run.id) for name in LAYERS["gold"]):
+        lake.publish_gold_views(database)
     return results
 
 
@@ -111,7 +137,5 @@ def _gold_stages(lake: Lakehouse, run: Run) -> list[Stage]:
 
 def _require_gates(lake: Lakehouse) -> None:
     """Fail before any gold table is replaced, so that old facts are not left beside new dimensions."""
-    plants = star.dim_plants(lake.read("plant_master"), lake.read("contracts"))
-    failed = [gate for gate in gold.preview_gates(lake, plants) if not gate["passed"]]
-    if failed:
-        raise GateFailed("; ".join("gate {gate} failed on {violations} rows".format(**gate) for gate in failed))
+    history = lake.read("plant_master")
+    checks.require_gates(history, star.dim_plants(history, lake.read("contracts")), lake.read("plant_readings"))

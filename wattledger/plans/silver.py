@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.operators.history import EFFECTIVE_START, IS_CURRENT, Versioning, merge_snapshot
+from wattledger.operators.merging import append_missing_copies
 from wattledger.operators.quarantine import gather
 from wattledger.plans import checks, cleansing
 from wattledger.plans.lakehouse import SILVER_STAMP, Lakehouse, Run, report, restamp
-from wattledger.sources.tables import StoredTable, above
+from wattledger.sources.scratch import Saved, scratch_scope
+from wattledger.sources.tables import BatchId, StoredTable, above
 from wattledger.sources.writing import Figures
 
 log = logging.getLogger(__name__)
@@ -22,16 +24,21 @@ class RunOutOfOrder(ValueError):
 def load_quarantine(lake: Lakehouse, plants: DataFrame, contracts: DataFrame, run: Run) -> Figures:
     """Append the rows of the night's two snapshots that the histories will not accept."""
     rejects = [cleansing.rejected_plants(plants, run.stamp), cleansing.rejected_contracts(contracts, run.stamp)]
-    return report("dq_quarantine", lake.table("dq_quarantine").append(gather(rejects), run.id))
+    return quarantine_new(lake, gather(rejects), run.id)
 
 
-def quarantine_new(lake: Lakehouse, rejects: DataFrame) -> Figures:
-    """Append rejected rows of any shape, if they are later than all that are stored from their source."""
-    table, stamp = lake.table("dq_quarantine"), F.unix_micros("dq_timestamp")
-    latest_by_source = table.read().groupBy("dq_source").agg(F.max(stamp)).collect() if table.exists() else []
-    for source, latest in latest_by_source:
-        rejects = rejects.filter((F.col("dq_source") != source) | (stamp > latest))
-    return report("dq_quarantine", table.append(rejects))
+@scratch_scope()
+def quarantine_new(lake: Lakehouse, rejects: DataFrame, batch_id: BatchId = None) -> Figures:
+    """Append rejected rows of any shape, less the copies that are already stored for their days.
+
+    A corrected export thus adds exactly its new rejects, and an unchanged one adds none.
+    """
+    table, stamp = lake.table("dq_quarantine"), F.col("dq_timestamp")
+    if not table.exists():
+        return report("dq_quarantine", table.append(rejects, batch_id))
+    offered = Saved(rejects, bounds=F.array(F.unix_micros(F.min(stamp)), F.unix_micros(F.max(stamp))))
+    same_days = stamp.between(*(F.timestamp_micros(F.lit(bound).cast("long")) for bound in offered.figures["bounds"]))
+    return report("dq_quarantine", append_missing_copies(table, offered.rows, batch_id, among=same_days))
 
 
 def load_plant_master(lake: Lakehouse, snapshot: DataFrame, run: Run) -> Figures:
@@ -47,10 +54,10 @@ def load_contracts(lake: Lakehouse, snapshot: DataFrame, run: Run) -> Figures:
 
 
 def load_readings(lake: Lakehouse, bronze: DataFrame, run: Run) -> Figures:
-    """Append the readings above the table's watermark, then check the whole table."""
+    """Append the readings above the table's watermark, and check the whole table by its running counts."""
     table = lake.table("plant_readings")
     figures = table.append(_new_rows(table, cleansing.clean_readings(bronze, run.rules), run), run.id)
-    return report("plant_readings", figures | checks.check_readings(table.read()).first().asDict())
+    return report("plant_readings", figures | checks.check_reading_counts(table.counts()))
 
 
 def load_alarms(lake: Lakehouse, bronze: DataFrame, run: Run) -> Figures:

@@ -107,24 +107,18 @@ def fact_generation(readings: DataFrame, plants: DataFrame, rules: Rules = STAND
     )
 
 
-def fact_monthly_performance(
-    facts: DataFrame, plants: DataFrame, deliveries: DataFrame, invoices: DataFrame
-) -> DataFrame:
+def fact_monthly_performance(facts: DataFrame, deliveries: DataFrame, invoices: DataFrame) -> DataFrame:
     """One row per plant and month with readings: how it ran, what its fuel cost and what was billed.
 
     Generation, fuel and billing are each reduced to that grain before they are joined, so neither
-    a second invoice nor another month's fuel can multiply a row. `plants` is the dimension that the
-    facts were made from; its keys are added per month, which is cheaper than grouping by them.
+    a second invoice nor another month's fuel can multiply a row.
     """
     grain = ["plant_id", "reading_ym"]
     fuel = monthly_fuel(deliveries).withColumnRenamed("delivery_ym", "reading_ym")
     billing = monthly_billing(invoices).withColumnRenamed("billing_period", "reading_ym")
     generation = monthly_generation(facts)
-    months = generation.join(billing, grain, "left").join(fuel, grain, "left")
-    owners = plants.select("plant_id", "plant_key", "contract_id", "client_name")
-    return months.join(owners, "plant_id", "left").select(
-        *owners.columns,
-        *generation.drop("plant_id").columns,
+    return generation.join(billing, grain, "left").join(fuel, grain, "left").select(
+        *generation.columns,
         "total_invoice_usd",
         "payment_status",
         "total_fuel_mscf",
@@ -148,7 +142,8 @@ def monthly_generation(facts: DataFrame) -> DataFrame:
         "avg_heat_rate_btu_kwh": exact.mean("heat_rate_btu_kwh"),
         "estimated_revenue_usd": exact.total("billed_revenue_estimate_usd"),
     }
-    return facts.groupBy("plant_id", "reading_year", "reading_month").agg(*named(kpis))
+    owner = ["plant_id", "plant_key", "contract_id", "client_name"]
+    return facts.groupBy(*owner, "reading_year", "reading_month").agg(*named(kpis))
 
 
 def availability_factor() -> Column:

@@ -6,13 +6,15 @@ from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from wattledger.functions import exact
-from wattledger.functions.columns import named
+from wattledger.functions.columns import column, named
 from wattledger.functions.dates import midnight
 from wattledger.plans.lakehouse import LAYER_OF, Lakehouse
 from wattledger.session import run_together
+from wattledger.sources.tables import StoredTable
 from wattledger.sources.writing import Figures
 
 log = logging.getLogger(__name__)
@@ -25,6 +27,7 @@ CONTROL_TOTALS = {
     "equipment_alarms": ("downtime_hrs", "downtime_hrs"),
     "fuel_deliveries": ("fuel_cost_usd", "total_cost_usd"),
 }
+_KINDS = {"int": "integer", "bigint": "integer", "timestamp_ntz": "timestamp"}
 
 
 def take_stock(lake: Lakehouse, names: Iterable[str] = tuple(LAYER_OF)) -> list[Figures]:
@@ -35,14 +38,30 @@ def take_stock(lake: Lakehouse, names: Iterable[str] = tuple(LAYER_OF)) -> list[
     return run_together(lake.spark, [partial(_stock_of, lake, name) for name in names])
 
 
+def profile_columns(table: StoredTable, names: Iterable[str]) -> list[Figures]:
+    """What some columns of a table hold: their kind, how many values, and the total or latest of those."""
+    rows, names = table.read(), list(names)
+    kinds = {name: _KINDS.get(data_type, data_type) for name, data_type in rows.dtypes}
+
+    def profile(name: str) -> Column:
+        figures = {"total_rows": F.count("*"), "filled_values": F.count(column(name))}
+        if kinds[name] in ("integer", "double"):
+            figures["number_total"] = exact.total(name)
+        if kinds[name] in ("date", "timestamp"):
+            figures["latest_time"] = midnight(F.max(column(name)))
+        return F.struct(F.lit(name).alias("column_name"), F.lit(kinds[name]).alias("stored_kind"), *named(figures))
+
+    return [found.asDict() for found in rows.agg(*map(profile, names)).first()] if names else []
+
+
 def _stock_of(lake: Lakehouse, name: str) -> Figures:
     table, identity = lake.table(name), {"layer": LAYER_OF[name], "table_name": name}
     figures = {"total_rows": F.count("*")}
     if table.time_column:
         figures["watermark"] = midnight(F.max(table.time_column))
     if name in CONTROL_TOTALS:
-        total, column = CONTROL_TOTALS[name]
-        figures[total] = exact.total(column)
+        total, summed = CONTROL_TOTALS[name]
+        figures[total] = exact.total(summed)
     try:
         return identity | table.read().agg(*named(figures)).first().asDict()
     except (OSError, ValueError, PySparkException, Py4JJavaError) as error:

@@ -4,9 +4,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattledger.plans.cleansing import clean_plants
-from wattledger.queries.inputs import AS_OF, open_tables, read
-from wattledger.reports import contracts, plants
+from wattledger.plans.cleansing import clean_contracts, clean_plants
+from wattledger.queries.inputs import AS_OF, last_snapshot, open_tables, read
+from wattledger.reports import commitments, contracts, plants
 from wattledger.sources.archive import Archive, export_dates
 from wattledger.sources.feeds import CONTRACTS, PLANTS, READINGS
 
@@ -69,9 +69,21 @@ def contract_expiry_schedule(spark: SparkSession, folder: str, as_of: date = AS_
     """The capacity and annual revenue that come up for renewal with each client in each quarter.
 
     Only current contracts that have not ended by `as_of` count. The remaining revenue is what the
-    client still brings in a year if nothing up to that quarter is renewed.
+    client still brings in a year if nothing up to that quarter is renewed. Contracts for which the
+    last export already has a later term are shown as renewed.
     """
-    return contracts.contract_expiry_schedule(*read(spark, folder, "contracts"), as_of)
+    terms = clean_contracts(last_snapshot(spark, folder, CONTRACTS))
+    return contracts.contract_expiry_schedule(*read(spark, folder, "contracts"), terms, as_of)
+
+
+def contracted_capacity_compliance(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each plant was rated for, and delivered, what all its contracts promised at the time.
+
+    This settles supply disputes month by month. A reading's commitment is the sum over the contracts that
+    covered its day. A surplus in one reading never makes up for a shortfall in another.
+    """
+    tables = read(spark, folder, "plant_readings", "plant_master", "contracts")
+    return commitments.contracted_capacity_compliance(*tables)
 
 
 def client_exposure_groups(spark: SparkSession, folder: str) -> DataFrame:

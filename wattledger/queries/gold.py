@@ -1,13 +1,18 @@
 """Queries that publish a gold table and return what was stored."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from wattledger.plans import gold
+from wattledger.operators.quarantine import gather
+from wattledger.plans import gold, holdback
 from wattledger.plans.lakehouse import Run, without_stamps
-from wattledger.queries.inputs import AS_OF, open_tables, storage
+from wattledger.plans.rebuild import RebuiltTables
+from wattledger.queries.inputs import AS_OF, CATCH_UP_DATES, open_tables, storage
 from wattledger.session import figures_frame
+from wattledger.sources.archive import Archive
 
 
 def gold_dim_plants(
@@ -67,3 +72,21 @@ def gold_publish_gates(spark: SparkSession, folder: str, root: str | None = None
     gates = gold.publish_if_gates_pass(storage(spark, root), open_tables(spark, folder), Run(AS_OF))
     ddl = "gate string, rows_checked bigint, violations bigint, passed boolean, published boolean"
     return figures_frame(spark, gates, ddl)
+
+
+def gold_holdback_release(
+    spark: SparkSession, archive_folder: str, root: str | None = None, cutoffs: Sequence[date] = CATCH_UP_DATES
+) -> DataFrame:
+    """Each plant's published, held and released readings after a run at each cutoff and one more at the end.
+
+    Only plants with a contract are published, so the gates pass. The readings of all others wait in a
+    table of their own until a later run knows their plant and contract.
+    """
+    lake, held, accounts = storage(spark, root), None, []
+    for run_no, cutoff in enumerate([*cutoffs, None], start=1):
+        run = Run(cutoff or AS_OF)
+        holdback.publish_with_holdback(lake, RebuiltTables(Archive(spark, archive_folder, cutoff), run.date), run)
+        held_before, held = held, holdback.held_readings(lake).read()
+        account = holdback.holdback_account(lake.read("fact_generation"), held, held_before)
+        accounts.append(account.select(F.lit(run_no).alias("run_no"), "*"))
+    return gather(accounts)

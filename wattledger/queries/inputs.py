@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from wattledger.plans.gold import Tables
 from wattledger.plans.lakehouse import Lakehouse
 from wattledger.plans.rebuild import RebuiltTables
-from wattledger.sources.archive import Archive
+from wattledger.sources.archive import Archive, export_dates, exported_on
+from wattledger.sources.feeds import Feed
 from wattledger.sources.files import Location
 from wattledger.sources.scratch import scratch_folder
 
@@ -28,6 +29,15 @@ def read(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     return list(map(open_tables(spark, folder).read, names))
 
 
+def last_snapshot(spark: SparkSession, folder: str, feed: Feed) -> DataFrame:
+    """The raw rows of a snapshot feed's latest export, which is all that a lakehouse keeps of it."""
+    tables = open_tables(spark, folder)
+    if isinstance(tables, Lakehouse):
+        return tables.read(feed.name)
+    rows = Archive(spark, folder).feed(feed)
+    return exported_on(rows, max(export_dates(rows), default=AS_OF))
+
+
 def storage(spark: SparkSession, root: str | None) -> Lakehouse:
     """The lakehouse at `root`, or an empty one that lasts as long as the application."""
     return Lakehouse(spark, root or scratch_folder(spark).path)

@@ -12,7 +12,7 @@ from wattledger.plans import late_data, silver
 from wattledger.plans.cleansing import clean_readings
 from wattledger.queries.inputs import CATCH_UP_DATES, storage
 from wattledger.session import run_together
-from wattledger.sources.archive import EXPORT_DATE, Archive, arrival_periods, export_dates, exported_on
+from wattledger.sources.archive import EXPORT_DATE, Archive, export_dates, exported_on, pending_runs
 from wattledger.sources.feeds import INVOICES, READINGS
 from wattledger.sources.tables import StoredTable
 
@@ -58,10 +58,10 @@ def monthly_generation_refresh(
 ) -> DataFrame:
     """Monthly generation per plant, kept current period by period as readings arrive.
 
-    Periods that `root` already holds are skipped. To go on later, add the last night loaded to `cutoffs`.
+    The table under `root` remembers the last night that it has seen, and takes only the later ones.
     """
     table = late_data.monthly_generation_table(spark, f"{storage(spark, root).root}/gold/monthly_generation")
     readings = clean_readings(Archive(spark, archive_folder).feed(READINGS))
-    for run_no, arrived in enumerate(arrival_periods(cutoffs), start=1):
-        late_data.refresh_monthly_generation(table, readings.filter(arrived), run_no)
+    for run_no, arrived, batch_id in pending_runs(table, readings, cutoffs):
+        late_data.refresh_monthly_generation(table, readings.filter(arrived), run_no, batch_id)
     return late_data.read_monthly_generation(table)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from wattledger.plans import bronze
 from wattledger.queries.inputs import CATCH_UP_DATES, storage
 from wattledger.reports.uploads import audit_files, infer_column_types
-from wattledger.sources.archive import Archive, arrival_periods
+from wattledger.sources.archive import Archive, pending_runs
 from wattledger.sources.tables import StoredTable
 
 _WIDENED_VIEW = {
@@ -47,12 +47,12 @@ def bronze_schema_widening(
 ) -> DataFrame:
     """The raw logger table after appending, period by period, files whose columns grow over time.
 
-    Periods that `root` already holds are skipped. To go on later, add the last night loaded to `cutoffs`.
+    The table under `root` remembers the last night that it has seen, and takes only the later files.
     """
     table = StoredTable(spark, f"{storage(spark, root).root}/bronze/logger_readings")
     uploads = Archive(spark, archive_folder).uploads()
-    for run_no, arrived in enumerate(arrival_periods(cutoffs), start=1):
-        bronze.append_logger_columns(table, uploads.where(arrived), f"run {run_no}", run_no=F.lit(run_no))
+    for run_no, arrived, batch_id in pending_runs(table, uploads.files, cutoffs):
+        bronze.append_logger_columns(table, uploads.where(arrived), batch_id, run_no=F.lit(run_no))
     stored = table.read()
     never_sent = {name: F.lit(None).cast(to) for name, to in _WIDENED_VIEW.items() if name not in stored.columns}
     return stored.withColumns(never_sent).select(*_WIDENED_VIEW)

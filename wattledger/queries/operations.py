@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from wattledger.plans import star
 from wattledger.queries.inputs import read
 from wattledger.reports import availability, fuel, generation
+from wattledger.sources.feeds import DELIVERIES, READINGS
 
 
 def generation_totals(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,7 +50,7 @@ def quarterly_availability(spark: SparkSession, folder: str, threshold_pct: floa
     Contracts promise availability by the quarter, but no feed holds the promised figure, so the
     threshold is the caller's.
     """
-    return generation.quarterly_availability(*read(spark, folder, "plant_readings", "dim_plants"), threshold_pct)
+    return generation.quarterly_availability(*read(spark, folder, "fact_generation"), threshold_pct)
 
 
 def calendar_availability(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,9 +84,9 @@ def power_quality_monthly(spark: SparkSession, folder: str) -> DataFrame:
     """How steady each running plant's frequency and voltage were in each month.
 
     Industrial clients feel a wandering frequency long before a plant trips. Readings outside 49.8 to
-    50.2 Hz are off band; impossible values were blanked in cleaning and do not count.
+    50.2 Hz are off band; those beyond 48 to 52 Hz, which cleaning blanks, are counted apart.
     """
-    return generation.power_quality_monthly(*read(spark, folder, "plant_readings"))
+    return generation.power_quality_monthly(*read(spark, folder, READINGS.name))
 
 
 def monthly_fuel(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,4 +111,4 @@ def fuel_supplier_prices(spark: SparkSession, folder: str) -> DataFrame:
 
     Fuel is the largest cost, so this is where purchasing compares suppliers and finds bills to dispute.
     """
-    return fuel.fuel_supplier_prices(*read(spark, folder, "fuel_deliveries"))
+    return fuel.fuel_supplier_prices(*read(spark, folder, DELIVERIES.name))

@@ -15,6 +15,7 @@ SELECT table_name, count(DISTINCT id) AS keys, count(id) AS versions,
     count(DISTINCT id) FILTER (current_versions <> 1) AS keys_without_one_current,
     count(id) - count(DISTINCT skey) AS repeated_surrogate_keys,
     count(*) FILTER (opens < covered_until) AS "overlaps", count(*) FILTER (opens > covered_until) AS gaps,
-    keys_without_one_current + repeated_surrogate_keys + "overlaps" = 0 AS passed
+    keys_without_one_current + repeated_surrogate_keys + "overlaps" = 0 AND (gaps = 0 OR table_name = 'contracts')
+        AS passed
 FROM (VALUES ('plant_master'), ('contracts')) histories(table_name) LEFT JOIN compared USING (table_name)
 GROUP BY table_name

@@ -53,17 +53,24 @@ def contract_over_capacity(contract_history: DataFrame, plant_history: DataFrame
     return oversold.select(*terms, "installed_capacity_mw", exact.snap(excess).alias("excess_mw"))
 
 
-def contract_expiry_schedule(history: DataFrame, as_of: date) -> DataFrame:
+def contract_expiry_schedule(history: DataFrame, terms: DataFrame, as_of: date) -> DataFrame:
     """Per client and quarter, the current contracts that will end in it, and the revenue that then remains.
 
     Contracts without an end date form a last, null quarter, so their revenue remains throughout.
+
+    Args:
+        terms: The accepted rows of the last export. A contract is renewed if they have a later term for it.
     """
     end = F.col("contract_end_date")
-    running = current_versions(history).filter(end.isNull() | (end >= as_of))
+    last_starts = terms.groupBy("contract_id").agg(F.max("contract_start_date").alias("last_start"))
+    running = current_versions(history).filter(end.isNull() | (end >= as_of)).join(last_starts, "contract_id", "left")
+    is_renewed = F.col("last_start") > F.col("contract_start_date")
     ending = {
         "contracts": F.count("*"),
         "ending_capacity_mw": exact.total_or_zero("contracted_capacity_mw"),
         "ending_revenue_usd": exact.total_or_zero("annual_contracted_revenue_usd"),
+        "renewed_contracts": F.count_if(is_renewed),
+        "renewed_revenue_usd": exact.total_or_zero(F.when(is_renewed, F.col("annual_contracted_revenue_usd"))),
     }
     quarters = running.groupBy("client_id", F.trunc(end, "quarter").alias("quarter_start")).agg(*named(ending))
     in_turn = Window.partitionBy("client_id").orderBy(F.desc_nulls_first("quarter_start"))

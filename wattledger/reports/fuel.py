@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattledger.functions import exact
-from wattledger.functions.cleaning import upper_text
+from wattledger.functions.cleaning import null_if_negative, null_unless_positive, upper_text
 from wattledger.functions.columns import all_present, named
 from wattledger.functions.dates import month_start, year_month
 from wattledger.operators.quarantine import gather
@@ -28,23 +28,25 @@ def fuel_balance(readings: DataFrame, deliveries: DataFrame) -> DataFrame:
     return months.withColumn("running_balance_mscf", exact.total("balance_mscf", over=so_far))
 
 
-def fuel_supplier_prices(deliveries: DataFrame, tolerance_usd: float = 0.01) -> DataFrame:
+def fuel_supplier_prices(raw: DataFrame, tolerance_usd: float = 0.01) -> DataFrame:
     """Per supplier and month, the price paid by volume, and the deliveries not billed at their unit cost.
 
-    Suppliers' names are compared without case or outer spaces. Only deliveries with both a volume
-    and a cost are counted.
+    Suppliers' names are compared without case or outer spaces. Bills are checked as they came, since a cost
+    for no gas is the worst kind. Volume, cost and price cover the deliveries where both are possible.
     """
     overcharge = exact.snap(F.col("total_cost_usd") - exact.product("volume_mscf", "unit_cost_usd_mscf", 2))
     is_mispriced = F.abs(overcharge) > tolerance_usd
-    volume, cost = exact.total("volume_mscf"), exact.total("total_cost_usd")
+    is_priced = null_unless_positive("volume_mscf").isNotNull() & null_if_negative("total_cost_usd").isNotNull()
+    volume, cost = (exact.total(F.when(is_priced, F.col(name))) for name in ("volume_mscf", "total_cost_usd"))
     figures = {
         "deliveries": F.count("*"),
+        "priced_deliveries": F.count_if(is_priced),
         "volume_mscf": volume,
         "cost_usd": cost,
         "price_usd_mscf": F.try_divide(cost, volume),
         "mispriced_deliveries": F.count_if(is_mispriced),
-        "overcharge_usd": exact.total_or_zero(F.when(is_mispriced, overcharge)),
+        "overcharge_usd": exact.total_or_zero(F.when(overcharge > tolerance_usd, overcharge)),
+        "undercharge_usd": exact.total_or_zero(F.when(overcharge < -tolerance_usd, -overcharge)),
     }
     grain = {"supplier": upper_text("supplier"), "period": month_start("delivery_date")}
-    months = deliveries.filter(all_present("volume_mscf", "total_cost_usd")).groupBy(named(grain)).agg(*named(figures))
-    return months.withColumn("period", year_month("period"))
+    return raw.groupBy(named(grain)).agg(*named(figures)).withColumn("period", year_month("period"))

@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from wattledger.functions import exact
 from wattledger.functions.columns import all_present, named
 from wattledger.functions.dates import ALL_TIME
-from wattledger.functions.measures import interval_energy
 from wattledger.operators.joins import skew_safe_join
 from wattledger.plans.checks import generation_controls
+from wattledger.plans.cleansing import clean_readings
 from wattledger.plans.star import availability_factor, per_plant_month
 from wattledger.rules import STANDARD_RULES, Rules
 
@@ -40,33 +40,33 @@ def plant_summary(monthly_facts: DataFrame) -> DataFrame:
     return monthly_facts.groupBy("plant_id").agg(*named(figures)).orderBy("plant_id")
 
 
-def quarterly_availability(
-    readings: DataFrame, plants: DataFrame, threshold_pct: float, rules: Rules = STANDARD_RULES
-) -> DataFrame:
-    """Availability and delivery against contract per plant and quarter, flagged below a threshold.
-
-    All of a plant's readings have the same contracted energy, so the dimension is joined per quarter.
-    """
-    ran = {"availability_factor_pct": availability_factor(), "total_energy_mwh": exact.total("energy_mwh")}
-    grain = ["plant_id", "reading_year", "reading_quarter"]
-    dated = placed(readings).withColumn("reading_quarter", F.quarter("reading_date"))
-    quarters = dated.groupBy(grain).agg(F.count("*").alias("readings"), *named(ran))
-    contracted = exact.snap(interval_energy("contracted_capacity_mw", rules) * F.col("readings"))
-    return quarters.join(plants, "plant_id", "left").select(
-        *grain,
-        *ran,
-        contracted.alias("total_contracted_mwh"),
-        exact.percent("total_energy_mwh", contracted, 2).alias("contracted_delivery_pct"),
-        (F.col("availability_factor_pct") < threshold_pct).alias("below_threshold"),
+def quarterly_availability(facts: DataFrame, threshold_pct: float) -> DataFrame:
+    """Availability and delivery against contract per plant and quarter, flagged below a threshold."""
+    dated = placed(facts).withColumn("reading_quarter", F.quarter("reading_date"))
+    quarters = dated.groupBy("plant_id", "reading_year", "reading_quarter").agg(
+        availability_factor().alias("availability_factor_pct"),
+        exact.total("energy_mwh").alias("total_energy_mwh"),
+        exact.total("contracted_mwh").alias("total_contracted_mwh"),
+    )
+    return quarters.withColumns(
+        {
+            "contracted_delivery_pct": exact.percent("total_energy_mwh", "total_contracted_mwh", 2),
+            "below_threshold": F.col("availability_factor_pct") < threshold_pct,
+        }
     )
 
 
-def power_quality_monthly(readings: DataFrame, frequency_band: tuple[float, float] = (49.8, 50.2)) -> DataFrame:
+def power_quality_monthly(
+    raw: DataFrame, frequency_band: tuple[float, float] = (49.8, 50.2), rules: Rules = STANDARD_RULES
+) -> DataFrame:
     """Per plant and month, how steady frequency and voltage were while units ran.
 
+    Frequencies that cleaning would blank are counted apart, and enter no other figure.
+
     Args:
         frequency_band: The frequencies in Hz that count as steady, both ends included.
     """
+    readings = clean_readings(raw.withColumn("reported_hz", F.col("frequency_hz")), rules)
     off_band = F.count_if(~F.col("frequency_hz").between(*frequency_band))
     return per_plant_month(
         placed(readings).filter(F.col("is_available") == 1),
@@ -76,6 +76,7 @@ def power_quality_monthly(readings: DataFrame, frequency_band: tuple[float, floa
         avg_frequency_hz=exact.mean("frequency_hz"),
         off_band_readings=off_band,
         off_band_pct=exact.percent(off_band, F.count("frequency_hz")),
+        impossible_frequencies=F.count("reported_hz") - F.count("frequency_hz"),
         min_voltage_kv=F.min("voltage_kv"),
         avg_voltage_kv=exact.mean("voltage_kv"),
         max_voltage_kv=F.max("voltage_kv"),

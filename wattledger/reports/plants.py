@@ -68,18 +68,23 @@ def plant_capacity_by_month(history: DataFrame, last_day: date | None) -> DataFr
 
 
 def output_over_capacity(readings: DataFrame, history: DataFrame) -> DataFrame:
-    """The raw or clean readings above the installed capacity that their plant had on their date.
-
-    A plant's first version also stands for the time before it was registered.
-    """
+    """The raw or clean readings above the installed capacity that their plant had on their date."""
     rows = readings.select("reading_id", "plant_id", "reading_timestamp", "mw_output")
-    is_first = F.row_number().over(Window.partitionBy("plant_id").orderBy(EFFECTIVE_START)) == 1
-    ratings = history.select(
-        "plant_id", SKEY, "installed_capacity_mw", EFFECTIVE_START, EFFECTIVE_END, is_first.alias("is_first")
-    )
-    day, excess = F.to_date("reading_timestamp"), F.col("mw_output") - F.col("installed_capacity_mw")
-    in_force = (F.col("is_first") | (day >= F.col(EFFECTIVE_START))) & (day < F.col(EFFECTIVE_END))
-    above = lookup_join(rows, ratings, ["plant_id"], "inner").filter((excess > 0) & in_force)
+    ratings = rating_periods(history, SKEY, "installed_capacity_mw")
+    excess = F.col("mw_output") - F.col("installed_capacity_mw")
+    above = lookup_join(rows, ratings, ["plant_id"], "inner").filter((excess > 0) & is_rated_on("reading_timestamp"))
     return above.select(
         *rows.columns, F.col(SKEY).alias("plant_key"), "installed_capacity_mw", exact.snap(excess).alias("excess_mw")
     )
+
+
+def rating_periods(history: DataFrame, *columns: str) -> DataFrame:
+    """Some columns of each plant version, with what `is_rated_on` needs."""
+    is_first = F.row_number().over(Window.partitionBy("plant_id").orderBy(EFFECTIVE_START)) == 1
+    return history.select("plant_id", *columns, EFFECTIVE_START, EFFECTIVE_END, is_first.alias("is_first"))
+
+
+def is_rated_on(time: str) -> Column:
+    """Whether a version was in force at a time. A plant's first also stands for the time before it was registered."""
+    day = F.to_date(time)
+    return (F.col("is_first") | (day >= F.col(EFFECTIVE_START))) & (day < F.col(EFFECTIVE_END))

@@ -41,8 +41,6 @@ class Setting:
 SHUFFLE_PARTITIONS = Setting("spark.sql.shuffle.partitions", 200)
 # The measured size in memory up to which a lookup table is broadcast.
 BROADCAST_LIMIT_BYTES = Setting("spark.wattledger.broadcastLimitBytes", 64 * 2**20)
-# The size above which a CSV file is worth an extra pass to find out whether many tasks can share it.
-LARGE_CSV_BYTES = Setting("spark.wattledger.largeCsvBytes", 256 * 2**20)
 # A key with no more rows than this is never split, whatever its share of all rows.
 MIN_HOT_ROWS = Setting("spark.wattledger.minHotRows", 100_000)
 

@@ -1,25 +1,30 @@
 """A feed archive: every row that the sources ever exported, with the night on which it arrived."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from datetime import date
-from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.sources.feeds import INVOICES, Feed
 from wattledger.sources.logger_files import Uploads
+from wattledger.sources.tables import StoredTable
 
 EXPORT_DATE = "export_date"
 
 
 @dataclass(frozen=True)
 class Archive:
-    """A folder with one Parquet dataset `<name>.parquet` per feed, each ending in `export_date`."""
+    """A folder with one Parquet dataset `<name>.parquet` per feed, each ending in `export_date`.
+
+    Attributes:
+        until: The last night to see, for a look at the archive as it was then.
+    """
 
     spark: SparkSession
     folder: str
+    until: date | None = None
 
     def feed(self, feed: Feed) -> DataFrame:
         """All rows of a feed. For a snapshot feed, `export_date` names the snapshot."""
@@ -38,7 +43,8 @@ class Archive:
         return Uploads.from_lines(self.logger_lines())
 
     def _read(self, name: str, ddl: str) -> DataFrame:
-        return self.spark.read.schema(f"{ddl}, {EXPORT_DATE} date").parquet(f"{self.folder}/{name}.parquet")
+        rows = self.spark.read.schema(f"{ddl}, {EXPORT_DATE} date").parquet(f"{self.folder}/{name}.parquet")
+        return rows if self.until is None else rows.filter(F.col(EXPORT_DATE) <= self.until)
 
 
 def export_dates(rows: DataFrame) -> list[date]:
@@ -56,8 +62,18 @@ def exported_by(rows: DataFrame, night: date) -> DataFrame:
     return rows.filter(F.col(EXPORT_DATE) <= night).drop(EXPORT_DATE)
 
 
-def arrival_periods(cutoffs: Sequence[date]) -> list[Column]:
-    """Conditions that divide all rows by arrival: up to each cutoff in turn, then the rest."""
-    arrived = F.col(EXPORT_DATE)
-    between = [(arrived > after) & (arrived <= until) for after, until in pairwise(cutoffs)]
-    return [arrived <= cutoffs[0], *between, arrived > cutoffs[-1]]
+def pending_runs(table: StoredTable, rows: DataFrame, cutoffs: Sequence[date]) -> Iterator[tuple[int, Column, str]]:
+    """The runs that bring a table up to the rows' last night: the number, rows and batch name of each.
+
+    A run ends at each cutoff and at that last night. Its batch name records the night on which it ends, so a
+    grown archive is taken up from there. A night that has been loaded is taken to be complete.
+    """
+    last_night = rows.agg(F.max(EXPORT_DATE)).first()[0] or date.min
+    done, _, loaded = (table.last_batch_name() or "run 0 up to 0000-12-31").removeprefix("run ").partition(" up to ")
+    run_no, arrived = int(done), F.col(EXPORT_DATE)
+    for scheduled_no, cutoff in enumerate([*cutoffs, last_night], start=1):
+        until = min(cutoff, last_night).isoformat()
+        if until > loaded:
+            run_no = max(scheduled_no, run_no + 1)
+            yield run_no, (arrived > loaded) & (arrived <= until), f"run {run_no} up to {until}"
+            loaded = until

@@ -1,52 +1,66 @@
 """The CSV exports of the source systems."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
-from wattledger.functions.columns import column
-from wattledger.functions.csv_text import has_unclosed_quote
-from wattledger.session import LARGE_CSV_BYTES
+from wattledger.functions import csv_text
+from wattledger.functions.columns import MAX_NEW_COLUMNS, distinct_names, named
+from wattledger.sources.csv_records import CsvFiles, scan_lines
 from wattledger.sources.feeds import Feed
-from wattledger.sources.files import Location
 from wattledger.sources.tables import SchemaMismatch
 
-# RFC 4180 with a header and no trimming. Quoted fields may hold line breaks.
-CSV_DIALECT = {
-    "header": "true",
-    "escape": '"',
-    "multiLine": "true",
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "enforceSchema": "false",
-}
+
+class BrokenExport(SchemaMismatch):
+    """An export cannot be read without losing rows or declared columns."""
 
 
 def export_path(source_folder: str, feed: Feed) -> str:
-    """Where a feed's export lies: one file, or a folder of parts with the same header."""
+    """Where a feed's export lies: one file, or a folder of parts that each have a header."""
     return f"{source_folder}/{feed.name}.csv"
 
 
-def read_export(spark: SparkSession, path: str, feed: Feed, infer_new_columns: bool = False) -> DataFrame:
+def read_export(spark: SparkSession, path: str, feed: Feed, stored_types: Mapping[str, str] | None = None) -> DataFrame:
     """Read an export by the names in its header, with the feed's declared types.
 
-    Values that do not fit their type become null. Columns that the feed does not declare follow
-    the declared ones as text, or with inferred types at the price of a second pass over the files.
+    Empty values, and those that do not fit a declared type, become null. Columns that the feed does not
+    declare follow the others, each with the narrowest type that fits all its values. Finding those takes one
+    more pass over the files.
+
+    Args:
+        stored_types: The types under which earlier exports' columns were stored. They stay in force.
 
     Raises:
-        SchemaMismatch: The header lacks a declared column.
+        BrokenExport: There is no header, or a file lacks a declared column or ends inside a quoted field.
+        SchemaMismatch: An undeclared column has values that its stored type cannot hold.
     """
-    options = CSV_DIALECT | {"multiLine": not _should_split(spark, path)}
-    found = spark.read.options(**options).csv(path, inferSchema=infer_new_columns).schema
-    missing = [name for name in feed.columns if name not in found.names]
-    if missing:
-        raise SchemaMismatch(f"{path} lacks the columns {', '.join(missing)}")
-    declared = StructType.fromDDL(feed.ddl)
-    schema = StructType([declared[item.name] if item.name in feed.types else item for item in found])
-    new_columns = [column(name) for name in found.names if name not in feed.types]
-    return spark.read.options(**options).csv(path, schema).select(*feed.columns, *new_columns)
-
-
-def _should_split(spark: SparkSession, path: str) -> bool:
-    """Whether a file is large and every line is a whole record. Otherwise each file is read by one task."""
-    is_large = Location(spark, path).largest_file_bytes() > LARGE_CSV_BYTES.of(spark)
-    return is_large and spark.read.text(path).filter(has_unclosed_quote("value")).isEmpty()
+    export = CsvFiles.from_lines(scan_lines(spark.read, path), feed.columns)
+    if export.first_fault or not export.most_columns:
+        raise BrokenExport(export.first_fault or f"{path} has no header")
+    stored_types = stored_types or {}
+    new_names = distinct_names(_undeclared_names(export, path), feed.columns, list(stored_types))
+    names = dict(zip(feed.columns, feed.columns)) | new_names
+    texts = export.records.select(named({stored: export.field(name) for name, stored in names.items()}))
+    types = feed.types | _infer_types(texts, list(new_names.values()), stored_types)
+    return texts.select(named({name: csv_text.convert(name, data_type) for name, data_type in types.items()}))
+
+
+def _undeclared_names(export: CsvFiles, path: str) -> list[str]:
+    if export.most_columns == len(export.required):
+        return []
+    names = export.files.select(F.posexplode(F.array_except("header", F.lit(export.required))).alias("place", "name"))
+    first_seen = names.groupBy("name").agg(F.min("place").alias("place")).orderBy("place", "name")
+    found = [row.name for row in first_seen.take(MAX_NEW_COLUMNS + 1)]
+    if len(found) > MAX_NEW_COLUMNS:
+        raise BrokenExport(f"{path} has more than {MAX_NEW_COLUMNS} undeclared columns")
+    return found
+
+
+def _infer_types(texts: DataFrame, names: list[str], stored_types: Mapping[str, str]) -> dict[str, str]:
+    types = {}
+    for name, fitting in zip(names, texts.agg(*map(csv_text.types_that_hold, names)).first() if names else []):
+        types[name] = stored_types.get(name, fitting[0])
+        if types[name] not in fitting:
+            raise SchemaMismatch(f"{name} is stored as {types[name]} and now has other values; declare its type")
+    return types

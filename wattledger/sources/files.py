@@ -1,9 +1,13 @@
 """Small file operations on any store that the session's Hadoop configuration can reach."""
 
+import re
+from itertools import count
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+_HIDDEN_NAME = re.compile(r"(?!_SUCCESS$|\..*\.crc$)(_[^=]*|\..*|.*\._COPYING_)", re.DOTALL)
+
 
 class Location:
     """A path on shared storage. It is for folders and small notes, never for table rows."""
@@ -27,9 +31,24 @@ class Location:
         statuses = self._store.globStatus(self._path)
         return statuses[len(statuses) - 1].getPath().getName() if statuses else None
 
-    def largest_file_bytes(self) -> int:
-        """The size of the file at the path, or of the largest one in the folder."""
-        return max((status.getLen() for status in self._store.listStatus(self._path)), default=0)
+    def depth(self) -> int:
+        """The number of names in the full path."""
+        return self._store.makeQualified(self._path).depth()
+
+    def hidden_paths(self) -> list[str]:
+        """What Spark's readers skip for its name anywhere under this folder, as paths below the folder.
+
+        The marks that Spark's own writers leave are not listed.
+        """
+        found, parents = [], self._text.rstrip("/")
+        for depth in count(1):
+            if Location(self._spark, f"{parents}/*").last_match() is None:
+                return found
+            for path in Location(self._spark, f"{parents}/{{_*,.*,*._COPYING_}}").matches():
+                names = path.split("/")[-depth:]
+                if _HIDDEN_NAME.fullmatch(names[-1]):
+                    found.append("/".join(names))
+            parents += "/*"
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""

@@ -6,6 +6,7 @@ header is found by aggregation and joined to its lines, so a large file is parse
 as it has splits.
 """
 
+import logging
 from collections.abc import Mapping
 from dataclasses import dataclass
 
@@ -13,30 +14,38 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions import csv_text
-from wattledger.functions.columns import column, named
+from wattledger.functions.columns import MAX_NEW_COLUMNS, column, named
 from wattledger.operators.joins import Lookup
 from wattledger.operators.picking import lowest_per_key
 from wattledger.sources.feeds import READINGS
+from wattledger.sources.files import Location
+from wattledger.sources.tables import SchemaMismatch
+
+log = logging.getLogger(__name__)
+
+_UPLOAD_IN_PARTS = r"^((?:[^/]++/)*)file_name=([^/]*+)/[^/]++$"
 
 # The classes of line. Each line falls into the first that fits; copies of the header count as header.
 EMPTY, HEADER, MALFORMED, ACCEPTED = "empty", "header", "malformed", "accepted"
 
-# Columns beyond the reading feed whose type is known. Any other is kept as text.
-EXTRA_TYPES = {"ambient_temp_c": "double"}
+# Columns beyond the reading feed that loggers are known to send. Any other is kept as text.
+EXTRA_TYPES = {"ambient_temp_c": "double", "operator_note": "string"}
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     """The lines of all files under a folder. `line_no` orders a file's first line before its others.
 
-    An upload that is too large for one piece may be a subfolder `file_name=<name>` of parts that
-    each begin with the header.
+    A file is named by its path below the folder. An upload that is too large for one piece may be a
+    subfolder `file_name=<name>` of parts that each begin with the header. Spark cannot read a file whose name
+    begins with `_` or `.` or ends in `._COPYING_`, so a warning names each of those.
     """
+    location = Location(spark, folder)
+    for path in location.hidden_paths():
+        log.warning("%s in %s is not read; give it another name", path, folder)
     text = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    parent = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
-    # Spark reports paths as URLs, and a partition folder's name is already escaped once on disk.
-    upload = _percent_decoded(_percent_decoded(F.substring_index(parent, "=", -1)))
-    own_name = _percent_decoded(F.col("_metadata.file_name"))
-    file_name = F.when(parent.startswith("file_name="), upload).otherwise(own_name)
+    below_folder = rf"^[^/]*+(?://[^/]*+)?(?:/[^/]++){{0,{location.depth()}}}/(.+)"
+    # As the argument of a function over an array, the URL is extracted once however often it is used.
+    file_name = F.transform(F.array(F.regexp_extract("_metadata.file_path", below_folder, 1)), _upload_name)[0]
     later_split = (F.col("_metadata.file_block_start") > 0).cast("long")
     line_no = F.shiftleft(later_split, 62) + F.monotonically_increasing_id()
     line_text = F.rtrim("value", F.lit("\r"))
@@ -80,8 +89,17 @@ class Uploads:
         return Uploads(self.files.filter(condition), self.lines.filter(condition))
 
     def column_names(self) -> list[str]:
-        """The distinct header names, sorted: the schema that would hold all the files."""
-        return sorted(row[0] for row in self.files.select(F.explode("header")).distinct().collect())
+        """The distinct header names, sorted. A first line without any known name is data, and names nothing.
+
+        Raises:
+            SchemaMismatch: There are more unknown names than one load may add to a table.
+        """
+        known = [*READINGS.columns, *EXTRA_TYPES]
+        headers, limit = self.files.filter(F.arrays_overlap("header", F.lit(known))), len(known) + MAX_NEW_COLUMNS
+        names = sorted(row[0] for row in headers.select(F.explode("header")).distinct().take(limit + 1))
+        if len(names) > limit:
+            raise SchemaMismatch(f"the logger files name more than {MAX_NEW_COLUMNS} unknown columns")
+        return names
 
     def readings(self, extras: Mapping[str, str] | None = None) -> DataFrame:
         """One raw reading per accepted line. A value is null if its file lacks it or it does not parse.
@@ -115,6 +133,12 @@ def _over_all_cores(lines: DataFrame) -> DataFrame:
     return lines.hint("rebalance") if has_few_splits else lines
 
 
+def _upload_name(url: Column) -> Column:
+    """Spark reports paths as URLs, and a partition folder's name is already escaped once on disk."""
+    above, upload = (F.regexp_extract(url, _UPLOAD_IN_PARTS, group) for group in (1, 2))
+    in_parts = F.concat(_percent_decoded(above), _percent_decoded(_percent_decoded(upload)))
+    return F.when(url.rlike(_UPLOAD_IN_PARTS), in_parts).otherwise(_percent_decoded(url))
+
+
 def _percent_decoded(text: Column) -> Column:
-    decoded = F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
-    return F.coalesce(F.when(text.contains("%"), decoded), text)
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)

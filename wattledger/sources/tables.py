@@ -11,19 +11,28 @@ A table has one writer at a time. Readers are never disturbed, since no publishe
 """
 
 import json
-from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from wattledger.functions.columns import column
+from wattledger.functions.columns import column, named
 from wattledger.sources.files import Location, OwnFolder
 from wattledger.sources.writing import Figures, write_measured
 
-BatchId = str | int | None
-"""Names a load, so that it is not made twice. Numbers are a stream's batches, which come in order."""
+
+class StreamBatch(NamedTuple):
+    """One of a stream's batches, which come in the order of their numbers."""
+
+    stream: str
+    number: int
+
+
+BatchId = str | StreamBatch | None
+"""Names a load, so that it is not made twice."""
 
 Folders = dict[str, str | None]
 """Folders under `data`, each with the latest event time of the load that wrote it."""
@@ -33,6 +42,10 @@ class SchemaMismatch(ValueError):
     """Rows do not have the columns or types that their destination needs."""
 
 
+class OtherStream(RuntimeError):
+    """A table was offered a batch by another stream than the one that has filled it."""
+
+
 @dataclass(frozen=True)
 class _Listing:
     number: int = 0
@@ -40,14 +53,26 @@ class _Listing:
     folders: Folders = field(default_factory=dict)
     batch_names: list[str] = field(default_factory=list)
     last_batch_number: int = -1
+    stream: str | None = None
+    counts: dict[str, int] = field(default_factory=dict)
+
+    def has(self, batch_id: BatchId) -> bool:
+        if not isinstance(batch_id, StreamBatch):
+            return batch_id in self.batch_names
+        if self.stream not in (None, batch_id.stream):
+            raise OtherStream(f"the table was filled by stream {self.stream}; restore its checkpoint, or start anew")
+        return batch_id.number <= self.last_batch_number
 
     def followed_by(self, schema: StructType, folders: Folders, batch_id: BatchId) -> "_Listing":
-        names = [*self.batch_names, batch_id] if isinstance(batch_id, str) else self.batch_names
-        last_number = batch_id if isinstance(batch_id, int) else self.last_batch_number
-        return _Listing(self.number + 1, schema.jsonValue(), folders, names, last_number)
+        following = replace(self, number=self.number + 1, schema=schema.jsonValue(), folders=folders, counts={})
+        if batch_id is None or self.has(batch_id):
+            return following
+        if isinstance(batch_id, StreamBatch):
+            return replace(following, stream=batch_id.stream, last_batch_number=batch_id.number)
+        return replace(following, batch_names=[*self.batch_names, batch_id])
 
 
-@dataclass(frozen=True)
+@dataclass
 class StoredTable:
     """A table at a path.
 
@@ -57,22 +82,34 @@ class StoredTable:
     Attributes:
         time_column: The event time, if the table is to keep a high watermark.
         partition_by: Calendar or flag columns by which each load's files are laid out.
+        tallies: Conditions in SQL, by name, for which the table keeps count of its rows.
     """
 
     spark: SparkSession
     path: str
     time_column: str | None = None
     partition_by: Sequence[str] = ()
+    tallies: Mapping[str, str] = field(default_factory=dict)
+    _last_seen: _Listing = field(default_factory=_Listing, init=False, repr=False, compare=False)
 
     def exists(self) -> bool:
         """Whether anything has been published."""
         return self._listing().number > 0
 
     def has_batch(self, batch_id: BatchId) -> bool:
-        """Whether a load with this id has been published."""
-        if isinstance(batch_id, int):
-            return batch_id <= self._listing().last_batch_number
-        return batch_id is not None and batch_id in self._listing().batch_names
+        """Whether a load with this id has been published. Raises `OtherStream` rather than guess."""
+        return self._listing().has(batch_id)
+
+    def last_batch_name(self) -> str | None:
+        """The latest name under which a load was published."""
+        return next(reversed(self._listing().batch_names), None)
+
+    def counts(self) -> dict[str, int]:
+        """The stored rows that meet each of the `tallies`. They are scanned only if a load kept no count."""
+        listing = self._listing()
+        if listing.number and not self.tallies.keys() <= listing.counts.keys():
+            return self.read().agg(*named(self._counters())).first().asDict()
+        return {name: listing.counts.get(name, 0) for name in self.tallies}
 
     def schema(self) -> StructType:
         """The table's columns; none before the first load."""
@@ -99,15 +136,17 @@ class StoredTable:
     def append(self, rows: DataFrame, batch_id: BatchId = None, **measures: Column) -> Figures:
         """Add rows. New columns widen the table, and older rows read null in them.
 
-        Without a new row or column an existing table is left exactly as it is.
+        Without a new row or column an existing table is left as it is, except that it notes a batch's name.
         """
         listing = self._listing()
         schema = _widened(StructType.fromJson(listing.schema), rows.schema)
         load, figures = self._write(rows, measures)
         if not figures["rows"]:
             load.remove()
-        if figures["rows"] or schema.jsonValue() != listing.schema:
-            self._publish(listing.followed_by(schema, listing.folders | self._folders(load, figures), batch_id))
+        if figures["rows"] or schema.jsonValue() != listing.schema or isinstance(batch_id, str):
+            counts = {name: stored + figures[name] for name, stored in self.counts().items()}
+            following = listing.followed_by(schema, listing.folders | self._folders(load, figures), batch_id)
+            self._publish(replace(following, counts=counts))
         return figures
 
     def replace(
@@ -128,13 +167,13 @@ class StoredTable:
         self._publish(listing.followed_by(rows.schema, self._folders(load, figures), batch_id))
         return figures
 
-    def replace_periods(self, rows: DataFrame, batch_id: BatchId = None) -> Figures:
-        """Replace the values of the first partition column that the rows have, and keep all other files."""
+    def replace_periods(self, rows: DataFrame, batch_id: BatchId = None, periods: Collection[str] = ()) -> Figures:
+        """Replace the values of the first partition column that the rows have or `periods` names, and keep the rest."""
         listing = self._listing()
         schema = _widened(StructType.fromJson(listing.schema), rows.schema)
         load, figures = self._write(rows, {})
         written = self._folders(load, figures)
-        replaced = {_period(name) for name in written}
+        replaced = {*map(_period, written), *(f"{self.partition_by[0]}={period}" for period in periods)}
         kept = {name: latest for name, latest in listing.folders.items() if _period(name) not in replaced}
         self._publish(listing.followed_by(schema, kept | written, batch_id))
         return figures
@@ -149,7 +188,7 @@ class StoredTable:
 
         They are for a retention policy to remove, at a time when nothing is writing to the table.
         """
-        in_use = {*map(_name, self.published_loads()), _file_name(self._listing())}
+        in_use = {*map(_name, self.published_loads()), _file_name(self._listing().number)}
         found = Location(self.spark, f"{self.path}/{{data,listings}}/*").matches()
         return [path for path in found if _name(path) not in in_use]
 
@@ -158,13 +197,24 @@ class StoredTable:
         return f"{self.path}/data"
 
     def _listing(self) -> _Listing:
-        name = Location(self.spark, f"{self.path}/listings/*.json").last_match()
-        if name is None:
-            return _Listing()
-        return _Listing(**json.loads(Location(self.spark, f"{self.path}/listings/{name}").read_text()))
+        """The present state. The folder of listings is searched only if the last one seen has been overtaken."""
+        seen = self._last_seen
+        own, following = (self._listing_file(_file_name(seen.number + ahead)) for ahead in (0, 1))
+        if own.exists() and not following.exists():
+            return seen
+        name = self._listing_file("*.json").last_match()
+        self._last_seen = _Listing(**json.loads(self._listing_file(name).read_text())) if name else _Listing()
+        return self._last_seen
+
+    def _listing_file(self, name: str) -> Location:
+        return Location(self.spark, f"{self.path}/listings/{name}")
+
+    def _counters(self) -> dict[str, Column]:
+        return {name: F.count_if(F.expr(condition)) for name, condition in self.tallies.items()}
 
     def _write(self, rows: DataFrame, measures: dict[str, Column]) -> tuple[OwnFolder, Figures]:
         load = OwnFolder(self.spark, self._data, "_load=x")
+        measures = measures | self._counters()
         if self.time_column:
             measures = measures | {"latest": F.max(self.time_column).cast("string")}
         return load, write_measured(rows, load.path, measures, self.partition_by)
@@ -174,7 +224,8 @@ class StoredTable:
         return {path[path.index(load.name) :]: figures.get("latest") for path in leaves}
 
     def _publish(self, listing: _Listing) -> None:
-        Location(self.spark, f"{self.path}/listings/{_file_name(listing)}").create_text(json.dumps(asdict(listing)))
+        self._listing_file(_file_name(listing.number)).create_text(json.dumps(asdict(listing)))
+        self._last_seen = listing
 
 
 def above(rows: DataFrame, time_column: str | None, watermark: str | None) -> DataFrame:
@@ -205,8 +256,8 @@ def _name(path: str) -> str:
     return path.rpartition("/")[2]
 
 
-def _file_name(listing: _Listing) -> str:
-    return f"{listing.number:010d}.json"
+def _file_name(number: int) -> str:
+    return f"{number:010d}.json"
 
 
 def _period(folder: str) -> str:

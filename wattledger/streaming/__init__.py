@@ -3,5 +3,5 @@
 Telemetry can be months late and must still count, so no job drops rows by an event-time watermark.
 Without one, Spark's state store would grow for ever. The jobs keep their state in stored tables
 instead, with one partition per month, of which a batch reads and rewrites only those it touches.
-Each table records the number of its last batch, so a batch that is handed over again counts once.
+Each table records its stream and last batch, so a batch that is handed over again counts once.
 """

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,14 +11,17 @@ from wattledger.functions.exact import whole_quotient
 from wattledger.functions.measures import is_critical, is_offline
 from wattledger.operators.as_of import as_of_join
 from wattledger.operators.intervals import merge_runs
+from wattledger.operators.joins import Lookup
 from wattledger.operators.merging import merge_into
+from wattledger.operators.picking import lowest_per_key
 from wattledger.operators.quarantine import gather
-from wattledger.sources.tables import StoredTable
-from wattledger.streaming.files import start_job
+from wattledger.sources.scratch import Saved
+from wattledger.sources.tables import StoredTable, StreamBatch
+from wattledger.streaming.files import Arrivals, start_job
 
 
 def detect_floods(
-    alarms: DataFrame,
+    alarms: Arrivals,
     target: str,
     every: str | None = None,
     gap: timedelta = timedelta(minutes=10),
@@ -27,12 +30,13 @@ def detect_floods(
     """Keep the bursts of at least `min_alarms` alarms at one plant, each at most `gap` after the last.
 
     A late alarm can join two bursts of any size, so all bursts are remembered, as counts and cut at
-    month ends, in `<target>/bursts`. A batch merges only the months that it touches. Floods are
-    then put together from the few pieces that are large enough or lie at a month's edge.
+    month ends, in `<target>/bursts`. A batch merges only the months that it touches. The floods that
+    reach those months are then put together again from the pieces that are large enough or lie at a
+    month's edge. Each flood is stored in the `month` in which it ends.
     """
-    spark, reach = alarms.sparkSession, F.lit(gap)
+    spark, reach = alarms.spark, F.lit(gap)
     bursts = StoredTable(spark, f"{target}/bursts", partition_by=["month", "may_flood"])
-    floods = StoredTable(spark, target)
+    floods = StoredTable(spark, target, partition_by=["month"])
     is_flood = F.col("alarms") >= min_alarms
     at_edge = month_start(F.col("first_alarm") - reach) != month_start(F.col("last_alarm") + reach)
 
@@ -43,17 +47,30 @@ def detect_floods(
     def remembered(stored: DataFrame, new: DataFrame) -> DataFrame:
         return merged(gather([stored, new]), "plant_id", "month").withColumn("may_flood", is_flood | at_edge)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        merge_into(bursts, _cells(batch, gap), remembered, batch_id)
-        floods.replace(merged(bursts.read().filter("may_flood"), "plant_id").filter(is_flood))
+    def store(batch: DataFrame, batch_id: StreamBatch) -> None:
+        if floods.has_batch(batch_id):
+            return
+        cells = Saved(_cells(batch, gap)).rows
+        merge_into(bursts, cells, remembered, batch_id)
+        # A burst that is no flood yet ends within this margin of any alarm that joins it.
+        near = _distinct_months(cells, _months_spanned(gap * min_alarms))
+        is_near = F.arrays_overlap(_months_spanned(), F.lit(near).cast("array<date>"))
+        stored = floods.read().filter(F.col("month") >= min(near, default=None)) if floods.exists() else cells.limit(0)
+        months = [*near, *_distinct_months(stored.filter(is_near), _months_spanned())]
+        pieces = bursts.read().filter(F.col("may_flood") & F.col("month").isin(months))
+        rebuilt = merged(pieces, "plant_id").filter(is_flood & is_near).withColumn("month", month_start("last_alarm"))
+        unchanged = stored.filter(F.col("month").isin(months) & ~is_near)
+        floods.replace_periods(rebuilt.unionByName(unchanged), batch_id, months)
 
-    raised = alarms.select("plant_id", "alarm_timestamp", is_critical().alias("is_critical")).dropna()
-    return start_job(raised, target, store, every)
+    def raised(raw: DataFrame) -> DataFrame:
+        return raw.select("plant_id", "alarm_timestamp", is_critical().alias("is_critical")).dropna()
+
+    return start_job(alarms.transform(raised), target, store, every)
 
 
 def confirm_trips(
-    alarms: DataFrame,
-    readings: DataFrame,
+    alarms: Arrivals,
+    readings: Arrivals,
     target: str,
     every: str | None = None,
     within: timedelta = timedelta(hours=3),
@@ -61,32 +78,45 @@ def confirm_trips(
     """Keep the critical alarms that an offline reading of their plant followed `within` a time.
 
     Either side may come first, however late, so both are remembered in `<target>/events`. A batch
-    matches again only the `month` partitions whose alarms it can affect. An event that is stored
-    twice changes no match, so a repeated batch is harmless.
+    matches again only the events of its own plants and days. A match can only move earlier, so the new
+    ones are merged into the stored ones of their `month`.
     """
-    spark = alarms.sparkSession
+    spark = alarms.spark
     events = StoredTable(spark, f"{target}/events", partition_by=["month"])
     trips = StoredTable(spark, target, partition_by=["month"])
 
-    def store(batch: DataFrame, batch_id: int) -> None:
-        figures = events.append(
-            batch.distinct(),
-            batch_id,
-            own=distinct_periods("month"),
-            reached=distinct_periods(month_start(F.col("time") - F.lit(within))),
-        )
-        months = [*figures["own"], *figures["reached"]]
-        is_affected, follows_affected = F.col("month").isin(months), F.add_months("month", -1).isin(months)
-        known = events.read()
-        raised = known.filter(F.col("is_alarm") & is_affected)
-        stopped = known.filter(~F.col("is_alarm") & (is_affected | follows_affected))
-        trips.replace_periods(_confirmed(raised, stopped, within), batch_id)
-
-    critical = alarms.filter(is_critical()).selectExpr("plant_id", "alarm_timestamp AS time", "alarm_id")
-    offline = readings.filter(is_offline()).selectExpr("plant_id", "reading_timestamp AS time")
-    sides = [critical.withColumn("is_alarm", F.lit(True)), offline.withColumn("is_alarm", F.lit(False))]
-    both = gather(sides).dropna(subset=["plant_id", "time"])
-    return start_job(both.withColumn("month", month_start("time")), target, store, every)
+    def earliest(stored: DataFrame, found: DataFrame) -> DataFrame:
+        alarm = ["alarm_id", "plant_id", "alarm_timestamp"]
+        return lowest_per_key(stored.unionByName(found), alarm, ["first_offline_timestamp"])
+
+    def store(batch: DataFrame, batch_id: StreamBatch) -> None:
+        new = Saved(batch.dropna(subset=["plant_id", "time"]).distinct().withColumn("month", month_start("time"))).rows
+        if not events.has_batch(batch_id):
+            events.append(new, batch_id)
+        days = F.sequence(F.to_date(F.col("time") - F.lit(within)), F.to_date(F.col("time") + F.lit(within)))
+        plant_days = new.select("plant_id", F.explode(days).alias("day")).distinct()
+        reached = Lookup(plant_days, plant_days.columns, months=distinct_periods(month_start("day")))
+        known = events.read().filter(F.col("month").isin(reached.figures["months"]))
+        near = reached.join(known.withColumn("day", F.to_date("time")), "left_semi")
+        merge_into(trips, _confirmed(near.filter("is_alarm"), near.filter("NOT is_alarm"), within), earliest, batch_id)
+
+    def critical(raw: DataFrame) -> DataFrame:
+        raised = raw.filter(is_critical())
+        return raised.selectExpr("plant_id", "alarm_timestamp AS time", "true AS is_alarm", "alarm_id")
+
+    def offline(raw: DataFrame) -> DataFrame:
+        return raw.filter(is_offline()).selectExpr("plant_id", "reading_timestamp AS time", "false AS is_alarm")
+
+    return start_job(alarms.transform(critical).union(readings.transform(offline)), target, store, every)
+
+
+def _months_spanned(margin: timedelta = timedelta(0)) -> Column:
+    first, last = F.col("first_alarm") - F.lit(margin), F.col("last_alarm") + F.lit(margin)
+    return F.sequence(month_start(first), month_start(last), F.expr("INTERVAL 1 MONTH"))
+
+
+def _distinct_months(rows: DataFrame, months: Column) -> list[str]:
+    return rows.select(F.explode(months).alias("month")).agg(distinct_periods("month")).first()[0]
 
 
 def _cells(alarms: DataFrame, width: timedelta) -> DataFrame:

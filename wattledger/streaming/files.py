@@ -1,45 +1,104 @@
 """The two ends of a streaming job: a folder of arriving files, and a stored table."""
 
+import json
+import logging
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from wattledger.sources.exports import CSV_DIALECT
+from wattledger.operators.merging import append_missing_copies
+from wattledger.operators.quarantine import gather
+from wattledger.sources.csv_records import CsvFiles, scan_lines
 from wattledger.sources.feeds import Feed
+from wattledger.sources.files import Location
 from wattledger.sources.scratch import scratch_scope
+from wattledger.sources.tables import StoredTable, StreamBatch
 
-# With a null marker that no export uses, an empty field is null but a quoted "" stays empty text.
-_CSV_STREAM_OPTIONS = CSV_DIALECT | {"nullValue": "\x00"}
+log = logging.getLogger(__name__)
+
+
+@dataclass(frozen=True)
+class Arrivals:
+    """A stream of rows. `Arrivals(stream)` takes any streaming DataFrame that has a feed's columns.
+
+    Attributes:
+        decode: For a stream of raw lines, makes rows of a batch, and notes in a table the files that it refuses.
+    """
+
+    stream: DataFrame
+    decode: Callable[[DataFrame, StoredTable], DataFrame] | None = None
+
+    @property
+    def spark(self) -> SparkSession:
+        """The stream's session."""
+        return self.stream.sparkSession
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> "Arrivals":
+        """The rows after a filter or projection, which reaches the scan unless they must be decoded first."""
+        if self.decode is None:
+            return Arrivals(step(self.stream))
+        return Arrivals(self.stream, lambda batch, refused: step(self.decode(batch, refused)))
+
+    def union(self, other: "Arrivals") -> "Arrivals":
+        """The rows of both streams, with null where one lacks a column."""
+        sides = {"left": self, "right": other}
+
+        def decode(batch: DataFrame, refused: StoredTable) -> DataFrame:
+            parts = {name: batch.dropna(subset=name).select(f"{name}.*") for name in sides}
+            return gather(side.rows(parts[name], refused) for name, side in sides.items())
+
+        return Arrivals(gather(side.stream.select(F.struct("*").alias(name)) for name, side in sides.items()), decode)
+
+    def rows(self, batch: DataFrame, refused: StoredTable) -> DataFrame:
+        """The rows of one batch of the stream."""
+        return self.decode(batch, refused) if self.decode else batch
 
 
 def watch_folder(
     spark: SparkSession, folder: str, feed: Feed, file_format: str = "csv", files_per_batch: int | None = None
-) -> DataFrame:
-    """The rows of a feed's files as a stream. Progress is kept per file, so late rows are not lost."""
-    options = dict(_CSV_STREAM_OPTIONS) if file_format == "csv" else {}
-    if files_per_batch:
-        options["maxFilesPerTrigger"] = str(files_per_batch)
-    return spark.readStream.format(file_format).schema(feed.ddl).options(**options).load(folder)
+) -> Arrivals:
+    """The rows of a feed's files as they arrive. Progress is kept per file, so late rows are not lost.
+
+    Each CSV file is read by its own header, and further columns are ignored. An empty field is null, but a
+    quoted one stays empty text. A file that lacks a declared column or ends inside quotes gives no rows, and
+    is named in the job's table `<target>/refused_files`.
+    """
+    reader = spark.readStream.options(**({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}))
+    if file_format != "csv":
+        return Arrivals(reader.format(file_format).schema(feed.ddl).load(folder))
+
+    def decode(lines: DataFrame, refused: StoredTable) -> DataFrame:
+        found = CsvFiles.from_lines(lines, feed.columns)
+        if found.first_fault:
+            log.error("%s; all refused files are listed in %s", found.first_fault, refused.path)
+            append_missing_copies(refused, found.files.select("file", "fault").dropna())
+        return found.records.select(*(found.field(name).try_cast(to).alias(name) for name, to in feed.types.items()))
+
+    return Arrivals(scan_lines(reader, folder), decode)
 
 
 def start_job(
-    stream: DataFrame, target: str, store: Callable[[DataFrame, int], None], every: str | None
+    arrivals: Arrivals, target: str, store: Callable[[DataFrame, StreamBatch], None], every: str | None
 ) -> StreamingQuery:
     """Start or resume a job that hands each batch to `store`.
 
-    Progress is saved inside the target's folder, so a table and its checkpoint cannot be mixed up
-    with another's. After a crash the last batch is handed over again under the same number.
+    Progress is saved inside the target's folder. After a crash the last batch is handed over again under the
+    same number. If that progress is lost, numbers start again under a new stream id, which tables refuse.
 
     Args:
         every: A trigger interval such as `10 minutes`. Without one the job takes the files that are
             there and stops.
     """
+    checkpoint, refused = f"{target}/checkpoint", StoredTable(arrivals.spark, f"{target}/refused_files")
 
     def store_and_tidy(batch: DataFrame, number: int) -> None:
+        stream_id = json.loads(Location(arrivals.spark, f"{checkpoint}/metadata").read_text())["id"]
         with scratch_scope():
-            store(batch, number)
+            store(arrivals.rows(batch, refused), StreamBatch(stream_id, number))
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(store_and_tidy).option("checkpointLocation", f"{target}/checkpoint")
+    writer = arrivals.stream.writeStream.foreachBatch(store_and_tidy).option("checkpointLocation", checkpoint)
     return writer.trigger(**trigger).start()

@@ -15,39 +15,39 @@ from wattledger.plans.lakehouse import SILVER_STAMP
 from wattledger.reports.generation import placed
 from wattledger.rules import STANDARD_RULES, Rules
 from wattledger.sources.feeds import READINGS
-from wattledger.sources.tables import StoredTable
-from wattledger.streaming.files import start_job
+from wattledger.sources.tables import StoredTable, StreamBatch
+from wattledger.streaming.files import Arrivals, start_job
 
 
 def append_clean_readings(
-    readings: DataFrame, target: str, every: str | None = None, rules: Rules = STANDARD_RULES
+    readings: Arrivals, target: str, every: str | None = None, rules: Rules = STANDARD_RULES
 ) -> StreamingQuery:
     """Clean readings as the nightly run does and append each arriving row exactly once."""
-    table = StoredTable(readings.sparkSession, target, READINGS.time_column)
+    table = StoredTable(readings.spark, target, READINGS.time_column)
 
-    def store(batch: DataFrame, batch_id: int) -> None:
+    def store(batch: DataFrame, batch_id: StreamBatch) -> None:
         if not table.has_batch(batch_id):
             table.append(batch, batch_id)
 
-    clean = clean_readings(readings, rules).withColumn(SILVER_STAMP, F.current_timestamp())
+    clean = readings.transform(lambda raw: clean_readings(raw, rules).withColumn(SILVER_STAMP, F.current_timestamp()))
     return start_job(clean, target, store, every)
 
 
-def append_distinct_readings(readings: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
+def append_distinct_readings(readings: Arrivals, target: str, every: str | None = None) -> StreamingQuery:
     """Append each timed raw reading when it is first seen, in the partition of its `month`.
 
     The table itself is the memory of what has been seen, so a copy is recognised however late it comes.
     """
-    table = StoredTable(readings.sparkSession, target, READINGS.time_column, partition_by=["month"])
-    timed = readings.filter(F.isnotnull("reading_timestamp")).withColumn("month", month_start("reading_timestamp"))
+    table = StoredTable(readings.spark, target, READINGS.time_column, partition_by=["month"])
+    timed = readings.transform(_in_months)
     return start_job(timed, target, lambda batch, batch_id: append_unseen(table, batch, batch_id), every)
 
 
 def maintain_daily_generation(
-    readings: DataFrame, target: str, every: str | None = None, rules: Rules = STANDARD_RULES
+    readings: Arrivals, target: str, every: str | None = None, rules: Rules = STANDARD_RULES
 ) -> StreamingQuery:
     """Keep each plant's readings, energy and peak per day, partitioned by `month`. Late rows revise their day."""
-    table = StoredTable(readings.sparkSession, target, partition_by=["month"])
+    table = StoredTable(readings.spark, target, partition_by=["month"])
     keys = ["plant_id", "reading_date", "month"]
     totals = {
         "readings": F.sum("readings"),
@@ -55,34 +55,30 @@ def maintain_daily_generation(
         "energy_mwh": exact.total("energy_mwh"),
         "peak_mw": F.max("peak_mw"),
     }
-    contributions = placed(clean_readings(readings, rules)).withColumns(
-        {
-            "month": month_start("reading_date"),
-            "readings": F.lit(1),
-            "available_readings": F.col("is_available"),
-            "peak_mw": F.col("mw_output"),
-        }
-    )
 
-    def store(batch: DataFrame, batch_id: int) -> None:
+    def contributions(raw: DataFrame) -> DataFrame:
+        own = {"readings": F.lit(1), "available_readings": F.col("is_available"), "peak_mw": F.col("mw_output")}
+        return _in_months(placed(clean_readings(raw, rules))).withColumns(own).select(*keys, *totals)
+
+    def store(batch: DataFrame, batch_id: StreamBatch) -> None:
         accumulate(table, batch.groupBy(keys).agg(*named(totals)), keys, totals, batch_id)
 
-    return start_job(contributions.select(*keys, *totals), target, store, every)
+    return start_job(readings.transform(contributions), target, store, every)
 
 
 def maintain_client_revenue(
-    readings: DataFrame, plants: DataFrame, target: str, every: str | None = None, rules: Rules = STANDARD_RULES
+    readings: Arrivals, plants: DataFrame, target: str, every: str | None = None, rules: Rules = STANDARD_RULES
 ) -> StreamingQuery:
     """Keep each client's energy and estimated revenue per month, priced by the plant dimension.
 
     The dimension is joined to each batch and not to the stream, where Spark could not split a hot plant.
     """
-    table = StoredTable(readings.sparkSession, target, partition_by=["reading_ym"])
+    table = StoredTable(readings.spark, target, partition_by=["reading_ym"])
     tariffs = Lookup(plants.select("plant_id", "client_id", "tariff_usd_per_mwh"), ["plant_id"])
     totals = {name: F.sum(name) for name in ("readings", "unpriced_readings")}
     totals |= {name: exact.total(name) for name in ("energy_mwh", "estimated_revenue_usd")}
 
-    def store(batch: DataFrame, batch_id: int) -> None:
+    def store(batch: DataFrame, batch_id: StreamBatch) -> None:
         revenue = measures.energy_value("energy_mwh", "tariff_usd_per_mwh")
         priced = tariffs.join(batch).withColumn("estimated_revenue_usd", revenue)
         counted = priced.withColumns(
@@ -91,21 +87,31 @@ def maintain_client_revenue(
         months = counted.groupBy("client_id", "month").agg(year_month("month").alias("reading_ym"), *named(totals))
         accumulate(table, months.drop("month"), ["client_id", "reading_ym"], totals, batch_id)
 
-    timed = clean_readings(readings, rules).filter(F.isnotnull("reading_timestamp"))
-    energy = timed.select("plant_id", "energy_mwh", month_start("reading_date").alias("month"))
-    return start_job(energy, target, store, every)
+    def energy(raw: DataFrame) -> DataFrame:
+        return _in_months(clean_readings(raw, rules)).select("plant_id", "energy_mwh", "month")
+
+    return start_job(readings.transform(energy), target, store, every)
 
 
-def maintain_status_board(readings: DataFrame, target: str, every: str | None = None) -> StreamingQuery:
+def maintain_status_board(readings: Arrivals, target: str, every: str | None = None) -> StreamingQuery:
     """Keep one row per plant with its latest raw reading by event time, so a late one never sets it back."""
-    table = StoredTable(readings.sparkSession, target)
+    table = StoredTable(readings.spark, target)
     precedence = ["reading_timestamp", "reading_id", "mw_output", "status"]
 
     def upserted(board: DataFrame, batch: DataFrame) -> DataFrame:
         last_available = F.max("last_available_timestamp")
         return highest_per_key(board.union(batch), ["plant_id"], precedence, last_available_timestamp=last_available)
 
-    entries = placed(readings).select(
+    entries = readings.transform(_board_entries)
+    return start_job(entries, target, lambda batch, batch_id: merge_into(table, batch, upserted, batch_id), every)
+
+
+def _in_months(readings: DataFrame) -> DataFrame:
+    return readings.filter(F.isnotnull("reading_timestamp")).withColumn("month", month_start("reading_timestamp"))
+
+
+def _board_entries(readings: DataFrame) -> DataFrame:
+    return placed(readings).select(
         "plant_id",
         "reading_id",
         "reading_timestamp",
@@ -114,4 +120,3 @@ def maintain_status_board(readings: DataFrame, target: str, every: str | None =
         measures.availability_flag().alias("is_available"),
         F.when(~measures.is_offline(), F.col("reading_timestamp")).alias("last_available_timestamp"),
     )
-    return start_job(entries, target, lambda batch, batch_id: merge_into(table, batch, upserted, batch_id), every)
