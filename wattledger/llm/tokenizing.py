@@ -4,6 +4,7 @@ import json
 import os
 from collections.abc import Iterator
 from functools import partial
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from wattledger.llm.arrays import blocks, bounds_of, expand
+from wattledger.llm.arrays import bounds_of, expand
 from wattledger.llm.frames import text_or_empty
 from wattledger.llm.texts import Texts, chunks
 
@@ -22,7 +23,7 @@ SEQUENCE_TOKENS = 2048
 
 _ID_BYTES = 4
 _CHUNK_BYTES = 2**22
-_ENCODE_BYTES = 2**14
+_WORDS_PER_CALL = 256
 _REMEMBERED_BYTES = 2**25
 # The first bytes, in UTF-8, of all characters that may be white space.
 _SPACE_LEADS = bytes(range(0x21)) + b"\xc2\xe1\xe2\xe3"
@@ -59,19 +60,25 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._opens_word = _word_openers(self._tokenizer)
+        vocabulary = self._tokenizer.get_vocab()
+        self._token_bytes = np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int64)
         self._forget()
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids end to end, and the bounds of each text's."""
-        spaces = np.flatnonzero(texts.data[:-1] == ord(" "))
-        is_cut = np.zeros(len(texts.data) + 1, bool)
-        is_cut[spaces] = self._opens_word[texts.data[spaces + 1]]
+        is_cut = self._begins_token(texts.data)
         is_cut[texts.bounds] = True
         cuts = np.flatnonzero(is_cut)
         words = Texts(texts.data, cuts).to_arrow().dictionary_encode()
         ids = self._ids_of(words.dictionary).take(words.indices)
         return ids.values.to_numpy(), ids.offsets.to_numpy()[np.searchsorted(cuts, texts.bounds)]
 
+    def _begins_token(self, data: np.ndarray) -> np.ndarray:
+        """For each place, whether a token begins there whatever stands before it."""
+        spaces, begins = np.flatnonzero(data[:-1] == ord(" ")), np.zeros(len(data) + 1, bool)
+        begins[spaces] = self._opens_word[data[spaces + 1]]
+        return begins
+
     def _forget(self) -> None:
         self._words, self._ids = pa.array([], pa.binary()), pa.array([], pa.large_list(pa.uint32()))
 
@@ -83,16 +90,20 @@ class Encoder:
         places[wanted_as[wanted_as >= 0]] = np.flatnonzero(wanted_as >= 0)
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        parts = blocks(compute.binary_length(new).to_numpy(), _ENCODE_BYTES)
-        self._ids = pa.concat_arrays([self._ids, *(self._tokenize(new[part]) for part in parts)])
+        self._ids = pa.concat_arrays([self._ids, self._tokenize(Texts.of(new))])
         self._words = pa.concat_arrays([self._words, new])
         return self._ids.take(places)
 
-    def _tokenize(self, words: pa.Array) -> pa.Array:
-        strings = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
-        encoding = self._tokenizer.encode(strings, is_pretokenized=True, add_special_tokens=False)
-        bounds = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        return pa.LargeListArray.from_arrays(bounds, np.array(encoding.ids, np.uint32))
+    def _tokenize(self, words: Texts) -> pa.Array:
+        """Each word's ids. Words are encoded in runs, and told apart again by the bytes that their tokens cover."""
+        may_follow = self._begins_token(words.data)[words.bounds] & (np.diff(words.bounds, append=0) > 1)
+        may_follow[::_WORDS_PER_CALL] = False
+        runs = Texts(words.data, words.bounds[~may_follow]).to_arrow().cast(pa.string()).to_pylist()
+        encoded = [self._tokenizer.encode_batch_fast([run], add_special_tokens=False)[0].ids for run in runs]
+        ids, bounds = np.fromiter(chain.from_iterable(encoded), np.uint32), bounds_of(list(map(len, encoded)))
+        if may_follow.any():
+            bounds = np.searchsorted(bounds_of(self._token_bytes[ids]), words.bounds)
+        return pa.LargeListArray.from_arrays(bounds, ids)
 
 
 def _word_openers(tokenizer: Tokenizer) -> np.ndarray:
@@ -102,6 +113,7 @@ def _word_openers(tokenizer: Tokenizer) -> np.ndarray:
     splits_at_spaces = (
         tokenizer.normalizer is None
         and splitter.items() >= {"type": "ByteLevel", "use_regex": True, "add_prefix_space": False}.items()
+        and all(token.content.isascii() and not token.single_word for token in added)
         and not any(token.lstrip or token.rstrip or " " in token.content for token in added)
     )
     opens = np.full(256, splits_at_spaces)
