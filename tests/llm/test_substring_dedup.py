@@ -54,6 +54,14 @@ def test_crowded_buckets_change_nothing(strained_spark, window, max_bucket):
     assert summaries(found) == Counter(plain_removal(docs, window))
 
 
+def test_texts_that_go_in_circles_lose_exactly_the_shared_windows(spark):
+    chance = random.Random(0)
+    cycles = [chance.choices("abc", k=period) for period in (1, 2, 3, 5, 9, 14) for _ in range(2)]
+    stretches = [(cycle * 60)[chance.randint(0, 9) :][:size] for size in (15, 16, 60, 61) for cycle in cycles]
+    docs = [(number, " ".join(["start", *words, "end"] * (number % 2 + 1))) for number, words in enumerate(stretches)]
+    assert summaries(remove_repeated_passages(frame(spark, docs), 15).collect()) == Counter(plain_removal(docs, 15))
+
+
 def test_only_later_documents_lose_words(spark):
     docs = [(1, "a b c a b c"), (2, "x\na  b\tc y"), (3, "A b c"), (4, "z " * 300_000), (5, "z z z z")]
     found = sorted(remove_repeated_passages(frame(spark, docs), 3).collect())

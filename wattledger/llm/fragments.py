@@ -164,7 +164,7 @@ def whole_buckets(
     """For each batch of fragments sorted by key, the buckets that it completes and the places that it settles.
 
     Only the last bucket is held over, without its copies. A fragment that is alone in its bucket is left out,
-    since its own windows all differ: its minimiser stands at another place in each.
+    since the windows of its content all differ: the minimiser stands at another place in each.
     """
     held = []
     for batch in batches:

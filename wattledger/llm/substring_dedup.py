@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from wattledger.llm.arrays import expand, merge_spans, spans_from_arrow, spans_to_arrow
+from wattledger.llm.arrays import begins_run, bounds_of, expand, merge_spans, spans_from_arrow, spans_to_arrow
 from wattledger.llm.fragments import MAX_BUCKET, Router, fit_router, places_within, whole_texts, with_spans
 from wattledger.llm.frames import SPANS, span_total, text_bytes, with_results
 from wattledger.llm.minimisers import Minimisers, Runs
@@ -61,9 +61,25 @@ def _cut_words(texts: Texts, minimisers: Minimisers) -> tuple[Runs, Callable[[np
     numbers, vocabulary = words.numbered()
     hashes = np.fromiter(map(xxh64_intdigest, vocabulary.to_numpy(zero_copy_only=False)), np.uint64)
     runs = minimisers.cut(hashes[numbers], words.bounds)
-    first_words = words.bounds[runs.owners]
-    starts, ends = words.starts[first_words + runs.starts], words.ends[first_words + runs.ends - 1]
-    return runs, lambda chosen: words.texts.slices(starts[chosen], ends[chosen])
+    firsts, stops = words.bounds[runs.owners] + runs.starts, words.bounds[runs.owners] + runs.ends
+    is_sent = ~_is_echo(runs, numbers, firsts, minimisers.window)
+    sent = Runs(runs.owners[is_sent], runs.starts[is_sent], runs.ends[np.roll(is_sent, -1)], runs.keys[is_sent])
+    starts, ends = words.starts[firsts[is_sent]], words.ends[stops[is_sent] - 1]
+    return sent, lambda chosen: words.texts.slices(starts[chosen], ends[chosen])
+
+
+def _is_echo(runs: Runs, words: np.ndarray, firsts: np.ndarray, window: int) -> np.ndarray:
+    """Whether each super-k-mer has the same words as the one just before it, as in a text that goes in circles.
+
+    Such a chain travels as its first link, with a place that reaches to the end of its last.
+    """
+    sizes = runs.ends - runs.starts
+    is_echo = ~(begins_run(runs.owners) | begins_run(runs.keys) | begins_run(sizes))
+    for size in np.unique(sizes[is_echo]):
+        own, period = np.flatnonzero(is_echo & (sizes == size)), size - window + 1
+        mismatches = bounds_of(words[period:] != words[:-period])
+        is_echo[own] = mismatches[firsts[own] - period] == mismatches[firsts[own] - period + size]
+    return is_echo
 
 
 def _later_windows(router: Router, fragments: pa.RecordBatch) -> pa.RecordBatch:
@@ -82,7 +98,11 @@ def _later_windows(router: Router, fragments: pa.RecordBatch) -> pa.RecordBatch:
     is_later = id_of_content[owners] > lowest_ids[classes]
     offsets = (starts - words.bounds[owners])[is_later]
     spans = spans_to_arrow(*merge_spans(owners[is_later], offsets, offsets + window), len(counts))
-    return places_within(fragments, *spans_from_arrow(spans.take(contents)))
+    links = (fragments["end"].to_numpy() - fragments["start"].to_numpy() - window + 1) // counts[contents]
+    rows, link = expand(np.zeros(len(links), np.int64), links)
+    own, starts, ends = spans_from_arrow(spans.take(contents[rows]))
+    shifts = (link * counts[contents[rows]])[own]
+    return places_within(fragments, *merge_spans(rows[own], starts + shifts, ends + shifts))
 
 
 def _remove_words(column: pa.Array, places: pa.Array) -> pa.Array:
