@@ -8,7 +8,7 @@ from tests.llm.corpora import assert_clashes_passed_through, frame, with_clashes
 from wattledger.functions.columns import named
 from wattledger.llm.boosting import Boosting
 from wattledger.llm.queries import URL_RULES
-from wattledger.llm.url_filter import UrlRule, filter_urls, labels_from_rules, lexical_features, train_url_model
+from wattledger.llm.url_filter import UrlRule, filter_urls, lexical_features, train_url_model, weak_labels
 
 LABELLED = "url string, blocked boolean"
 LONG_PATH = "/fr/" + "a1" * 200_000
@@ -46,14 +46,11 @@ def test_the_longest_fitting_rule_decides(spark, untaught):
     assert_clashes_passed_through(judged)
 
 
-def test_of_equally_long_rules_the_first_decides(spark):
+def test_labels_come_from_the_first_of_equally_long_rules_or_else_from_spam_words(spark):
     rules = [UrlRule("block", "org", "/ab"), UrlRule("allow", "x.org", "/")]
-    rows = pages(spark, ["http://x.org/abc", "http://x.net/", None])
-    assert [labels_from_rules(rows, order).collect() for order in (rules, rules[::-1], [])] == [
-        [("http://x.org/abc", True)],
-        [("http://x.org/abc", False)],
-        [],
-    ]
+    rows = pages(spark, ["http://x.org/abc", "http://bet.x.org/", "http://alphabet.net/bet", None])
+    labels = [[blocked for _, blocked in sorted(weak_labels(rows, own).collect())] for own in (rules, rules[::-1], [])]
+    assert labels == [[False, False, True], [False, False, False], [False, True, False]]
 
 
 def test_features_by_hand(spark):

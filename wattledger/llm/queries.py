@@ -21,7 +21,7 @@ from wattledger.llm.simhash import near_duplicate_groups
 from wattledger.llm.substring_dedup import remove_repeated_passages
 from wattledger.llm.suffix_dedup import remove_repeated_bytes
 from wattledger.llm.tokenizing import token_pieces, tokenizer_file
-from wattledger.llm.url_filter import UrlRule, filter_urls, labels_from_rules, train_url_model
+from wattledger.llm.url_filter import UrlRule, filter_urls, train_url_model, weak_labels
 
 MIN_QUALITY_SCORE = 0.3
 TOKENIZER = "byte_bpe_50k.json"
@@ -76,9 +76,9 @@ def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def url_filters(spark: SparkSession, folder: str) -> DataFrame:
-    """Each page's verdict: that of its rule, or else of trees that learned from the pages that have a rule."""
+    """Each page's verdict: that of its rule, or else of trees that learned from the rules and from spam hosts."""
     pages = read_dataset(spark, folder, "pages").select("page_id", "url")
-    judged = filter_urls(pages, URL_RULES, train_url_model(labels_from_rules(pages, URL_RULES)))
+    judged = filter_urls(pages, URL_RULES, train_url_model(weak_labels(pages, URL_RULES)))
     return judged.select("page_id", "host", "path", "rule", "verdict", "block_score")
 
 

@@ -18,6 +18,9 @@ from wattledger.operators.joins import Lookup
 
 BOOSTING = Boosting(trees=10, depth=3, learning_rate=0.5, bins=32)
 
+# Words that mark gambling, adult and pharmacy spam hosts.
+SPAM_WORDS = ("adult", "bet", "bets", "casino", "escort", "pills", "poker", "porn", "slots", "viagra", "xxx")
+
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
 _FOLDS = 4
 _PRIOR_URLS = 10
@@ -66,9 +69,13 @@ def fitting_rule(rules: Sequence[UrlRule]) -> Column:
     return F.coalesce(*fitting, F.lit(None)).cast("struct<name: string, verdict: string>")
 
 
-def labels_from_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
-    """The `url` of each page that a rule fits, labelled as `blocked` or not by that rule."""
-    return pages.select("url", (fitting_rule(rules)["verdict"] == "block").alias("blocked")).dropna()
+def weak_labels(pages: DataFrame, rules: Sequence[UrlRule], spam_words: Sequence[str] = SPAM_WORDS) -> DataFrame:
+    """Each `url` labelled as `blocked` or not, for want of labels made by hand.
+
+    A URL that a rule fits has that rule's verdict. Any other is blocked if a word of its host is a spam word.
+    """
+    is_spam = F.arrays_overlap(F.split(url_host(), "[^a-z]+"), F.lit(list(spam_words)).cast("array<string>"))
+    return pages.select("url", F.coalesce(fitting_rule(rules)["verdict"] == "block", is_spam).alias("blocked")).dropna()
 
 
 def train_url_model(labelled: DataFrame, max_examples: int = 50_000, boosting: Boosting = BOOSTING) -> UrlModel:
