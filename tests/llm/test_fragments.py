@@ -9,9 +9,10 @@ import pytest
 
 from tests.llm.corpora import frame, prose
 from wattledger.llm.arrays import bounds_of
-from wattledger.llm.fragments import Packer, fit_router, whole_texts
+from wattledger.llm.fragments import Packer, Router, fit_router, whole_texts
 from wattledger.llm.minimisers import CROWDED_SLOTS, Minimisers
 from wattledger.llm.suffix_dedup import cut_bytes
+from wattledger.sources.scratch import Saved
 
 
 @pytest.mark.parametrize("crowded_levels", [0, 1, 2])
@@ -50,3 +51,11 @@ def test_neither_a_common_phrase_nor_copies_crowd_one_key(spark):
 
     assert largest_bucket(100_000) > 300
     assert largest_bucket(20) <= 30
+
+
+def test_a_task_sends_the_same_rows_in_whatever_order_it_reads(strained_spark):
+    passages = whole_texts(frame(strained_spark, [(number, "ab" * 3000) for number in range(40)])).coalesce(1)
+    router = Router(cut_bytes, Minimisers(100, (34,)), Packer())
+    orders = [passages.sortWithinPartitions("doc_id", ascending=ascending) for ascending in (True, False)]
+    first, second = (router.fragments(Saved(rows).rows, ["doc_id", "start"]).collect() for rows in orders)
+    assert first == second

@@ -80,7 +80,7 @@ class Router:
                 spread = compute.add(compute.shift_left(copies["doc_id"], 20), copies["start"])
                 yield copies.append_column("key", spread).append_column("content", pa.nulls(len(copies), pa.binary()))
 
-        return passages.mapInArrow(packed, FRAGMENT)
+        return in_fixed_order(passages).mapInArrow(packed, FRAGMENT)
 
     def repeated_places(
         self, passages: DataFrame, precedence: Sequence[str], judge: Callable[[pa.RecordBatch], pa.RecordBatch]
@@ -137,6 +137,15 @@ def whole_texts(docs: DataFrame) -> DataFrame:
     return named.select(*text_identity(), F.lit(0).alias("start"), text_bytes().alias("text"))
 
 
+def in_fixed_order(passages: DataFrame) -> DataFrame:
+    """The passages sorted within each partition, for a step that aggregates batch by batch before a shuffle.
+
+    Where such a step sends a row depends on the rest of its batch. A task that is run again after losing its
+    executor must therefore see the same batches, or rows would be lost between its two attempts.
+    """
+    return passages.sortWithinPartitions("doc_id", "text_hash", "start")
+
+
 def text_identity() -> list[Column]:
     """The `doc_id`, and a `text_hash` that tells apart different texts with that id."""
     return [F.col("doc_id").cast("long").alias("doc_id"), F.hash(text_bytes()).alias("text_hash")]

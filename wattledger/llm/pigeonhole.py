@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from wattledger.llm.arrays import blocks, expand
 from wattledger.operators.joins import lookup_join
+from wattledger.session import SHUFFLE_PARTITIONS
 
 BITS = 64
 TILE_ROWS = 4096
@@ -63,10 +64,13 @@ def near_links(fingerprints: DataFrame, max_distance: int, tile_rows: int = TILE
     fingerprints = fingerprints.select("fingerprint")
     total = fingerprints.count()
     partitions = _plan_partitions(fingerprints, total, max_distance)
-    postings = fingerprints.mapInArrow(
+    # Each fingerprint becomes dozens of rows, so they are spread further than their size in bytes would suggest.
+    spread = fingerprints.repartition(SHUFFLE_PARTITIONS.of(fingerprints.sparkSession), "fingerprint")
+    postings = spread.mapInArrow(
         partial(_entries_and_probes, partitions, total), "bucket long, is_probe boolean, fingerprint long"
     )
-    tiles = _in_tiles(postings, tile_rows).repartition("tile").sortWithinPartitions("tile", "is_probe")
+    # In a total order, a task that is run again finds the same forests as before.
+    tiles = _in_tiles(postings, tile_rows).repartition("tile").sortWithinPartitions("tile", "is_probe", "fingerprint")
     return tiles.mapInArrow(partial(_verified_links, max_distance), "left long, right long")
 
 

@@ -24,6 +24,7 @@ from wattledger.llm.fragments import (
     Router,
     by_key,
     fit_router,
+    in_fixed_order,
     places_within,
     text_identity,
     whole_buckets,
@@ -94,7 +95,7 @@ def cut_bytes(texts: Texts, minimisers: Minimisers) -> tuple[Runs, Callable[[np.
 
 def _suspects(docs: DataFrame, router: Router) -> DataFrame:
     """The passages that are made of fragments whose key occurs more than once in the corpus."""
-    keys = whole_texts(docs).mapInArrow(partial(_fragment_keys, router.minimisers), _KEYS)
+    keys = in_fixed_order(whole_texts(docs)).mapInArrow(partial(_fragment_keys, router.minimisers), _KEYS)
     is_shared = F.count("*").over(Window.partitionBy("key")) > 1
     shared = keys.withColumn("is_shared", is_shared).filter("size > 0 AND (is_certain OR is_shared)")
     stretch = F.struct("start", (F.col("start") + F.col("size")).alias("end"))
