@@ -37,6 +37,7 @@ class CsvFiles:
     Attributes:
         files: Each `file` with its `header` names and, if it cannot be read, its `fault`.
         records: The `fields`, still in their quotes, and the `header` of each record of the sound files.
+        required: The columns that a sound file has.
         first_fault: One faulty file and what is wrong with it; None if all are sound.
         most_columns: The length of the longest header; None if no file has a line.
     """
@@ -74,14 +75,12 @@ class CsvFiles:
 
 
 def _headers(lines: DataFrame, required: list[str]) -> DataFrame:
-    """One row per file. Only a split's first line that is not blank can be the header, so texts are not sorted."""
+    """One row per file, with what its first line that is not blank says, and whether any line leaves a quote open."""
     text = F.col("text")
-    first_line = F.first(F.when(~_is_blank(text), F.struct("split", "line_no", "text")), ignorenulls=True)
-    opens_quote = F.collect_set(F.when(csv_text.has_unclosed_quote(text), True))
-    splits = lines.groupBy(_SPLIT).agg(first_line.alias("first"), (F.size(opens_quote) > 0).alias("opens_quote"))
-    files = splits.groupBy("file").agg(
-        _without_return(F.min("first")["text"]).alias("header_text"), F.bool_or("opens_quote").alias("opens_quote")
-    )
+    header_text = _without_return(F.min(F.when(~_is_blank(text), F.struct("split", "line_no", "text")))["text"])
+    # Beside a set, Spark aggregates a struct by hashing. Beside `bool_or` it would sort all lines first.
+    opens_quote = F.size(F.collect_set(F.when(csv_text.has_unclosed_quote(text), True))) > 0
+    files = lines.groupBy("file").agg(header_text.alias("header_text"), opens_quote.alias("opens_quote"))
     lacking = F.array_except(F.lit(required), "header")
     return (
         files.dropna(subset="header_text")
