@@ -50,10 +50,9 @@ def training_labels(spark: SparkSession, folder: str) -> DataFrame:
     return read_dataset(spark, folder, "labels").filter(~_is_held_out())
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """The place of each piece of the documents in the training sequences, with a checksum for its ids."""
-    pieces = token_pieces(docs, tokenizer_file(TOKENIZER), END_OF_DOCUMENT)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+def checksummed_pieces(docs: DataFrame) -> DataFrame:
+    """The documents' pieces under the standard tokenizer, each with a checksum of its ids."""
+    return token_pieces(docs, tokenizer_file(TOKENIZER), END_OF_DOCUMENT).withColumn("ids_crc32", F.crc32("ids"))
 
 
 def simhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
@@ -105,7 +104,7 @@ def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 def best_fit_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
-    return packing_plan(read_dataset(spark, folder, "documents"))
+    return pack_pieces(checksummed_pieces(read_dataset(spark, folder, "documents")).drop("ids"))
 
 
 def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
