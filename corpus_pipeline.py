@@ -5,14 +5,18 @@ All but the last return the columns that they were given, whatever these are cal
 rows and long texts are treated as each stage's operator describes, and no documents give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.llm.decontamination import decontaminate
 from wattledger.llm.line_dedup import remove_boilerplate
+from wattledger.llm.packing import assemble_sequences, pack_pieces
 from wattledger.llm.quality_classifier import score_quality, train_quality_model
-from wattledger.llm.queries import MIN_QUALITY_SCORE, packing_plan, read_dataset, training_labels
+from wattledger.llm.queries import MIN_QUALITY_SCORE, checksummed_pieces, read_dataset, training_labels
 from wattledger.llm.simhash import drop_near_duplicates
+from wattledger.session import build_session
 from wattledger.sources.scratch import Saved
 
 
@@ -43,8 +47,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each document its place in a training sequence. A null text is packed as empty."""
-    return packing_plan(docs)
+    """Give each piece of each document its token ids and its place in a sequence. A null text is packed as empty."""
+    return pack_pieces(checksummed_pieces(docs))
 
 
 STAGES = [
@@ -67,6 +71,19 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Write a corpus's training sequences."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("folder", help="holds the Parquet datasets documents, labels and benchmark")
+    parser.add_argument("output", help="a new Parquet folder, with one row per sequence")
+    options = parser.parse_args()
+    assemble_sequences(run(build_session(), options.folder)).write.parquet(options.output)
+
+
 def _wrapped(docs: DataFrame) -> DataFrame:
     """What operators read, beside the whole `row`, where none of their results can replace a column."""
     return docs.select("doc_id", "text", F.struct("*").alias("row"))
+
+
+if __name__ == "__main__":
+    main()
