@@ -136,6 +136,12 @@ def test_a_batch_rewrites_only_the_floods_that_it_can_reach(spark, tmp_path):
     assert tuples(table.read(), "month", "alarms") == [(day("2024-01-01"), 2), (day("2024-04-01"), 3)]
 
 
+def test_a_flood_across_a_month_end_does_not_displace_the_earlier_months_others(run):
+    across = [alarm(at("2024-02-29 23:55"))] * 5 + [alarm(at("2024-03-01"))] * 5
+    deliveries = [[alarm(at("2024-02-10"))] * 11 + across, [alarm(at("2024-03-20"))]]
+    assert tuples(run(alarms.detect_floods, [{ALARMS: rows} for rows in deliveries]), "alarms") == [(10,), (11,)]
+
+
 def test_a_stream_with_a_new_checkpoint_is_refused_by_a_filled_table(spark, tmp_path):
     table = StoredTable(spark, str(tmp_path / "clean"))
     table.append(frame(spark, READINGS.ddl, NEXT), StreamBatch("lost checkpoint", 0))

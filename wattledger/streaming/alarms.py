@@ -55,8 +55,9 @@ def detect_floods(
         # A burst that is no flood yet ends within this margin of any alarm that joins it.
         near = _distinct_months(cells, _months_spanned(gap * min_alarms))
         is_near = F.arrays_overlap(_months_spanned(), F.lit(near).cast("array<date>"))
-        stored = floods.read().filter(F.col("month") >= min(near, default=None)) if floods.exists() else cells.limit(0)
-        months = [*near, *_distinct_months(stored.filter(is_near), _months_spanned())]
+        stored = floods.read() if floods.exists() else cells.limit(0)
+        reached = stored.filter((F.col("month") >= min(near, default=None)) & is_near)
+        months = [*near, *_distinct_months(reached, _months_spanned())]
         pieces = bursts.read().filter(F.col("may_flood") & F.col("month").isin(months))
         rebuilt = merged(pieces, "plant_id").filter(is_flood & is_near).withColumn("month", month_start("last_alarm"))
         unchanged = stored.filter(F.col("month").isin(months) & ~is_near)
