@@ -29,22 +29,15 @@ _EXPORT_FORMATS = {
 }
 
 
-def split_fields(line: ColumnOrName) -> Column:
-    """The line's fields without their quotes. A quote is special only at the start of a field."""
-    line = column(line)
-    return F.when(line.contains('"'), F.transform(_split_around_quotes(line), unquote)).otherwise(F.split(line, ","))
-
-
-def raw_fields(line: Column) -> Column:
-    """The line's fields as they stand, for a caller that will `unquote` only some."""
-    return F.when(line.contains('"'), _split_around_quotes(line)).otherwise(F.split(line, ","))
-
+def split_fields(line: ColumnOrName, blank: str | None = "") -> Column:
+    """The line's fields without their quotes. A quote is special only at the start of a field.
 
-def unquote(field: Column) -> Column:
-    """A field's text. Within its quotes two of them mean one, and what follows the closing quote stays."""
-    inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
-    after_quotes = F.regexp_extract(field, _QUOTED_FIELD, 2)
-    return F.when(field.startswith('"'), F.concat(inside, after_quotes)).otherwise(field)
+    Args:
+        blank: Stands for an empty field in a line with quotes, to tell it from a quoted empty text.
+    """
+    line = column(line)
+    unquoted = F.transform(_split_around_quotes(line), lambda raw: F.when(raw == "", blank).otherwise(_unquote(raw)))
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
 
 
 def count_fields(line: ColumnOrName) -> Column:
@@ -103,3 +96,9 @@ def types_that_hold(field: ColumnOrName) -> Column:
 
 def _split_around_quotes(line: Column) -> Column:
     return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_FIELD))
+
+
+def _unquote(field: Column) -> Column:
+    inside = F.replace(F.regexp_extract(field, _QUOTED_FIELD, 1), F.lit('""'), F.lit('"'))
+    after_quotes = F.regexp_extract(field, _QUOTED_FIELD, 2)
+    return F.when(field.startswith('"'), F.concat(inside, after_quotes)).otherwise(field)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from wattledger.functions import csv_text
+from wattledger.functions.columns import series_keys
 from wattledger.functions.exact import or_zero
 from wattledger.operators.joins import Lookup
 from wattledger.sources.scratch import Saved
@@ -36,7 +37,7 @@ class CsvFiles:
 
     Attributes:
         files: Each `file` with its `header` names and, if it cannot be read, its `fault`.
-        records: The `fields`, still in their quotes, and the `header` of each record of the sound files.
+        records: The `fields` and the `header` of each record of the sound files.
         required: The columns that a sound file has.
         first_fault: One faulty file and what is wrong with it; None if all are sound.
         most_columns: The length of the longest header; None if no file has a line.
@@ -60,8 +61,9 @@ class CsvFiles:
         record = F.col("record")
         sound = files.join(lines.select("file", _without_return(F.col("text")).alias("record")), "inner")
         data = sound.filter(F.isnull("fault") & ~_is_blank(record) & (record != F.col("header_text")))
+        split = data.withColumns({"fields": csv_text.split_fields(record, None), "has_quotes": record.contains('"')})
         # Behind a generator the fields are split once, however many filters refer to them later.
-        records = data.select("header", "places", F.explode(F.array(csv_text.raw_fields(record))).alias("fields"))
+        records = split.select("header", "places", "has_quotes", F.explode(F.array("fields")).alias("fields"))
         return cls(files.rows, records, required, files.figures["first_fault"], files.figures["most_columns"])
 
     def field(self, name: str) -> Column:
@@ -70,8 +72,8 @@ class CsvFiles:
             place = F.col("places")[self.required.index(name)]
         else:
             place = _place_in_header(F.lit(name))
-        raw = F.get("fields", place)
-        return F.when(raw != "", csv_text.unquote(raw))
+        text = F.get("fields", place)
+        return F.when(F.col("has_quotes") | (text != ""), text)
 
 
 def _headers(lines: DataFrame, required: list[str]) -> DataFrame:
@@ -125,12 +127,12 @@ def _join_continued(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     own_ends = F.when(begins_inside, F.col("ends_from_inside")).otherwise(F.col("ends_from_outside"))
     splits = Lookup(
         _trace_quotes(last_lines, is_open, is_fixed, in_file)
-        .withColumn("begins_inside", F.lag(is_open, default=False).over(Window.partitionBy("file").orderBy("split")))
+        .withColumnRenamed("was_open", "begins_inside")
         .select(
             *_SPLIT,
             "begins_inside",
             (F.sum(own_ends).over(in_file) - own_ends).alias("earlier_records"),
-            F.max_by(is_open, "split").over(Window.partitionBy("file")).alias("is_unclosed"),
+            F.max_by(is_open, "split").over(Window.partitionBy(series_keys(["file"]))).alias("is_unclosed"),
         ),
         _SPLIT,
     )
@@ -139,26 +141,32 @@ def _join_continued(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     record_no = F.col("earlier_records") + own_ends - ends_record.cast("int")
     parts = F.sort_array(F.collect_list(F.struct("split", "line_no", "text")))
     placed = splits.join(saved, "inner").filter(~F.col("is_unclosed"))
-    records = placed.groupBy("file", record_no).agg(F.array_join(parts["text"], "\n").alias("text"))
+    is_whole = ends_record & (F.col("was_open") == (begins_inside & ~F.col("was_fixed")))
+    joined = placed.filter(~is_whole).groupBy("file", record_no).agg(F.array_join(parts["text"], "\n").alias("text"))
+    records = placed.filter(is_whole).select("file", "text").union(joined.select("file", "text"))
     return records, splits.rows.select("file", "is_unclosed").distinct()
 
 
 def _trace_quotes(steps: DataFrame, opens: Column, fixes: Column, so_far: WindowSpec) -> DataFrame:
     """Add whether a quote `is_open` after each step if none was at first, and whether that `is_fixed` either way.
 
+    `was_open` and `was_fixed` tell the same of the moment before the step.
+
     Args:
         opens: Whether the step ends inside quotes if it begins outside.
         fixes: Whether it ends alike however it begins.
     """
     marked = steps.withColumns({"turn": opens.cast("int"), "fixes": fixes})
     counted = marked.withColumn("turns", F.sum("turn").over(so_far))
-    forgotten = F.max(F.when(F.col("fixes"), F.col("turns") - F.col("turn"))).over(so_far)
-    state = {"is_open": (F.col("turns") - or_zero(forgotten)) % 2 == 1, "is_fixed": forgotten.isNotNull()}
+    after, before, state = F.col("turns"), F.col("turns") - F.col("turn"), {}
+    for tense, turns, seen in ("is", after, so_far), ("was", before, so_far.rowsBetween(Window.unboundedPreceding, -1)):
+        forgotten = F.max(F.when(F.col("fixes"), before)).over(seen)
+        state |= {f"{tense}_open": (turns - or_zero(forgotten)) % 2 == 1, f"{tense}_fixed": forgotten.isNotNull()}
     return counted.withColumns(state).drop("turn", "fixes", "turns")
 
 
 def _so_far(keys: list[str], order: str) -> WindowSpec:
-    return Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    return Window.partitionBy(series_keys(keys)).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
 
 
 def _place_in_header(name: Column) -> Column:
