@@ -35,7 +35,8 @@ Cut = Callable[[Texts, Minimisers], tuple[Runs, Callable[[np.ndarray], pa.Array]
 
 _FRAGMENTS_AT_ONCE = 2**15
 _DRAWS_PER_FULL_BUCKET = 64
-_DICTIONARY_BYTES, _DICTIONARY_EXAMPLES = 2**16, 10_000
+_DICTIONARY_BYTES, _DICTIONARY_EXAMPLES = 2**19, 10_000
+_COMPRESSION_LEVEL = 5
 
 
 @dataclass(frozen=True)
@@ -48,14 +49,14 @@ class Packer:
     def fitted_to(cls, examples: list[bytes]) -> "Packer":
         """A packer for fragments like these. Too few of them give one without a dictionary."""
         try:
-            return cls(zstandard.train_dictionary(_DICTIONARY_BYTES, examples, k=200, d=6).as_bytes())
+            return cls(zstandard.train_dictionary(_DICTIONARY_BYTES, examples, k=1000, d=6).as_bytes())
         except zstandard.ZstdError:
             return cls()
 
     def pack(self, contents: pa.Array) -> pa.Array:
         """Each content compressed. Equal contents stay equal, and nulls null."""
-        compressor = zstandard.ZstdCompressor(3, zstandard.ZstdCompressionDict(self.dictionary), write_dict_id=False)
-        return _mapped(compressor.compress, contents)
+        dictionary = zstandard.ZstdCompressionDict(self.dictionary)
+        return _mapped(zstandard.ZstdCompressor(_COMPRESSION_LEVEL, dictionary, write_dict_id=False).compress, contents)
 
     def unpack(self, packed: pa.Array) -> pa.Array:
         """The contents as they were."""
