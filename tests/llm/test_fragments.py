@@ -39,11 +39,11 @@ def test_packing_is_undone_exactly(examples):
     assert packer.unpack(packer.pack(contents)) == contents
 
 
-def test_neither_a_common_phrase_nor_copies_crowd_one_key(spark):
+def test_neither_a_common_phrase_nor_copies_nor_repeated_rows_crowd_one_key(spark):
     chance = random.Random(0)
     phrase, copied = prose(chance, 30)[:70], prose(chance, 60)
     texts = [prose(chance, 20) + phrase + prose(chance, 20) for _ in range(600)] + [copied] * 600
-    passages = whole_texts(frame(spark, enumerate(texts)))
+    passages = whole_texts(frame(spark, [*enumerate(texts), *[(-1, prose(chance, 60))] * 100]))
 
     def largest_bucket(max_bucket):
         router = fit_router(passages, cut_bytes, Minimisers(100, (34, 84, 100)), max_bucket)

@@ -188,15 +188,20 @@ def whole_buckets(
 
 
 def settle_copies(fragments: pa.RecordBatch, precedence: Sequence[str]) -> tuple[pa.RecordBatch, pa.RecordBatch]:
-    """The fragments that no equal one precedes by the given columns, and the merged places of all others."""
+    """The fragments that no equal one precedes by the given columns, and the merged places of all others.
+
+    A fragment that comes again with the same place, from a repeated row, is given only once.
+    """
     contents = fragments["content"].dictionary_encode().indices.to_numpy()
-    columns = [fragments[name].to_numpy() for name in precedence]
-    order = np.lexsort([*reversed(columns), contents])
+    columns = {name: fragments[name].to_numpy() for name in (*precedence, *PLACE_COLUMNS)}
+    order = np.lexsort([*reversed(columns.values()), contents])
     earliest = order[begins_run(contents[order])][contents]
-    is_copy = np.zeros(len(fragments), bool)
-    for values in columns:
-        is_copy |= values != values[earliest]
-    return fragments.filter(~is_copy), merged_places(_places(fragments).filter(is_copy))
+    is_copy, is_new = np.zeros((2, len(fragments)), bool)
+    for name in precedence:
+        is_copy |= columns[name] != columns[name][earliest]
+    for values in (contents, *columns.values()):
+        is_new[order] |= begins_run(values[order])
+    return fragments.filter(is_new & ~is_copy), merged_places(_places(fragments).filter(is_new & is_copy))
 
 
 def places_within(places: pa.RecordBatch, owners: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordBatch:
