@@ -198,10 +198,9 @@ class StoredTable:
 
     def _listing(self) -> _Listing:
         """The present state. The folder of listings is searched only if the last one seen has been overtaken."""
-        seen = self._last_seen
-        own, following = (self._listing_file(_file_name(seen.number + ahead)) for ahead in (0, 1))
-        if own.exists() and not following.exists():
-            return seen
+        own, following = (_file_name(self._last_seen.number + ahead) for ahead in (0, 1))
+        if self._last_seen.number and self._listing_file(own).exists() and not self._listing_file(following).exists():
+            return self._last_seen
         name = self._listing_file("*.json").last_match()
         self._last_seen = _Listing(**json.loads(self._listing_file(name).read_text())) if name else _Listing()
         return self._last_seen
