@@ -16,7 +16,7 @@ _GAPS = (" ",) * 12 + ("  ", "\n", "\t", "\r\n", "\x0b", ", ", ". ")
 # Names that the operators use for their own columns.
 INTERNAL_NAMES = (
     "found", "FOUND_", "key", "places", "text_hash", "start", "end", "row", "page", "stream", "label", "words",
-    "first_of_group", "fold", "suffix", "value", "_salt", "_key_hash", "a.b", "odd `name",
+    "root", "fold", "suffix", "value", "_salt", "_key_hash", "a.b", "odd `name",
 )
 
 

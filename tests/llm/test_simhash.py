@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from xxhash import xxh64_intdigest
 
+from tests.comparison import plan_of
 from tests.llm.corpora import assert_clashes_passed_through, awkward_docs, frame, lower_ascii, split_words, with_clashes
 from wattledger.llm.pigeonhole import allocate_thresholds, group_correlated_bits, near_links
 from wattledger.llm.simhash import drop_near_duplicates, near_duplicate_groups
@@ -89,5 +90,11 @@ def test_one_row_of_each_group_stays(spark):
     assert_clashes_passed_through(kept)
 
 
+def test_keeping_one_of_each_group_shuffles_the_texts_once(spark, small_archive):
+    steps = plan_of(drop_near_duplicates(spark.read.parquet(f"{small_archive}/documents.parquet"))).split("\n\n")
+    assert len([step for step in steps if "hashpartitioning" in step and "first#" in step]) == 1
+    assert not [step for step in steps if "hashpartitioning" in step and "text#" in step]
+
+
 def test_no_documents_give_no_groups(spark):
     assert near_duplicate_groups(frame(spark, [])).collect() == []

@@ -54,7 +54,7 @@ def with_results(rows: DataFrame, found: Column, derive: Derive) -> DataFrame:
 
 def row_key(*content: Column) -> Column:
     """Tells rows apart even where ids are null or repeated. Only rows of one id and content share it."""
-    return F.struct(F.col("doc_id").alias("id"), F.xxhash64(*content).alias("content"))
+    return F.struct("doc_id", F.xxhash64(*content)).cast("struct<id: long, content: long>")
 
 
 def attach(rows: DataFrame, key: Column, findings: DataFrame, derive: Derive) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from wattledger.llm.arrays import expand
-from wattledger.llm.frames import attach, row_key, spare_name, text_bytes
+from wattledger.llm.frames import row_key, spare_name, text_bytes
 from wattledger.llm.pigeonhole import TILE_ROWS, near_links
 from wattledger.llm.texts import Texts, chunks
 from wattledger.operators.components import connected_components
@@ -60,11 +60,11 @@ def drop_near_duplicates(
     A null id ranks last. Between texts of one id their hash decides, and of rows with the same id and
     text any one stays.
     """
-    groups = _grouped(docs, shingle_words, max_distance, TILE_ROWS)
-    firsts = groups.groupBy("root").agg(F.min_by("key", F.struct(F.isnull("doc_id"), "key")).alias("key"))
-    name = spare_name(docs, "first_of_group")
-    marked = attach(docs, row_key(text_bytes()), firsts.select("key"), lambda found: {name: found["key"]})
-    return marked.filter(F.col(name).isNotNull()).dropDuplicates([name]).drop(name)
+    key, rank = spare_name(docs, "key"), F.struct(F.isnull("doc_id"), "key")
+    firsts = _grouped(docs, shingle_words, max_distance, TILE_ROWS).groupBy("root").agg(F.min(rank)["key"].alias(key))
+    # Both steps go by the same key, so the texts are shuffled once.
+    distinct = docs.withColumn(key, row_key(text_bytes())).dropDuplicates([key])
+    return distinct.join(firsts.hint("shuffle_hash"), key, "left_semi").drop(key)
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int, tile_rows: int) -> DataFrame:
