@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from wattledger.functions.columns import column
 from wattledger.llm.tokenizing import SEQUENCE_TOKENS
+from wattledger.session import SHUFFLE_PARTITIONS
 from wattledger.sources.scratch import Saved
 
 _PLACEMENT = "sequence_id long, offset long"
@@ -80,7 +81,9 @@ def pack_pieces(
     dealt = rows.select(F.struct("*").alias("row"), identity.alias("hash")).withColumns(
         {"stream": F.pmod("hash", F.lit(streams)), "wave": F.pmod("hash", F.lit(streams * waves))}
     )
-    ordered = dealt.repartition("stream").sortWithinPartitions("stream", "wave", F.desc("row.length"), "hash")
+    tasks = min(streams, SHUFFLE_PARTITIONS.of(rows.sparkSession))
+    in_tasks = dealt.repartitionById(tasks, F.col("stream").cast("int"))
+    ordered = in_tasks.sortWithinPartitions("stream", "wave", F.desc("row.length"), "hash")
     placed = ordered.mapInArrow(partial(_pack, capacity, open_bins), StructType([dealt.schema["row"], *placement]))
     return placed.select("row.*", *placement.names)
 
