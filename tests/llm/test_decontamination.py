@@ -1,17 +1,19 @@
 """The FM-index and the removal of test phrases against plain scans."""
 
+import pickle
 import random
 import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpora import assert_clashes_passed_through, awkward_docs, frame, lower_ascii, with_clashes
-from wattledger.llm.decontamination import decontaminate
-from wattledger.llm.fm_index import PADDING, FmIndex, WaveletTree, suffix_array
+from tests.llm.corpora import assert_clashes_passed_through, awkward_docs, frame, lower_ascii, prose, with_clashes
+from wattledger.llm.decontamination import Phrases, decontaminate
+from wattledger.llm.fm_index import FmIndex, WaveletTree, suffix_array
 
 SYMBOLS = st.lists(st.integers(1, 3), max_size=200).map(lambda symbols: [*symbols, 3, 0])
 
@@ -56,7 +58,7 @@ def test_the_wavelet_tree_reads_and_ranks(symbols):
 @given(SYMBOLS, st.lists(st.integers(1, 3), min_size=1, max_size=4), st.integers(1, 20))
 def test_the_index_locates_every_occurrence(symbols, pattern, sample_every):
     index = FmIndex(np.array(symbols), sample_every)
-    (first,), (stop,) = index.search(np.array([[*pattern, PADDING]]))
+    (first,), (stop,) = index.search(np.array([1, *pattern, 2]), np.array([1]), np.array([1 + len(pattern)]))
     expected = [start for start in range(len(symbols)) if symbols[start : start + len(pattern)] == pattern]
     assert sorted(index.locate(np.arange(first, stop))) == expected
 
@@ -87,6 +89,28 @@ def test_overlapping_phrases_merge_and_none_crosses_documents(spark):
     ]
 
 
+@pytest.mark.parametrize("window", [1, 2, 5, 10])
+def test_every_phrase_of_an_item_is_found_alone_and_a_word_less_is_not(spark, window):
+    item = [f"w{number}" for number in range(29)]
+    quotes = [item[start : start + size] for size in (window, window - 1) for start in range(len(item) - size + 1)]
+    docs = frame(spark, [(len(quote), " ".join(["x", *quote, "y"])) for quote in quotes])
+    found = decontaminate(docs, benchmark(spark, [(1, " ".join(item))]), window, shard_bytes=1).collect()
+    assert {(row.doc_id, row.n_hit) for row in found} == {(window, window), (window - 1, 0)}
+
+
+def test_a_phrase_that_many_items_share_names_them_all(spark):
+    opening = "which of the following is the best answer to this"
+    items = [(number, f"{opening} question{number}") for number in range(300)]
+    found = decontaminate(frame(spark, [(1, f"{opening}. " * 500), (2, opening[6:])]), benchmark(spark, items))
+    assert sorted((row.n_hit, len(row.item_ids)) for row in found.collect()) == [(0, 0), (5000, 300)]
+
+
+def test_a_block_of_phrases_is_about_as_large_as_its_text():
+    texts = [prose(random.Random(seed), 200) for seed in range(500)]
+    items = pa.table({"item_id": list(map(str, range(500))), "text": texts})
+    assert len(pickle.dumps(vars(Phrases.of(items, 10)))) < 1.5 * items.nbytes
+
+
 def test_empty_tables(spark):
     assert decontaminate(frame(spark, []), benchmark(spark, [(1, "a")])).collect() == []
     found = decontaminate(frame(spark, [(1, "a"), (2, None)]), benchmark(spark, [])).collect()

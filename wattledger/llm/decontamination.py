@@ -17,47 +17,65 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wattledger.llm.arrays import expand, lists_by_owner, merge_spans, spans_from_arrow, spans_to_arrow
-from wattledger.llm.fm_index import PADDING, FmIndex
+from wattledger.llm.fm_index import FmIndex
 from wattledger.llm.frames import SPANS, span_total, text_bytes, with_results
 from wattledger.llm.texts import LETTER_OR_DIGIT, Texts, Words, chunks
 from wattledger.sources.scratch import Saved
 
-# A shard's symbols are 0 at its end, 1 after each document, and its words from 2 up.
-_BREAK, _FIRST_WORD = 1, 2
-_ABSENT = -2
+# A shard's symbols are 0 at its end, 2 after each document, and its words from 3 up. It never has a 1.
+_ABSENT, _BREAK, _FIRST_WORD = 1, 2, 3
+
+Pairs = tuple[np.ndarray, np.ndarray]
+"""The left and the right numbers of some distinct pairs, in sorted order."""
 
 
 @dataclass(frozen=True)
 class Phrases:
-    """The distinct test phrases of some benchmark items.
+    """The test phrases of some benchmark items, as ranges of their words, which takes about as much room as the text.
+
+    Neighbouring phrases form runs that are short enough for all of a run to have half their words in common.
+    One search for that core rules out the whole run.
 
     Attributes:
-        words: A row per phrase with the places of its words in `vocabulary`, padded at the end.
-        sources: The items that have each phrase, as places in `item_ids`, from `source_bounds[phrase]` on.
+        words: The places in `vocabulary` of all items' words, end to end.
+        items: Each run's item, as a place in `item_ids`.
+        starts: Where its first phrase starts in `words`. Each further one starts a word later.
+        counts: The number of its phrases.
+        sizes: The number of words in each of them.
     """
 
     vocabulary: pa.Array
     words: np.ndarray
     item_ids: pa.Array
-    sources: np.ndarray
-    source_bounds: np.ndarray
+    items: np.ndarray
+    starts: np.ndarray
+    counts: np.ndarray
+    sizes: np.ndarray
 
     @classmethod
     def of(cls, items: pa.Table, window: int) -> "Phrases":
         """Every `window` consecutive words of each item, or all the words of a shorter one."""
         words = Texts.of(items["text"].combine_chunks()).lower().words(LETTER_OR_DIGIT)
         numbers, vocabulary = words.numbered()
-        owners, firsts = expand(words.bounds[:-1], np.maximum(words.counts - window + 1, words.counts > 0))
-        places = firsts[:, None] + np.arange(window)
-        windows = np.where(places < words.bounds[owners + 1, None], numbers.take(places, mode="clip"), PADDING)
-        distinct, phrases = np.unique(windows, axis=0, return_inverse=True)
-        uses = np.unique(phrases.ravel() << 32 | owners)
-        bounds = np.searchsorted(uses >> 32, np.arange(len(distinct) + 1))
-        return cls(vocabulary, distinct, items["item_id"].combine_chunks(), uses & 0xFFFFFFFF, bounds)
+        totals, full_run = np.maximum(words.counts - window + 1, words.counts > 0), window // 2 + 1
+        owners, runs = expand(np.zeros(len(totals), np.int64), -(-totals // full_run))
+        starts, counts = words.bounds[owners] + runs * full_run, np.minimum(totals[owners] - runs * full_run, full_run)
+        columns = np.array([owners, starts, counts, np.minimum(words.counts, window)[owners]], np.int32)
+        return cls(vocabulary, numbers, items["item_id"].combine_chunks(), *columns)
+
+    def found_in(self, index: FmIndex, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each phrase that a shard with this vocabulary has, its run and its range of sorted suffixes."""
+        places = compute.index_in(self.vocabulary, vocabulary).fill_null(_ABSENT - _FIRST_WORD)
+        symbols = (places.to_numpy() + _FIRST_WORD)[self.words]
+        firsts, stops = index.search(symbols, self.starts + self.counts - 1, self.starts + self.sizes)
+        runs, starts = expand(self.starts, self.counts * (firsts < stops))
+        firsts, stops = index.search(symbols, starts, starts + self.sizes[runs])
+        occurs = firsts < stops
+        return runs[occurs], firsts[occurs], stops[occurs]
 
 
 def decontaminate(
-    docs: DataFrame, benchmark: DataFrame, window: int = 10, shard_bytes: int = 2**22, block_bytes: int = 2**21
+    docs: DataFrame, benchmark: DataFrame, window: int = 10, shard_bytes: int = 2**22, block_bytes: int = 2**25
 ) -> DataFrame:
     """Mark and cut out the words that lie in an occurrence of a test phrase.
 
@@ -80,7 +98,7 @@ def decontaminate(
         shared = docs.sparkSession.sparkContext.broadcast(vars(phrases))
         rows = with_results(rows, _search(shared, shard_bytes), _results)
         if not is_last:
-            earlier, saved = saved, Saved(rows)
+            earlier, saved = saved, Saved(rows.withColumn("clean_text", F.lit("")))
             rows = saved.rows
             shared.destroy()
             if earlier:
@@ -96,6 +114,7 @@ def _phrase_blocks(benchmark: DataFrame, window: int, block_bytes: int) -> Itera
     for block in range(count):
         own = items.rows.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == block)
         yield Phrases.of(own.toArrow(), window), block == count - 1
+    items.release()
 
 
 def _search(fields: Broadcast, shard_bytes: int) -> Column:
@@ -120,35 +139,41 @@ def _results(found: Column) -> dict[str, Column]:
 def _search_shard(texts: Texts, phrases: Phrases, earlier_spans: pa.Array) -> pa.StructArray:
     """What is found in each text. Its remainder is sent back only if something was cut out."""
     words = texts.lower().words(LETTER_OR_DIGIT)
-    found, owners, starts = _occurrences(words, phrases)
-    ends = starts + (phrases.words[found] != PADDING).sum(axis=1)
-    spans = merge_spans(*map(np.concatenate, zip((owners, starts, ends), spans_from_arrow(earlier_spans))))
+    occurrences, item_ids = _occurrences(words, phrases)
+    spans = merge_spans(*map(np.concatenate, zip(occurrences, spans_from_arrow(earlier_spans))))
     fields = {
         "n_words": words.counts,
         "spans": spans_to_arrow(*spans, len(texts)),
-        "item_ids": _items_by_text(owners, found, phrases, len(texts)),
+        "item_ids": item_ids,
         "remainder": replace(words, texts=texts).without(*spans).only(spans[0]),
     }
     return pa.record_batch(fields).to_struct_array()
 
 
-def _occurrences(words: Words, phrases: Phrases) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The phrase, the text and the first word of each occurrence."""
+def _occurrences(words: Words, phrases: Phrases) -> tuple[tuple[np.ndarray, ...], pa.ListArray]:
+    """The text, the first word and the end of each occurrence, and for each text the ids of the items found."""
     numbers, vocabulary = words.numbered()
     index = FmIndex(np.append(np.insert(numbers + _FIRST_WORD, words.bounds[1:], _BREAK), np.int32(0)))
-    symbols = compute.add(compute.index_in(phrases.vocabulary, vocabulary), _FIRST_WORD).fill_null(_ABSENT)
-    patterns = np.append(symbols.to_numpy(), PADDING)[phrases.words]
-    possible = np.flatnonzero((patterns != _ABSENT).all(axis=1))
-    firsts, stops = index.search(patterns[possible])
-    found, ranks = expand(firsts, stops - firsts)
+    runs, firsts, stops = phrases.found_in(index, vocabulary)
+    sizes = phrases.sizes[runs]
+    # Phrases of one size and range are equal, and are located once however many items have them.
+    _, distinct, equals = np.unique(firsts << 32 | sizes, return_index=True, return_inverse=True)
+    found, ranks = expand(firsts[distinct], (stops - firsts)[distinct])
     positions, text_starts = index.locate(ranks), words.bounds + np.arange(len(words.bounds))
     owners = np.searchsorted(text_starts, positions, "right") - 1
-    return possible[found], owners, positions - text_starts[owners]
+    starts = positions - text_starts[owners]
+    quoting, items = _items_by_text(_distinct_pairs(owners, found), _distinct_pairs(equals, phrases.items[runs]))
+    item_ids = lists_by_owner(quoting, phrases.item_ids.take(items), len(words.texts))
+    return (owners, starts, starts + sizes[distinct[found]]), item_ids
+
+
+def _items_by_text(phrases_by_text: Pairs, items_by_phrase: Pairs) -> Pairs:
+    (owners, found), (phrases, items) = phrases_by_text, items_by_phrase
+    firsts, stops = (np.searchsorted(phrases, found, side) for side in ("left", "right"))
+    pair, uses = expand(firsts, stops - firsts)
+    return _distinct_pairs(owners[pair], items[uses])
 
 
-def _items_by_text(owners: np.ndarray, found: np.ndarray, phrases: Phrases, count: int) -> pa.ListArray:
-    pairs = np.unique(owners << 32 | found)
-    owners, found = pairs >> 32, pairs & 0xFFFFFFFF
-    pair, sources = expand(phrases.source_bounds[found], np.diff(phrases.source_bounds)[found])
-    items = np.unique(owners[pair] << 32 | phrases.sources[sources])
-    return lists_by_owner(items >> 32, phrases.item_ids.take(items & 0xFFFFFFFF), count)
+def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> Pairs:
+    pairs = np.unique(left << 32 | right)
+    return pairs >> 32, pairs & 0xFFFFFFFF

@@ -6,9 +6,7 @@ layout of the wavelet tree Claude, Navarro and Ordóñez, "The Wavelet Matrix" (
 
 import numpy as np
 
-from wattledger.llm.arrays import begins_run, has_equal_neighbour
-
-PADDING = -1
+from wattledger.llm.arrays import begins_run, bounds_of, has_equal_neighbour
 
 
 class BitVector:
@@ -70,19 +68,20 @@ class FmIndex:
 
     def __init__(self, symbols: np.ndarray, sample_every: int = 16):
         suffixes, counts = suffix_array(symbols), np.bincount(symbols)
-        self._size = len(symbols)
-        self._smaller = counts.cumsum() - counts
+        self._smaller = bounds_of(counts)
         self._preceding = WaveletTree(symbols[suffixes - 1], len(counts))
         is_sampled = suffixes % sample_every == 0
         self._is_sampled, self._samples = BitVector(is_sampled), suffixes[is_sampled]
 
-    def search(self, patterns: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Backward search: the range of sorted suffixes that start with each row, which may end in `PADDING`."""
-        firsts, stops = np.zeros(len(patterns), np.int64), np.full(len(patterns), self._size)
-        for column in patterns.T[::-1]:
-            live = np.flatnonzero((column != PADDING) & (firsts < stops))
-            for ends in (firsts, stops):
-                ends[live] = self._smaller[column[live]] + self._preceding.rank(column[live], ends[live])
+    def search(self, patterns: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Backward search: the range of sorted suffixes that begin with each `patterns[start:end]`, none empty."""
+        live, places = np.arange(len(ends)), ends - 1
+        firsts, stops = self._smaller[patterns[places]], self._smaller[patterns[places] + 1]
+        while (goes_on := (firsts[live] < stops[live]) & (places > starts[live])).any():
+            live, places = live[goes_on], places[goes_on] - 1
+            symbols = patterns[places]
+            for edges in (firsts, stops):
+                edges[live] = self._smaller[symbols] + self._preceding.rank(symbols, edges[live])
         return firsts, stops
 
     def locate(self, ranks: np.ndarray) -> np.ndarray:
