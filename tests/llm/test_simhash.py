@@ -10,7 +10,7 @@ from xxhash import xxh64_intdigest
 
 from tests.comparison import plan_of
 from tests.llm.corpora import assert_clashes_passed_through, awkward_docs, frame, lower_ascii, split_words, with_clashes
-from wattledger.llm.pigeonhole import allocate_thresholds, group_correlated_bits, near_links
+from wattledger.llm.pigeonhole import Partition, allocate_thresholds, group_correlated_bits, near_links
 from wattledger.llm.simhash import drop_near_duplicates, near_duplicate_groups
 
 
@@ -65,6 +65,23 @@ def test_links_connect_what_all_pairs_would_without_listing_them(strained_spark,
     assert tile_rows < 4096 or len(links) < 3 * len(values)
 
 
+@pytest.mark.parametrize("probe_cost", [128, 0])
+def test_lone_pairs_are_linked_from_either_end_with_three_partitions_or_two(spark, monkeypatch, probe_cost):
+    monkeypatch.setattr("wattledger.llm.pigeonhole._PROBE_COST", probe_cost)
+    chance = random.Random(0)
+    flips = [sum(1 << bit for bit in chance.sample(range(64), count)) for count in (1, 2, 3, 4) * 500]
+    pairs = [(value - 2**63, (value ^ flip) - 2**63) for flip in flips for value in [chance.getrandbits(64)]]
+    rows = spark.createDataFrame([[value] for pair in pairs for value in pair], "fingerprint long")
+    expected = {frozenset(pair) for pair in pairs if differing_bits(*pair) <= 3}
+    assert set(map(frozenset, near_links(rows, 3).collect())) == expected
+
+
+def test_the_first_partition_probes_only_lower_buckets():
+    value = np.array([0b0110], np.uint64)
+    near = [Partition([0, 1, 2, 3], [], is_first).buckets(value, 1)[0] % 16 for is_first in (False, True)]
+    assert list(map(sorted, near)) == [[0b0010, 0b0100, 0b0111, 0b1110], [0b0010, 0b0100]]
+
+
 def test_thresholds_add_up_and_are_the_cheapest():
     costs = list(np.random.default_rng(0).random((3, 5, 50)).cumsum(axis=1))
     allowed = [choice for choice in product(range(-1, 4), repeat=3) if sum(choice) == 3 - 3 + 1]

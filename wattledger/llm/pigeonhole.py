@@ -4,6 +4,9 @@ See Qin et al., "GPH: Similarity Search in Hamming Space" (ICDE 2018). Split the
 and give them thresholds that add up to d - m + 1, where -1 leaves a partition out. Two fingerprints within
 distance d are then within the threshold in some partition. That holds for any such thresholds, so each
 fingerprint takes those that are cheapest for it. Estimates decide the cost, never the result.
+
+A link needs to be found from one end only. That is the end with the higher bucket in the first partition, so
+there no fingerprint probes a bucket above its own.
 """
 
 import math
@@ -26,6 +29,8 @@ TILE_ROWS = 4096
 
 _HISTOGRAM_BITS = 11
 _PAIRS_AT_ONCE = 2**20
+# A probe is shuffled and sorted, which takes as long as comparing about this many candidates within a task.
+_PROBE_COST = 128
 
 
 @dataclass(frozen=True)
@@ -34,10 +39,17 @@ class Partition:
 
     Attributes:
         rings: For each piece of `bits`, the share of all fingerprints by distance from, and value of, that piece.
+        is_first: Whether the buckets above a fingerprint's own are left out, which is half of them on average.
     """
 
     bits: list[int]
     rings: list[np.ndarray]
+    is_first: bool = False
+
+    @property
+    def others(self) -> np.uint64:
+        """All other bits. A fingerprint with these set names its own bucket, or home, in this partition."""
+        return np.uint64(2**BITS - 1 - sum(1 << bit for bit in self.bits))
 
     def costs(self, fingerprints: np.ndarray, total: int) -> np.ndarray:
         """Probes plus expected candidates, by threshold from -1 up and fingerprint. Pieces count as independent."""
@@ -46,13 +58,18 @@ class Partition:
         for other in others:
             shares = np.array([(shares[: distance + 1] * other[distance::-1]).sum(axis=0) for distance in distances])
         probes = np.array([[float(math.comb(len(self.bits), distance))] for distance in distances])
-        return np.vstack((np.zeros(len(fingerprints)), (probes + total * shares).cumsum(axis=0)))
-
-    def buckets(self, fingerprints: np.ndarray, distance: int) -> np.ndarray:
-        """A row per fingerprint with the buckets at exactly this distance. Other partitions' bits are all set."""
-        others = np.uint64(2**BITS - 1 - sum(1 << bit for bit in self.bits))
+        by_distance = _PROBE_COST * probes + total * shares
+        if self.is_first:
+            by_distance[1:] /= 2
+        return np.vstack((np.zeros(len(fingerprints)), by_distance.cumsum(axis=0)))
+
+    def buckets(self, fingerprints: np.ndarray, distance: int) -> tuple[np.ndarray, np.ndarray]:
+        """The buckets at exactly this distance, each beside its fingerprint."""
+        own = fingerprints[:, None] | self.others
         flips = [sum(1 << bit for bit in flipped) for flipped in combinations(self.bits, distance)]
-        return (fingerprints | others)[:, None] ^ np.array(flips, np.uint64)
+        buckets = own ^ np.array(flips, np.uint64)
+        is_wanted = (buckets <= own) | (not self.is_first)
+        return buckets[is_wanted], fingerprints.repeat(is_wanted.sum(axis=1))
 
 
 def near_links(fingerprints: DataFrame, max_distance: int, tile_rows: int = TILE_ROWS) -> DataFrame:
@@ -64,13 +81,14 @@ def near_links(fingerprints: DataFrame, max_distance: int, tile_rows: int = TILE
     fingerprints = fingerprints.select("fingerprint")
     total = fingerprints.count()
     partitions = _plan_partitions(fingerprints, total, max_distance)
-    # Each fingerprint becomes dozens of rows, so they are spread further than their size in bytes would suggest.
+    # Each fingerprint becomes many rows, so they are spread further than their size in bytes would suggest.
     spread = fingerprints.repartition(SHUFFLE_PARTITIONS.of(fingerprints.sparkSession), "fingerprint")
     postings = spread.mapInArrow(
-        partial(_entries_and_probes, partitions, total), "bucket long, is_probe boolean, fingerprint long"
+        partial(_entries_and_probes, partitions, total), "bucket long, home long, is_probe boolean, fingerprint long"
     )
+    tiled = _in_tiles(postings, _busy_homes(fingerprints, partitions, tile_rows), tile_rows)
     # In a total order, a task that is run again finds the same forests as before.
-    tiles = _in_tiles(postings, tile_rows).repartition("tile").sortWithinPartitions("tile", "is_probe", "fingerprint")
+    tiles = tiled.repartition("tile").sortWithinPartitions("tile", "is_probe", "fingerprint")
     return tiles.mapInArrow(partial(_verified_links, max_distance), "left long, right long")
 
 
@@ -108,9 +126,9 @@ def allocate_thresholds(costs: list[np.ndarray]) -> list[np.ndarray]:
 
 
 def _plan_partitions(fingerprints: DataFrame, total: int, max_distance: int) -> list[Partition]:
-    """Use the fewest partitions that need one flipped bit each, or one more while its buckets stay sparse."""
+    """Use the fewest partitions that need one flipped bit each, or one more while its buckets are cheap to verify."""
     fewest = max_distance // 2 + 1
-    count = fewest + 1 if total <= 2 ** (BITS // (fewest + 1)) else fewest
+    count = fewest + 1 if total <= _PROBE_COST * 2 ** (BITS // (fewest + 1)) else fewest
     together = _sum_over(fingerprints, _bits_set_together, (BITS, BITS)) / max(total, 1)
     groups = group_correlated_bits(together - np.outer(np.diag(together), np.diag(together)), count)
     pieces = [piece for group in groups for piece in _pieces(group)]
@@ -119,7 +137,10 @@ def _plan_partitions(fingerprints: DataFrame, total: int, max_distance: int) ->
         return np.array([np.bincount(_gather(values, piece), minlength=2**_HISTOGRAM_BITS) for piece in pieces])
 
     shares = iter(_sum_over(fingerprints, count_values, (len(pieces), 2**_HISTOGRAM_BITS)) / max(total, 1))
-    return [Partition(group, [_rings(next(shares), max_distance) for _ in _pieces(group)]) for group in groups]
+    return [
+        Partition(group, [_rings(next(shares), max_distance) for _ in _pieces(group)], is_first=number == 0)
+        for number, group in enumerate(groups)
+    ]
 
 
 def _sum_over(fingerprints: DataFrame, count: Callable[[np.ndarray], np.ndarray], shape: tuple[int, int]) -> np.ndarray:
@@ -166,9 +187,10 @@ def _entries_and_probes(
     """Enter each fingerprint in its own bucket of every partition, and probe the buckets within its thresholds."""
 
     def postings(partition: Partition, values: np.ndarray, distance: int, is_probe: bool) -> pa.RecordBatch:
-        buckets = partition.buckets(values, distance).view(np.int64)
-        columns = [buckets.ravel(), np.full(buckets.size, is_probe), values.view(np.int64).repeat(buckets.shape[1])]
-        return pa.record_batch(columns, ["bucket", "is_probe", "fingerprint"])
+        buckets, owners = partition.buckets(values, distance)
+        buckets, homes, owners = (each.view(np.int64) for each in (buckets, owners | partition.others, owners))
+        columns = [buckets, homes, np.full(len(buckets), is_probe), owners]
+        return pa.record_batch(columns, ["bucket", "home", "is_probe", "fingerprint"])
 
     for values in map(_unsigned, batches):
         allocation = allocate_thresholds([partition.costs(values, total) for partition in partitions])
@@ -178,15 +200,26 @@ def _entries_and_probes(
                 yield postings(partition, values[thresholds >= distance], distance, True)
 
 
-def _in_tiles(postings: DataFrame, tile_rows: int) -> DataFrame:
-    """Cut crowded buckets into a grid, in which each probe meets each entry in exactly one tile."""
+def _busy_homes(fingerprints: DataFrame, partitions: list[Partition], tile_rows: int) -> DataFrame:
+    """The buckets with enough entries to crowd themselves, or with their probes the buckets around them."""
+    homes = [F.col("fingerprint").bitwiseOR(int(partition.others.view(np.int64))) for partition in partitions]
+    sizes = fingerprints.select(F.explode(F.array(*homes)).alias("home")).groupBy("home").count()
+    return sizes.filter(F.col("count") > tile_rows / len(partitions[0].bits)).select("home")
+
+
+def _in_tiles(postings: DataFrame, busy_homes: DataFrame, tile_rows: int) -> DataFrame:
+    """Cut crowded buckets into a grid, in which each probe meets each entry in exactly one tile.
+
+    Only what comes from busy homes is shuffled to be counted. All the others within one bit of a bucket
+    add about one tile's rows to it.
+    """
     is_probe = F.col("is_probe")
-    grids = postings.groupBy("bucket").agg(
-        F.ceil(F.count_if(~is_probe) / tile_rows).alias("entry_slices"),
-        F.ceil(F.count_if(is_probe) / tile_rows).alias("probe_slices"),
-    )
-    crowded = grids.filter("entry_slices > 1 OR probe_slices > 1")
-    placed = lookup_join(postings, crowded, ["bucket"]).fillna(1).filter("entry_slices > 0 AND probe_slices > 0")
+    slices = [
+        F.greatest(F.ceil(F.count_if(counted) / tile_rows), F.lit(1)).alias(name)
+        for name, counted in (("entry_slices", ~is_probe), ("probe_slices", is_probe))
+    ]
+    grids = lookup_join(postings, busy_homes, ["home"], "left_semi").groupBy("bucket").agg(*slices)
+    placed = lookup_join(postings, grids.filter("entry_slices > 1 OR probe_slices > 1"), ["bucket"]).fillna(1)
     sliced = placed.withColumns(
         {
             "own": F.expr("pmod(xxhash64(fingerprint), IF(is_probe, probe_slices, entry_slices))"),
