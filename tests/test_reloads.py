@@ -1,5 +1,6 @@
 """Loads that are repeated, come out of order or fail a gate. All rows are made up for the tests."""
 
+from itertools import count
 from pathlib import Path
 
 import pytest
@@ -10,8 +11,10 @@ from wattledger.plans import checks, cleansing, late_data, silver
 from wattledger.plans.lakehouse import Run
 from wattledger.queries import gold
 from wattledger.queries.catalog import QUERIES
+from wattledger.sources import tables
 from wattledger.sources.feeds import CONTRACTS, INVOICES, PLANTS, READINGS
 from wattledger.sources.tables import StoredTable
+from wattledger.sources.writing import write_measured
 
 NIGHT = day("2024-04-01")
 
@@ -73,13 +76,35 @@ def test_the_capacity_gate_fails_a_run_only_if_asked(spark):
         checks.check_plant_master(history, history, enforce=True)
 
 
-def test_failed_gates_leave_the_published_tables_as_they_were(spark, lake, tmp_path):
-    def fleet(name, plant_ids):
-        rows = [{"plant_id": plant_id, "export_date": NIGHT} for plant_id in plant_ids]
-        contract = rows[0] | {"contract_id": "K1", "tariff_usd_per_mwh": 1.0}
-        return write_archive(tmp_path / name, {PLANTS.name: rows, READINGS.name: rows, CONTRACTS.name: [contract]})
+def fleet(folder, plant_ids):
+    """An archive with one reading of each plant, in which only the first plant has a contract."""
+    rows = [{"plant_id": plant_id, "export_date": NIGHT} for plant_id in plant_ids]
+    contract = rows[0] | {"contract_id": "K1", "tariff_usd_per_mwh": 1.0}
+    return write_archive(folder, {PLANTS.name: rows, READINGS.name: rows, CONTRACTS.name: [contract]})
+
+
+@pytest.mark.parametrize(("publish", "writes"), [(gold.gold_publish_gates, 2), (gold.gold_holdback_release, 3)])
+def test_tables_that_belong_together_stay_as_they_were_if_the_last_write_fails(
+    spark, lake, tmp_path, monkeypatch, publish, writes
+):
+    def published():
+        return {table.path: table.published_loads() for table in tables.tables_under(spark, f"{lake.root}/gold")}
+
+    def write_all_but_the_last(rows, path, *options):
+        if path.startswith(f"{lake.root}/gold") and next(attempts) == writes:
+            raise OSError("the store is full")
+        return write_measured(rows, path, *options)
 
-    sound, unsound = fleet("sound", ["P1"]), fleet("unsound", ["P1", "no contract"])
+    publish(spark, fleet(tmp_path / "first", ["P1"]), root=lake.root)
+    before, attempts = published(), count(1)
+    monkeypatch.setattr(tables, "write_measured", write_all_but_the_last)
+    with pytest.raises(OSError, match="the store is full"):
+        publish(spark, fleet(tmp_path / "second", ["P2"]), root=lake.root)
+    assert len(before) == writes and published() == before
+
+
+def test_failed_gates_leave_the_published_tables_as_they_were(spark, lake, tmp_path):
+    sound, unsound = fleet(tmp_path / "sound", ["P1"]), fleet(tmp_path / "unsound", ["P1", "no contract"])
     assert tuples(gold.gold_publish_gates(spark, sound, lake.root), "published") == [(True,)] * 3
     assert tuples(gold.gold_publish_gates(spark, unsound, lake.root), "gate", "passed", "published") == [
         ("capacity_within_installed", True, False),

@@ -3,6 +3,7 @@
 Inputs come from `source`, which is the lakehouse itself unless it is being rebuilt from elsewhere.
 """
 
+from contextlib import AbstractContextManager, ExitStack
 from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,9 @@ from wattledger.sources.writing import Figures
 
 _FACT_PARTITIONS = ("reading_year", "reading_month")
 
+Replacement = AbstractContextManager[Figures]
+"""What `StoredTable.replacing` gives: a load that is written on entry and published on exit."""
+
 
 class Tables(Protocol):
     """Anything that can supply the lakehouse's tables by name."""
@@ -54,6 +58,8 @@ def load_fact_monthly_performance(lake: Lakehouse, source: Tables, run: Run) ->
 def publish_if_gates_pass(lake: Lakehouse, source: Tables, run: Run) -> list[Figures]:
     """Replace the plant dimension and the reading facts if all gates pass, and neither otherwise.
 
+    Both are written before either is published, so a failed job does not leave new facts beside old plants.
+
     Returns:
         Each gate's result, and whether the tables were `published`.
     """
@@ -63,18 +69,31 @@ def publish_if_gates_pass(lake: Lakehouse, source: Tables, run: Run) -> list[Fig
     all_passed = all(gate["passed"] for gate in gates)
     if all_passed:
         facts = star.fact_generation(source.read("plant_readings"), plants, run.rules)
-        _publish(lake, "fact_generation", facts, run, **checks.generation_controls())
-        _publish(lake, "dim_plants", plants, run)
+        loads = {
+            "fact_generation": _replacing(lake, "fact_generation", facts, run, **checks.generation_controls()),
+            "dim_plants": _replacing(lake, "dim_plants", plants, run),
+        }
+        publish_together(loads)
     return [gate | {"published": all_passed} for gate in gates]
 
 
+def publish_together(replacements: dict[str, Replacement]) -> dict[str, Figures]:
+    """Write all the named tables and only then publish them. If a write fails, none is changed."""
+    with ExitStack() as written:
+        figures = {name: written.enter_context(replacement) for name, replacement in replacements.items()}
+    return {name: report(name, own) for name, own in figures.items()}
+
+
 def _publish(
     lake: Lakehouse, name: str, rows: DataFrame, run: Run, *gates: checks.Gate, **measures: Column
 ) -> Figures:
-    def approve(figures: Figures) -> None:
+    measures |= {gate.name: gate.violations() for gate in gates}
+    with _replacing(lake, name, rows, run, **measures) as figures:
         for gate in gates:
             gate.decide(figures[gate.name], run.enforce_gates)
+    return report(name, figures)
 
-    measures |= {gate.name: gate.violations() for gate in gates}
+
+def _replacing(lake: Lakehouse, name: str, rows: DataFrame, run: Run, **measures: Column) -> Replacement:
     table = lake.table(name, _FACT_PARTITIONS if run.partition_facts and name == "fact_generation" else ())
-    return report(name, table.replace(restamp(rows, GOLD_STAMP, run), run.id, approve, **measures))
+    return table.replacing(restamp(rows, GOLD_STAMP, run), run.id, **measures)

@@ -11,7 +11,7 @@ from wattledger.functions import exact
 from wattledger.operators.joins import Lookup
 from wattledger.operators.quarantine import gather
 from wattledger.plans import checks, star
-from wattledger.plans.gold import Tables
+from wattledger.plans.gold import Tables, publish_together
 from wattledger.plans.lakehouse import GOLD_STAMP, Lakehouse, Run, report, restamp
 from wattledger.sources.scratch import Saved, scratch_scope
 from wattledger.sources.tables import StoredTable
@@ -29,7 +29,8 @@ def held_readings(lake: Lakehouse) -> StoredTable:
 def publish_with_holdback(lake: Lakehouse, source: Tables, run: Run) -> dict[str, Figures]:
     """Replace the plant dimension, the reading facts and the held readings. Each reading goes to one of the last two.
 
-    The tables are published one after another, so a run that failed half-way must be repeated.
+    All three are written before any is published, so a failed job changes none. Only a process that dies
+    between their three listings leaves them apart, until the run is repeated.
 
     Raises:
         GateFailed: A gate fails even on what is left. No table is changed.
@@ -48,7 +49,9 @@ def publish_with_holdback(lake: Lakehouse, source: Tables, run: Run) -> dict[str
         "fact_generation": (lake.table("fact_generation"), facts),
         "held_readings": (held_readings(lake), judged.filter(~is_sound)),
     }
-    return {name: report(name, table.replace(restamp(rows, GOLD_STAMP, run))) for name, (table, rows) in loads.items()}
+    return publish_together(
+        {name: table.replacing(restamp(rows, GOLD_STAMP, run)) for name, (table, rows) in loads.items()}
+    )
 
 
 def holdback_account(facts: DataFrame, held: DataFrame, held_before: DataFrame | None) -> DataFrame:

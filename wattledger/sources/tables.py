@@ -11,7 +11,8 @@ A table has one writer at a time. Readers are never disturbed, since no publishe
 """
 
 import json
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
 
@@ -157,15 +158,24 @@ class StoredTable:
         **measures: Column,
     ) -> Figures:
         """Replace rows and schema. `approve` sees the figures first and may raise to prevent it."""
+        with self.replacing(rows, batch_id, **measures) as figures:
+            approve(figures)
+        return figures
+
+    @contextmanager
+    def replacing(self, rows: DataFrame, batch_id: BatchId = None, **measures: Column) -> Iterator[Figures]:
+        """Write a replacement now and publish it when the block ends, unless that raises.
+
+        In nested blocks, tables that belong together are all written before the first of them changes.
+        """
         listing = self._listing()
         load, figures = self._write(rows, measures)
         try:
-            approve(figures)
+            yield figures
         except Exception:
             load.remove()
             raise
         self._publish(listing.followed_by(rows.schema, self._folders(load, figures), batch_id))
-        return figures
 
     def replace_periods(self, rows: DataFrame, batch_id: BatchId = None, periods: Collection[str] = ()) -> Figures:
         """Replace the values of the first partition column that the rows have or `periods` names, and keep the rest."""
