@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tests.llm.corpora import assert_clashes_passed_through, awkward_docs, frame, with_clashes
@@ -93,6 +94,16 @@ def test_packing_is_tight_and_ignores_partitioning(spark):
     assert len(sequence_lengths(first, 2048)) <= 1.005 * math.ceil(lengths.sum() / 2048)
 
 
+def test_a_row_repeated_a_third_of_the_time_is_spread_over_the_tasks(strained_spark):
+    lengths = [*np.random.default_rng(0).integers(1, 1000, 16_000).tolist(), *[1100] * 8000]
+    pieces = strained_spark.createDataFrame(pa.table({"doc_id": [*range(16_000), *[None] * 8000], "length": lengths}))
+    packed = pack_pieces(pieces.withColumn("_metadata", F.lit("own")), stream_pieces=3000)
+    rows = packed.withColumn("task", F.spark_partition_id()).collect()
+    assert Counter((row.length, row["_metadata"]) for row in rows) == Counter((length, "own") for length in lengths)
+    assert max(Counter(row.task for row in rows).values()) <= 3300
+    assert len(sequence_lengths(rows, 2048)) <= 1.03 * sum(lengths) / 2048
+
+
 def test_lengths_that_cannot_be_packed_get_no_place(spark):
     pieces = spark.createDataFrame([[None], [0], [11], [5], [5]], "length long")
     packed = pack_pieces(with_clashes(pieces, "offset"), 10).collect()

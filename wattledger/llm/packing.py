@@ -2,7 +2,7 @@
 
 See Csirik and Johnson, "Bounded Space On-Line Bin Packing: Best Is Better than First" (Algorithmica 2001).
 Pieces are dealt by hash into streams of about equal size, and each stream is packed on its own. Streams
-and their order follow from the rows alone, so a task that is run again packs exactly as before.
+and their order follow from the saved rows alone, so a task that is run again packs exactly as before.
 """
 
 import math
@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from wattledger.functions.columns import column
 from wattledger.llm.tokenizing import SEQUENCE_TOKENS
+from wattledger.operators.salting import HotKeys
 from wattledger.session import SHUFFLE_PARTITIONS
 from wattledger.sources.scratch import Saved
 
@@ -70,15 +71,15 @@ def pack_pieces(
 
     A stream arrives in waves of about `open_bins` pieces, longest first, so that short pieces find the
     bins of long ones still open; equal lengths come in the order of their rows' hashes. Repeated rows are
-    each placed. A row whose length is null or not from 1 to `capacity` gets a null place.
+    each placed. A row whose length is null or not from 1 to `capacity` gets a null place. The result is the
+    same under any partitioning of the input, unless one row has so many copies that they must be spread.
     """
     placement = StructType.fromDDL(_PLACEMENT)
     saved = Saved(pieces.drop(*placement.names))
     rows, count = saved.rows, max(saved.figures["rows"], 1)
     streams = math.ceil(count / stream_pieces)
     waves = math.ceil(count / streams / open_bins)
-    identity = F.xxhash64(*(column(name) for name, kind in rows.dtypes if "map<" not in kind))
-    dealt = rows.select(F.struct("*").alias("row"), identity.alias("hash")).withColumns(
+    dealt = _hashed(rows, streams * waves).withColumns(
         {"stream": F.pmod("hash", F.lit(streams)), "wave": F.pmod("hash", F.lit(streams * waves))}
     )
     tasks = min(streams, SHUFFLE_PARTITIONS.of(rows.sparkSession))
@@ -101,6 +102,21 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     )
 
 
+def _hashed(saved_rows: DataFrame, all_waves: int) -> DataFrame:
+    """Each `row` with the `hash` that deals it.
+
+    Copies that would crowd one task go round the waves by their place in the saved files. Each lap starts
+    at another wave, so that copies at regular intervals do not keep to a few.
+    """
+    identity = F.xxhash64(*(column(name) for name, kind in saved_rows.dtypes if "map<" not in kind))
+    file = saved_rows.metadataColumn("_metadata")
+    part, place = F.substring_index(file["file_name"], "-", 2).alias("part"), file["row_index"].alias("place")
+    hashed = saved_rows.select(F.struct("*").alias("row"), identity.alias("hash"), part, place)
+    lap_start = F.shiftright(F.xxhash64("hash", "part", F.floor(F.col("place") / all_waves)), 1)
+    in_turn = F.when(HotKeys.find(hashed, ["hash"]).is_hot, lap_start + F.col("place"))
+    return hashed.select("row", F.coalesce(in_turn, "hash").alias("hash"))
+
+
 def _pack(capacity: int, open_bins: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     current, bins = None, None
     for batch in batches:
