@@ -18,6 +18,7 @@ Combine = Callable[[DataFrame, DataFrame], DataFrame]
 """Takes stored rows and changes, and returns the rows that are to stand in place of the stored ones."""
 
 _COPIES_PER_TASK = 100_000
+_ROWS_PER_BUCKET = 64
 
 
 @scratch_scope()
@@ -55,6 +56,7 @@ def insert_missing(table: StoredTable, rows: DataFrame, keys: Sequence[str]) ->
     return table.append(offered.join(stored, list(keys), "left_anti"))
 
 
+@scratch_scope()
 def append_missing_copies(
     table: StoredTable,
     rows: DataFrame,
@@ -64,6 +66,9 @@ def append_missing_copies(
 ) -> Figures:
     """Append rows until the table holds each at least as often as it is offered. Null equals null.
 
+    A table with a time column is first compared by counts and checksums, so that only the rows around a
+    difference are shuffled. That reads the offered rows twice, and they must be the same both times.
+
     Args:
         ignoring: Columns that are not compared, such as a load stamp. They are alike in all offered rows.
         among: A condition that narrows the stored rows to compare with.
@@ -72,7 +77,12 @@ def append_missing_copies(
         return table.append(rows, batch_id)
     stored = (table.read() if among is None else table.read().filter(among)).drop(*ignoring)
     both = gather([rows.withColumn("_copies", F.lit(1)), stored.withColumn("_copies", F.lit(-1))])
-    alike = both.groupBy([column(name) for name in rows.columns if name not in ignoring])
+    compared = [column(name) for name in rows.columns if name not in ignoring]
+    if table.time_column in set(rows.columns) - set(ignoring):
+        day = F.to_date(column(table.time_column))
+        stored_rows, days = stored.agg(F.count("*"), F.count_distinct(day)).first()
+        both = _in_unequal_buckets(both, compared, day, stored_rows // (max(days, 1) * _ROWS_PER_BUCKET) + 1)
+    alike = both.groupBy(compared)
     counts = alike.agg(F.sum("_copies").alias("_copies"), *(F.max(name).alias(name) for name in ignoring))
     return table.append(_repeated(counts.filter("_copies > 0")).select(*map(column, rows.columns)), batch_id)
 
@@ -111,6 +121,27 @@ def _possible_copies(table: StoredTable, late: DataFrame) -> DataFrame:
     return _narrowed(near.select(late.columns), fingerprints)
 
 
+def _in_unequal_buckets(both: DataFrame, compared: list[Column], day: Column, buckets_per_day: int) -> DataFrame:
+    """Leave out the buckets whose offered and stored rows, with `_copies` of 1 and -1, cancel out.
+
+    Equal rows share a bucket. Buckets lie within a day, because files do roughly, and so each task sends few sums.
+    One that only lacks rows shows in its count. One that also has exactly as many other rows shows in its 64-bit
+    checksum, but for a chance of about 2^-64.
+    """
+    bucket = F.xxhash64(day, F.pmod(F.hash(*compared), F.lit(buckets_per_day)))
+    placed = both.withColumns({"_day": F.xxhash64(day), "_bucket": bucket})
+    # A hash passes over nulls, so their places are hashed too.
+    hashed = placed.withColumn("_hash", F.xxhash64(*compared, *map(F.isnull, compared)))
+    terms = {"rows": F.lit(1), "high": F.shiftright("_hash", 32), "low": F.shiftright(F.shiftleft("_hash", 32), 32)}
+    sums = {name: F.sum(term * F.col("_copies")) for name, term in terms.items()}
+    unequal = hashed.groupBy("_day", "_bucket").agg(*named(sums)).filter("rows != 0 OR high != 0 OR low != 0")
+    buckets = Lookup(unequal.select("_day", "_bucket"), ["_day", "_bucket"])
+    if not buckets.figures["rows"]:
+        return both.limit(0)
+    same_days = Lookup(buckets.rows.select("_day").distinct(), ["_day"]).join(placed, "left_semi")
+    return (buckets.join(same_days, "left_semi") if buckets.is_small else same_days).drop("_day", "_bucket")
+
+
 def _repeated(counts: DataFrame) -> DataFrame:
     """Each row `_copies` times. A row with very many is written out by many tasks."""
     lots = counts.withColumn("_copies", F.explode(F.sequence("_copies", F.lit(1), F.lit(-_COPIES_PER_TASK))))
