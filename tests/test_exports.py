@@ -8,8 +8,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.archives import at, day, in_order, tuples
+from tests.comparison import plan_of
+from wattledger.sources import csv_records
 from wattledger.sources.exports import BrokenExport, read_export
 from wattledger.sources.feeds import Feed
+from wattledger.sources.scratch import Saved
 from wattledger.sources.tables import SchemaMismatch
 
 NOTES = Feed("notes", "TEST", {"id": "int", "note": "string"})
@@ -75,6 +78,18 @@ def test_one_file_with_continued_lines_is_shared_by_many_tasks(spark, tmp_path):
     assert max(row["count"] for row in export.groupBy(F.spark_partition_id()).count().collect()) < 150
 
 
+def test_continued_lines_are_traced_with_one_shuffle(read, monkeypatch):
+    plans = []
+
+    def save(rows, *options):
+        plans.append(plan_of(rows))
+        return Saved(rows, *options)
+
+    monkeypatch.setattr(csv_records, "Saved", save)
+    assert tuples(read('id,note\n1,"two\nlines"\n')) == [(1, "two\nlines")]
+    assert [plan.count(") Exchange") for plan in plans] == [1]
+
+
 def test_new_columns_get_the_narrowest_type_that_keeps_all_values(read):
     columns = {
         "whole": ("bigint", "7,-12345678901", [7, -12345678901]),

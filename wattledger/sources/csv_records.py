@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from wattledger.functions import csv_text
-from wattledger.functions.columns import series_keys
 from wattledger.functions.exact import or_zero
 from wattledger.operators.joins import Lookup
 from wattledger.sources.scratch import Saved
+from wattledger.sources.writing import COMPACT
 
 _SPLIT = ["file", "split"]
 
@@ -110,15 +110,17 @@ def _join_continued(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     text, is_open, is_fixed = F.col("text"), F.col("is_open"), F.col("is_fixed")
     from_outside = csv_text.has_unclosed_quote(text)
     from_inside = ~text.contains('"') | csv_text.has_unclosed_quote(F.concat(F.lit('"'), text))
-    in_split, in_file = _so_far(_SPLIT, "line_no"), _so_far(["file"], "split")
+    # As a column, the hash lets all windows share one shuffle. As an expression, it would cost one for each.
+    hashed = lines.withColumn("split_hash", F.xxhash64(*_SPLIT))
+    in_split, in_file = _so_far(["split_hash", *_SPLIT], "line_no"), _so_far(["file"], "split")
 
     # The records that end up to each line, if the split begins outside and inside quotes.
     ends = {
         "ends_from_outside": F.count_if(~is_open).over(in_split),
         "ends_from_inside": F.count_if(is_open != is_fixed).over(in_split),
     }
-    traced = _trace_quotes(lines, from_outside, from_outside == from_inside, in_split)
-    saved = Saved(traced.withColumns(ends)).rows
+    traced = _trace_quotes(hashed, from_outside, from_outside == from_inside, in_split)
+    saved = Saved(traced.withColumns(ends).drop("split_hash"), COMPACT).rows
 
     last_lines = saved.groupBy(_SPLIT).agg(
         *(F.max_by(name, "line_no").alias(name) for name in ("is_open", "is_fixed", *ends))
@@ -132,7 +134,7 @@ def _join_continued(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
             *_SPLIT,
             "begins_inside",
             (F.sum(own_ends).over(in_file) - own_ends).alias("earlier_records"),
-            F.max_by(is_open, "split").over(Window.partitionBy(series_keys(["file"]))).alias("is_unclosed"),
+            F.max_by(is_open, "split").over(Window.partitionBy("file")).alias("is_unclosed"),
         ),
         _SPLIT,
     )
@@ -166,7 +168,7 @@ def _trace_quotes(steps: DataFrame, opens: Column, fixes: Column, so_far: Window
 
 
 def _so_far(keys: list[str], order: str) -> WindowSpec:
-    return Window.partitionBy(series_keys(keys)).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+    return Window.partitionBy(keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
 
 
 def _place_in_header(name: Column) -> Column:

@@ -1,7 +1,7 @@
 """Intermediate results on shared storage, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
@@ -54,11 +54,11 @@ class Saved:
         figures: Their count, as `rows`, and the values of the aggregates given by keyword.
     """
 
-    def __init__(self, rows: DataFrame, **measures: Column):
+    def __init__(self, rows: DataFrame, parquet_options: Mapping[str, str] | None = None, **measures: Column):
         spark = rows.sparkSession
         self._folder = scratch_folder(spark)
         path = f"{self._folder.path}/rows"
-        self.figures = write_measured(rows, path, measures)
+        self.figures = write_measured(rows, path, measures, options=parquet_options)
         self.rows = spark.read.schema(rows.schema).parquet(path)
 
     def release(self) -> None:

@@ -1,6 +1,6 @@
 """Writing rows to a new Parquet folder and measuring them in the same pass."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -10,9 +10,16 @@ from wattledger.functions.columns import named
 
 Figures = dict[str, Any]
 
+# Parquet options for small files. The second version of the format stores what ids have in common only once.
+COMPACT = {"compression": "zstd", "parquet.writer.version": "v2"}
+
 
 def write_measured(
-    rows: DataFrame, path: str, measures: dict[str, Column], partition_by: Sequence[str] = ()
+    rows: DataFrame,
+    path: str,
+    measures: dict[str, Column],
+    partition_by: Sequence[str] = (),
+    options: Mapping[str, str] | None = None,
 ) -> Figures:
     """Write the rows and return their count, as `rows`, with the values of the given aggregates.
 
@@ -21,5 +28,5 @@ def write_measured(
     """
     observation = Observation()
     observed = rows.observe(observation, F.count("*").alias("rows"), *named(measures))
-    observed.write.partitionBy(*partition_by).parquet(path)
+    observed.write.options(**(options or {})).partitionBy(*partition_by).parquet(path)
     return observation.get
