@@ -22,7 +22,7 @@ from pyspark.sql.types import StructType
 
 from wattledger.functions.columns import column, named
 from wattledger.sources.files import Location, OwnFolder
-from wattledger.sources.writing import Figures, write_measured
+from wattledger.sources.writing import COMPACT, Figures, write_measured
 
 
 class StreamBatch(NamedTuple):
@@ -226,7 +226,7 @@ class StoredTable:
         measures = measures | self._counters()
         if self.time_column:
             measures = measures | {"latest": F.max(self.time_column).cast("string")}
-        return load, write_measured(rows, load.path, measures, self.partition_by)
+        return load, write_measured(rows, load.path, measures, self.partition_by, COMPACT)
 
     def _folders(self, load: OwnFolder, figures: Figures) -> Folders:
         leaves = Location(self.spark, load.path + "/*=*" * len(self.partition_by)).matches()
