@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from wattledger.functions.columns import column, named
 from wattledger.functions.dates import distinct_periods
-from wattledger.operators.joins import Lookup
+from wattledger.operators.joins import Lookup, lookup_join
 from wattledger.operators.quarantine import gather
 from wattledger.sources.scratch import Saved, scratch_scope
 from wattledger.sources.tables import BatchId, StoredTable, is_above
@@ -49,10 +49,12 @@ def accumulate(
 
 @scratch_scope()
 def insert_missing(table: StoredTable, rows: DataFrame, keys: Sequence[str]) -> Figures:
-    """Append the rows, one per non-null key, whose key the table lacks. Only the table's keys are read."""
+    """Append the rows, one per non-null key, whose key the table lacks.
+
+    Only the table's keys are read. They stream past the offered ones, so a task holds no more than its share of those.
+    """
     offered = Saved(rows).rows
-    fingerprints = Lookup(offered.select(_fingerprint(keys)), ["_fingerprint"])
-    stored = _narrowed(table.read().select(*keys), fingerprints).distinct()
+    stored = lookup_join(table.read().select(*keys), offered.select(*keys), keys, "left_semi").distinct()
     return table.append(offered.join(stored, list(keys), "left_anti"))
 
 
