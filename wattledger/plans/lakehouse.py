@@ -42,6 +42,15 @@ READING_TALLIES = {
     "null_heat_rates": "heat_rate_btu_kwh IS NULL",
     "offline_readings": "is_available = 0",
 }
+# Each reading fact repeats its plant's long key and names. Parquet drops a column's dictionary if the first page
+# repeats too few values, or once the dictionary is full. So both are made to hold as many plants as a broadcast does.
+_FLEET_SIZED_PAGES = {
+    "parquet.page.row.count.limit": "500000",
+    "parquet.page.size": str(32 * 2**20),
+    "parquet.dictionary.page.size": str(32 * 2**20),
+    "parquet.enable.dictionary#reading_id": "false",
+    "parquet.enable.dictionary#billed_revenue_estimate_usd": "false",
+}
 
 INGESTED_AT, SOURCE_SYSTEM = "_ingestion_timestamp", "_source_system"
 SILVER_STAMP, GOLD_STAMP = "_silver_load_ts", "_gold_load_ts"
@@ -57,7 +66,8 @@ class Lakehouse:
     def table(self, name: str, partition_by: Sequence[str] = ()) -> StoredTable:
         """A table by its name in `LAYERS`, whether or not it has been loaded yet."""
         path, tallies = f"{self.root}/{LAYER_OF[name]}/{name}", READING_TALLIES if name == "plant_readings" else {}
-        return StoredTable(self.spark, path, _TIME_COLUMNS.get(name), partition_by, tallies)
+        options = _FLEET_SIZED_PAGES if name == "fact_generation" else {}
+        return StoredTable(self.spark, path, _TIME_COLUMNS.get(name), partition_by, tallies, options)
 
     def read(self, name: str) -> DataFrame:
         """The published rows of a table."""

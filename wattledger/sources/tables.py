@@ -84,6 +84,7 @@ class StoredTable:
         time_column: The event time, if the table is to keep a high watermark.
         partition_by: Calendar or flag columns by which each load's files are laid out.
         tallies: Conditions in SQL, by name, for which the table keeps count of its rows.
+        parquet_options: Options for writing its files, beside or in place of the `COMPACT` ones.
     """
 
     spark: SparkSession
@@ -91,6 +92,7 @@ class StoredTable:
     time_column: str | None = None
     partition_by: Sequence[str] = ()
     tallies: Mapping[str, str] = field(default_factory=dict)
+    parquet_options: Mapping[str, str] = field(default_factory=dict)
     _last_seen: _Listing = field(default_factory=_Listing, init=False, repr=False, compare=False)
 
     def exists(self) -> bool:
@@ -226,7 +228,7 @@ class StoredTable:
         measures = measures | self._counters()
         if self.time_column:
             measures = measures | {"latest": F.max(self.time_column).cast("string")}
-        return load, write_measured(rows, load.path, measures, self.partition_by, COMPACT)
+        return load, write_measured(rows, load.path, measures, self.partition_by, {**COMPACT, **self.parquet_options})
 
     def _folders(self, load: OwnFolder, figures: Figures) -> Folders:
         leaves = Location(self.spark, load.path + "/*=*" * len(self.partition_by)).matches()
