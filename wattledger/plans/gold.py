@@ -3,15 +3,18 @@
 Inputs come from `source`, which is the lakehouse itself unless it is being rebuilt from elsewhere.
 """
 
+from collections.abc import Callable
 from contextlib import AbstractContextManager, ExitStack
+from functools import partial
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wattledger.functions.measures import ACTIVE
 from wattledger.plans import checks, star
 from wattledger.plans.lakehouse import GOLD_STAMP, Lakehouse, Run, report, restamp
+from wattledger.session import run_together
 from wattledger.sources.scratch import Saved, scratch_scope
 from wattledger.sources.writing import Figures
 
@@ -73,15 +76,22 @@ def publish_if_gates_pass(lake: Lakehouse, source: Tables, run: Run) -> list[Fig
             "fact_generation": _replacing(lake, "fact_generation", facts, run, **checks.generation_controls()),
             "dim_plants": _replacing(lake, "dim_plants", plants, run),
         }
-        publish_together(loads)
+        publish_together(lake.spark, loads)
     return [gate | {"published": all_passed} for gate in gates]
 
 
-def publish_together(replacements: dict[str, Replacement]) -> dict[str, Figures]:
-    """Write all the named tables and only then publish them. If a write fails, none is changed."""
+def publish_together(
+    spark: SparkSession, replacements: dict[str, Replacement], approve: Callable[[], None] = lambda: None
+) -> dict[str, Figures]:
+    """Write the named tables side by side and only then publish them. If a write fails, none is changed.
+
+    `approve` runs beside the writes, and may raise to prevent publishing.
+    """
     with ExitStack() as written:
-        figures = {name: written.enter_context(replacement) for name, replacement in replacements.items()}
-    return {name: report(name, own) for name, own in figures.items()}
+        places = [written.enter_context(ExitStack()) for _ in replacements]
+        writes = [partial(place.enter_context, load) for place, load in zip(places, replacements.values())]
+        _, *figures = run_together(spark, [approve, *writes])
+    return {name: report(name, own) for name, own in zip(replacements, figures)}
 
 
 def _publish(

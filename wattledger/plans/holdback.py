@@ -4,6 +4,8 @@ With the gates enforced, one unregistered plant keeps all of gold from being ref
 held in a table of their own instead. Each run decides anew, which releases them once plant and contract are known.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,16 +44,16 @@ def publish_with_holdback(lake: Lakehouse, source: Tables, run: Run) -> dict[str
     judged = states.join(readings).fillna({"hold_reason": UNKNOWN_PLANT})
     is_sound = F.col("hold_reason") == PUBLISHED
     sound_plants, sound_readings = plants.dropna(subset="contract_id"), judged.filter(is_sound)
-    checks.require_gates(history, sound_plants, sound_readings)
-    facts = star.fact_generation(sound_readings, sound_plants, run.rules)
+    gates = partial(checks.require_gates, history, sound_plants, sound_readings)
+    # Exactly the sound readings find a contract here, so they need not be joined to their states first.
+    facts = star.fact_generation(readings, sound_plants, run.rules).filter(F.isnotnull("contract_id"))
     loads = {
         "dim_plants": (lake.table("dim_plants"), sound_plants),
         "fact_generation": (lake.table("fact_generation"), facts),
         "held_readings": (held_readings(lake), judged.filter(~is_sound)),
     }
-    return publish_together(
-        {name: table.replacing(restamp(rows, GOLD_STAMP, run)) for name, (table, rows) in loads.items()}
-    )
+    replacements = {name: table.replacing(restamp(rows, GOLD_STAMP, run)) for name, (table, rows) in loads.items()}
+    return publish_together(lake.spark, replacements, gates)
 
 
 def holdback_account(facts: DataFrame, held: DataFrame, held_before: DataFrame | None) -> DataFrame:
