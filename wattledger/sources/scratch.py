@@ -58,7 +58,7 @@ class Saved:
         spark = rows.sparkSession
         self._folder = scratch_folder(spark)
         path = f"{self._folder.path}/rows"
-        self.figures = write_measured(rows, path, measures, options=parquet_options)
+        self.figures = write_measured(rows, path, measures, (), parquet_options)
         self.rows = spark.read.schema(rows.schema).parquet(path)
 
     def release(self) -> None:
