@@ -2,9 +2,35 @@
 
 from pathlib import Path
 
+from pyspark.sql import functions as F
+
+from tests.comparison import assert_same_rows, plan_of
+from wattledger.plans.cleansing import clean_readings
+from wattledger.plans.star import fact_generation
+from wattledger.session import BROADCAST_LIMIT_BYTES
+from wattledger.sources.feeds import READINGS
+
+
+def fleet_facts(spark):
+    """The facts of 1,000 plants, with some readings of unknown plants and of none."""
+    number = F.col("id")
+    names = dict.fromkeys(["plant_id", "plant_key", "contract_id", "client_name"], number.cast("string"))
+    ratings = dict.fromkeys(["tariff_usd_per_mwh", "installed_capacity_mw", "contracted_capacity_mw"], number / 4)
+    cells = dict.fromkeys(READINGS.columns, number.cast("string")) | {"plant_id": F.nullifzero(number % 1100)}
+    readings = clean_readings(spark.range(3000).withColumns(cells))
+    return fact_generation(readings, spark.range(1000).withColumns(names | ratings))
+
 
 def test_a_large_fleets_keys_are_not_stored_again_with_every_reading(spark, lake):
     facts = spark.range(400_000, numPartitions=1).selectExpr("sha2(string(id % 50000), 256) AS plant_key")
     lake.table("fact_generation").replace(facts)
     assert sum(path.stat().st_size for path in Path(lake.root).rglob("*.parquet")) < 10 * 400_000
     assert lake.read("fact_generation").toArrow()["plant_key"] == facts.toArrow()["plant_key"]
+
+
+def test_a_fleet_too_large_for_one_broadcast_does_not_shuffle_its_readings(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT_BYTES.name, "70000")
+    facts = fleet_facts(session)
+    assert ") Exchange" not in plan_of(facts)
+    assert_same_rows(facts, fleet_facts(spark))

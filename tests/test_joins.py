@@ -52,6 +52,25 @@ def test_the_strategy_follows_the_tables_size_in_memory_and_not_on_disk(spark, w
     assert set(re.findall(r"\w+Join\b", plan_of(joined))) == {strategy}
 
 
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_a_join_in_passes_equals_the_plain_join_and_shuffles_nothing(spark, how):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT_BYTES.name, "10000")
+    rows, table = skewed_rows(session, 900), labels(session)
+    joined = Lookup(table, ["key"]).join_in_passes(rows, how)
+    assert re.findall(r"\) (\w*Exchange)", plan_of(joined)) == ["BroadcastExchange"] * 3
+    assert_same_rows(joined, rows.join(table, "key", how))
+
+
+def test_a_table_too_large_for_a_few_passes_is_not_broadcast(spark):
+    session = spark.newSession()
+    session.conf.set(BROADCAST_LIMIT_BYTES.name, "5000")
+    rows, table = skewed_rows(session, 900), labels(session)
+    joined = Lookup(table, ["key"]).join_in_passes(rows)
+    assert "Broadcast" not in plan_of(joined)
+    assert_same_rows(joined, rows.join(table, "key", "left"))
+
+
 def test_copies_of_one_row_are_joined_by_many_tasks(spark_at_scale):
     joined = lookup_join(skewed_rows(spark_at_scale), labels(spark_at_scale), ["key"])
     assert plan_of(joined).count(") Exchange") == 2

@@ -3,6 +3,7 @@
 `how` is `left`, `inner`, `left_semi` or `left_anti`. The rows' own columns come first in the result.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 
 from wattledger.functions.columns import column
 from wattledger.functions.exact import or_zero
+from wattledger.operators.quarantine import gather
 from wattledger.operators.salting import SALT, HotKeys
 from wattledger.session import BROADCAST_LIMIT_BYTES
 from wattledger.sources.scratch import Saved
@@ -18,6 +20,8 @@ from wattledger.sources.scratch import Saved
 # What a broadcast row takes in memory beside its text: a hash table entry, and a word per column.
 _BYTES_PER_ROW, _BYTES_PER_COLUMN = 48, 8
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
+# Each pass scans the rows once more, and adds a broadcast to those that the job holds.
+_MOST_PASSES = 4
 
 
 class Lookup(Saved):
@@ -46,6 +50,20 @@ class Lookup(Saved):
         strategy = "shuffle_hash" if self.figures["bytes"] / hot.partitions <= self._limit else "merge"
         return skew_safe_join(scattered, table.hint(strategy), [*self._keys, SALT], how, where).drop(SALT)
 
+    def join_in_passes(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """As `join`, for rows that cost less to scan again than to shuffle, and are the same in every scan.
+
+        A table of a few times the limit is cut by key hash into shares that can be broadcast, and each share
+        is joined to the rows of its own hashes. Only for a still larger table are the rows shuffled.
+        """
+        if self.is_small or self.figures["bytes"] > _MOST_PASSES * self._limit:
+            return self.join(rows, how)
+        _require_same_types(rows, self.rows, self._keys)
+        passes = math.ceil(self.figures["bytes"] / self._limit)
+        shares = [F.pmod(F.xxhash64(*self._keys), F.lit(passes)) == number for number in range(passes)]
+        parts = [_join(rows.filter(own), F.broadcast(self.rows.filter(own)), self._keys, how, None) for own in shares]
+        return gather(parts)
+
 
 def lookup_join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left", where: Column | None = None
@@ -62,11 +80,15 @@ def skew_safe_join(
     That splits a hot key only if both sides were shuffled for this join alone and no later step
     builds on its partitioning. Joining on a hash of the keys as well makes both true in every plan.
     """
+    _require_same_types(rows, table, keys)
+    left, right = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, table))
+    return _join(left, right, ["_key_hash", *keys], how, where).drop("_key_hash")
+
+
+def _require_same_types(rows: DataFrame, table: DataFrame, keys: Sequence[str]) -> None:
     for key in keys:
         if rows.schema[key].dataType != table.schema[key].dataType:
             raise TypeError(f"{key} must have one type on both sides, since types hash differently")
-    left, right = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, table))
-    return _join(left, right, ["_key_hash", *keys], how, where).drop("_key_hash")
 
 
 def _join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, where: Column | None) -> DataFrame:

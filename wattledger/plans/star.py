@@ -9,7 +9,7 @@ from wattledger.functions import exact, measures
 from wattledger.functions.columns import named
 from wattledger.functions.dates import month_start, year_month
 from wattledger.operators.history import EFFECTIVE_END, EFFECTIVE_START, IS_CURRENT, SKEY, current_versions
-from wattledger.operators.joins import lookup_join, skew_safe_join
+from wattledger.operators.joins import Lookup, skew_safe_join
 from wattledger.operators.picking import highest_per_key
 from wattledger.rules import STANDARD_RULES, Rules
 from wattledger.sources.feeds import PLANTS
@@ -80,7 +80,7 @@ def fact_generation(readings: DataFrame, plants: DataFrame, rules: Rules = STAND
         measures.interval_energy("installed_capacity_mw", rules).alias("theoretical_mwh"),
         measures.interval_energy("contracted_capacity_mw", rules).alias("contracted_mwh"),
     )
-    return lookup_join(readings, ratings, ["plant_id"]).select(
+    return Lookup(ratings, ["plant_id"]).join_in_passes(readings).select(
         "reading_id",
         "plant_id",
         "plant_key",
